@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 
 from duebook.ingest import queries as ingest
 from duebook.ledger import queries as ledger
+from duebook.ml import queries as ml
+from duebook.plans import queries as plans
+from duebook.reports import queries as reports
+from duebook.streaming import queries as streaming
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     return {
         name: query
-        for module in (ingest, ledger)
+        for module in (plans, ingest, ledger, reports, ml, streaming)
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -16,3 +16,6 @@ INGEST_DAY = INGEST_TIME.date()
 
 # First and last day of the reporting calendar.
 CALENDAR_SPAN = (date(2022, 1, 1), date(2027, 12, 31))
+
+# A backtest learns up to this day and is measured on the year that follows.
+BACKTEST_CUTOFF = date(2025, 6, 30)

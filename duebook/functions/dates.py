@@ -15,6 +15,11 @@ def month_index(day: Column | str) -> Column:
     return (F.year(day) - 1970) * 12 + F.month(day) - 1
 
 
+def month_number(day: date) -> int:
+    """:func:`month_index` of a Python date."""
+    return (day.year - 1970) * 12 + day.month - 1
+
+
 def month_at(index: Column | str) -> Column:
     """The month with the given :func:`month_index`."""
     return F.add_months(F.lit(date(1970, 1, 1)), index)

@@ -1,6 +1,7 @@
 """Checks on the stored tables, for use before and after a load."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +24,18 @@ from duebook.schemas import (
 )
 from duebook.sources import Source
 
+log = logging.getLogger(__name__)
+
 # The columns without which a row is of no use to the reports.
 VITAL_COLUMNS = {CUSTOMERS: ("display_name",), INVOICES: ("customer_id", "status"), PAYMENTS: ("amount",)}
 # The tables that every daily run must leave with that day's stamp.
 DAILY_TABLES = (INVOICES, PREDICTIONS, FORECAST)
 
 
+class ConstraintError(ValueError):
+    """Rows break the key, a required column or a column's type."""
+
+
 def row_counts(source: Source, layouts: Iterable[Layout] = INPUT_TABLES) -> DataFrame:
     return union_all(
         source.read(layout).select(F.lit(layout.name).alias("table_name"), F.count("*").alias("row_count"))
@@ -112,7 +119,9 @@ def table_violations(rows: DataFrame, layout: Layout) -> DataFrame:
 
     counts = [finding(*rule, F.count_if(condition)) for rule, condition in broken.items()]
     repeats = finding(", ".join(layout.key), "repeated_key", F.sum(F.col("count") - 1))
-    findings = [rows.agg(F.array(*counts)), rows.groupBy(*layout.key).count().agg(F.array(repeats))]
+    findings = [rows.groupBy(*layout.key).count().agg(F.array(repeats))]
+    if counts:
+        findings.append(rows.agg(F.array(*counts)))
     return (
         union_all(part.toDF("findings") for part in findings)
         .select(F.lit(layout.name).alias("table_name"), F.inline("findings"))
@@ -120,6 +129,21 @@ def table_violations(rows: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def require_valid(tables: Mapping[Layout, DataFrame]) -> None:
+    """Raise a :class:`ConstraintError` for rows that must not be stored. Long text fits, and only warns."""
+    # At most one row per declared rule.
+    findings = union_all(table_violations(rows, layout) for layout, rows in tables.items()).collect()
+    errors = []
+    for table, column, rule, count in findings:
+        message = f"{table}.{column}: {count} {rule}"
+        if rule == "too_long":
+            log.warning(message)
+        else:
+            errors.append(message)
+    if errors:
+        raise ConstraintError("; ".join(errors))
+
+
 def orphan_references(invoices: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Business booked on unknown customer ids, which passes the null checks yet drops out of every report."""
     billed = invoices.select("customer_id", F.col("invoice_date").alias("day"), "amount", "balance")

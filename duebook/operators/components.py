@@ -61,7 +61,7 @@ def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     a, b = (F.struct(uniform_draw(end, seed=seed).alias("draw"), F.col(end).alias("node")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
+    offers = edges.withColumn("offer", F.least(a, b)).withColumn("node", F.explode(F.array("a", "b")))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 

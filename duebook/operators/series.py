@@ -32,11 +32,11 @@ def fill_gaps(
     values = [name for name in series.columns if name not in (*by, step)]
     return (
         series.withColumns({"_start": start, "_stop": stop})
-        .withColumn("_step", F.explode(F.sequence("_start", "_stop")))
+        .withColumn("_filled", F.explode(F.sequence("_start", "_stop")))
         .select(
             *by,
-            F.col("_step").alias(step),
-            *(F.when(F.col("_step") == own, F.col(name)).alias(name) for name in values),
+            F.col("_filled").alias(step),
+            *(F.when(F.col("_filled") == own, F.col(name)).alias(name) for name in values),
         )
     )
 

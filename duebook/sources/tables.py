@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.parallel import map_together
 from duebook.schemas import Field, Layout
+from duebook.sources import files
 from duebook.sources.scratch import scratch_path
 from duebook.sources.versions import Versions
 
@@ -18,6 +19,8 @@ class Source(Protocol):
 
     spark: SparkSession
 
+    def has(self, layout: Layout) -> bool: ...
+
     def read(self, layout: Layout) -> DataFrame: ...
 
 
@@ -28,6 +31,9 @@ class Export:
     spark: SparkSession
     folder: str
 
+    def has(self, layout: Layout) -> bool:
+        return f"{layout.name}.parquet" in files.list_names(self.spark, self.folder)
+
     def read(self, layout: Layout) -> DataFrame:
         return self.spark.read.schema(layout.schema).parquet(f"{self.folder}/{layout.name}.parquet")
 
@@ -49,13 +55,9 @@ class Table:
         """The table as it is now. The DataFrame stays valid when the table is replaced later."""
         folder = self.versions.current()
         if folder is None:
-            return self.empty()
+            return self._no_rows()
         return self.spark.read.schema(self.layout.schema).parquet(folder)
 
-    def empty(self) -> DataFrame:
-        columns = [F.lit(None).cast(field.type).alias(field.name) for field in self.layout.fields]
-        return self.spark.range(0).select(*columns)
-
     def with_fields(self, *fields: Field) -> "Table":
         """The same table with further columns, which readers of the plain layout never see."""
         return Table(self.spark, self.versions.path, replace(self.layout, fields=self.layout.fields + fields))
@@ -71,6 +73,9 @@ class Table:
             self.versions.publish(draft)
         return written
 
+    def clear(self) -> None:
+        self.replace(self._no_rows(), keep_if_empty=False)
+
     def append(self, rows: DataFrame) -> int:
         """Add rows without rewriting the stored ones and return how many were added."""
         folder = self.versions.current()
@@ -83,6 +88,10 @@ class Table:
         kept = self.read().join(rows, list(self.layout.key), "left_anti")
         self.replace(kept.unionByName(self._conform(rows)))
 
+    def _no_rows(self) -> DataFrame:
+        columns = [F.lit(None).cast(field.type).alias(field.name) for field in self.layout.fields]
+        return self.spark.range(0).select(*columns)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.type) for field in self.layout.fields))
 
@@ -110,6 +119,9 @@ class Warehouse:
     def table(self, layout: Layout) -> Table:
         return Table(self.spark, f"{self.root}/{layout.name}", layout)
 
+    def has(self, layout: Layout) -> bool:
+        return self.table(layout).versions.current() is not None
+
     def read(self, layout: Layout) -> DataFrame:
         return self.table(layout).read()
 
