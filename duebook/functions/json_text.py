@@ -4,12 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant if it is exactly one well-formed JSON value, else null.
+def read_member(text: Column, member: str, schema: str) -> Column:
+    """A member of a JSON object, read with a declared schema; null unless the whole text is well-formed.
 
-    A variant keeps every digit of a number, where ``from_json`` would pass it through a double. Spark's
-    parser stops after the first value and ignores what follows, so the text is parsed inside an
-    envelope that only closes properly when nothing does.
+    This goes through a variant rather than ``from_json``, which passes long numbers through a double and
+    loses a whole array over one odd element. Here a value of the wrong shape is null on its own. Spark's
+    parser ignores whatever follows the first value, so the text is parsed inside an envelope that only
+    closes properly when nothing does.
     """
     enveloped = F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
-    return F.try_variant_get(enveloped, "$[0].document", "variant")
+    return F.try_variant_get(enveloped, f"$[0].document.{member}", schema)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
-from duebook.sources.pages import open_pages
+from duebook.sources.pages import RECORD_SCHEMAS, open_pages
 from duebook.sources import materialize
 
 EXTRACT = ["extract_id", "entity"]
@@ -45,14 +45,14 @@ def extract_completeness(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> Da
 
 def _positions(pages: DataFrame) -> DataFrame:
     """Per requested position: the attempts, and the size and record count of the last usable one."""
-    attempts = open_pages(pages).select(
+    attempts = open_pages(pages, dict.fromkeys(RECORD_SCHEMAS, "struct<Id: string>")).select(
         "page_id",
         "fetched_at",
         *EXTRACT,
         F.col("start_position").cast("bigint").alias("position"),
         "page_size",
         (F.col("is_readable") & (F.col("page_size") > 0)).alias("is_usable"),
-        or_zero(F.array_size("records")).alias("records"),
+        F.array_size("records").alias("records"),
     )
     recency = F.when(F.col("is_usable"), F.struct("fetched_at", "page_id"))
     return (

@@ -11,10 +11,10 @@ from duebook.functions.dates import month_start
 from duebook.functions.money import or_zero, total_where
 from duebook.ingest import extracts, merge
 from duebook.ingest.normalize import staging_rows
-from duebook.ingest.records import check_records, offending_records, quarantine_rows
+from duebook.ingest.records import check_records, offending_records
 from duebook.ingest.screening import screen_pages
 from duebook.operators.rows import union_all
-from duebook.schemas import INVOICES, MACRO, MACRO_UPDATES, PAGES, PAYMENTS, RATE_RESPONSES, VIOLATIONS
+from duebook.schemas import INVOICES, MACRO, MACRO_UPDATES, PAGES, PAYMENTS, QUARANTINE, RATE_RESPONSES, VIOLATIONS
 from duebook.sources import Export, Warehouse, materialize, materialize_measured, rates
 from duebook.sources.pages import record_headers
 
@@ -56,7 +56,10 @@ def normalize_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
     """The pages and records that a load would set aside, each with its reason."""
-    return quarantine_rows(check_records(Export(spark, folder).read(PAGES))).drop("content")
+    source = Export(spark, folder)
+    warehouse = Warehouse.scratch(source)
+    screen_pages(source.read(PAGES), warehouse)
+    return warehouse.read(QUARANTINE).drop("content")
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:

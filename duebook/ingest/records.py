@@ -59,30 +59,25 @@ def check_records(pages: DataFrame, *entities: str) -> DataFrame:
 
     A record's typed columns are in a struct named after its entity, and ``violations`` lists the
     ``(field_path, rule_name)`` that it breaks. The rules follow from the target table's layout.
-    ``content`` keeps the raw JSON of whatever cannot be loaded.
+    ``content`` keeps an unreadable body, or a rejected record's fields as they were sent.
     """
     entities = entities or tuple(TARGETS)
-    is_entity = {entity: F.col("entity") == entity for entity in entities}
-    sent = {
-        entity: F.when(is_entity[entity], F.try_variant_get("record", "$", RECORD_SCHEMAS[entity]))
-        for entity in entities
-    }
-    read = {entity: _read_record(entity) for entity in entities}
-    typed = (
-        page_records(pages, *entities)
+    values, violations = {}, []
+    for entity in entities:
+        typed, broken = (F.when(F.col("entity") == entity, part) for part in _read_record(entity))
+        values[entity] = typed
+        violations.append(broken)
+
+    as_sent = F.coalesce(*(F.to_json(entity) for entity in entities))
+    checked = (
+        page_records(pages, {entity: RECORD_SCHEMAS[entity] for entity in entities})
         .where(F.col("record_pos").isNotNull() | ~F.col("is_readable"))
-        .withColumns(sent)
-        .withColumns(
-            {
-                "record_id": F.coalesce(*(f"{entity}.Id" for entity in entities)),
-                "violations": F.coalesce(*(F.when(is_entity[name], read[name][1]) for name in entities)),
-                **{entity: values for entity, (values, _) in read.items()},
-            }
-        )
+        .withColumn("record_id", F.coalesce(*(f"{entity}.Id" for entity in entities)))
+        .withColumn("violations", F.coalesce(*violations))
+        .withColumn("content", F.coalesce("unreadable_body", F.when(F.size("violations") > 0, as_sent)))
+        .withColumns(values)
     )
-    rejected_record = F.when(F.size("violations") > 0, F.to_json("record"))
-    content = F.coalesce("unreadable_body", rejected_record).alias("content")
-    return typed.select(*VERSION, "entity", "is_readable", "record_id", *entities, "violations", content)
+    return checked.select(*VERSION, "entity", "is_readable", "record_id", *entities, "violations", "content")
 
 
 def _read_record(entity: str) -> tuple[Column, Column]:
@@ -126,7 +121,7 @@ def is_accepted() -> Column:
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:
-    """The unreadable pages and rejected records, each once, with the reason and the raw JSON."""
+    """The unreadable pages and rejected records, each once, with the reason and what was sent."""
     broken = F.transform("violations", lambda rule: F.concat_ws(" ", rule.field_path, rule.rule_name))
     reason = F.when(F.col("is_readable"), F.array_join(broken, ", ")).otherwise("unreadable_page")
     rejected = checked.where(~is_accepted())

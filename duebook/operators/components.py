@@ -18,53 +18,52 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges ``(a, b)`` as ``(node, component)``.
 
-    The label is some member of the component. A node that is linked only to itself gets no row.
+    The label is some member of the component.
 
     In each pass every node merges into its neighbour with the lowest random draw. The graph shrinks by
     a constant factor whatever its shape, so the passes grow with the logarithm of the largest
     component, and a hub's neighbours are reduced by an aggregate instead of meeting in one task.
     """
-    merges = []
-    edges, remaining = _simplify(edges)
-    while remaining:
+    edges, merges = materialize(edges), []
+    while True:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges, remaining = _simplify(_contract(edges, merges[-1]))
+        edges, remaining = materialize_measured(_contract(edges, merges[-1]), edges=F.count("*"))
+        if not remaining["edges"]:
+            break
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.toDF("component", "final")
-        relabelled = earlier.join(later, "component", "left")
+        relabelled = earlier.join(labels.toDF("component", "final"), "component", "left")
         labels = relabelled.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
-def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
-    proper = edges.where(F.col("a") != F.col("b"))
-    distinct = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    stored, seen = materialize_measured(distinct.mapInPandas(_stars, distinct.schema), edges=F.count("*"))
-    return stored, seen["edges"]
-
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    drawn = edges.select("a", "b", *(uniform_draw(end, seed=seed).alias(f"{end}_draw") for end in "ab"))
+    offers = drawn.mapInPandas(_lowest_in_reach, drawn.drop("b_draw").toDF("node", "component", "draw").schema)
+    return offers.groupBy("node").agg(F.min(F.struct("draw", "component"))["component"].alias("component"))
 
-def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace what is connected within an Arrow batch by a star, which one pass can contract."""
-    for batch in batches:
-        codes, nodes = pd.factorize(pd.concat([batch["a"], batch["b"]]))
-        a, b = codes.reshape(2, -1)
-        own = np.arange(len(nodes))
-        centre = own.copy()
-        while (centre[a] != centre[b]).any():
-            np.minimum.at(centre, np.maximum(centre[a], centre[b]), np.minimum(centre[a], centre[b]))
-            while (centre != centre[centre]).any():
-                centre = centre[centre]
-        yield pd.DataFrame({"a": nodes[centre], "b": nodes})[centre != own]
 
+def _lowest_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Offer each node the lowest draw that it is connected to within one Arrow batch of edges.
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(uniform_draw(end, seed=seed).alias("draw"), F.col(end).alias("node")) for end in "ab")
-    offers = edges.withColumn("offer", F.least(a, b)).withColumn("node", F.explode(F.array("a", "b")))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    That is at least as low as any neighbour's in the batch, and saves the many last passes that would
+    each shrink a small graph only a little.
+    """
+    for batch in batches:
+        ends = pd.concat(batch[[end, f"{end}_draw"]].set_axis(["node", "draw"], axis=1) for end in "ab")
+        nodes = ends.drop_duplicates("node").sort_values(["draw", "node"])
+        a, b = pd.Index(nodes["node"]).get_indexer(ends["node"]).reshape(2, -1)
+        lowest = np.arange(len(nodes))
+        while (lowest[a] != lowest[b]).any():
+            np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+        names, draws = nodes["node"].to_numpy(), nodes["draw"].to_numpy()
+        yield pd.DataFrame({"node": names, "component": names[lowest], "draw": draws[lowest]})
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     merged = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-    return merged.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
+    between = merged.where(F.col("new_a") != F.col("new_b"))
+    return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()

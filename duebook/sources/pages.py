@@ -1,9 +1,11 @@
 """Landed responses of the accounting service: JSON pages that each hold an array of records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.json_text import parse_document
+from duebook.functions.json_text import read_member
 
 # The fields that each entity's records are read with. Sums and dates are read as text, so that a bad
 # value rejects one record with a reason instead of vanishing in a failed cast.
@@ -19,6 +21,7 @@ RECORD_SCHEMAS = {
         Id: string, CustomerRef: struct<value: string>, TxnDate: string, TotalAmt: string,
         PaymentMethodRef: struct<name: string>>""",
 }
+# The identifying fields that can be asked of any record.
 HEADER_SCHEMA = "struct<Id: string, CustomerRef: struct<value: string>, TxnDate: string>"
 
 # The most records that the service returns in one page.
@@ -47,35 +50,38 @@ def read_page_files(spark: SparkSession, folder: str, page_size: int = LARGEST_P
     )
 
 
-def open_pages(pages: DataFrame, *entities: str) -> DataFrame:
-    """Parse the pages of the given entities (default: all) and add two columns.
+def open_pages(pages: DataFrame, schemas: Mapping[str, str] = RECORD_SCHEMAS) -> DataFrame:
+    """Parse the pages of the entities in ``schemas``, and add ``is_readable`` and ``records``.
 
-    ``is_readable`` says that the body is well-formed JSON with a QueryResponse object. ``records`` is
-    that object's array for the page's entity; it is null if there is none. A page is parsed whole
-    or not at all, so a cut-off body never yields its first few records.
+    A page is readable if its body is well-formed JSON with a QueryResponse object. It is parsed whole or
+    not at all, so a cut-off body never yields its first few records. ``records`` is that object's array
+    for the page's entity, or empty; each element holds the record in a field named after the entity.
     """
-    response = F.try_variant_get(parse_document(F.col("body")), "$.QueryResponse", "map<string, variant>")
-    records = F.try_variant_get(F.try_element_at("response", F.col("entity")), "$", "array<variant>")
+    schema = ", ".join(f"{entity}: array<{record}>" for entity, record in schemas.items())
+    arrays = [
+        F.coalesce(F.when(F.col("entity") == entity, F.col(f"response.{entity}")), F.array()).alias(entity)
+        for entity in schemas
+    ]
     return (
-        pages.where(F.col("entity").isin(*(entities or RECORD_SCHEMAS)))
-        .withColumn("response", response)
-        .withColumns({"is_readable": F.col("response").isNotNull(), "records": records})
+        pages.where(F.col("entity").isin(*schemas))
+        .withColumn("response", read_member(F.col("body"), "QueryResponse", f"struct<{schema}>"))
+        .withColumns({"is_readable": F.col("response").isNotNull(), "records": F.arrays_zip(*arrays)})
         .drop("response")
     )
 
 
-def page_records(pages: DataFrame, *entities: str) -> DataFrame:
-    """One row per record, as the variant ``record`` at ``record_pos`` (from 1) of its page.
+def page_records(pages: DataFrame, schemas: Mapping[str, str] = RECORD_SCHEMAS) -> DataFrame:
+    """One row per record, at ``record_pos`` (from 1) of its page, in a column named after its entity.
 
     A page without records keeps one row with a null ``record_pos``, so that it can be reported.
     """
-    opened = open_pages(pages, *entities)
     return (
-        opened.withColumn("unreadable_body", F.when(~F.col("is_readable"), F.col("body")))
+        open_pages(pages, schemas)
+        .withColumn("unreadable_body", F.when(~F.col("is_readable"), F.col("body")))
         .drop("body")
         .select("*", F.posexplode_outer("records").alias("index", "record"))
-        .withColumn("record_pos", F.col("index") + 1)
-        .drop("records", "index")
+        .select("*", "record.*", (F.col("index") + 1).alias("record_pos"))
+        .drop("records", "record", "index")
     )
 
 
@@ -84,15 +90,15 @@ def record_headers(pages: DataFrame) -> DataFrame:
 
     Copies are dropped after parsing, when rows are narrow, so page bodies are never shuffled.
     """
-    header = F.try_variant_get("record", "$", HEADER_SCHEMA)
-    headers = page_records(pages).withColumn("header", header)
-    return headers.select(
+    header = F.coalesce(*RECORD_SCHEMAS)
+    records = page_records(pages, dict.fromkeys(RECORD_SCHEMAS, HEADER_SCHEMA))
+    return records.select(
         "page_id",
         "record_pos",
         "entity",
         (F.col("start_position").cast("bigint") + F.col("record_pos") - 1).alias("source_position"),
-        F.col("header.Id").alias("record_id"),
-        F.col("header.CustomerRef.value").alias("customer_ref"),
-        F.col("header.TxnDate").alias("txn_date_text"),
+        header["Id"].alias("record_id"),
+        header["CustomerRef"]["value"].alias("customer_ref"),
+        header["TxnDate"].alias("txn_date_text"),
         "is_readable",
     ).distinct()

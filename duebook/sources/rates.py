@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_start
-from duebook.functions.json_text import parse_document
+from duebook.functions.json_text import read_member
 from duebook.schemas import FRACTION
 
 DEFAULT_SERIES = "OVERNIGHT"
@@ -17,7 +17,7 @@ def rate_observations(responses: DataFrame, series: str = DEFAULT_SERIES) -> Dat
     a null rate, never an error, and an earlier observation never stands in for the last.
     """
     schema = f"array<struct<`{series.replace('`', '``')}`: struct<v: string>>>"
-    observations = F.try_variant_get(parse_document(F.col("body")), "$.observations", schema)
+    observations = read_member(F.col("body"), "observations", schema)
     # Two places of a percentage are the four places of the stored fraction.
     percentage = F.try_element_at(observations, F.lit(-1))[series]["v"].try_cast("decimal(5, 2)")
     return responses.select(
