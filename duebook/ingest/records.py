@@ -57,8 +57,8 @@ VERSION = ("fetched_at", "page_id", "record_pos")
 def check_records(pages: DataFrame, *entities: str) -> DataFrame:
     """One row per record and per unreadable page of the given entities (default: all), without a shuffle.
 
-    A record's typed columns are in a struct named after its entity, and ``violations`` lists the
-    ``(field_path, rule_name)`` that it breaks. The rules follow from the target table's layout.
+    A record's typed columns are in a struct named after its entity, and ``violations`` lists the rules
+    that it breaks, as in "Id missing, TxnDate bad_date". The rules follow from the target table's layout.
     ``content`` keeps an unreadable body, or a rejected record's fields as they were sent.
     """
     entities = entities or tuple(TARGETS)
@@ -74,23 +74,20 @@ def check_records(pages: DataFrame, *entities: str) -> DataFrame:
         .where(F.col("record_pos").isNotNull() | ~F.col("is_readable"))
         .withColumn("record_id", F.coalesce(*(f"{entity}.Id" for entity in entities)))
         .withColumn("violations", F.coalesce(*violations))
-        .withColumn("content", F.coalesce("unreadable_body", F.when(F.size("violations") > 0, as_sent)))
+        .withColumn("content", F.coalesce("unreadable_body", F.when(F.col("violations") != "", as_sent)))
         .withColumns(values)
     )
     return checked.select(*VERSION, "entity", "is_readable", "record_id", *entities, "violations", "content")
 
 
 def _read_record(entity: str) -> tuple[Column, Column]:
-    """A struct of the entity's staged columns, and the array of broken rules."""
+    """A struct of the entity's staged columns, and the list of broken rules."""
     values, violations = [], []
     for name, origin in ORIGINS[entity].items():
         value, rules = _read_field(F.col(f"{entity}.{origin.path}"), origin, TARGETS[entity].field(name))
         values.append(value.alias(name))
-        violations += [
-            F.when(broken, F.struct(F.lit(origin.path).alias("field_path"), F.lit(rule).alias("rule_name")))
-            for rule, broken in rules.items()
-        ]
-    return F.struct(*values), F.array_compact(F.array(*violations))
+        violations += [F.when(broken, f"{origin.path} {rule}") for rule, broken in rules.items()]
+    return F.struct(*values), F.concat_ws(", ", *violations)
 
 
 def _read_field(text: Column, origin: Origin, field: Field) -> tuple[Column, dict[str, Column]]:
@@ -117,13 +114,12 @@ def _read_field(text: Column, origin: Origin, field: Field) -> tuple[Column, dic
 
 def is_accepted() -> Column:
     """A row of :func:`check_records` is a record that can be loaded."""
-    return F.col("is_readable") & (F.size("violations") == 0)
+    return F.col("is_readable") & (F.col("violations") == "")
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:
     """The unreadable pages and rejected records, each once, with the reason and what was sent."""
-    broken = F.transform("violations", lambda rule: F.concat_ws(" ", rule.field_path, rule.rule_name))
-    reason = F.when(F.col("is_readable"), F.array_join(broken, ", ")).otherwise("unreadable_page")
+    reason = F.when(F.col("is_readable"), F.col("violations")).otherwise("unreadable_page")
     rejected = checked.where(~is_accepted())
     return rejected.select("page_id", "record_pos", "entity", reason.alias("reason"), "content").distinct()
 
@@ -132,7 +128,8 @@ def offending_records(checked: DataFrame) -> DataFrame:
     """One row per record and rule that it breaks. All but the last version of an id are a ``repeated_key``."""
     records = checked.where("is_readable")
     place = ["page_id", "record_pos", "entity", "record_id"]
-    invalid = records.select(*place, F.inline("violations"), "content")
+    broken = F.explode(F.str_to_map("violations", F.lit(", "), F.lit(" "))).alias("field_path", "rule_name")
+    invalid = records.where(~is_accepted()).select(*place, broken, "content")
 
     versions = records.where(F.col("record_id").isNotNull()).select(
         *place, F.concat_ws("/", "entity", "record_id").alias("key"), F.struct(*VERSION).alias("version")

@@ -1,17 +1,15 @@
-"""Who owes how much, and for how long: today and at past month-ends."""
+"""Who owes how much, and for how long."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import last_month_end, month_at, month_index
 from duebook.functions.invoices import AGING_BUCKETS, aging_bucket, days_past_due, is_owed
 from duebook.functions.money import Ratio, or_zero, ratio, total, total_where
-from duebook.ledger.views import of_known_customers, with_customer
+from duebook.ledger.views import with_customer
 from duebook.operators.rows import top_with_ties
-from duebook.operators.series import running_total
 
 TOP_DEBTORS = 8
 BUCKET_COLUMNS = dict(zip(AGING_BUCKETS, ("not_due", "days_1_30", "days_31_60", "days_61_90", "days_over_90")))
@@ -67,53 +65,3 @@ def ar_concentration(
         .withColumn("total_ar", unfiltered.agg(total("balance")).scalar())
         .withColumns({"top_share": share.value, "top_percent": share.percent()})
     )
-
-
-def aging_history(
-    invoices: DataFrame, customers: DataFrame, lines: DataFrame, start: date, as_of: date
-) -> DataFrame:
-    """The aging as it stood at each month-end from ``start`` to ``as_of``, rebuilt from payment lines.
-
-    An invoice's debt changes only in the months in which it is issued or paid. Those changes are
-    summed along the invoice, and only the stretches with a debt are spread over their month-ends, so
-    an invoice that was paid promptly costs a row or two instead of one per month of history.
-    """
-    end = last_month_end(as_of)
-    first, last = month_index(F.lit(start)), month_index(F.lit(end))
-
-    def change(day: str, amount) -> list:
-        return [F.greatest(month_index(day), first).alias("month"), amount.alias("change")]
-
-    issued = of_known_customers(invoices, customers).select(
-        "invoice_id", "customer_id", "due_date", *change("invoice_date", F.col("amount"))
-    )
-    # At most one row per invoice and month, however many lines an invoice has.
-    paid = (
-        lines.select("invoice_id", *change("payment_date", -or_zero("applied_amount")))
-        .groupBy("invoice_id", "month")
-        .agg(total("change").alias("change"))
-    )
-
-    along = Window.partitionBy("invoice_id").orderBy("month")
-    stretches = (
-        issued.unionByName(paid, allowMissingColumns=True)
-        .where(F.col("month") <= last)
-        .select(
-            "month",
-            F.coalesce(F.lead("month").over(along) - 1, last).alias("through"),
-            F.max("customer_id").over(along).alias("customer_id"),
-            F.max("due_date").over(along).alias("due_date"),
-            running_total("change", ["invoice_id"], "month").alias("owed"),
-        )
-        .where(F.col("customer_id").isNotNull() & (F.col("owed") > 0) & (F.col("through") >= F.col("month")))
-    )
-    return (
-        stretches.withColumn("month", F.explode(F.sequence("month", "through")))
-        .withColumn("month_end", F.last_day(month_at("month")))
-        .groupBy("month_end", aging_bucket(days_past_due(F.col("month_end"))).alias("aging_bucket"))
-        .agg(
-            F.count("*").alias("invoice_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            total("owed").alias("open_balance"),
-        )
-    )

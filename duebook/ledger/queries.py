@@ -7,7 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import CALENDAR_SPAN, INGEST_DAY, REPORTING_DAY
-from duebook.ledger import accounts, aging, balances, families, quality, settlement, sketches, statements, views
+from duebook.ledger import (
+    accounts,
+    aging,
+    balances,
+    families,
+    history,
+    quality,
+    settlement,
+    sketches,
+    statements,
+    views,
+)
 from duebook.operators.rows import union_all
 from duebook.schemas import (
     ACCOUNTS,
@@ -68,8 +79,8 @@ def _invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def aging_history(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """The aging of receivables as it stood at every past month-end of the reporting calendar."""
-    invoices, customers = read_tables(spark, folder, INVOICES, CUSTOMERS)
-    return aging.aging_history(invoices, customers, _invoice_lines(spark, folder), CALENDAR_SPAN[0], as_of)
+    invoices = views.of_known_customers(*read_tables(spark, folder, INVOICES, CUSTOMERS))
+    return history.aging_history(invoices, _invoice_lines(spark, folder), CALENDAR_SPAN[0], as_of)
 
 
 def customer_balances(spark: SparkSession, folder: str) -> DataFrame:

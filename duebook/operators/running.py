@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.rows import join_groups
+from duebook.session import shuffle_partitions
 from duebook.sources import materialize
 
 
@@ -42,9 +43,11 @@ def with_running(
         .where(F.col("_place") > 1)
     )
 
+    # Hashing would put several slices in one task and leave others idle.
+    placed = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
     # Only one group can straddle a boundary, so there are fewer carried rows than slices.
-    joined = join_groups(sliced, F.broadcast(carried), ["_slice", *by])
-    within = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = join_groups(placed, F.broadcast(carried), ["_slice", *by])
+    within = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = [
         combine(F.col(f"_before_{name}"), fold(value).over(within)).alias(name)
         for name, (fold, combine, value) in aggregates.items()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.draws import uniform_draw
+from duebook.session import shuffle_partitions
 
 # The share of rows that is counted to find the heavy keys. It steers the layout, never the result.
 PROBE_SHARE = 0.02
@@ -24,7 +25,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str, how:
         # A stream cannot be counted ahead, and its micro-batches are bounded anyway.
         return facts.join(lookup, key, how)
 
-    spread = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), WIDEST_SPREAD)
+    spread = min(4 * shuffle_partitions(facts.sparkSession), WIDEST_SPREAD)
     heavy = F.broadcast(
         facts.where(uniform_draw(row_id, seed=PROBE_SEED) < PROBE_SHARE)
         .groupBy(key)

@@ -1,6 +1,7 @@
 """The scheduled jobs run on a folder of tables. They write to a scratch warehouse and return their summary."""
 
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +21,10 @@ from duebook.schemas import MODEL_RUNS
 from duebook.sources import Export, Warehouse, scratch_path
 
 
-def warehouse_build(
-    spark: SparkSession, folder: str, namespace: str = "duebook_scratch", as_of: date = REPORTING_DAY
-) -> DataFrame:
-    """Set up nine typed tables and seven views in a namespace, and count the rows of each by name."""
+def warehouse_build(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Set up nine typed tables and seven views in a new namespace, and count the rows of each by name."""
     source = Export(spark, folder)
-    return build_warehouse(source, Warehouse.scratch(source), namespace, as_of)
+    return build_warehouse(source, Warehouse.scratch(source), f"duebook_{uuid4().hex[:12]}", as_of)
 
 
 def daily_ingest(spark: SparkSession, folder: str, run_at: datetime = INGEST_TIME) -> DataFrame:

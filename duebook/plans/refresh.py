@@ -12,6 +12,7 @@ from duebook.ledger.quality import require_valid
 from duebook.operators.rows import union_all
 from duebook.parallel import map_together
 from duebook.reports.calendar import calendar
+from duebook.reports.model import ReportModel
 from duebook.schemas import (
     ACCOUNTS,
     CUSTOMERS,
@@ -24,7 +25,10 @@ from duebook.schemas import (
     TOTAL,
     Layout,
 )
-from duebook.sources import Source, Versions
+from duebook.sources import Export, Source, Versions
+from duebook.sources.tables import no_rows
+
+MODEL_OUTPUTS = (PREDICTIONS, FORECAST, MODEL_METADATA)
 
 # For each snapshot, the amount that is summed and the date whose range is shown as a check on the refresh.
 CONTROLS = {
@@ -47,8 +51,8 @@ def refresh_reports(source: Source, folder: str, as_of: date, span: tuple[date,
     with Versions(spark, folder).next() as draft:
 
         def write(name: str) -> DataFrame:
-            snapshots[name].write.parquet(f"{draft}/{name}")
-            return spark.read.schema(snapshots[name].schema).parquet(f"{draft}/{name}")
+            snapshots[name].write.parquet(f"{draft}/{name}.parquet")
+            return spark.read.schema(snapshots[name].schema).parquet(f"{draft}/{name}.parquet")
 
         written = dict(zip(snapshots, map_together(spark, write, snapshots)))
         # Reports relate these two and the predictions one to one.
@@ -57,17 +61,19 @@ def refresh_reports(source: Source, folder: str, as_of: date, span: tuple[date,
     return union_all(_summary(name, rows) for name, rows in written.items())
 
 
-def read_snapshots(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """The named snapshots, all from the set that was published last."""
+def published_model(spark: SparkSession, folder: str, as_of: date) -> ReportModel:
+    """The report model over the set that was published last. Model outputs that it lacks read as empty."""
     published = Versions(spark, folder).current()
     if published is None:
         raise FileNotFoundError(f"no report snapshots were published in {folder}")
-    return [spark.read.parquet(f"{published}/{name}") for name in names]
+    snapshots = Export(spark, published)
+    names = ("invoice_detail", "sales_summary", "cash_received")
+    outputs = (snapshots.read(layout) if snapshots.has(layout) else no_rows(spark, layout) for layout in MODEL_OUTPUTS)
+    return ReportModel(as_of, *(spark.read.parquet(f"{published}/{name}.parquet") for name in names), *outputs)
 
 
 def _snapshots(source: Source, as_of: date, span: tuple[date, date]) -> dict[str, DataFrame]:
     invoices, customers, chart = source.read(INVOICES), source.read(CUSTOMERS), source.read(ACCOUNTS)
-    model_outputs = (PREDICTIONS, FORECAST, MODEL_METADATA)
     return {
         "invoice_detail": views.invoice_detail(invoices, customers, as_of),
         "ar_aging": views.ar_aging(invoices, customers, as_of),
@@ -76,7 +82,7 @@ def _snapshots(source: Source, as_of: date, span: tuple[date, date]) -> dict[str
         "pl_structure": accounts.pl_structure(chart),
         "bs_structure": accounts.bs_structure(chart),
         "calendar": calendar(source.spark, *span, as_of),
-        **{layout.name: source.read(layout) for layout in model_outputs if source.has(layout)},
+        **{layout.name: source.read(layout) for layout in MODEL_OUTPUTS if source.has(layout)},
     }
 
 

@@ -1,6 +1,5 @@
 """Set up a company's warehouse and make it readable by name, from SQL and reporting tools."""
 
-import logging
 import re
 from datetime import date
 from importlib.resources import files
@@ -15,8 +14,6 @@ from duebook.parallel import map_together
 from duebook.schemas import INPUT_TABLES, MODEL_TABLES, Layout
 from duebook.sources import Source, Warehouse
 
-log = logging.getLogger(__name__)
-
 TABLES = (*INPUT_TABLES, *MODEL_TABLES)
 
 # A catalog stores views as SQL text. Each is in ``views/`` and returns what the DataFrame function of the
@@ -35,27 +32,20 @@ VIEWS = (
 def build_warehouse(source: Source, warehouse: Warehouse, namespace: str, as_of: date) -> DataFrame:
     """Load the five input tables, empty the four model tables, and publish them with the seven views.
 
-    The inputs are checked before anything is replaced. Returns each object's row count, read by name.
+    The inputs are checked before anything is replaced.
     """
     _require_plain_name(namespace)
     require_valid({layout: source.read(layout) for layout in INPUT_TABLES})
     warehouse.load(source, INPUT_TABLES)
     map_together(warehouse.spark, lambda layout: warehouse.table(layout).clear(), MODEL_TABLES)
-    publish_namespace(warehouse, namespace, as_of)
-
-    kinds = {layout.name: "table" for layout in TABLES} | dict.fromkeys(VIEWS, "view")
-    return union_all(
-        warehouse.spark.table(f"{namespace}.{name}").select(
-            F.lit(name).alias("object_name"), F.lit(kind).alias("object_kind"), F.count("*").alias("row_count")
-        )
-        for name, kind in kinds.items()
-    )
+    return publish_namespace(warehouse, namespace, as_of)
 
 
-def publish_namespace(warehouse: Warehouse, namespace: str, as_of: date) -> None:
+def publish_namespace(warehouse: Warehouse, namespace: str, as_of: date) -> DataFrame:
     """Point the namespace's tables at the warehouse's current content, and date its views ``as_of``.
 
     SQL readers keep seeing what was published last, so this is called again after each daily run.
+    Returns each object's row count, read by name.
     """
     _require_plain_name(namespace)
     spark = warehouse.spark
@@ -68,7 +58,14 @@ def publish_namespace(warehouse: Warehouse, namespace: str, as_of: date) -> None
     for view in VIEWS:
         definition = (files(__package__) / "views" / f"{view}.sql").read_text(encoding="utf-8")
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS\n{definition.format(**values)}")
-    log.info("published %d tables and %d views in %s", len(TABLES), len(VIEWS), namespace)
+
+    kinds = {layout.name: "table" for layout in TABLES} | dict.fromkeys(VIEWS, "view")
+    return union_all(
+        spark.table(f"{namespace}.{name}").select(
+            F.lit(name).alias("object_name"), F.lit(kind).alias("object_kind"), F.count("*").alias("row_count")
+        )
+        for name, kind in kinds.items()
+    )
 
 
 def _register(warehouse: Warehouse, namespace: str, layout: Layout) -> None:

@@ -56,6 +56,10 @@ class ReportModel:
         """Invoices beside their predictions. A prediction for an unknown customer keeps a row of its own."""
         return self.detail.join(self.predictions, ["invoice_id", "customer_id"], "full")
 
+    def forecast_within(self, filters: ReportFilter) -> DataFrame:
+        """The forecast for the selected dates in all scenarios, for visuals that name their own."""
+        return self.forecast.where(filters.keeps_date("forecast_month"))
+
     def sliced(self, filters: ReportFilter) -> Self:
         """The model as row-level visuals see it under a filter.
 

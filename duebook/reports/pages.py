@@ -28,7 +28,7 @@ def financial_overview(model: ReportModel, filters: ReportFilter = EVERYTHING) -
         F.col("high_invoices").alias("high_risk_invoices"),
         "value_at_risk",
     )
-    outlook = forecast_outlook(model.forecast.where(filters.keeps_date("forecast_month")), model.as_of)
+    outlook = forecast_outlook(model.forecast_within(filters), model.as_of)
     for card in (outlook.select("next_month_forecast"), kpis.model_auc(model.metadata)):
         cards = join_groups(cards, card, by=[])
     return cards.withColumn("model_band", insights.model_auc_insight().verdict)
@@ -50,23 +50,29 @@ def statement_ratios(detail: DataFrame, by: Sequence[str] = (), filters: ReportF
 def receivables_kpis(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """The core measures by country and month, with every subtotal.
 
-    A cube multiplies its input by four, so it is given one row per customer and month instead of the
-    invoices. That is still fine enough to count distinct customers exactly at every level.
+    The invoices are first reduced to one row per customer, both by month and overall. A customer has one
+    country, so counting those rows counts distinct customers exactly at every level.
     """
     sums = ["total_revenue", "outstanding_ar", "overdue_amount"]
-    monthly = kpis.invoice_kpis(invoices, ["customer_id", month_start("invoice_date").alias("month_start")])
-    levels = F.lit(["country_month", "country", "month", "all"])
+    totals = kpis.invoice_totals()
+    per_customer = (
+        invoices.withColumn("month_start", month_start("invoice_date"))
+        .groupingSets([["customer_id", "month_start"], ["customer_id"]], "customer_id", "month_start")
+        .agg(*(totals[name].alias(name) for name in (*sums, "invoice_count")))
+    )
+    by_country, by_month = F.col("by_country"), F.col("month_start").isNotNull()
+    level = F.when(by_country & by_month, "country_month").when(by_country, "country").when(by_month, "month")
     return (
-        with_customer(monthly, customers)
-        .cube("country", "month_start")
+        with_customer(per_customer, customers)
+        .groupingSets([["country", "month_start"], ["month_start"]], "country", "month_start")
         .agg(
-            levels[F.grouping_id().cast("int")].alias("grouping_level"),
+            (F.grouping("country") == 0).alias("by_country"),
             *(total(name).alias(name) for name in sums),
             F.sum("invoice_count").alias("invoice_count"),
-            F.count_distinct("customer_id").alias("active_customers"),
+            F.count("*").alias("active_customers"),
         )
         .select(
-            "grouping_level",
+            level.otherwise("all").alias("grouping_level"),
             "country",
             "month_start",
             *sums,
@@ -115,10 +121,10 @@ def risk_exposure(invoices: DataFrame, customers: DataFrame, predictions: DataFr
     )
 
 
-def risk_insights(model: ReportModel) -> DataFrame:
+def risk_insights(model: ReportModel, filters: ReportFilter = EVERYTHING) -> DataFrame:
     """Each invoice month's high-risk count and value at risk, as a severity and a caption."""
-    scored = model.scored.where(F.col("invoice_date").isNotNull())
-    return kpis.risk_kpis(scored, [month_start("invoice_date").alias("month_start")]).select(
+    month = month_start("invoice_date").alias("month_start")
+    return kpis.risk_kpis(_dated_invoices(model, filters), [month], filters).select(
         "month_start",
         "high_invoices",
         "value_at_risk",
@@ -146,17 +152,21 @@ def sliced_totals(model: ReportModel, filters: ReportFilter) -> DataFrame:
         "high_risk": (filters.with_tier(HIGH).keeps_invoice(), "balance"),
         "open_invoices": (filters.with_status(OPEN).keeps_invoice(), "balance"),
     }
-    invoices = model.scored.where(F.col("invoice_date").isNotNull() & filters.keeps_date("invoice_date"))
     sliced = model.sliced(filters)
     return union_all(
         [
-            _item_totals(invoices, invoice_items),
+            _item_totals(_dated_invoices(model, filters), invoice_items),
             _item_totals(sliced.sales, {"sales_summary": (F.lit(True), "total_revenue")}),
             _item_totals(sliced.cash, {"cash_received": (F.lit(True), "total_received")}),
         ]
     )
 
 
+def _dated_invoices(model: ReportModel, filters: ReportFilter) -> DataFrame:
+    """The invoices of the selected dates beside their predictions, without predictions that stand alone."""
+    return model.scored.where(F.col("invoice_date").isNotNull() & filters.keeps_date("invoice_date"))
+
+
 def _item_totals(rows: DataFrame, items: dict[str, tuple[Column, str]]) -> DataFrame:
     totals = [
         F.struct(F.count_if(counts).alias("row_count"), total_where(counts, amount).alias("total")).alias(name)

@@ -1,7 +1,7 @@
 """Revenue and receivables over time: to date, against earlier periods, and trailing.
 
 Receivables here are today's balances of the invoices issued in a period. For what was owed at the time,
-see ``ledger.aging.aging_history``.
+see ``ledger.history.aging_history``.
 """
 
 from collections.abc import Callable, Sequence

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression doubles the time to build the wider reports.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One customer can hold a third of all invoices, so splitting a join is worth an extra shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,3 +26,7 @@ SETTINGS = {
 def build_session(name: str = "duebook", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and ``spark.checkpoint.dir`` come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

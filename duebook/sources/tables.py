@@ -43,6 +43,10 @@ def read_tables(spark: SparkSession, folder: str, *layouts: Layout) -> list[Data
     return [Export(spark, folder).read(layout) for layout in layouts]
 
 
+def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.type).alias(field.name) for field in layout.fields))
+
+
 class Table:
     """A stored table that a failed refresh cannot damage. Until first written it reads as empty."""
 
@@ -55,7 +59,7 @@ class Table:
         """The table as it is now. The DataFrame stays valid when the table is replaced later."""
         folder = self.versions.current()
         if folder is None:
-            return self._no_rows()
+            return no_rows(self.spark, self.layout)
         return self.spark.read.schema(self.layout.schema).parquet(folder)
 
     def with_fields(self, *fields: Field) -> "Table":
@@ -74,7 +78,7 @@ class Table:
         return written
 
     def clear(self) -> None:
-        self.replace(self._no_rows(), keep_if_empty=False)
+        self.replace(no_rows(self.spark, self.layout), keep_if_empty=False)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without rewriting the stored ones and return how many were added."""
@@ -88,10 +92,6 @@ class Table:
         kept = self.read().join(rows, list(self.layout.key), "left_anti")
         self.replace(kept.unionByName(self._conform(rows)))
 
-    def _no_rows(self) -> DataFrame:
-        columns = [F.lit(None).cast(field.type).alias(field.name) for field in self.layout.fields]
-        return self.spark.range(0).select(*columns)
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.type) for field in self.layout.fields))
 

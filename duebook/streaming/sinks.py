@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from duebook.operators.rows import latest_per_key
 from duebook.schemas import Layout
 from duebook.sources import Table, files
+from duebook.sources.tables import no_rows
 
 COMPACT_EVERY = 50
 
@@ -90,7 +91,7 @@ class LiveRows(LiveTable):
     def read(self) -> DataFrame:
         spark, schema = self._rows.sparkSession, self._rows.schema
         if "rows" not in files.list_names(spark, self.folder):
-            return spark.createDataFrame([], schema)
+            return no_rows(spark, Layout.of("rows", (), schema))
         return spark.read.schema(schema).parquet(f"{self.folder}/rows")
 
     def _writer(self) -> DataStreamWriter:

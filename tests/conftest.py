@@ -1,8 +1,10 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
 
+from duebook.parallel import map_together
 from duebook.session import build_session
 from tests import ledgers
 
@@ -50,10 +52,21 @@ def empty(tmp_path_factory) -> str:
     return ledgers.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["small", "awkward", "empty"])
-def folder(request) -> str:
-    """Each kind of ledger in turn."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def on_every_ledger(spark, small, awkward, empty):
+    """Run a check on a usual, an awkward and an empty ledger, side by side."""
+
+    def run(check: Callable[[str], None]) -> None:
+        def named(folder: str) -> None:
+            try:
+                check(folder)
+            except Exception as error:
+                error.add_note(f"on the ledger in {folder}")
+                raise
+
+        map_together(spark, named, (small, awkward, empty))
+
+    return run
 
 
 @pytest.fixture

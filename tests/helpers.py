@@ -1,11 +1,13 @@
 """Ways to build DataFrames and to compare them."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.plain_sql import expand
 from duebook.schemas import Layout
@@ -28,6 +30,11 @@ def by_key(rows: DataFrame, key: str) -> dict:
     return keyed
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = Counter(rows.withColumn("partition", F.spark_partition_id()).toArrow()["partition"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:

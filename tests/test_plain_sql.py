@@ -19,5 +19,5 @@ def _stated_queries() -> list:
 
 
 @pytest.mark.parametrize(("query", "name"), _stated_queries())
-def test_query_agrees_with_its_plain_sql(spark, folder, query, name):
-    assert_same_table(query(spark, folder), run_sql(folder, statement(name)))
+def test_query_agrees_with_its_plain_sql(spark, on_every_ledger, query, name):
+    on_every_ledger(lambda folder: assert_same_table(query(spark, folder), run_sql(folder, statement(name))))

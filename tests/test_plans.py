@@ -1,0 +1,91 @@
+"""Properties of the physical plans that decide whether a query scales."""
+
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from duebook.defaults import REPORTING_DAY
+from duebook.ingest.records import check_records
+from duebook.ledger import queries as ledger
+from duebook.ledger import views
+from duebook.ml import queries as ml
+from duebook.plans.warehouse import publish_namespace
+from duebook.reports import queries as reports
+from duebook.schemas import CUSTOMERS, INVOICES, MACRO, PAGES, PAYMENTS
+from duebook.sources import Export, Warehouse
+
+RELATIONAL_QUERIES = [
+    ledger.aging_history,
+    ledger.aging_summary,
+    ledger.ar_concentration,
+    ledger.balance_sheet,
+    ledger.days_to_pay,
+    ledger.invoice_reconciliation,
+    ledger.sales_summary,
+    reports.receivables_kpis,
+    reports.revenue_moving_averages,
+    reports.revenue_year_over_year,
+    ml.customer_history,
+]
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows, mode="simple") -> str:
+        capsys.readouterr()
+        rows.explain(mode)
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    return explain
+
+
+@pytest.mark.parametrize("query", RELATIONAL_QUERIES)
+def test_no_python_no_cross_join_and_no_forced_broadcast(spark, like_a_cluster, plan_of, small, query):
+    assert not re.findall(r"Python|Pandas|Cartesian|Broadcast", plan_of(query(spark, small)))
+
+
+def test_filters_and_columns_reach_the_scan(spark, plan_of, small):
+    plan = plan_of(ledger.top_debtors(spark, small), "formatted")
+    assert "GreaterThan(balance,0.00)" in plan
+    assert re.findall(r"ReadSchema: (.*)", plan) == [
+        "struct<customer_id:string,due_date:date,balance:decimal(18,2)>",
+        "struct<customer_id:string,display_name:string>",
+    ]
+
+
+def test_only_each_partitions_leaders_reach_the_ranking(spark, plan_of, small):
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(ledger.top_debtors(spark, small)))
+
+
+def test_pages_are_parsed_once_and_never_shuffled(spark, plan_of, small):
+    plan = plan_of(check_records(Export(spark, small).read(PAGES)))
+    assert plan.count("parseJson") == 1 and "Exchange" not in plan
+
+
+def test_time_measures_read_the_invoices_once(spark, plan_of, small):
+    assert plan_of(reports.revenue_year_over_year(spark, small)).count("FileScan") == 2
+
+
+def test_a_model_is_fitted_once_however_many_columns_read_it(spark, plan_of, small):
+    assert plan_of(ml.customer_revenue_forecast(spark, small)).count("trend_models(") == 1
+
+
+def test_joins_on_a_customer_with_most_invoices_are_split(spark, configure, plan_of, medium):
+    source = Export(spark, medium)
+    warehouse = Warehouse.scratch(source, CUSTOMERS, PAYMENTS, MACRO)
+    busiest = F.when(F.month("invoice_date") <= 9, "58").otherwise(F.col("customer_id"))
+    warehouse.table(INVOICES).replace(source.read(INVOICES).withColumn("customer_id", busiest).repartition(8))
+    publish_namespace(warehouse, "skewed", REPORTING_DAY)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        }
+    )
+    detail = views.invoice_detail(warehouse.read(INVOICES), warehouse.read(CUSTOMERS), REPORTING_DAY)
+    for rows in (detail, spark.table("skewed.vw_ml_invoice_features")):
+        rows.toArrow()
+        assert "SortMergeJoin(skew=true) [customer_id" in plan_of(rows)
