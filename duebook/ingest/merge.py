@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import month_start, stamp
 from duebook.operators.rows import union_all
 from duebook.schemas import INDICATOR_FIELDS, TEXT, Field
-from duebook.sources import Table, materialize_measured
+from duebook.sources import Table, materialize
 
 
 def merge_changes(stored: DataFrame, incoming: DataFrame, key: Sequence[str], loaded_at: datetime) -> DataFrame:
@@ -47,10 +47,10 @@ def append_new(table: Table, incoming: DataFrame, loaded_at: datetime) -> DataFr
     """Append the incoming rows whose key is not stored yet. Returns all of them, with ``is_appended``."""
     key = list(table.layout.key)
     taken = table.read().select(*key, F.lit(False).alias("is_appended"))
-    judged = incoming.join(taken, key, "left").fillna(True, "is_appended")
-    judged, seen = materialize_measured(judged, appended=F.count_if("is_appended"))
-    if seen["appended"]:
-        table.append(judged.where("is_appended").withColumn("loaded_at", stamp(loaded_at)))
+    judged = materialize(incoming.join(taken, key, "left").fillna(True, "is_appended"))
+    new = judged.where("is_appended")
+    if not new.isEmpty():
+        table.append(new.withColumn("loaded_at", stamp(loaded_at)))
     return judged
 
 

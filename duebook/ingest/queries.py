@@ -15,18 +15,21 @@ from duebook.ingest.records import check_records, offending_records
 from duebook.ingest.screening import screen_pages
 from duebook.operators.rows import union_all
 from duebook.schemas import INVOICES, MACRO, MACRO_UPDATES, PAGES, PAYMENTS, QUARANTINE, RATE_RESPONSES, VIOLATIONS
-from duebook.sources import Export, Warehouse, materialize, materialize_measured, rates
-from duebook.sources.pages import record_headers
+from duebook.sources import Export, Warehouse, materialize, rates
+from duebook.sources.pages import read_page_files, record_headers
 
 log = logging.getLogger(__name__)
 
 
-def read_entity_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed customer, invoice and payment record, unvalidated, with its place in the extract."""
-    headers = record_headers(Export(spark, folder).read(PAGES))
-    headers, seen = materialize_measured(headers, unreadable=F.count_if(~F.col("is_readable")))
-    if seen["unreadable"]:
-        log.warning("%d pages are unreadable; quarantined_records lists them", seen["unreadable"])
+def read_entity_pages(spark: SparkSession, folder: str, page_files: str | None = None) -> DataFrame:
+    """Every landed customer, invoice and payment record, unvalidated, with its place in the extract.
+
+    The pages come from the page table, or from the JSON files under ``page_files``.
+    """
+    pages = read_page_files(spark, page_files) if page_files else Export(spark, folder).read(PAGES)
+    headers = materialize(record_headers(pages))
+    if unreadable := headers.where(~F.col("is_readable")).count():
+        log.warning("%d pages are unreadable; quarantined_records lists them", unreadable)
     return headers.where(F.col("record_pos").isNotNull()).drop("is_readable")
 
 

@@ -86,10 +86,10 @@ def aging_history(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY)
 def customer_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Write a copy of the customers with recalculated balances, and show how far the stated ones were off."""
     source = Export(spark, folder)
-    restated = balances.customer_balances(source.read(CUSTOMERS), source.read(INVOICES))
-    table = Warehouse.scratch(source).table(Layout.of("restated_customers", CUSTOMERS.key, restated.schema))
-    table.replace(restated)
-    return table.read().select("customer_id", "stated_balance", "balance", "unpaid_invoices", "correction")
+    restated = materialize(balances.customer_balances(source.read(CUSTOMERS), source.read(INVOICES)))
+    copy = restated.select(CUSTOMERS.columns)
+    Warehouse.scratch(source).table(Layout.of(CUSTOMERS.name, CUSTOMERS.key, copy.schema)).replace(copy)
+    return restated.select("customer_id", "stated_balance", "balance", "unpaid_invoices", "correction")
 
 
 def status_restatement(spark: SparkSession, folder: str, as_of: date = INGEST_DAY) -> DataFrame:
@@ -131,7 +131,8 @@ def _reported_movements(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
     """The monthly movements and the chart of accounts, after a warning about what the chart misses."""
     postings, chart = read_tables(spark, folder, POSTINGS, ACCOUNTS)
     movements = materialize(statements.account_movements(postings))
-    count, amount = statements.unmapped_postings(movements, chart).agg(F.sum("posting_count"), F.sum("net_amount")).first()
+    unmapped = statements.unmapped_postings(movements, chart)
+    count, amount = unmapped.agg(F.sum("posting_count"), F.sum("net_amount")).first()
     if count:
         log.warning("%d postings worth %s have no mapped account; unmapped_postings lists them", count, amount)
     return movements, chart

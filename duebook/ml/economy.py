@@ -16,9 +16,9 @@ INDICATORS = tuple(FALLBACKS)
 
 # Per scenario: what is added to the rate, and the factors on the price index and the sector index.
 SHOCKS = {
-    BASE: (0.0, 1.0, 1.0),
-    STRESS: (0.0075, 1.05, 0.92),
-    UPSIDE: (-0.0025, 0.98, 1.05),
+    BASE: (Decimal("0"), Decimal("1"), Decimal("1")),
+    STRESS: (Decimal("0.0075"), Decimal("1.05"), Decimal("0.92")),
+    UPSIDE: (Decimal("-0.0025"), Decimal("0.98"), Decimal("1.05")),
 }
 HORIZON = 12
 
@@ -46,12 +46,13 @@ def current_rate(macro: DataFrame) -> Column:
 
 def macro_scenarios(macro: DataFrame, as_of: date, horizon: int = HORIZON) -> DataFrame:
     """Each scenario's indicators, held constant over the ``horizon`` months after ``as_of``."""
-    rate, prices, sector = (F.col(name).cast("double") for name in INDICATORS)
+    rate, prices, sector = map(F.col, INDICATORS)
+    scenario_type = "struct<scenario: string, bank_rate: double, cpi: double, sector_index: double>"
     scenarios = [
-        F.struct(F.lit(name), rate + rate_shift, prices * price_factor, sector * sector_factor)
+        F.struct(F.lit(name), rate + rate_shift, prices * price_factor, sector * sector_factor).cast(scenario_type)
         for name, (rate_shift, price_factor, sector_factor) in SHOCKS.items()
     ]
-    economies = latest_indicators(macro).select(F.inline(F.array(*scenarios))).toDF("scenario", *INDICATORS)
+    economies = latest_indicators(macro).select(F.inline(F.array(*scenarios)))
     return economies.select(F.explode(months_after(as_of, horizon)).alias("forecast_month"), "*")
 
 

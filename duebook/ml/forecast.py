@@ -20,7 +20,7 @@ from duebook.ml.names import FORECASTER
 from duebook.ml.store import ModelStore, TrainingReport
 from duebook.operators.rows import join_groups
 from duebook.schemas import MONEY
-from duebook.sources import materialize_measured
+from duebook.sources import materialize
 
 log = logging.getLogger(__name__)
 
@@ -188,8 +188,8 @@ def load_forecaster(store: ModelStore) -> DataFrame:
 
 def train_forecaster(series: DataFrame, as_of: date, store: ModelStore) -> TrainingReport:
     """Fit and save the company's forecaster from its :func:`revenue_series`. Too few months skip it."""
-    series, seen = materialize_measured(series.where(is_complete_month(as_of)), months=F.count("*"))
-    months = seen["months"]
+    series = materialize(series.where(is_complete_month(as_of)))
+    months = series.count()
     if months < FEWEST_MONTHS:
         log.warning("skipped the forecaster: only %d months of revenue", months)
         return TrainingReport(FORECASTER, months, len(INDICATORS))

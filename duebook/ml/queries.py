@@ -16,10 +16,11 @@ from duebook.functions.risk import strongest_features
 from duebook.ledger.views import of_known_customers, with_customer
 from duebook.ml import anomaly, classifier, economy, features, forecast, registry, risk, split
 from duebook.ml.names import CLASSIFIER, DETECTOR
+from duebook.ml.scratch import ScratchModels
 from duebook.ml.store import ModelStore
-from duebook.ml.training import features_of, revenue_of, scratch_store, trained_store
+from duebook.ml.training import anomaly_features_of, features_of, revenue_of
 from duebook.schemas import CUSTOMERS, INVOICES, MACRO, MODEL_RUNS, PAYMENTS
-from duebook.sources import Export, Warehouse, materialize, materialize_measured, read_tables, scratch_path
+from duebook.sources import Export, Warehouse, materialize, read_tables, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,7 @@ def feature_validation(
 
 def anomaly_feature_matrix(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """The five numeric inputs of the anomaly detector for every recent invoice."""
-    recent = invoice_features(spark, folder, as_of).where(features.is_recent(as_of))
+    recent = anomaly_features_of(Export(spark, folder), as_of).where(features.is_recent(as_of))
     return recent.select("invoice_id", *features.anomaly_inputs(recent))
 
 
@@ -65,7 +66,7 @@ def stratified_split(spark: SparkSession, folder: str, as_of: date = REPORTING_D
 def train_overdue_classifier(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Learn which invoices stay overdue, and return the saved model's predictions for both splits."""
     source = Export(spark, folder)
-    store = scratch_store(source, as_of)
+    store = ScratchModels(source, as_of)
     examples = classifier.training_examples(materialize(features_of(source, as_of)), as_of)
     if classifier.train_classifier(examples, store).succeeded:
         predicted = classifier.OverdueClassifier.load(store).predict(examples)
@@ -75,16 +76,15 @@ def train_overdue_classifier(spark: SparkSession, folder: str, as_of: date = REP
 
 
 def _explained(source: Export, as_of: date) -> DataFrame:
-    model = classifier.OverdueClassifier.load(trained_store(source, as_of, CLASSIFIER))
+    model = classifier.OverdueClassifier.load(ScratchModels(source, as_of).trained(CLASSIFIER))
     return risk.explain_unsettled(materialize(features_of(source, as_of).where(is_unsettled())), model)
 
 
 def score_open_invoices(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Every unsettled invoice's overdue probability, tier, expected delay, daily cost and main reason."""
     source = Export(spark, folder)
-    scores = risk.risk_scores(_explained(source, as_of), source.read(MACRO))
-    scores, tiers = materialize_measured(scores, **risk.tier_counts())
-    log.info("risk tiers: %s", tiers)
+    scores = materialize(risk.risk_scores(_explained(source, as_of), source.read(MACRO)))
+    log.info("risk tiers: %s", risk.risk_tier_mix(scores).first().asDict())
     return scores
 
 
@@ -104,16 +104,15 @@ def risk_attributions(spark: SparkSession, folder: str, as_of: date = REPORTING_
 def train_anomaly_detector(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Learn what usual invoices look like, and return every invoice's score against the 5% threshold."""
     source = Export(spark, folder)
-    inputs = features_of(source, as_of).select("invoice_id", *features.ANOMALY_FEATURES)
-    _, flags = anomaly.train_detector(materialize(inputs), scratch_store(source, as_of))
+    _, flags = anomaly.train_detector(materialize(anomaly_features_of(source, as_of)), ScratchModels(source, as_of))
     return flags
 
 
 def flag_anomalies(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Recent invoices scored by the trained detector, with a reason for each anomaly."""
     source = Export(spark, folder)
-    detector = anomaly.AnomalyDetector.load(trained_store(source, as_of, DETECTOR))
-    return detector.flag(features_of(source, as_of).where(features.is_recent(as_of))).select(
+    detector = anomaly.AnomalyDetector.load(ScratchModels(source, as_of).trained(DETECTOR))
+    return detector.flag(anomaly_features_of(source, as_of).where(features.is_recent(as_of))).select(
         "invoice_id",
         "amount",
         "payment_terms_days",

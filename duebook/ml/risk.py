@@ -1,6 +1,6 @@
 """Risk scores for the invoices that are still unsettled."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import risk
@@ -30,11 +30,7 @@ def risk_scores(explained: DataFrame, macro: DataFrame) -> DataFrame:
     return scores.withColumn("top_risk_factor", risk.feature_phrase(F.col("top_feature")))
 
 
-def tier_counts() -> dict[str, Column]:
-    """Aggregates that count the predictions in each tier, zeros included."""
-    return {tier: F.count_if(F.col("risk_tier") == tier) for tier in (risk.HIGH, risk.MEDIUM, risk.LOW)}
-
-
 def risk_tier_mix(predictions: DataFrame) -> DataFrame:
-    """One row with the High, Medium and Low counts."""
-    return predictions.agg(*(count.alias(tier) for tier, count in tier_counts().items()))
+    """One row with the High, Medium and Low counts, zeros included."""
+    tiers = (risk.HIGH, risk.MEDIUM, risk.LOW)
+    return predictions.agg(*(F.count_if(F.col("risk_tier") == tier).alias(tier) for tier in tiers))

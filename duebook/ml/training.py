@@ -1,30 +1,33 @@
 """Train the three models from one set of tables."""
 
-import hashlib
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from duebook.ledger.views import of_known_customers
 from duebook.ml import forecast
 from duebook.ml.anomaly import train_detector
 from duebook.ml.classifier import Boosting, train_classifier, training_examples
-from duebook.ml.features import invoice_features
+from duebook.ml.features import ANOMALY_FEATURES, customer_history, invoice_features, with_history
 from duebook.ml.names import CLASSIFIER, DETECTOR, FORECASTER, MODELS
 from duebook.ml.store import ModelStore, TrainingReport
-from duebook.operators.rows import union_all
 from duebook.parallel import map_together
 from duebook.schemas import CUSTOMERS, INVOICES, MACRO, PAYMENTS
 from duebook.sources import Source, materialize
-from duebook.sources.scratch import scratch_root
 
 
 def features_of(source: Source, as_of: date) -> DataFrame:
     return invoice_features(source.read(INVOICES), source.read(PAYMENTS), source.read(MACRO), as_of)
 
 
+def anomaly_features_of(source: Source, as_of: date) -> DataFrame:
+    """The part of :func:`features_of` that the detector needs, which takes no indicators."""
+    invoices = source.read(INVOICES)
+    described = with_history(invoices, customer_history(invoices, source.read(PAYMENTS), as_of))
+    return described.select("invoice_id", "invoice_date", *ANOMALY_FEATURES)
+
+
 def revenue_of(source: Source) -> DataFrame:
     """The company's monthly revenue from known customers, with each month's indicators."""
     invoices = of_known_customers(source.read(INVOICES), source.read(CUSTOMERS))
@@ -35,36 +38,11 @@ def train_models(
     source: Source, store: ModelStore, as_of: date, models: Sequence[str] = MODELS, boosting: Boosting = Boosting()
 ) -> list[TrainingReport]:
     """Fit and save the named models side by side. The invoice features are computed once."""
-    features = materialize(features_of(source, as_of)) if {CLASSIFIER, DETECTOR} & set(models) else None
+    describe = features_of if CLASSIFIER in models else anomaly_features_of
+    features = materialize(describe(source, as_of)) if {CLASSIFIER, DETECTOR} & set(models) else None
     trainers = {
         CLASSIFIER: lambda: train_classifier(training_examples(features, as_of, boosting.seed), store, boosting),
         FORECASTER: lambda: forecast.train_forecaster(revenue_of(source), as_of, store),
         DETECTOR: lambda: train_detector(features, store)[0],
     }
     return map_together(source.spark, lambda name: trainers[name](), models)
-
-
-def scratch_store(source: Source, as_of: date) -> ModelStore:
-    """Where this Spark application keeps the models of exactly these tables and this day.
-
-    The folder is named after a checksum of every row, so changed data never meets a stale model.
-    """
-    checksums = union_all(
-        source.read(layout).select(F.lit(layout.name).alias("table"), _row_hash(layout.columns).alias("hash"))
-        for layout in (INVOICES, CUSTOMERS, PAYMENTS, MACRO)
-    )
-    content = sorted(map(tuple, checksums.groupBy("table").agg(F.count("*"), F.bit_xor("hash")).collect()))
-    name = hashlib.sha256(repr((as_of, content)).encode()).hexdigest()[:16]
-    return ModelStore(source.spark, f"{scratch_root(source.spark)}/models-{name}")
-
-
-def _row_hash(columns: Sequence[str]) -> Column:
-    # The hash skips nulls, so their places are hashed as well.
-    return F.xxhash64(*columns, *(F.isnull(name) for name in columns))
-
-
-def trained_store(source: Source, as_of: date, *models: str) -> ModelStore:
-    """The :func:`scratch_store`, after training those of ``models`` that it does not hold yet."""
-    store = scratch_store(source, as_of)
-    train_models(source, store, as_of, [name for name in models if not store.has(name)])
-    return store

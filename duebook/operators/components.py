@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.draws import uniform_draw
-from duebook.sources import materialize, materialize_measured
+from duebook.sources import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = materialize(edges), []
     while True:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges, remaining = materialize_measured(_contract(edges, merges[-1]), edges=F.count("*"))
-        if not remaining["edges"]:
+        edges = materialize(_contract(edges, merges[-1]))
+        if edges.isEmpty():
             break
 
     labels = merges.pop()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero, total
 from duebook.schemas import TOTAL
-from duebook.sources import materialize, materialize_measured
+from duebook.sources import materialize
 
 
 def roll_up(nodes: DataFrame) -> DataFrame:
@@ -31,15 +31,12 @@ def roll_up(nodes: DataFrame) -> DataFrame:
     )
     reached_before = 0
     while True:
-        state, seen = materialize_measured(
-            _double_reach(state),
-            reached=F.count_if("is_reached"),
-            relabelled=F.count_if(F.col("is_reached") & F.col("is_relabelled")),
-        )
+        state = materialize(_double_reach(state))
+        reached, relabelled = state.where("is_reached").agg(F.count("*"), F.count_if("is_relabelled")).first()
         # Ever fewer nodes have a descendant that far below them, until only the loops remain.
-        if seen["reached"] in (0, reached_before) and not seen["relabelled"]:
+        if reached in (0, reached_before) and not relabelled:
             return _close_loops(state)
-        reached_before = seen["reached"]
+        reached_before = reached
 
 
 def _double_reach(state: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.defaults import INGEST_TIME, REPORTING_DAY, SCORING_TIME, TRAINING_TIME
 from duebook.ml.names import MODELS
 from duebook.ml.registry import import_runs
+from duebook.ml.scratch import ScratchModels
 from duebook.ml.store import ModelStore
-from duebook.ml.training import scratch_store, trained_store
 from duebook.plans.daily import run_daily
 from duebook.plans.ingest import CONTROL_COLUMNS, run_ingest
 from duebook.plans.refresh import refresh_reports
@@ -43,7 +43,7 @@ def weekly_training(spark: SparkSession, folder: str, run_at: datetime = TRAININ
     source = Export(spark, folder)
     warehouse = Warehouse.scratch(source)
     import_runs(warehouse, source.read(MODEL_RUNS))
-    return run_training(source, warehouse, scratch_store(source, run_at.date()), run_at)
+    return run_training(source, warehouse, ScratchModels(source, run_at.date()), run_at)
 
 
 def daily_scoring(spark: SparkSession, folder: str, run_at: datetime = SCORING_TIME) -> DataFrame:
@@ -52,7 +52,8 @@ def daily_scoring(spark: SparkSession, folder: str, run_at: datetime = SCORING_T
     Models that this application has not trained on them yet are trained first.
     """
     source = Export(spark, folder)
-    return run_scoring(source, Warehouse.scratch(source), trained_store(source, run_at.date(), *MODELS), run_at)
+    store = ScratchModels(source, run_at.date()).trained(*MODELS)
+    return run_scoring(source, Warehouse.scratch(source), store, run_at)
 
 
 def daily_run_recovery(spark: SparkSession, folder: str, run_at: datetime = INGEST_TIME) -> DataFrame:

@@ -1,17 +1,7 @@
 """Where tables are read from and written to."""
 
-from duebook.sources.scratch import materialize, materialize_measured, scratch_path
+from duebook.sources.scratch import materialize, scratch_path
 from duebook.sources.tables import Export, Source, Table, Warehouse, read_tables
 from duebook.sources.versions import Versions
 
-__all__ = [
-    "Export",
-    "Source",
-    "Table",
-    "Versions",
-    "Warehouse",
-    "materialize",
-    "materialize_measured",
-    "read_tables",
-    "scratch_path",
-]
+__all__ = ["Export", "Source", "Table", "Versions", "Warehouse", "materialize", "read_tables", "scratch_path"]

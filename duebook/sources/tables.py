@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.parallel import map_together
@@ -58,9 +58,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now. The DataFrame stays valid when the table is replaced later."""
         folder = self.versions.current()
-        if folder is None:
-            return no_rows(self.spark, self.layout)
-        return self.spark.read.schema(self.layout.schema).parquet(folder)
+        return self._read(folder) if folder else no_rows(self.spark, self.layout)
 
     def with_fields(self, *fields: Field) -> "Table":
         """The same table with further columns, which readers of the plain layout never see."""
@@ -72,7 +70,8 @@ class Table:
         An empty result usually means that a feed failed, so by default it leaves the old rows.
         """
         draft = self.versions.draft()
-        written = self._write(rows, draft)
+        self._write(rows, draft)
+        written = self._read(draft).count()
         if written or not keep_if_empty:
             self.versions.publish(draft)
         return written
@@ -80,12 +79,12 @@ class Table:
     def clear(self) -> None:
         self.replace(no_rows(self.spark, self.layout), keep_if_empty=False)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows without rewriting the stored ones and return how many were added."""
-        folder = self.versions.current()
-        if folder is None:
-            return self.replace(rows)
-        return self._write(rows, folder)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without rewriting the stored ones."""
+        if folder := self.versions.current():
+            self._write(rows, folder)
+        else:
+            self.replace(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows whose key occurs in ``rows``, insert the new keys, keep the rest."""
@@ -95,11 +94,11 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.type) for field in self.layout.fields))
 
-    def _write(self, rows: DataFrame, folder: str) -> int:
-        observation = Observation()
-        counted = self._conform(rows).observe(observation, F.count("*").alias("rows"))
-        counted.write.mode("append").parquet(folder)
-        return observation.get["rows"]
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.layout.schema).parquet(folder)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        self._conform(rows).write.mode("append").parquet(folder)
 
 
 @dataclass(frozen=True)

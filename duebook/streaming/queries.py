@@ -8,7 +8,7 @@ from duebook.defaults import INGEST_DAY, REPORTING_DAY
 from duebook.ml.anomaly import AnomalyDetector
 from duebook.ml.features import customer_history
 from duebook.ml.names import DETECTOR
-from duebook.ml.training import trained_store
+from duebook.ml.scratch import ScratchModels
 from duebook.parallel import map_together
 from duebook.schemas import ACCOUNTS, CUSTOMERS, INVOICES, PAGES, PAYMENT_LINKS, PAYMENTS, POSTINGS, Layout
 from duebook.sources import Export, materialize, scratch_path
@@ -67,7 +67,7 @@ def stream_account_activity(spark: SparkSession, folder: str) -> DataFrame:
 def stream_anomaly_alerts(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """An alert for each odd invoice as it arrives, from the detector saved for these tables."""
     source = Export(spark, folder)
-    detector = AnomalyDetector.load(trained_store(source, as_of, DETECTOR))
+    detector = AnomalyDetector.load(ScratchModels(source, as_of).trained(DETECTOR))
     history = materialize(customer_history(source.read(INVOICES), source.read(PAYMENTS), as_of))
     invoices = Replay(source, INVOICES)
     return backfill(ledger.live_alerts(invoices.stream, history, detector, scratch_path(spark, "alerts")), [invoices])

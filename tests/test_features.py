@@ -1,7 +1,6 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from duebook.defaults import REPORTING_DAY
 from duebook.ml import features, queries
@@ -28,8 +27,8 @@ def test_features_without_payments_or_indicators(spark):
 def test_where_the_training_set_and_the_recent_invoices_end(spark):
     ages = (90, 91, 600, 601)
     invoices = frame(spark, INVOICES, [invoice(str(age), dated=REPORTING_DAY - timedelta(days=age)) for age in ages])
-    found = tuples(invoices.select("invoice_id", features.is_resolved(REPORTING_DAY), features.is_recent(REPORTING_DAY)))
-    assert found == [("600", True, True), ("601", True, False), ("90", False, True), ("91", True, True)]
+    found = invoices.select("invoice_id", features.is_resolved(REPORTING_DAY), features.is_recent(REPORTING_DAY))
+    assert tuples(found) == [("600", True, True), ("601", True, False), ("90", False, True), ("91", True, True)]
 
 
 def test_a_missing_column_is_named(spark, awkward):

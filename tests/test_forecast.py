@@ -14,7 +14,9 @@ from tests.helpers import assert_same_table, frame, run_sql, tuples
 from tests.ledgers import indicators
 
 SEASON = np.array([0.8, 0.85, 1.0, 1.05, 1.1, 1.1, 0.9, 0.8, 1.05, 1.15, 1.25, 0.95])
-SERIES_SCHEMA = "name string, month_start date, revenue decimal(28, 2), bank_rate double, cpi double, sector_index double"
+SERIES_SCHEMA = """
+    name string, month_start date, revenue decimal(28, 2), bank_rate double, cpi double, sector_index double
+"""
 
 
 def month(number: int) -> date:
@@ -38,7 +40,7 @@ def seasonal(trend: np.ndarray) -> np.ndarray:
 
 def test_a_planted_bend_and_season_are_recovered_across_gaps(spark):
     trend = 1000 + 5.0 * np.arange(54) + 20.0 * (np.arange(54) - 26).clip(0)
-    known = series(spark, sales=seasonal(trend)).where(F.col("month_start").isin(month(7), month(8)) == F.lit(False))
+    known = series(spark, sales=seasonal(trend)).where(~F.col("month_start").isin(month(7), month(8)))
     fit = forecast.trend_fit(forecast.fit_trends(known, REPORTING_DAY)).toPandas()
     observed = np.delete(np.arange(54), [7, 8])
     assert fit.trend.to_numpy() == pytest.approx(trend[observed], rel=0.01)
@@ -59,11 +61,12 @@ def test_later_months_and_other_series_never_change_a_forecast(spark):
     own = draw.random(54) * 1000
     alone = series(spark, own=own)
     crowded = series(spark, other=draw.random(54), own=np.append(own[:42], own[42:] * 9), short=draw.random(20))
-    first, second = (
-        tuples(forecast.backtest(rows, BACKTEST_CUTOFF, ["name"]).where("name = 'own'"), "forecast_revenue", "upper_bound")
-        for rows in (alone, crowded)
-    )
-    assert first == second
+
+    def own_forecast(rows):
+        tested = forecast.backtest(rows, BACKTEST_CUTOFF, ["name"])
+        return tuples(tested.where("name = 'own'"), "forecast_revenue", "upper_bound")
+
+    assert own_forecast(alone) == own_forecast(crowded)
 
 
 def test_odd_series_give_finite_ordered_forecasts(spark):
@@ -110,7 +113,7 @@ def test_the_company_fit_beats_a_line_and_feeds_the_macro_model(spark, medium):
     assert revenue.between(fit.lower_bound, fit.upper_bound).mean() == pytest.approx(0.8, abs=0.03)
 
     adjusted = queries.macro_adjustment_fit(spark, medium)
-    complete = "FROM {{ml/revenue_series}} WHERE month_start <= '2026-06-01' AND bank_rate + cpi + sector_index NOT NULL"
+    complete = "FROM {{ml/revenue_series}} WHERE month_start < '2026-07-01' AND bank_rate + cpi + sector_index NOT NULL"
     assert_same_table(adjusted.drop("residual", "adjustment", "r_squared"), run_sql(medium, complete))
     months = adjusted.toPandas().set_index("month_start")
     assert months.residual.to_numpy() == pytest.approx(fit.residual[months.index])
@@ -153,7 +156,8 @@ def test_every_regular_customer_gets_twelve_months(spark, on_every_ledger):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.revenue_trend_fit, queries.macro_adjustment_fit, queries.revenue_forecast, queries.forecast_backtest]
+    "query",
+    [queries.revenue_trend_fit, queries.macro_adjustment_fit, queries.revenue_forecast, queries.forecast_backtest],
 )
 def test_no_history_gives_no_rows(spark, empty, query):
     assert query(spark, empty).collect() == []

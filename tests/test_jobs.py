@@ -227,7 +227,8 @@ def test_a_failed_refresh_leaves_the_last_published_set(spark, awkward, warehous
     folder = str(tmp_path)
     metadata = frame(spark, MODEL_METADATA, [{"model_name": CLASSIFIER, "trained_at": datetime(2026, 6, 28)}])
     warehouse.table(MODEL_METADATA).replace(metadata)
-    assert by_key(refresh_reports(warehouse, folder, REPORTING_DAY), "snapshot_name")[MODEL_METADATA.name].row_count == 1
+    summary = by_key(refresh_reports(warehouse, folder, REPORTING_DAY), "snapshot_name")
+    assert summary[MODEL_METADATA.name].row_count == 1
 
     warehouse.table(CUSTOMERS).append(frame(spark, CUSTOMERS, [customer("1")]))
     with pytest.raises(ConstraintError, match="invoice_detail.invoice_id"):

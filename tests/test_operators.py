@@ -100,7 +100,8 @@ def test_components_of_a_graph_larger_than_one_batch(spark, like_a_cluster, conf
 
 
 def test_the_latest_row_is_taken_whole(spark):
-    rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, None), ("a", 2, None), (None, 1, "x")], "k string, at int, v string")
+    versions = [("a", 1, "old"), ("a", 2, None), ("a", 2, None), (None, 1, "x")]
+    rows = spark.createDataFrame(versions, "k string, at int, v string")
     assert tuples(latest_per_key(rows, ["k"], ["at"])) == [(None, 1, "x"), ("a", 2, None)]
 
 
@@ -117,7 +118,8 @@ def test_null_is_a_group_when_joining_groups(spark):
 
 
 def test_a_span_is_null_without_values_and_zero_when_they_cancel(spark):
-    series = spark.createDataFrame([("a", 2, Decimal(5)), ("a", 3, Decimal(-5))], "k string, step int, v decimal(18, 2)")
+    steps = [("a", 2, Decimal(5)), ("a", 3, Decimal(-5))]
+    series = spark.createDataFrame(steps, "k string, step int, v decimal(18, 2)")
     filled = fill_gaps(series, ["k"], "step", F.lit(1), F.lit(5))
     spans = filled.select("step", span_total("v", ["k"], "step", -1, 0))
     assert tuples(spans) == [(1, None), (2, 5), (3, 0), (4, -5), (5, None)]

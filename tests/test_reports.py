@@ -5,7 +5,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from duebook.defaults import CALENDAR_SPAN
 from duebook.ledger import views
@@ -18,7 +17,7 @@ from duebook.reports.model import ReportModel
 from duebook.reports.periods import Timeline
 from duebook.reports.visuals import VISUALS
 from duebook.schemas import CUSTOMERS, FORECAST, INVOICES, MODEL_METADATA, PAYMENT_LINKS, PAYMENTS, PREDICTIONS
-from tests.helpers import assert_same_table, by_key, frame, tuples
+from tests.helpers import assert_same_table, frame, tuples
 from tests.ledgers import customer, invoice, link, payment
 
 AS_OF = date(2026, 3, 31)
@@ -44,7 +43,11 @@ def invoices(spark):
 
 @pytest.fixture(scope="module")
 def model(spark, invoices, customers):
-    scores = [("high", "1", "0.9", "High", "0.03"), ("medium", "2", "0.4", "Medium", "0.01"), ("orphan", "9", "0.7", "High", "0.14")]
+    scores = [
+        ("high", "1", "0.9", "High", "0.03"),
+        ("medium", "2", "0.4", "Medium", "0.01"),
+        ("orphan", "9", "0.7", "High", "0.14"),
+    ]
     predictions = [
         dict(zip(PREDICTIONS.columns, (invoice_id, customer_id, Decimal(p), tier, "Time of year", 0, Decimal(cost))))
         for invoice_id, customer_id, p, tier, cost in scores
@@ -169,8 +172,8 @@ def test_measures_without_their_optional_tables_and_unknown_ones(model):
 
 def test_an_empty_month_counts_as_a_step(model):
     months = Timeline.of(model.detail, [], "month").with_prior("month").with_trailing().periods("month")
-    change = periods.revenue_change("month")
-    found = months.select("period_start", change.numerator, change.value, "average_3m", *insights.revenue_trend_insight())
+    change, trend = periods.revenue_change("month"), insights.revenue_trend_insight()
+    found = months.select("period_start", change.numerator, change.value, "average_3m", *trend)
     assert tuples(found) == [
         (JANUARY, 900, None, 300, "stable", "Revenue is stable against the month before."),
         (FEBRUARY, -900, -1, 300, "declining", "Revenue is declining by 100.0% against the month before."),
@@ -200,7 +203,11 @@ EXPECTED_VISUALS = {
     "overview": [(1200, 350, 850 / 1200, 2, 2, 200, 200, 0.7, "watch")],
     "actual_vs_forecast": [(JANUARY, 900, None), (MARCH, 300, 100), (APRIL, None, 200), (MAY, None, 300)],
     "status_mix": [("Open", 2), ("Overdue", 1), ("Paid", 1)],
-    "top_debtors": [("Acme", "31-60 Days", 200, 200, 1), ("Bolt", "90+ Days", 50, 150, 2), ("Bolt", "Current", 100, 150, 2)],
+    "top_debtors": [
+        ("Acme", "31-60 Days", 200, 200, 1),
+        ("Bolt", "90+ Days", 50, 150, 2),
+        ("Bolt", "Current", 100, 150, 2),
+    ],
     "concentration": [(2, 350, 350, 1.0, 100)],
     "call_list": [
         ("high", 1, "Acme", 200, Decimal("0.9"), "High", "Time of year"),

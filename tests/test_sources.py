@@ -51,7 +51,7 @@ def test_a_failed_write_changes_nothing_and_needs_no_clean_up(spark, table):
 
 
 def test_append_and_upsert(spark, table):
-    assert table.append(frame(spark, PAYMENTS, [payment("c", method="Card")])) == 1
+    table.append(frame(spark, PAYMENTS, [payment("c", method="Card")]))
     table.upsert(frame(spark, PAYMENTS, [payment("c", amount=1), payment("d", amount=2)]))
     found = tuples(table.read(), "payment_id", "amount", "payment_method")
     assert found == [("a", 100, None), ("b", 100, None), ("c", 1, None), ("d", 2, None)]
