@@ -64,13 +64,13 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit, save and record the three models."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     return run_training(warehouse, warehouse, ModelStore(spark, args.models), args.run_at)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the risk, forecast and anomaly tables using the saved models."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     return run_scoring(warehouse, warehouse, ModelStore(spark, args.models), args.run_at)
 
 
@@ -82,17 +82,17 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the checks after a load."""
-    return run_verification(Warehouse(spark, args.warehouse), args.as_of)
+    return run_verification(Warehouse.existing(spark, args.warehouse), args.as_of)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Point a namespace's tables and views at the warehouse's current content."""
-    return publish_namespace(Warehouse(spark, args.warehouse), args.namespace, args.as_of)
+    return publish_namespace(Warehouse.existing(spark, args.warehouse), args.namespace, args.as_of)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish one consistent set of report snapshots."""
-    return refresh_reports(Warehouse(spark, args.warehouse), args.reports, args.as_of)
+    return refresh_reports(Warehouse.existing(spark, args.warehouse), args.reports, args.as_of)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -10,7 +10,8 @@ from duebook.defaults import INGEST_DAY, INGEST_TIME
 from duebook.functions.dates import month_start
 from duebook.functions.money import or_zero, total_where
 from duebook.ingest import extracts, merge
-from duebook.ingest.normalize import staging_rows
+from duebook.ingest.lines import payment_lines
+from duebook.ingest.normalize import current_versions, staging_rows
 from duebook.ingest.records import check_records, offending_records
 from duebook.ingest.screening import screen_pages
 from duebook.operators.rows import union_all
@@ -57,6 +58,14 @@ def normalize_payments(spark: SparkSession, folder: str) -> DataFrame:
     return _normalized(Export(spark, folder), "Payment", INGEST_DAY)
 
 
+def landed_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the landed payments, in the form of the payment links that settlement reports read."""
+    source = Export(spark, folder)
+    pages = source.read(PAGES)
+    checked = screen_pages(pages, Warehouse.scratch(source), "Payment")
+    return payment_lines(pages, current_versions(checked, "Payment", INGEST_DAY))
+
+
 def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
     """The pages and records that a load would set aside, each with its reason."""
     source = Export(spark, folder)

@@ -9,8 +9,9 @@ from duebook.session import shuffle_partitions
 # The share of rows that is counted to find the heavy keys. It steers the layout, never the result.
 PROBE_SHARE = 0.02
 PROBE_SEED = 7
-# Bounds both the broadcast list of heavy keys and the slices that each of them is cut into.
-WIDEST_SPREAD = 2048
+# Bounds the broadcast list. A key that misses it holds less than one in this many rows.
+MOST_HEAVY_KEYS = 4096
+SLICES_PER_PARTITION = 4
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
@@ -25,16 +26,23 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str, how:
         # A stream cannot be counted ahead, and its micro-batches are bounded anyway.
         return facts.join(lookup, key, how)
 
-    spread = min(4 * shuffle_partitions(facts.sparkSession), WIDEST_SPREAD)
-    heavy = F.broadcast(
+    heavy = F.broadcast(_heavy_keys(facts, key, row_id))
+    slices = F.coalesce("_slices", F.lit(1))
+    salted = facts.join(heavy, key, "left").withColumn("_salt", F.pmod(F.hash(row_id), slices))
+    repeated = lookup.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.drop("_slices").join(repeated.drop("_slices"), [key, "_salt"], how).drop("_salt")
+
+
+def _heavy_keys(facts: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The most frequent keys, each with a number of ``_slices`` in proportion to its rows."""
+    slices = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    return (
         facts.where(uniform_draw(row_id, seed=PROBE_SEED) < PROBE_SHARE)
         .groupBy(key)
         .count()
         .orderBy(F.desc("count"), key)
-        .limit(spread)
-        .select(key, F.lit(spread).alias("_slices"))
+        .limit(min(slices, MOST_HEAVY_KEYS))
+        .agg(F.collect_list(F.struct(key, "count")).alias("keys"), F.sum("count").alias("rows"))
+        .select(F.inline("keys"), "rows")
+        .select(key, F.ceil(F.col("count") / F.col("rows") * slices).alias("_slices"))
     )
-    slices = F.coalesce("_slices", F.lit(1))
-    salted = facts.join(heavy, key, "left").withColumn("_salt", F.pmod(F.hash(row_id), slices))
-    repeated = lookup.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.drop("_slices").join(repeated.drop("_slices"), [key, "_salt"], how).drop("_salt")

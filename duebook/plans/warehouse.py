@@ -2,7 +2,7 @@
 
 import re
 from datetime import date
-from importlib.resources import files
+from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from duebook.ledger.quality import require_valid
 from duebook.operators.rows import union_all
 from duebook.parallel import map_together
 from duebook.schemas import INPUT_TABLES, MODEL_TABLES, Layout
-from duebook.sources import Source, Warehouse
+from duebook.sources import Source, Warehouse, files
 
 TABLES = (*INPUT_TABLES, *MODEL_TABLES)
 
@@ -49,6 +49,8 @@ def publish_namespace(warehouse: Warehouse, namespace: str, as_of: date) -> Data
     """
     _require_plain_name(namespace)
     spark = warehouse.spark
+    # A catalog would resolve a relative path against its own folder.
+    warehouse = Warehouse(spark, files.absolute(spark, warehouse.root))
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :root", {"root": f"{warehouse.root}/_namespace"})
     for layout in TABLES:
         _register(warehouse, namespace, layout)
@@ -56,7 +58,7 @@ def publish_namespace(warehouse: Warehouse, namespace: str, as_of: date) -> Data
     cases = " ".join(f"WHEN days_past_due <= {limit} THEN '{name}'" for name, limit in AGING_LIMITS.items())
     values = {"namespace": namespace, "as_of": as_of.isoformat(), "aging_cases": f"{cases} ELSE '{AGING_BUCKETS[-1]}'"}
     for view in VIEWS:
-        definition = (files(__package__) / "views" / f"{view}.sql").read_text(encoding="utf-8")
+        definition = (resources.files(__package__) / "views" / f"{view}.sql").read_text(encoding="utf-8")
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS\n{definition.format(**values)}")
 
     kinds = {layout.name: "table" for layout in TABLES} | dict.fromkeys(VIEWS, "view")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.parallel import map_together
-from duebook.schemas import Field, Layout
+from duebook.schemas import INVOICES, Field, Layout
 from duebook.sources import files
 from duebook.sources.scratch import scratch_path
 from duebook.sources.versions import Versions
@@ -108,6 +108,14 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Self:
+        """A warehouse to read from. Unwritten tables read as empty, so a mistyped path must not get that far."""
+        warehouse = cls(spark, root)
+        if not warehouse.has(INVOICES):
+            raise FileNotFoundError(f"no invoices were ever loaded into {root}")
+        return warehouse
+
     @classmethod
     def scratch(cls, source: Source, *copied: Layout) -> Self:
         """A throw-away warehouse with copies of some tables, for running a job without side effects."""

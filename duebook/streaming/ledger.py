@@ -14,7 +14,7 @@ from duebook.ml.anomaly import AnomalyDetector
 from duebook.ml.features import NEVER_PAID_DAYS, with_history
 from duebook.operators.rows import union_all
 from duebook.schemas import TOTAL
-from duebook.streaming.sinks import LiveRows, LiveTotals
+from duebook.streaming.sinks import LiveRows, LiveSums, LiveTotals
 
 
 def live_cash(payments: DataFrame, folder: str) -> LiveTotals:
@@ -28,16 +28,21 @@ def live_cash(payments: DataFrame, folder: str) -> LiveTotals:
     return LiveTotals(totals, key, folder)
 
 
-def live_sales(invoices: DataFrame, customers: DataFrame, folder: str) -> LiveTotals:
-    """Revenue and receivables per country and month from an invoice stream and a customer table."""
-    key = ("country", "revenue_month")
-    located = with_customer(invoices, customers).withColumn("revenue_month", month_start("invoice_date"))
-    totals = located.groupBy(*key).agg(
-        total("amount").alias("total_revenue"),
-        F.count("*").alias("invoice_count"),
-        total_where(is_owed(), "balance").alias("outstanding_ar"),
-    )
-    return LiveTotals(totals, key, folder)
+def live_sales(invoices: DataFrame, customers: DataFrame, folder: str) -> LiveSums:
+    """Revenue and receivables per country and month from an invoice stream and a customer table.
+
+    A batch is reduced to one row per customer and month before the lookup, which removes its skew.
+    """
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        monthly = batch.groupBy("customer_id", month_start("invoice_date").alias("revenue_month")).agg(
+            total("amount").alias("total_revenue"),
+            F.count("*").alias("invoice_count"),
+            total_where(is_owed(), "balance").alias("outstanding_ar"),
+        )
+        return with_customer(monthly, customers).select("country", *monthly.drop("customer_id").columns)
+
+    return LiveSums(invoices, summarize, ("country", "revenue_month"), folder)
 
 
 def live_exposure(invoices: DataFrame, payments: DataFrame, folder: str) -> LiveTotals:

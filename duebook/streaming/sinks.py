@@ -1,7 +1,7 @@
 """Stored tables that a stream keeps current, and that survive a restart without lost or doubled rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ class LiveTotals(LiveTable):
     def __init__(self, totals: DataFrame, key: tuple[str, ...], folder: str):
         super().__init__(folder)
         self._totals = totals
-        layout = Layout.of("totals", key, self._numbered(totals, 0).schema)
+        layout = Layout.of("totals", key, _numbered(totals, 0).schema)
         self._rows = Changelog(Table(totals.sparkSession, f"{folder}/rows", layout), version=["batch_id"])
 
     def read(self) -> DataFrame:
@@ -74,11 +74,36 @@ class LiveTotals(LiveTable):
         return self._totals.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self._rows.upsert(self._numbered(changed, batch_id), batch_id)
+        self._rows.upsert(_numbered(changed, batch_id), batch_id)
 
-    @staticmethod
-    def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+class LiveSums(LiveTable):
+    """A small table of sums that every batch adds to.
+
+    ``summarize`` sees each batch as a plain DataFrame, so unlike a streaming aggregate it can reduce the
+    rows before it joins them. The table is swapped whole, along with the number of its last batch, by
+    which a batch that is delivered again after a crash is recognised.
+    """
+
+    def __init__(self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], key: tuple[str, ...], folder: str):
+        super().__init__(folder)
+        self._rows, self._summarize = rows, summarize
+        layout = Layout.of("sums", key, _numbered(summarize(rows), 0).schema)
+        self._table = Table(rows.sparkSession, f"{folder}/rows", layout)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("batch_id")
+
+    def _writer(self) -> DataStreamWriter:
+        return self._rows.writeStream.foreachBatch(self._add)
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._table.read().where(F.col("batch_id") >= batch_id).isEmpty():
+            return
+        key = self._table.layout.key
+        parts = self._summarize(batch).unionByName(self.read())
+        sums = parts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in parts.columns if name not in key))
+        self._table.replace(_numbered(sums, batch_id))
 
 
 class LiveRows(LiveTable):
@@ -96,3 +121,7 @@ class LiveRows(LiveTable):
 
     def _writer(self) -> DataStreamWriter:
         return self._rows.writeStream.format("parquet").option("path", f"{self.folder}/rows")
+
+
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -305,8 +305,10 @@ def _awkward_pages() -> list[dict]:
         {"Id": "4", "MetaData": {"CreateTime": ""}, "PrimaryEmailAddr": {"Address": " a@b.example "}},
         {"Id": "5", "MetaData": {"CreateTime": "yesterday"}},
     ]
+    lines = [{"Amount": 4.5, "LinkedTxn": [{"TxnId": 7, "TxnType": "Invoice"}]}, {"Amount": "?", "LinkedTxn": []}, {}]
     payments = [
-        {**good, "Id": "0", "PaymentMethodRef": {"value": "2"}},
+        {**good, "Id": "0", "Line": lines * 2},
+        {**good, "Id": "0", "PaymentMethodRef": {"value": "2"}, "Line": lines},
         {**good, "Id": "new", "TxnDate": "2031-01-01", "PaymentMethodRef": {"name": "Card"}},
         {"Id": "undated"},
     ]

@@ -1,11 +1,12 @@
 import json
+import os
 
 import pytest
 
 from duebook.cli import main
 from duebook.ledger.queries import top_debtors
-from duebook.schemas import CUSTOMERS
-from duebook.sources import Warehouse
+from duebook.schemas import CUSTOMERS, INVOICES
+from duebook.sources import Export, Warehouse
 from tests.helpers import assert_same_table, run_sql, tuples
 
 
@@ -14,9 +15,11 @@ def run(command: str) -> int:
 
 
 def test_from_a_new_warehouse_to_a_report(spark, awkward, tmp_path, capsys):
-    warehouse, reports = f"--warehouse {tmp_path}/warehouse --as-of 2026-06-30", f"--reports {tmp_path}/reports"
+    relative = os.path.relpath(tmp_path)
+    warehouse, reports = f"--warehouse {relative}/warehouse --as-of 2026-06-30", f"--reports {relative}/reports"
     assert run(f"build --source {awkward} {warehouse} --namespace from_the_shell") == 0
     assert "vw_ar_aging" in capsys.readouterr().out
+    assert_same_table(spark.table("from_the_shell.stg_invoices"), Export(spark, awkward).read(INVOICES))
     assert run(f"refresh {warehouse} {reports}") == 0
 
     assert run(f"report top_debtors {reports} --as-of 2026-06-30 --output {tmp_path}/debtors") == 0
@@ -35,11 +38,17 @@ def test_ingest_from_json_files(spark, awkward, tmp_path):
     assert tuples(Warehouse(spark, f"{tmp_path}/warehouse").read(CUSTOMERS), "customer_id") == [("5",)]
 
 
-def test_a_failed_job_exits_with_one_and_says_why(spark, tmp_path, caplog):
-    assert run(f"score --warehouse {tmp_path} --models {tmp_path} --run-at 2026-06-30T05:00") == 1
+def test_a_failed_job_exits_with_one_and_says_why(spark, awkward, tmp_path, caplog):
+    warehouse = Warehouse.scratch(Export(spark, awkward), INVOICES)
+    assert run(f"score --warehouse {warehouse.root} --models {tmp_path} --run-at 2026-06-30T05:00") == 1
     assert "no overdue_classifier is saved" in caplog.text
 
 
+def test_a_mistyped_warehouse_publishes_no_empty_reports(spark, tmp_path):
+    assert run(f"refresh --warehouse {tmp_path}/typo --reports {tmp_path}/reports --as-of 2026-06-30") == 1
+    assert not (tmp_path / "reports").exists()
+
+
 def test_an_existing_output_folder_is_never_replaced(spark, awkward, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     assert run(f"query status_mix --source {awkward} --output {tmp_path}") == 1

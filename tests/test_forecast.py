@@ -113,7 +113,9 @@ def test_the_company_fit_beats_a_line_and_feeds_the_macro_model(spark, medium):
     assert revenue.between(fit.lower_bound, fit.upper_bound).mean() == pytest.approx(0.8, abs=0.03)
 
     adjusted = queries.macro_adjustment_fit(spark, medium)
-    complete = "FROM {{ml/revenue_series}} WHERE month_start < '2026-07-01' AND bank_rate + cpi + sector_index NOT NULL"
+    complete = """
+        FROM {{ml/revenue_series}} WHERE month_start < '2026-07-01' AND bank_rate + cpi + sector_index IS NOT NULL
+    """
     assert_same_table(adjusted.drop("residual", "adjustment", "r_squared"), run_sql(medium, complete))
     months = adjusted.toPandas().set_index("month_start")
     assert months.residual.to_numpy() == pytest.approx(fit.residual[months.index])

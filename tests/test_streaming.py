@@ -8,14 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook.defaults import INGEST_DAY
-from duebook.schemas import ACCOUNTS, INVOICES, PAGES, PAYMENT_LINKS, PAYMENTS, POSTINGS
-from duebook.sources import Warehouse
+from duebook.schemas import ACCOUNTS, CUSTOMERS, INVOICES, PAGES, PAYMENT_LINKS, PAYMENTS, POSTINGS
+from duebook.sources import Table, Warehouse
 from duebook.streaming import ledger
 from duebook.streaming.feeds import read_feed
 from duebook.streaming.ingest import LiveStaging
 from duebook.streaming.sinks import Changelog
 from tests.helpers import frame, tuples
-from tests.ledgers import account, arrow_table, invoice, link, page, payment, posting
+from tests.ledgers import account, arrow_table, customer, invoice, link, page, payment, posting
 
 
 @pytest.fixture
@@ -35,26 +35,47 @@ def feed(spark, tmp_path):
     return open_feed
 
 
-def test_a_crash_after_the_write_does_not_count_a_batch_twice(feed, tmp_path, monkeypatch):
+@pytest.fixture
+def crash_after(monkeypatch):
+    """Run a stream that dies once a table method has written, before Spark can record the batch as done."""
+
+    def run(method: str, table) -> None:
+        write = getattr(Table, method)
+
+        def write_and_crash(*arguments):
+            write(*arguments)
+            raise RuntimeError("power cut")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+            patch.setattr(Table, method, write_and_crash)
+            table.catch_up()
+
+    return run
+
+
+def test_totals_do_not_count_a_batch_twice_after_a_crash(feed, crash_after, tmp_path):
     payments, deliver = feed(PAYMENTS)
-    folder, upsert = str(tmp_path / "cash"), Changelog.upsert
+    folder = str(tmp_path / "cash")
     deliver(payment("a", dated="2026-06-01", amount=10), payment("b", dated="2019-01-01", amount=1))
     ledger.live_cash(payments, folder).catch_up()
-
-    def write_and_crash(*arguments):
-        upsert(*arguments)
-        raise RuntimeError("power cut")
-
     deliver(payment("c", dated="2019-01-01", amount=5))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Changelog, "upsert", write_and_crash)
-        ledger.live_cash(payments, folder).catch_up()
+    crash_after("append", ledger.live_cash(payments, folder))
 
     restarted = ledger.live_cash(payments, folder)
     restarted.catch_up()
     assert tuples(restarted.read()) == [(date(2019, 1, 1), None, 6, 2, 5), (date(2026, 6, 1), None, 10, 1, 10)]
 
 
+def test_sums_do_not_add_a_batch_twice_after_a_crash(spark, feed, crash_after, tmp_path):
+    invoices, deliver = feed(INVOICES)
+    sales = ledger.live_sales(invoices, frame(spark, CUSTOMERS, [customer("1")]), str(tmp_path / "sales"))
+    deliver(invoice("a", amount=10))
+    crash_after("replace", sales)
+    deliver(invoice("b", amount=5), invoice("c", "unknown"))
+    sales.catch_up()
+    assert tuples(sales.read()) == [(None, date(2026, 1, 1), 15, 2, None)]
+
+
 def test_a_late_old_page_never_overwrites_and_a_broken_one_is_quarantined(feed, tmp_path):
     def version(page_id, amount):
         return page(page_id, "Invoice", [{"Id": "1", "TxnDate": "2026-07-01", "TotalAmt": amount}], minute=amount)
