@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,32 +63,34 @@ def check_records(pages: DataFrame, *entities: str) -> DataFrame:
     ``content`` keeps an unreadable body, or a rejected record's fields as they were sent.
     """
     entities = entities or tuple(TARGETS)
-    values, violations = {}, []
-    for entity in entities:
-        typed, broken = (F.when(F.col("entity") == entity, part) for part in _read_record(entity))
-        values[entity] = typed
-        violations.append(broken)
-
-    as_sent = F.coalesce(*(F.to_json(entity) for entity in entities))
+    values, violations = zip(*map(_read_record, entities))
     checked = (
         page_records(pages, {entity: RECORD_SCHEMAS[entity] for entity in entities})
         .where(F.col("record_pos").isNotNull() | ~F.col("is_readable"))
-        .withColumn("record_id", F.coalesce(*(f"{entity}.Id" for entity in entities)))
-        .withColumn("violations", F.coalesce(*violations))
-        .withColumn("content", F.coalesce("unreadable_body", F.when(F.col("violations") != "", as_sent)))
-        .withColumns(values)
+        # In one projection, so that values and rules share each parsed date and sum.
+        .withColumns({"typed": F.struct(*values), "violations": F.concat_ws(", ", *chain(*violations))})
+    )
+    as_sent = F.coalesce(*map(F.to_json, entities))
+    return checked.select(
+        *VERSION,
+        "entity",
+        "is_readable",
+        F.coalesce(*(f"{entity}.Id" for entity in entities)).alias("record_id"),
+        "typed.*",
+        "violations",
+        F.coalesce("unreadable_body", F.when(F.col("violations") != "", as_sent)).alias("content"),
     )
-    return checked.select(*VERSION, "entity", "is_readable", "record_id", *entities, "violations", "content")
 
 
-def _read_record(entity: str) -> tuple[Column, Column]:
-    """A struct of the entity's staged columns, and the list of broken rules."""
+def _read_record(entity: str) -> tuple[Column, list[Column]]:
+    """A struct of the entity's staged columns, and for each rule its name where it is broken."""
+    is_entity = F.col("entity") == entity
     values, violations = [], []
     for name, origin in ORIGINS[entity].items():
         value, rules = _read_field(F.col(f"{entity}.{origin.path}"), origin, TARGETS[entity].field(name))
         values.append(value.alias(name))
-        violations += [F.when(broken, f"{origin.path} {rule}") for rule, broken in rules.items()]
-    return F.struct(*values), F.concat_ws(", ", *violations)
+        violations += [F.when(broken & is_entity, f"{origin.path} {rule}") for rule, broken in rules.items()]
+    return F.struct(*values).alias(entity), violations
 
 
 def _read_field(text: Column, origin: Origin, field: Field) -> tuple[Column, dict[str, Column]]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.invoices import invoice_status, is_owed
 from duebook.functions.money import or_zero, ratio, total
 from duebook.ledger.views import of_known_customers
-from duebook.operators.running import with_running
+from duebook.operators.running import Running, along_each_key
 from duebook.schemas import TOTAL
 
 INVOICE, PAYMENT = "invoice", "payment"
@@ -52,16 +52,19 @@ def account_entries(invoices: DataFrame, payments: DataFrame) -> DataFrame:
 def customer_statement(invoices: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Each known customer's documents in date order, a day's invoices first, with a running balance."""
     amount = F.col("amount")
-    entries = of_known_customers(account_entries(invoices, payments), customers).withColumn(
+    entries = account_entries(invoices, payments).withColumn(
         "amount", F.when(F.col("entry_type") == INVOICE, amount).otherwise(-amount)
     )
-    statement = with_running(
-        entries,
-        by=["customer_id"],
-        order=["entry_date", "entry_type", "entry_id"],
-        sums={"entry_no": F.lit(1), "running_balance": amount},
-    )
-    return statement.select(
+
+    def statement(part: DataFrame, running: Running) -> DataFrame:
+        return running(
+            of_known_customers(part, customers),
+            by=["customer_id"],
+            order=["entry_date", "entry_type", "entry_id"],
+            sums={"entry_no": F.lit(1), "running_balance": amount},
+        )
+
+    return along_each_key(entries, "customer_id", "entry_id", statement).select(
         "entry_type",
         "entry_id",
         "customer_id",

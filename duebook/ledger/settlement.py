@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero, ratio, total
 from duebook.ledger.balances import INVOICE, PAYMENT, account_entries
-from duebook.operators.running import with_running
+from duebook.operators.running import Running, along_each_key
 from duebook.schemas import MONEY, TOTAL
 
 
@@ -79,15 +79,19 @@ def oldest_first_allocation(invoices: DataFrame, payments: DataFrame) -> DataFra
     overlap begins where one of the two begins, so walking those starts in order while carrying the
     latest invoice and payment finds them all, without pairing invoices with payments.
     """
+    entries = account_entries(invoices, payments).where((F.col("amount") > 0) & (F.col("customer_id") != ""))
+    return along_each_key(entries, "customer_id", "entry_id", _overlaps)
+
+
+def _overlaps(entries: DataFrame, running: Running) -> DataFrame:
     amount, entry_type = F.col("amount"), F.col("entry_type")
-    entries = account_entries(invoices, payments).where((amount > 0) & (F.col("customer_id") != ""))
-    laid_out = with_running(
+    laid_out = running(
         entries, by=["customer_id", "entry_type"], order=["entry_date", "entry_id"], sums={"end": amount}
     ).withColumn("end", F.col("end").cast(TOTAL))
 
     # Ends only grow along the line, so the latest document of a kind is also the greatest.
     document = F.struct("end", "entry_id", "entry_date")
-    walked = with_running(
+    walked = running(
         laid_out.withColumn("start", F.col("end") - amount).drop("amount"),
         by=["customer_id"],
         order=["start", "entry_type"],

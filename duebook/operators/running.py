@@ -1,59 +1,87 @@
-"""Running aggregates over groups that are too large for one task."""
+"""Running sums and maxima over groups that may be too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.rows import join_groups
+from duebook.operators.skew import heavy_keys
 from duebook.session import shuffle_partitions
 from duebook.sources import materialize
 
+# Either of the two functions below. They take the same arguments and give the same result.
+Running = Callable[..., DataFrame]
 
-def with_running(
+
+def running_in_window(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running sums and maxima, up to and including each row, within each ``by`` group.
+    """Add the named sums and maxima, up to and including each row, within each ``by`` group.
 
-    A plain window sends a whole group to one task. Instead the rows are cut into slices of similar size
-    by range of group and order, each slice runs its own window, and what a group has accumulated in
-    earlier slices is added on. ``order`` must be unique within a group; ``by`` may be empty.
+    A group is sorted in a single task, so this is for groups that are known to be small.
     """
-    aggregates = {name: (F.sum, _add, value) for name, value in (sums or {}).items()}
-    aggregates |= {name: (F.max, F.greatest, value) for name, value in (maxima or {}).items()}
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: fold.over(so_far) for name, fold in _folds(sums or {}, maxima or {}).items()})
+
+
+def running_in_slices(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """:func:`running_in_window` for groups of any size. ``order`` must be unique within a group.
 
+    The rows are cut into slices of similar size by range of group and order. Each slice runs its own
+    window, and what a group has accumulated in earlier slices is added on.
+    """
+    sums, maxima = sums or {}, maxima or {}
+    piece = [*by, "_slice"]
     # Range boundaries come from a sample, so the slices are stored before they are read twice.
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
 
     slices = Window.partitionBy(*by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    refolds = _folds({name: F.col(name) for name in sums}, {name: F.col(name) for name in maxima})
     carried = (
-        sliced.groupBy("_slice", *by)
-        .agg(*(fold(value).alias(name) for name, (fold, _, value) in aggregates.items()))
-        .select(
-            "_slice",
-            *by,
-            F.row_number().over(slices).alias("_place"),
-            *(fold(name).over(earlier).alias(f"_before_{name}") for name, (fold, _, _) in aggregates.items()),
-        )
+        sliced.groupBy(*piece)
+        .agg(*(fold.alias(name) for name, fold in _folds(sums, maxima).items()))
+        .withColumns({name: fold.over(earlier) for name, fold in refolds.items()})
+        .withColumn("_place", F.row_number().over(slices))
         .where(F.col("_place") > 1)
+        .select(*piece, F.struct(*refolds).alias("_carried"))
     )
 
     # Hashing would put several slices in one task and leave others idle.
     placed = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
     # Only one group can straddle a boundary, so there are fewer carried rows than slices.
-    joined = join_groups(placed, F.broadcast(carried), ["_slice", *by])
-    within = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = [
-        combine(F.col(f"_before_{name}"), fold(value).over(within)).alias(name)
-        for name, (fold, combine, value) in aggregates.items()
-    ]
-    return joined.select(*rows.columns, *running)
+    joined = join_groups(running_in_window(placed, piece, order, sums, maxima), F.broadcast(carried), piece)
+    before = F.col("_carried")
+    return joined.select(
+        *rows.columns,
+        *(F.coalesce(before[name] + F.col(name), before[name], name).alias(name) for name in sums),
+        *(F.greatest(before[name], name).alias(name) for name in maxima),
+    )
+
+
+def along_each_key(
+    rows: DataFrame, key: str, row_id: str, compute: Callable[[DataFrame, Running], DataFrame]
+) -> DataFrame:
+    """Apply ``compute``, which treats every key on its own, with the running function that suits each key.
+
+    Slices cost a second shuffle and a write, so only the heavy keys get them. All other keys are
+    shuffled once, however many windows ``compute`` runs over them.
+    """
+    heavy = F.broadcast(materialize(heavy_keys(rows, key, row_id)))
+    ordinary = compute(rows.join(heavy, key, "left_anti").repartition(key), running_in_window)
+    return ordinary.unionByName(compute(rows.join(heavy, key, "left_semi"), running_in_slices))
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+def _folds(sums: Mapping[str, Column], maxima: Mapping[str, Column]) -> dict[str, Column]:
+    return {name: F.sum(value) for name, value in sums.items()} | {name: F.max(value) for name, value in maxima.items()}

@@ -26,15 +26,15 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str, how:
         # A stream cannot be counted ahead, and its micro-batches are bounded anyway.
         return facts.join(lookup, key, how)
 
-    heavy = F.broadcast(_heavy_keys(facts, key, row_id))
+    heavy = F.broadcast(heavy_keys(facts, key, row_id))
     slices = F.coalesce("_slices", F.lit(1))
     salted = facts.join(heavy, key, "left").withColumn("_salt", F.pmod(F.hash(row_id), slices))
     repeated = lookup.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.drop("_slices").join(repeated.drop("_slices"), [key, "_salt"], how).drop("_salt")
 
 
-def _heavy_keys(facts: DataFrame, key: str, row_id: str) -> DataFrame:
-    """The most frequent keys, each with a number of ``_slices`` in proportion to its rows."""
+def heavy_keys(facts: DataFrame, key: str, row_id: str) -> DataFrame:
+    """At most ``MOST_HEAVY_KEYS`` of the most frequent keys, each with ``_slices`` in proportion to its rows."""
     slices = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     return (
         facts.where(uniform_draw(row_id, seed=PROBE_SEED) < PROBE_SHARE)

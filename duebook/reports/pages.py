@@ -11,7 +11,7 @@ from duebook.functions.money import money_text, or_zero, total, total_where
 from duebook.functions.risk import HIGH
 from duebook.ledger.views import of_known_customers, with_customer
 from duebook.operators.rows import join_groups, union_all
-from duebook.operators.running import with_running
+from duebook.operators.running import running_in_slices
 from duebook.reports import insights, kpis
 from duebook.reports.filters import EVERYTHING, ReportFilter
 from duebook.reports.forecasts import forecast_outlook
@@ -139,7 +139,7 @@ def collections_priority(aging: DataFrame, predictions: DataFrame) -> DataFrame:
     listed = ["customer_name", "balance", "overdue_probability", "risk_tier", "top_risk_factor"]
     calls = aging.join(predictions, "invoice_id", "left").select("invoice_id", *listed)
     order = [F.desc_nulls_last("overdue_probability"), "invoice_id"]
-    ranked = with_running(calls, by=[], order=order, sums={"priority_rank": F.lit(1)})
+    ranked = running_in_slices(calls, by=[], order=order, sums={"priority_rank": F.lit(1)})
     return ranked.select("invoice_id", "priority_rank", *listed)
 
 

@@ -13,7 +13,7 @@ from duebook.operators.components import connected_components
 from duebook.operators.hierarchy import roll_up
 from duebook.operators.quantiles import exact_quantile
 from duebook.operators.rows import join_groups, latest_per_key, top_with_ties
-from duebook.operators.running import with_running
+from duebook.operators.running import along_each_key, running_in_slices
 from duebook.operators.series import fill_gaps, span_total
 from duebook.operators.skew import salted_join
 from tests.helpers import assert_same_table, largest_partition_share, tuples
@@ -38,13 +38,23 @@ def test_a_salted_join_equals_the_plain_join_and_spreads_the_heavy_key(like_a_cl
 @pytest.mark.parametrize("by", [["key"], []])
 def test_running_aggregates_equal_a_plain_window(like_a_cluster, skewed, by):
     value = F.col("value")
-    found = with_running(skewed, by, ["id"], sums={"place": F.lit(1), "sum": value}, maxima={"peak": value})
+    found = running_in_slices(skewed, by, ["id"], sums={"place": F.lit(1), "sum": value}, maxima={"peak": value})
     so_far = Window.partitionBy(*by).orderBy("id")
     expected = {"place": F.count("*"), "sum": F.sum(value), "peak": F.max(value)}
     assert_same_table(found, skewed.withColumns({name: fold.over(so_far) for name, fold in expected.items()}))
     assert largest_partition_share(found) < 0.3
 
 
+def test_heavy_and_ordinary_keys_together_cover_every_row_once(like_a_cluster, skewed):
+    def numbered(part, running):
+        return running(part, ["key"], ["id"], sums={"place": F.lit(1)})
+
+    found = along_each_key(skewed, "key", "id", numbered).select("id", "place")
+    place = F.count("*").over(Window.partitionBy("key").orderBy("id"))
+    assert_same_table(found, skewed.select("id", place.alias("place")))
+    assert largest_partition_share(found) < 0.15
+
+
 @pytest.mark.parametrize("quantile", [0.0, 0.05, 0.2, 1.0])
 def test_quantiles_are_exact_with_ties_and_clusters(spark, quantile):
     draw = np.random.default_rng(3)
