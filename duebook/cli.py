@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. It exits with 1 if the job fails."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -8,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.catalog import named_queries
+from duebook.defaults import CALENDAR_SPAN
 from duebook.ml.store import ModelStore
 from duebook.plans.daily import run_daily
 from duebook.plans.ingest import run_ingest
@@ -23,6 +25,7 @@ from duebook.reports.visuals import VISUALS
 from duebook.session import build_session
 from duebook.sources import Export, Warehouse
 from duebook.sources.pages import read_page_files
+from duebook.sources.versions import superseded_under
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +44,13 @@ OPTIONS = {
     "--statuses": {"nargs": "+", "help": "selected invoice statuses"},
     "--tiers": {"nargs": "+", "help": "selected risk tiers"},
     "--scenario": {"help": "selected forecast scenario"},
+    "--calendar": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST"), "default": CALENDAR_SPAN},
+    "--on": {"type": datetime.fromisoformat, "help": "day or time to run for, instead of the query's default"},
     "--by": {"nargs": "+", "default": [], "help": "columns to group by"},
     "--grain": {"choices": GRAINS, "default": "all"},
     "--output": {"help": f"write the whole result to this new Parquet folder instead of showing {SHOWN_ROWS} rows"},
     "measures": {"nargs": "*", "metavar": "MEASURE", "help": "default: all sixty"},
+    "folder": {"help": "a warehouse, model or report folder"},
     "visual": {"choices": VISUALS},
     "query": {"choices": named_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
@@ -92,7 +98,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish one consistent set of report snapshots."""
-    return refresh_reports(Warehouse.existing(spark, args.warehouse), args.reports, args.as_of)
+    return refresh_reports(Warehouse.existing(spark, args.warehouse), args.reports, args.as_of, args.calendar)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -103,12 +109,20 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute measures for any grouping, grain and filter from the published snapshots."""
     model = published_model(spark, args.reports, args.as_of)
-    return evaluate_measures(model, args.measures or MEASURES, args.by, args.grain, _filters(args))
+    return evaluate_measures(model, args.measures or MEASURES, args.by, args.grain, _filters(args), args.calendar)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a folder of tables."""
-    return named_queries()[args.query](spark, args.source)
+    chosen = named_queries()[args.query]
+    moments = {"as_of": args.on.date(), "cutoff": args.on.date(), "run_at": args.on} if args.on else {}
+    wanted = inspect.signature(chosen).parameters
+    return chosen(spark, args.source, **{name: moment for name, moment in moments.items() if name in wanted})
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the old version folders that can be deleted once running queries have ended."""
+    return spark.createDataFrame([(folder,) for folder in superseded_under(spark, args.folder)], "folder string")
 
 
 def _filters(args: argparse.Namespace) -> ReportFilter:
@@ -123,10 +137,11 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], DataFrame], tuple[st
     daily: ("--source", "--warehouse", "--models", "--run-at"),
     verify: ("--warehouse", "--as-of"),
     publish: ("--warehouse", "--namespace", "--as-of"),
-    refresh: ("--warehouse", "--reports", "--as-of"),
+    refresh: ("--warehouse", "--reports", "--as-of", "--calendar"),
     report: ("visual", "--reports", "--as-of", *FILTER_OPTIONS),
-    measure: ("measures", "--reports", "--as-of", "--by", "--grain", *FILTER_OPTIONS),
-    query: ("query", "--source"),
+    measure: ("measures", "--reports", "--as-of", "--by", "--grain", "--calendar", *FILTER_OPTIONS),
+    query: ("query", "--source", "--on"),
+    superseded: ("folder",),
 }
 
 

@@ -78,7 +78,7 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """How often landed records break each rule of the staging tables. The offenders are written out."""
     source = Export(spark, folder)
     offenders = Warehouse.scratch(source).table(VIOLATIONS)
-    offenders.replace(offending_records(materialize(check_records(source.read(PAGES)))), keep_if_empty=False)
+    offenders.replace(offending_records(check_records(source.read(PAGES))), keep_if_empty=False)
     return offenders.read().groupBy("entity", "field_path", "rule_name").agg(F.count("*").alias("violations"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import parse_day
 from duebook.operators.skew import salted_join
 from duebook.schemas import CUSTOMERS, DAY, INVOICES, MONEY, PAYMENTS, Field, Layout
+from duebook.sources import materialize
 from duebook.sources.pages import RECORD_SCHEMAS, page_records
 
 
@@ -61,6 +62,8 @@ def check_records(pages: DataFrame, *entities: str) -> DataFrame:
     A record's typed columns are in a struct named after its entity, and ``violations`` lists the rules
     that it breaks, as in "Id missing, TxnDate bad_date". The rules follow from the target table's layout.
     ``content`` keeps an unreadable body, or a rejected record's fields as they were sent.
+
+    Store the result before filtering it, or Spark will parse the JSON again for the filter.
     """
     entities = entities or tuple(TARGETS)
     values, violations = zip(*map(_read_record, entities))
@@ -129,10 +132,11 @@ def quarantine_rows(checked: DataFrame) -> DataFrame:
 
 def offending_records(checked: DataFrame) -> DataFrame:
     """One row per record and rule that it breaks. All but the last version of an id are a ``repeated_key``."""
-    records = checked.where("is_readable")
     place = ["page_id", "record_pos", "entity", "record_id"]
+    # Repeated pages go first: their rows are all alike, so no salt could spread them.
+    records = materialize(checked.select(*place, "fetched_at", "is_readable", "violations", "content").distinct())
     broken = F.explode(F.str_to_map("violations", F.lit(", "), F.lit(" "))).alias("field_path", "rule_name")
-    invalid = records.where(~is_accepted()).select(*place, broken, "content")
+    invalid = records.where(F.col("is_readable") & ~is_accepted()).select(*place, broken, "content")
 
     versions = records.where(F.col("record_id").isNotNull()).select(
         *place, F.concat_ws("/", "entity", "record_id").alias("key"), F.struct(*VERSION).alias("version")
@@ -147,4 +151,4 @@ def offending_records(checked: DataFrame) -> DataFrame:
         .where(F.col("version") < F.col("newest"))
         .select(*place, F.lit("Id").alias("field_path"), F.lit("repeated_key").alias("rule_name"))
     )
-    return invalid.unionByName(superseded, allowMissingColumns=True).distinct()
+    return invalid.unionByName(superseded, allowMissingColumns=True)

@@ -77,7 +77,7 @@ def _register(warehouse: Warehouse, namespace: str, layout: Layout) -> None:
         table.clear()
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} was not made by this job, and dropping it could delete its data")
+            raise ValueError(f"{name} is not an external table, so dropping it would delete its data")
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, table.versions.current(), "parquet", layout.schema)
 

@@ -80,7 +80,10 @@ class Table:
         self.replace(no_rows(self.spark, self.layout), keep_if_empty=False)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting the stored ones."""
+        """Add rows without rewriting the stored ones.
+
+        A crash while Spark commits the files can leave some of them, so callers make appends repeatable.
+        """
         if folder := self.versions.current():
             self._write(rows, folder)
         else:

@@ -1,5 +1,6 @@
 """All-or-nothing replacement of a folder's content."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from duebook.sources import files
 
+_NAME = re.compile(r"\d{8}-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -16,8 +19,8 @@ class Versions:
 
     ``mode("overwrite")`` deletes before it writes, so a failure leaves nothing. Here a writer fills a
     new subfolder and then creates one empty marker file, which is atomic on object stores as well.
-    Nothing is deleted: running queries keep their files, and retention is left to the storage's own
-    lifecycle rules. There is one writer at a time.
+    Nothing is deleted, so running queries keep their files; :meth:`superseded` tells what may go. There
+    is one writer at a time.
     """
 
     spark: SparkSession
@@ -30,8 +33,8 @@ class Versions:
 
     def draft(self) -> str:
         """An unused folder for the next version, invisible until it is published."""
-        published = self._published()
-        number = int(published[-1].partition("-")[0]) + 1 if published else 1
+        current = self.current()
+        number = _number(current) + 1 if current else 1
         return f"{self.path}/{number:08d}-{uuid4().hex[:8]}"
 
     def publish(self, draft: str) -> None:
@@ -44,5 +47,21 @@ class Versions:
         yield draft
         self.publish(draft)
 
+    def superseded(self) -> list[str]:
+        """The versions and abandoned drafts from before the current one, which no new reader will open."""
+        current = self.current()
+        folders = [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if _NAME.fullmatch(name)]
+        return [folder for folder in folders if current and folder != current and _number(folder) <= _number(current)]
+
     def _published(self) -> list[str]:
         return files.list_names(self.spark, f"{self.path}/_published")
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])
+
+
+def superseded_under(spark: SparkSession, root: str) -> list[str]:
+    """The superseded versions in a warehouse, a model folder or a folder of report snapshots."""
+    paths = [root, *(f"{root}/{name}" for name in files.list_names(spark, root))]
+    return [folder for path in paths for folder in Versions(spark, path).superseded()]

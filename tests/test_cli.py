@@ -1,5 +1,6 @@
 import json
 import os
+from datetime import date
 
 import pytest
 
@@ -21,6 +22,10 @@ def test_from_a_new_warehouse_to_a_report(spark, awkward, tmp_path, capsys):
     assert "vw_ar_aging" in capsys.readouterr().out
     assert_same_table(spark.table("from_the_shell.stg_invoices"), Export(spark, awkward).read(INVOICES))
     assert run(f"refresh {warehouse} {reports}") == 0
+    assert run(f"refresh {warehouse} {reports} --calendar 2030-01-01 2030-12-31") == 0
+    assert "2030-12-31" in capsys.readouterr().out
+    assert run(f"superseded {relative}/reports") == 0
+    assert "reports/00000001-" in capsys.readouterr().out
 
     assert run(f"report top_debtors {reports} --as-of 2026-06-30 --output {tmp_path}/debtors") == 0
     assert_same_table(spark.read.parquet(f"{tmp_path}/debtors"), top_debtors(spark, awkward))
@@ -49,6 +54,11 @@ def test_a_mistyped_warehouse_publishes_no_empty_reports(spark, tmp_path):
     assert not (tmp_path / "reports").exists()
 
 
+def test_a_query_runs_for_the_given_day(spark, awkward, tmp_path):
+    assert run(f"query top_debtors --source {awkward} --on 2025-09-15 --output {tmp_path}/debtors") == 0
+    assert_same_table(spark.read.parquet(f"{tmp_path}/debtors"), top_debtors(spark, awkward, date(2025, 9, 15)))
+
+
 def test_an_existing_output_folder_is_never_replaced(spark, awkward, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     assert run(f"query status_mix --source {awkward} --output {tmp_path}") == 1

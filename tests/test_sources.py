@@ -12,6 +12,7 @@ from duebook.sources import Versions, Warehouse, materialize
 from duebook.sources.pages import read_page_files, record_headers
 from duebook.sources.rates import rate_observations
 from duebook.sources.scratch import scratch_root
+from duebook.sources.versions import superseded_under
 from tests.helpers import frame, tuples
 from tests.ledgers import page, payment
 
@@ -68,6 +69,16 @@ def test_the_newest_published_version_is_current(spark, tmp_path):
     assert versions.current() == newest
 
 
+def test_only_versions_from_before_the_current_one_are_superseded(spark, table, tmp_path):
+    first, abandoned = table.versions.current(), table.versions.draft()
+    Path(abandoned).mkdir()
+    assert superseded_under(spark, str(tmp_path)) == []
+    table.replace(frame(spark, PAYMENTS, [payment("c")]))
+    for still_needed in (table.versions.draft(), f"{table.versions.path}/0-notes"):
+        Path(still_needed).mkdir()
+    assert superseded_under(spark, str(tmp_path)) == [first, abandoned]
+
+
 def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
