@@ -20,3 +20,8 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """Each query's name and the first line of its docstring."""
+    return "\n".join(f"{name}\n    {inspect.getdoc(query).splitlines()[0]}" for name, query in named_queries().items())

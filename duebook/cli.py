@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.catalog import named_queries
+from duebook.catalog import describe_queries, named_queries
 from duebook.defaults import CALENDAR_SPAN
 from duebook.ml.store import ModelStore
 from duebook.plans.daily import run_daily
@@ -52,7 +52,7 @@ OPTIONS = {
     "measures": {"nargs": "*", "metavar": "MEASURE", "help": "default: all sixty"},
     "folder": {"help": "a warehouse, model or report folder"},
     "visual": {"choices": VISUALS},
-    "query": {"choices": named_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": named_queries(), "metavar": "QUERY", "help": "one of the names below"},
 }
 FILTER_OPTIONS = ("--dates", "--statuses", "--tiers", "--scenario")
 
@@ -149,7 +149,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duebook", description="Accounts-receivable analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job, options in COMMANDS.items():
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(
+            job.__name__,
+            help=job.__doc__,
+            description=job.__doc__,
+            epilog=describe_queries() if job is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for option in (*options, "--output"):
             command.add_argument(option, **OPTIONS[option])

@@ -143,7 +143,9 @@ def test_the_scenario_forecast_adds_up_and_continues_the_history(spark, medium):
 
 def test_every_regular_customer_gets_twelve_months(spark, on_every_ledger):
     regulars = """
-        SELECT customer_id, CAST(date_diff('month', min(revenue_month), DATE '2026-07-01') AS INTEGER) AS history_months,
+        SELECT
+            customer_id,
+            CAST(date_diff('month', min(revenue_month), DATE '2026-07-01') AS INTEGER) AS history_months,
             CAST(12 AS BIGINT) AS count
         FROM {{ledger/sales_summary}} WHERE revenue_month < DATE '2026-07-01' GROUP BY customer_id HAVING count(*) >= 6
     """

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -55,6 +56,24 @@ def test_heavy_and_ordinary_keys_together_cover_every_row_once(like_a_cluster, s
     assert largest_partition_share(found) < 0.15
 
 
+def test_tasks_that_die_halfway_change_no_result(like_a_cluster, configure, skewed):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+
+    def dies_once(batches):
+        task = TaskContext.get()
+        for number, batch in enumerate(batches):
+            if number == 1 and task.partitionId() == 0 and task.attemptNumber() == 0:
+                raise RuntimeError("executor lost")
+            # A second attempt need not see its rows in the same order.
+            yield batch[::-1] if task.attemptNumber() else batch
+
+    def numbered(part, running):
+        return running(part, ["key"], ["id"], sums={"sum": F.col("value")})
+
+    flaky = skewed.mapInArrow(dies_once, skewed.schema)
+    assert_same_table(along_each_key(flaky, "key", "id", numbered), along_each_key(skewed, "key", "id", numbered))
+
+
 @pytest.mark.parametrize("quantile", [0.0, 0.05, 0.2, 1.0])
 def test_quantiles_are_exact_with_ties_and_clusters(spark, quantile):
     draw = np.random.default_rng(3)
