@@ -1,8 +1,9 @@
 """Picking and combining rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,22 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row of a table or stream once, given that rows with the same ``key`` are copies.
+
+    On a table Spark drops copies within each partition before the shuffle. On a stream it does not, and
+    a row that is repeated very often would flood one task, so each Arrow batch is thinned first.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(list(key))
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole last row by ``order``.
 

@@ -12,8 +12,8 @@ from duebook.ledger.settlement import invoice_lines
 from duebook.ledger.views import with_customer
 from duebook.ml.anomaly import AnomalyDetector
 from duebook.ml.features import NEVER_PAID_DAYS, with_history
-from duebook.operators.rows import union_all
-from duebook.schemas import TOTAL
+from duebook.operators.rows import union_all, without_copies
+from duebook.schemas import POSTINGS, TOTAL
 from duebook.streaming.sinks import LiveRows, LiveSums, LiveTotals
 
 
@@ -95,7 +95,7 @@ def live_account_activity(postings: DataFrame, accounts: DataFrame, folder: str)
     key = ("gl_account", "month_start")
     is_late = month_start(F.col("recorded_at").cast("date")) > F.col("month_start")
     totals = (
-        postings.dropDuplicates(["posting_id"])
+        without_copies(postings, POSTINGS.key)
         .withColumn("month_start", month_start("posting_date"))
         .groupBy(*key)
         .agg(

@@ -112,7 +112,7 @@ def test_a_posting_repeated_after_a_restart_counts_once(spark, feed, tmp_path):
     chart = frame(spark, ACCOUNTS, [account("10", "P&L", "Income", "Sales")])
     activity = ledger.live_account_activity(postings, chart, str(tmp_path / "activity"))
     for new in (2, 3):
-        deliver(posting(1, "10", "2026-05-31", 100), posting(new, "10", "2026-05-01", new))
+        deliver(*[posting(1, "10", "2026-05-31", 100)] * 25_000, posting(new, "10", "2026-05-01", new))
         activity.catch_up()
     assert tuples(activity.read()) == [("10", date(2026, 5, 1), True, 3, 105, 3, 105)]
 
