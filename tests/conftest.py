@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
             # A failed task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(root / "checkpoints"),
             "spark.sql.warehouse.dir": str(root / "catalog"),
