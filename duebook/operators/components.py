@@ -38,6 +38,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For the nodes numbered from 0 of a graph that fits in memory, the lowest number in each one's component."""
+    lowest = np.arange(nodes)
+    while (lowest[a] != lowest[b]).any():
+        np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     drawn = edges.select("a", "b", *(uniform_draw(end, seed=seed).alias(f"{end}_draw") for end in "ab"))
     offers = drawn.mapInPandas(_lowest_in_reach, drawn.drop("b_draw").toDF("node", "component", "draw").schema)
@@ -54,11 +64,7 @@ def _lowest_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = pd.concat(batch[[end, f"{end}_draw"]].set_axis(["node", "draw"], axis=1) for end in "ab")
         nodes = ends.drop_duplicates("node").sort_values(["draw", "node"])
         a, b = pd.Index(nodes["node"]).get_indexer(ends["node"]).reshape(2, -1)
-        lowest = np.arange(len(nodes))
-        while (lowest[a] != lowest[b]).any():
-            np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
-            while (lowest != lowest[lowest]).any():
-                lowest = lowest[lowest]
+        lowest = lowest_connected(a, b, len(nodes))
         names, draws = nodes["node"].to_numpy(), nodes["draw"].to_numpy()
         yield pd.DataFrame({"node": names, "component": names[lowest], "draw": draws[lowest]})
 

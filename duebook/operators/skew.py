@@ -1,6 +1,6 @@
-"""A lookup join that spreads the heaviest keys over many tasks."""
+"""Lookup joins that leave no task with all rows of a heavy key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.draws import uniform_draw
@@ -12,6 +12,30 @@ PROBE_SEED = 7
 # Bounds the broadcast list. A key that misses it holds less than one in this many rows.
 MOST_HEAVY_KEYS = 4096
 SLICES_PER_PARTITION = 4
+MOST_BROADCAST_BYTES = 32 << 20
+
+
+def fits_broadcast(stored: DataFrame, payload_bytes: Column | None = None) -> bool:
+    """Whether the rows are small enough to send to every executor. They are measured, so store them first.
+
+    ``payload_bytes`` is the size of a row's strings and arrays, if it has any.
+    """
+    row_bytes = F.lit(8 * (len(stored.columns) + 3)) + (0 if payload_bytes is None else payload_bytes)
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MOST_BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame, payload_bytes: Column | None = None) -> DataFrame:
+    """The rows, marked for broadcast if :func:`fits_broadcast`; otherwise a join will shuffle them."""
+    return F.broadcast(stored) if fits_broadcast(stored, payload_bytes) else stored
+
+
+def lookup_join(
+    facts: DataFrame, stored: DataFrame, key: str, row_id: str, how: str = "inner", payload_bytes: Column | None = None
+) -> DataFrame:
+    """An inner or left join to a stored lookup: by broadcast while it fits, and by :func:`salted_join` beyond."""
+    if fits_broadcast(stored, payload_bytes):
+        return facts.join(F.broadcast(stored), key, how)
+    return salted_join(facts, stored, key, row_id, how)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
