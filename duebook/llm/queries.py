@@ -3,12 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import decontamination, lines, mixing, near_duplicates, quality, secret_scan
+from duebook.llm import (
+    decontamination,
+    identifiers,
+    language,
+    lines,
+    mixing,
+    near_duplicates,
+    privacy,
+    quality,
+    secret_scan,
+    token_counts,
+    toxicity,
+)
+from duebook.llm.segmentation import PieceVocabulary
 from duebook.llm.spans import span_report
-from duebook.llm.tables import BENCHMARK, DOCUMENTS
+from duebook.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from duebook.llm.vocabularies import TokenizerFile
 from duebook.sources import read_tables, scratch_path
 
 DEFAULT_RECIPE = mixing.Recipe(mixing.repeating_weights(5, 2, 1), max_epochs=3)
+COUNTING_TOKENIZER = "byte_bpe_50k.tiktoken"
+MULTILINGUAL_PIECES = "byte_bpe_multi_50k.tiktoken"
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +68,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, or terms that would give it away."""
+    found = privacy.sanitise(_documents(spark, folder))
+    return found.select("doc_id", *span_report(F.col("spans"), identifiers.KINDS))
+
+
+def language_predictions(spark: SparkSession, folder: str, pieces: str = MULTILINGUAL_PIECES) -> DataFrame:
+    """Each document's language, by a model that a quarter of the documents were held out from."""
+    documents, held_out = _documents(spark, folder), _in_fold(2, of=4)
+    model = language.train_languages(documents.where(~held_out), PieceVocabulary(TokenizerFile.read(pieces).ranks()))
+    predictions = language.identify_languages(documents, model)
+    return predictions.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials or other random-looking tokens."""
     documents = _documents(spark, folder)
@@ -66,9 +96,25 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def token_totals(spark: SparkSession, folder: str, tokenizer: str = COUNTING_TOKENIZER) -> DataFrame:
+    """Documents and tokens per source and language, after committing the corpus to a new ledger."""
+    ledger = token_counts.TokenLedger(spark, scratch_path(spark, "tokens"))
+    ledger.commit("first load", token_counts.count_tokens(_documents(spark, folder), TokenizerFile.read(tokenizer)))
+    return ledger.totals()
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that a fifth of the labels were held out from."""
+    documents, labels = read_tables(spark, folder, DOCUMENTS, LABELS)
+    held_out = _in_fold(0, of=5)
+    scores = toxicity.score_toxicity(documents, toxicity.train_toxicity(documents, labels.where(~held_out)))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_tables(spark, folder, DOCUMENTS)[0]
 
 
-def _in_fold(folds: int, fold: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
