@@ -58,15 +58,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     )
     excerpts = _nominated_excerpts(texts_of(documents).select("doc_id", terms("text").alias("words")), items, search)
     weights = broadcast_if_small(materialize(_shingle_weights(items, search)), F.octet_length("shingle"))
-    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
+    place = ["doc_id", "item", "first_word", "distance"]
+    best = F.min(F.struct(-F.col("similarity"), "distance", "first_word"))
     return (
-        excerpts.select("doc_id", "item", "first_word", _each_shingle("excerpt", search))
+        excerpts.select(*place, _each_shingle("excerpt", search))
         .join(weights, ["item", "shingle"])
-        .groupBy("doc_id", "item", "first_word", "item_id")
+        .groupBy(*place, "item_id")
         .agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))
         .where(F.col("similarity") >= search.min_similarity)
         .groupBy("doc_id", "item_id")
-        .agg((-best["earliness"]).alias("first_word"), best["similarity"].alias("similarity"))
+        .agg(best["first_word"].alias("first_word"), F.max("similarity").alias("similarity"))
     )
 
 
@@ -95,7 +96,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _nominated_excerpts(documents: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """``(doc_id, item, first_word, excerpt)`` wherever a window is within the radius of one of the item's.
+    """``(doc_id, item, first_word, distance, excerpt)`` wherever a window is within the radius of an item's.
 
     Documents are read at every few words and items at every word, so some window of a copy lines up with one
     of the item's wherever the copy starts.
@@ -123,12 +124,13 @@ def _nominated_excerpts(documents: DataFrame, items: DataFrame, search: LeakSear
         index = with_nearby_blocks(share, search.radius).drop("size").withColumnRenamed("fingerprint", "wanted")
         return (
             probes.join(F.broadcast(index), "block")
-            .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= search.radius)
-            .select("doc_id", "item", first_word.alias("first_word"), excerpt.alias("excerpt"))
+            .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))))
+            .where(F.col("distance") <= search.radius)
+            .select("doc_id", "item", first_word.alias("first_word"), "distance", excerpt.alias("excerpt"))
         )
 
     places = union_all(map(nominated, range(passes))).groupBy("doc_id", "item", "first_word")
-    return places.agg(F.max("excerpt").alias("excerpt"))
+    return places.agg(F.min("distance").alias("distance"), F.max("excerpt").alias("excerpt"))
 
 
 def _window_size(room: Column) -> Column:

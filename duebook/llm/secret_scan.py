@@ -5,6 +5,7 @@ of random strings and one of ordinary identifiers, and is reported if the first
 is a single pass without a shuffle.
 """
 
+import codecs
 import math
 import string
 from collections import Counter
@@ -177,7 +178,8 @@ def _masked(spans: Column) -> Column:
     # Cutting UTF-8 at a code point means reading it from the start. Fixed-width bytes can be cut anywhere at once.
     def uncovered(wide: Column) -> Column:
         def piece(gap: Column) -> Column:
-            return F.decode(F.substring(wide, 4 * gap["start"] + 1, 4 * gap["length"]), "UTF-32")
+            cut = F.substring(wide, 4 * gap["start"] + 1, 4 * gap["length"])
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
 
         return F.concat_ws("<SECRET>", F.transform(gaps, piece))
 
