@@ -1,16 +1,57 @@
-"""Strict JSON parsing."""
+"""Strict JSON parsing that needs no session setting.
+
+On its own, ``from_json`` ignores whatever follows the first value, returns the start of a cut-off text, passes
+fractions through a double, and loses a whole array over one odd element. Each step here closes one of those gaps.
+"""
+
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from duebook.functions.arrays import bind
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Everything up to the next number outside a string, and that number if it stands as a value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])'
+)
 
 
 def read_member(text: Column, member: str, schema: str) -> Column:
-    """A member of a JSON object, read with a declared schema; null unless the whole text is well-formed.
+    """A member of a JSON object; null unless the whole text is one well-formed value.
 
-    This goes through a variant rather than ``from_json``, which passes long numbers through a double and
-    loses a whole array over one odd element. Here a value of the wrong shape is null on its own. Spark's
-    parser ignores whatever follows the first value, so the text is parsed inside an envelope that only
-    closes properly when nothing does.
+    The schema is made of structs, arrays and strings, and numbers are read as they are written. A value of the
+    wrong shape is null on its own, and a field that is sent twice has its last value.
     """
-    enveloped = F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
-    return F.try_variant_get(enveloped, f"$[0].document.{member}", schema)
+    document = _only_value(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+    return _read(document, StructType([StructField(member, DataType.fromDDL(schema))]))[member]
+
+
+def _only_value(text: Column) -> Column:
+    """The text is parsed in an array, ahead of a seal that it cannot know. Only one whole value leaves that second."""
+    seal = uuid4().hex
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{seal}"]')), "array<string>", _STRICT)
+    return bind(values, lambda parsed: F.when(F.get(parsed, 1) == seal, parsed[0]))
+
+
+def _read(text: Column, kind: DataType) -> Column:
+    outline = _with_elements_as_text(kind)
+    parsed = F.from_json(text, outline)
+    return parsed if outline == kind else bind(parsed, lambda value: _with_elements_read(value, kind))
+
+
+def _with_elements_as_text(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _with_elements_as_text(field.dataType)) for field in kind])
+    return ArrayType(StringType()) if isinstance(kind, ArrayType) else kind
+
+
+def _with_elements_read(value: Column, kind: DataType) -> Column:
+    if _with_elements_as_text(kind) == kind:
+        return value
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _read(element, kind.elementType))
+    fields = (_with_elements_read(value[field.name], field.dataType).alias(field.name) for field in kind)
+    return F.when(value.isNotNull(), F.struct(*fields))

@@ -1,6 +1,6 @@
 """The lines of landed payments, which say what each sum was applied to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.schemas import MONEY
@@ -12,20 +12,23 @@ LINES_SCHEMA = "struct<Line: array<struct<Amount: string, LinkedTxn: array<struc
 def payment_lines(pages: DataFrame, current_payments: DataFrame) -> DataFrame:
     """Rows for the payment links table, from the version of each payment that was loaded.
 
-    ``current_payments`` is the result of ``normalize.current_versions``. A line counts for its first
-    linked transaction; one without any, or with an unreadable sum, is kept with nulls.
+    ``current_payments`` is the result of ``normalize.current_versions``. Every linked transaction gets a row, and
+    ``line_num`` counts these through the payment. The service does not say how a line's sum is split among its
+    links, so the first carries it and the others have none. A line without links, or with an unreadable sum, is
+    kept with nulls.
     """
     place = ["page_id", "record_pos"]
-    linked = F.get("line.LinkedTxn", 0)
     lines = (
         page_records(pages, {"Payment": LINES_SCHEMA})
-        .select(*place, F.posexplode("Payment.Line").alias("index", "line"))
-        .select(
-            *place,
-            (F.col("index") + 1).alias("line_num"),
-            linked["TxnType"].alias("txn_type"),
-            linked["TxnId"].alias("txn_id"),
-            F.col("line.Amount").try_cast(MONEY).alias("amount"),
-        )
+        .select(*place, F.posexplode(F.flatten(F.transform("Payment.Line", _links))).alias("index", "link"))
+        .select(*place, (F.col("index") + 1).alias("line_num"), "link.*")
     )
     return current_payments.select(*place, "payment_id").join(lines.distinct(), place).drop(*place)
+
+
+def _links(line: Column) -> Column:
+    def link(position: Column) -> Column:
+        linked, amount = F.get(line["LinkedTxn"], position), F.when(position == 0, line["Amount"].try_cast(MONEY))
+        return F.struct(linked["TxnType"].alias("txn_type"), linked["TxnId"].alias("txn_id"), amount.alias("amount"))
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.array_size(line["LinkedTxn"]) - 1, F.lit(0))), link)
