@@ -8,10 +8,10 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import last_month_end, month_index, month_number, month_start, months_after
+from duebook.functions.dates import last_month_end, month_at, month_index, month_number, month_start, months_after
 from duebook.functions.money import at_least_zero, or_zero, total
 from duebook.ml import trend
 from duebook.ml.adjustment import adjustment_at, fit_adjustment
@@ -19,6 +19,7 @@ from duebook.ml.economy import HORIZON, INDICATORS, with_indicators
 from duebook.ml.names import FORECASTER
 from duebook.ml.store import ModelStore, TrainingReport
 from duebook.operators.rows import join_groups
+from duebook.operators.series import fill_gaps
 from duebook.schemas import MONEY
 from duebook.sources import materialize
 
@@ -43,6 +44,18 @@ def is_complete_month(as_of: date) -> Column:
     return F.col("month_start") <= F.lit(last_month_end(as_of))
 
 
+def with_empty_months(monthly: DataFrame, as_of: date, by: Sequence[str]) -> DataFrame:
+    """The groups that billed in enough months, with a revenue of 0 in every other month since their first."""
+    billed = (
+        monthly.where(is_complete_month(as_of))
+        .withColumn("months", F.count("*").over(Window.partitionBy(*by)))
+        .where(F.col("months") >= FEWEST_MONTHS)
+        .select(*by, month_index("month_start").alias("month"), "revenue")
+    )
+    filled = fill_gaps(billed, by, "month", last=F.lit(month_number(last_month_end(as_of))))
+    return filled.select(*by, month_at("month").alias("month_start"), or_zero("revenue").alias("revenue"))
+
+
 def fit_trends(series: DataFrame, as_of: date, by: Sequence[str] = (), gaps_are_zero: bool = False) -> DataFrame:
     """One trend model for each series that has enough complete months."""
     month = F.struct(month_index("month_start").alias("month"), *(name for name in series.columns if name not in by))
