@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.catalog import describe_queries, named_queries
 from duebook.defaults import CALENDAR_SPAN
+from duebook.ml.outputs import output_freshness
 from duebook.ml.store import ModelStore
 from duebook.plans.daily import run_daily
-from duebook.plans.ingest import run_ingest
+from duebook.plans.ingest import run_ingest, run_merge
+from duebook.plans.morning import run_morning
 from duebook.plans.refresh import published_model, refresh_reports
 from duebook.plans.scoring import run_scoring
 from duebook.plans.training import run_training
-from duebook.plans.verification import run_verification
+from duebook.plans.verification import freshness_checks, run_verification
 from duebook.plans.warehouse import build_warehouse, publish_namespace
 from duebook.reports.filters import ReportFilter
 from duebook.reports.measures import MEASURES, evaluate_measures
 from duebook.reports.periods import GRAINS
 from duebook.reports.visuals import VISUALS
+from duebook.schemas import OPTIONAL_TABLES, PAGES
 from duebook.session import build_session
 from duebook.sources import Export, Warehouse
 from duebook.sources.pages import read_page_files
@@ -35,6 +38,7 @@ OPTIONS = {
     "--source": {"required": True, "help": "folder with each input table as <name>.parquet"},
     "--warehouse": {"required": True, "help": "folder of the company's warehouse"},
     "--models": {"required": True, "help": "folder of the saved models"},
+    "--with-models": {"help": "folder of the saved models; without it, a query trains those that it needs"},
     "--reports": {"required": True, "help": "folder of the published report snapshots"},
     "--namespace": {"required": True, "help": "catalog namespace for the tables and views"},
     "--as-of": {"required": True, "type": date.fromisoformat, "help": "reporting day, as 2026-06-30"},
@@ -59,7 +63,8 @@ FILTER_OPTIONS = ("--dates", "--statuses", "--tiers", "--scenario")
 
 def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Create a warehouse from the five input tables and publish it in a namespace."""
-    return build_warehouse(Export(spark, args.source), Warehouse(spark, args.warehouse), args.namespace, args.as_of)
+    source, warehouse = Export(spark, args.source), Warehouse(spark, args.warehouse)
+    return build_warehouse(source, warehouse, args.namespace, args.as_of, OPTIONAL_TABLES)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -68,6 +73,12 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_ingest(Export(spark, args.source), Warehouse(spark, args.warehouse), args.run_at, pages)
 
 
+def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load pages that hold only changes: upsert their invoices and append their new payments."""
+    pages = read_page_files(spark, args.page_files) if args.page_files else Export(spark, args.source).read(PAGES)
+    return run_merge(pages, Warehouse.existing(spark, args.warehouse), args.run_at)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit, save and record the three models."""
     warehouse = Warehouse.existing(spark, args.warehouse)
@@ -86,13 +97,25 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_daily(Export(spark, args.source), warehouse, ModelStore(spark, args.models), args.run_at)
 
 
+def morning(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score, refresh the snapshots and write the data of all report pages."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    return run_morning(warehouse, ModelStore(spark, args.models), args.reports, args.run_at)
+
+
 def verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run the checks after a load."""
-    return run_verification(Warehouse.existing(spark, args.warehouse), args.as_of)
+    """Run the checks after a load, and tell which tables are stale."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    return run_verification(warehouse, args.as_of).unionByName(freshness_checks(warehouse, args.as_of))
+
+
+def freshness(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tell whether predictions and forecast are current and match the invoices, also after a failed run."""
+    return output_freshness(Warehouse(spark, args.warehouse), args.as_of)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Point a namespace's tables and views at the warehouse's current content."""
+    """Make a warehouse readable in a further namespace, or in a new catalog."""
     return publish_namespace(Warehouse.existing(spark, args.warehouse), args.namespace, args.as_of)
 
 
@@ -109,15 +132,15 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute measures for any grouping, grain and filter from the published snapshots."""
     model = published_model(spark, args.reports, args.as_of)
-    return evaluate_measures(model, args.measures or MEASURES, args.by, args.grain, _filters(args), args.calendar)
+    return evaluate_measures(model, args.measures or MEASURES, args.by, args.grain, _filters(args))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a named query on a folder of tables."""
+    """Run a named query on a folder of tables or on a warehouse."""
     chosen = named_queries()[args.query]
     moments = {"as_of": args.on.date(), "cutoff": args.on.date(), "run_at": args.on} if args.on else {}
-    wanted = inspect.signature(chosen).parameters
-    return chosen(spark, args.source, **{name: moment for name, moment in moments.items() if name in wanted})
+    given, wanted = moments | {"models": args.with_models}, inspect.signature(chosen).parameters
+    return chosen(spark, args.source, **{name: value for name, value in given.items() if name in wanted})
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -132,15 +155,18 @@ def _filters(args: argparse.Namespace) -> ReportFilter:
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], DataFrame], tuple[str, ...]] = {
     build: ("--source", "--warehouse", "--namespace", "--as-of"),
     ingest: ("--source", "--warehouse", "--run-at", "--page-files"),
+    merge: ("--source", "--warehouse", "--run-at", "--page-files"),
     train: ("--warehouse", "--models", "--run-at"),
     score: ("--warehouse", "--models", "--run-at"),
     daily: ("--source", "--warehouse", "--models", "--run-at"),
+    morning: ("--warehouse", "--models", "--reports", "--run-at"),
     verify: ("--warehouse", "--as-of"),
+    freshness: ("--warehouse", "--as-of"),
     publish: ("--warehouse", "--namespace", "--as-of"),
     refresh: ("--warehouse", "--reports", "--as-of", "--calendar"),
     report: ("visual", "--reports", "--as-of", *FILTER_OPTIONS),
-    measure: ("measures", "--reports", "--as-of", "--by", "--grain", "--calendar", *FILTER_OPTIONS),
-    query: ("query", "--source", "--on"),
+    measure: ("measures", "--reports", "--as-of", "--by", "--grain", *FILTER_OPTIONS),
+    query: ("query", "--source", "--on", "--with-models"),
     superseded: ("folder",),
 }
 

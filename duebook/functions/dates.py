@@ -20,6 +20,17 @@ def month_number(day: date) -> int:
     return (day.year - 1970) * 12 + day.month - 1
 
 
+def first_day_of(month: int) -> date:
+    """The month with the given :func:`month_number`."""
+    return date(1970 + month // 12, month % 12 + 1, 1)
+
+
+def months_before(day: date, count: int) -> date:
+    """The same day so many months earlier. A month's last day, or one that the earlier month lacks, gives its last."""
+    last = first_day_of(month_number(day) - count + 1) - timedelta(days=1)
+    return last if day == last_month_end(day) else last.replace(day=min(day.day, last.day))
+
+
 def month_at(index: Column | str) -> Column:
     """The month with the given :func:`month_index`."""
     return F.add_months(F.lit(date(1970, 1, 1)), index)

@@ -39,3 +39,8 @@ def is_overdue() -> Column:
 
 def is_unsettled() -> Column:
     return F.col("status").isin(OPEN, OVERDUE)
+
+
+def can_be_at_risk() -> Column:
+    """The invoice is unsettled by its status or by its balance. Most of a ledger is neither."""
+    return is_unsettled() | (F.col("balance") != 0)

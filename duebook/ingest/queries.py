@@ -16,7 +16,7 @@ from duebook.ingest.records import check_records, offending_records
 from duebook.ingest.screening import screen_pages
 from duebook.operators.rows import union_all
 from duebook.schemas import INVOICES, MACRO, MACRO_UPDATES, PAGES, PAYMENTS, QUARANTINE, RATE_RESPONSES, VIOLATIONS
-from duebook.sources import Export, Warehouse, materialize, rates
+from duebook.sources import Source, Warehouse, materialize, open_source, rates
 from duebook.sources.pages import read_page_files, record_headers
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def read_entity_pages(spark: SparkSession, folder: str, page_files: str | None =
 
     The pages come from the page table, or from the JSON files under ``page_files``.
     """
-    pages = read_page_files(spark, page_files) if page_files else Export(spark, folder).read(PAGES)
+    pages = read_page_files(spark, page_files) if page_files else open_source(spark, folder).read(PAGES)
     headers = materialize(record_headers(pages))
     if unreadable := headers.where(~F.col("is_readable")).count():
         log.warning("%d pages are unreadable; quarantined_records lists them", unreadable)
@@ -36,31 +36,31 @@ def read_entity_pages(spark: SparkSession, folder: str, page_files: str | None =
 
 def extract_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each paged extract arrived whole and, if not, where fetching must resume."""
-    return extracts.extract_completeness(Export(spark, folder).read(PAGES))
+    return extracts.extract_completeness(open_source(spark, folder).read(PAGES))
 
 
-def _normalized(source: Export, entity: str, as_of: date) -> DataFrame:
+def _normalized(source: Source, entity: str, as_of: date) -> DataFrame:
     return staging_rows(screen_pages(source.read(PAGES), Warehouse.scratch(source), entity), entity, as_of)
 
 
 def normalize_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Typed staging rows for the landed customers; rejected records are quarantined."""
-    return _normalized(Export(spark, folder), "Customer", INGEST_DAY)
+    return _normalized(open_source(spark, folder), "Customer", INGEST_DAY)
 
 
 def normalize_invoices(spark: SparkSession, folder: str, as_of: date = INGEST_DAY) -> DataFrame:
     """Typed staging rows for the landed invoices, with their status; rejected records are quarantined."""
-    return _normalized(Export(spark, folder), "Invoice", as_of)
+    return _normalized(open_source(spark, folder), "Invoice", as_of)
 
 
 def normalize_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Typed staging rows for the landed payments; rejected records are quarantined."""
-    return _normalized(Export(spark, folder), "Payment", INGEST_DAY)
+    return _normalized(open_source(spark, folder), "Payment", INGEST_DAY)
 
 
 def landed_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the landed payments, in the form of the payment links that settlement reports read."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     pages = source.read(PAGES)
     checked = screen_pages(pages, Warehouse.scratch(source), "Payment")
     return payment_lines(pages, current_versions(checked, "Payment", INGEST_DAY))
@@ -68,7 +68,7 @@ def landed_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
     """The pages and records that a load would set aside, each with its reason."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     warehouse = Warehouse.scratch(source)
     screen_pages(source.read(PAGES), warehouse)
     return warehouse.read(QUARANTINE).drop("content")
@@ -76,7 +76,7 @@ def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """How often landed records break each rule of the staging tables. The offenders are written out."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     offenders = Warehouse.scratch(source).table(VIOLATIONS)
     offenders.replace(offending_records(check_records(source.read(PAGES))), keep_if_empty=False)
     return offenders.read().groupBy("entity", "field_path", "rule_name").agg(F.count("*").alias("violations"))
@@ -84,14 +84,14 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_merge(spark: SparkSession, folder: str, run_at: datetime = INGEST_TIME) -> DataFrame:
     """The staged invoices after upserting the landed versions, with what happened to each."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     invoices = Warehouse.scratch(source, INVOICES).table(INVOICES)
     return merge.merge_into(invoices, _normalized(source, "Invoice", run_at.date()), run_at)
 
 
 def payment_append(spark: SparkSession, folder: str, run_at: datetime = INGEST_TIME) -> DataFrame:
     """Append the landed payments that are new, and count per month what was appended and refused."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     payments = Warehouse.scratch(source, PAYMENTS).table(PAYMENTS)
     before = payments.read()
     incoming = merge.append_new(payments, _normalized(source, "Payment", run_at.date()), run_at)
@@ -114,12 +114,12 @@ def payment_append(spark: SparkSession, folder: str, run_at: datetime = INGEST_T
 
 def rate_observations(spark: SparkSession, folder: str, series: str = rates.DEFAULT_SERIES) -> DataFrame:
     """The interest rate that each response of the rate feed gives for its month."""
-    return rates.rate_observations(Export(spark, folder).read(RATE_RESPONSES), series).drop("fetched_at")
+    return rates.rate_observations(open_source(spark, folder).read(RATE_RESPONSES), series).drop("fetched_at")
 
 
 def macro_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly economic indicators after merging the waiting revisions."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     indicators = Warehouse.scratch(source, MACRO).table(MACRO)
     merge.merge_macro(indicators, source.read(MACRO_UPDATES))
     return indicators.read()

@@ -22,7 +22,7 @@ from duebook.schemas import (
     PREDICTIONS,
     Layout,
 )
-from duebook.sources import Source
+from duebook.sources import Source, materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,23 +31,32 @@ VITAL_COLUMNS = {CUSTOMERS: ("display_name",), INVOICES: ("customer_id", "status
 # The tables that every daily run must leave with that day's stamp.
 DAILY_TABLES = (INVOICES, PREDICTIONS, FORECAST)
 
+FIELD_RULES = MISSING, TOO_LONG, OUT_OF_RANGE = "missing", "too_long", "out_of_range"
+REPEATED_KEY = "repeated_key"
+
 
 class ConstraintError(ValueError):
     """Rows break the key, a required column or a column's type."""
 
 
-def row_counts(source: Source, layouts: Iterable[Layout] = INPUT_TABLES) -> DataFrame:
+def tally(rows: DataFrame, layout: Layout, *by: str) -> DataFrame:
+    """The number of ``rows`` and of nulls in each vital column, per group."""
+    nulls = (F.count_if(F.isnull(name)).alias(f"null_{name}") for name in VITAL_COLUMNS.get(layout, ()))
+    return rows.groupBy(*by).agg(F.count("*").alias("rows"), *nulls)
+
+
+def row_counts(tallies: Mapping[Layout, DataFrame]) -> DataFrame:
     return union_all(
-        source.read(layout).select(F.lit(layout.name).alias("table_name"), F.count("*").alias("row_count"))
-        for layout in layouts
+        counts.select(F.lit(layout.name).alias("table_name"), or_zero(F.sum("rows")).alias("row_count"))
+        for layout, counts in tallies.items()
     )
 
 
-def null_checks(source: Source) -> DataFrame:
+def null_checks(tallies: Mapping[Layout, DataFrame]) -> DataFrame:
     """The number of nulls in each vital column, named ``table.column``."""
     return union_all(
-        source.read(layout)
-        .agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in names))
+        tallies[layout]
+        .agg(*(or_zero(F.sum(f"null_{name}")).alias(name) for name in names))
         .unpivot([], list(names), "column", "failures")
         .select(F.concat(F.lit(f"{layout.name}."), "column").alias("check_name"), "failures")
         for layout, names in VITAL_COLUMNS.items()
@@ -84,41 +93,52 @@ def most_overdue(aging: DataFrame, count: int = 5) -> DataFrame:
 
 
 def verification_report(source: Source, as_of: date) -> DataFrame:
-    """All checks after a load as ``(check_group, check_name, count_value, date_value)``."""
+    """All checks after a load as ``(check_group, check_name, count_value, date_value)``.
+
+    The invoices are read twice: for the oldest debts, and for a tally by status and day that answers the rest.
+    """
     invoices = source.read(INVOICES)
     oldest = most_overdue(ar_aging(invoices, source.read(CUSTOMERS), as_of))
+    daily = materialize(tally(invoices, INVOICES, "status", "invoice_date"))
+    tallies = {layout: tally(source.read(layout), layout) for layout in INPUT_TABLES} | {INVOICES: daily}
     counted = ("check_name", "count_value")
     groups = {
-        "row_count": row_counts(source).toDF(*counted),
-        "nulls": null_checks(source).toDF(*counted),
-        "date_range": invoice_date_range(invoices).unpivot([], None, "check_name", "date_value"),
-        "status": status_mix(invoices).toDF(*counted),
+        "row_count": row_counts(tallies).toDF(*counted),
+        "nulls": null_checks(tallies).toDF(*counted),
+        "date_range": invoice_date_range(daily).unpivot([], None, "check_name", "date_value"),
+        "status": daily.groupBy("status").agg(F.sum("rows")).toDF(*counted),
         "statement": account_coverage(source.read(ACCOUNTS)).toDF(*counted),
         "most_overdue": oldest.select("invoice_id", "days_past_due", "due_date").toDF(*counted, "date_value"),
     }
     return union_all(checks.select(F.lit(name).alias("check_group"), "*") for name, checks in groups.items())
 
 
-def table_violations(rows: DataFrame, layout: Layout) -> DataFrame:
-    """How often the rows break each rule of the layout, as a database would have enforced it.
-
-    Returns ``(table_name, column_name, rule_name, violations)`` for the broken rules only.
-    """
-    broken: dict[tuple[str, str], Column] = {}
+def broken_rules(rows: DataFrame, layout: Layout) -> dict[tuple[str, str], Column]:
+    """For each column and each of the ``FIELD_RULES`` that applies to it, whether a row breaks it."""
+    broken = {}
     for field in layout.fields:
         value = F.col(field.name)
         if field.required:
-            broken[field.name, "missing"] = value.isNull()
+            broken[field.name, MISSING] = value.isNull()
         if field.max_length:
-            broken[field.name, "too_long"] = F.length(value) > field.max_length
+            broken[field.name, TOO_LONG] = F.length(value) > field.max_length
         if rows.schema[field.name].dataType != field.type:
-            broken[field.name, "out_of_range"] = value.isNotNull() & value.try_cast(field.type).isNull()
+            broken[field.name, OUT_OF_RANGE] = value.isNotNull() & value.try_cast(field.type).isNull()
+    return broken
+
+
+def table_violations(rows: DataFrame, layout: Layout) -> DataFrame:
+    """How often the rows break each rule of the layout, as a database would have enforced it.
+
+    Returns ``(table_name, column_name, rule_name, violations)`` for the broken rules only.
+    """
+    broken = broken_rules(rows, layout)
 
     def finding(column: str, rule: str, count: Column) -> Column:
         return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule_name"), count.alias("violations"))
 
     counts = [finding(*rule, F.count_if(condition)) for rule, condition in broken.items()]
-    repeats = finding(", ".join(layout.key), "repeated_key", F.sum(F.col("count") - 1))
+    repeats = finding(", ".join(layout.key), REPEATED_KEY, F.sum(F.col("count") - 1))
     findings = [rows.groupBy(*layout.key).count().agg(F.array(repeats))]
     if counts:
         findings.append(rows.agg(F.array(*counts)))
@@ -136,7 +156,7 @@ def require_valid(tables: Mapping[Layout, DataFrame]) -> None:
     errors = []
     for table, column, rule, count in findings:
         message = f"{table}.{column}: {count} {rule}"
-        if rule == "too_long":
+        if rule == TOO_LONG:
             log.warning(message)
         else:
             errors.append(message)

@@ -31,7 +31,7 @@ from duebook.schemas import (
     POSTINGS,
     Layout,
 )
-from duebook.sources import Export, Warehouse, materialize, read_tables
+from duebook.sources import Warehouse, materialize, open_source, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def cash_received(spark: SparkSession, folder: str) -> DataFrame:
     """Cash received per month and payment method."""
-    return views.cash_received(Export(spark, folder).read(PAYMENTS))
+    return views.cash_received(open_source(spark, folder).read(PAYMENTS))
 
 
 def aging_summary(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
@@ -85,7 +85,7 @@ def aging_history(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY)
 
 def customer_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Write a copy of the customers with recalculated balances, and show how far the stated ones were off."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     restated = materialize(balances.customer_balances(source.read(CUSTOMERS), source.read(INVOICES)))
     copy = restated.select(CUSTOMERS.columns)
     Warehouse.scratch(source).table(Layout.of(CUSTOMERS.name, CUSTOMERS.key, copy.schema)).replace(copy)
@@ -94,7 +94,7 @@ def customer_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_restatement(spark: SparkSession, folder: str, as_of: date = INGEST_DAY) -> DataFrame:
     """How the stored status mix shifts when statuses are derived afresh for a later day."""
-    return balances.status_restatement(Export(spark, folder).read(INVOICES), as_of)
+    return balances.status_restatement(open_source(spark, folder).read(INVOICES), as_of)
 
 
 def customer_statement(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,12 +104,12 @@ def customer_statement(spark: SparkSession, folder: str) -> DataFrame:
 
 def days_to_pay(spark: SparkSession, folder: str) -> DataFrame:
     """True days from invoice to payment per customer, from the lines that tie the two together."""
-    return settlement.days_to_pay(Export(spark, folder).read(INVOICES), _invoice_lines(spark, folder))
+    return settlement.days_to_pay(open_source(spark, folder).read(INVOICES), _invoice_lines(spark, folder))
 
 
 def invoice_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices whose balance disagrees with the payments applied, and payments applied to unknown ones."""
-    return settlement.invoice_reconciliation(Export(spark, folder).read(INVOICES), _invoice_lines(spark, folder))
+    return settlement.invoice_reconciliation(open_source(spark, folder).read(INVOICES), _invoice_lines(spark, folder))
 
 
 def oldest_first_allocation(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,12 +119,12 @@ def oldest_first_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 def statement_structure(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered account layouts of the profit-and-loss statement and the balance sheet."""
-    return accounts.statement_structure(Export(spark, folder).read(ACCOUNTS))
+    return accounts.statement_structure(open_source(spark, folder).read(ACCOUNTS))
 
 
 def statement_account_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts of both statements counted by section, subsection and name, with subtotals."""
-    return accounts.account_rollup(Export(spark, folder).read(ACCOUNTS))
+    return accounts.account_rollup(open_source(spark, folder).read(ACCOUNTS))
 
 
 def _reported_movements(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -148,6 +148,11 @@ def balance_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return statements.balance_sheet(*_reported_movements(spark, folder))
 
 
+def cash_flow_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly cash-flow statement by activity and line, with year to date and the prior year."""
+    return statements.cash_flow_statement(*_reported_movements(spark, folder))
+
+
 def current_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Current assets over current liabilities, and working capital, at every month-end."""
     postings, chart = read_tables(spark, folder, POSTINGS, ACCOUNTS)
@@ -177,17 +182,17 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices that seem to have been entered a second time under another id."""
-    return quality.duplicate_invoices(Export(spark, folder).read(INVOICES))
+    return quality.duplicate_invoices(open_source(spark, folder).read(INVOICES))
 
 
 def status_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The number of invoices in each stored status."""
-    return quality.status_mix(Export(spark, folder).read(INVOICES))
+    return quality.status_mix(open_source(spark, folder).read(INVOICES))
 
 
 def staging_freshness(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """When each staged table was last loaded, and whether that was on the reporting day."""
-    return quality.freshness(Export(spark, folder), as_of, (CUSTOMERS, INVOICES, PAYMENTS, MACRO))
+    return quality.freshness(open_source(spark, folder), as_of, (CUSTOMERS, INVOICES, PAYMENTS, MACRO))
 
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +207,7 @@ def approx_overdue_quantiles(spark: SparkSession, folder: str, as_of: date = REP
 
 def approx_frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The few customers with at least 0.2% of all invoices, or of all payments."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     return union_all(
         sketches.frequent_customers(source.read(layout)).select(F.lit(layout.name).alias("table_name"), "*")
         for layout in (INVOICES, PAYMENTS)

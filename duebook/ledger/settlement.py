@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero, ratio, total
 from duebook.ledger.balances import INVOICE, PAYMENT, account_entries
-from duebook.operators.rows import without_copies
 from duebook.operators.running import Running, along_each_key
-from duebook.schemas import MONEY, PAYMENT_LINKS, TOTAL
+from duebook.schemas import MONEY, TOTAL
 
 
-def invoice_lines(links: DataFrame, payments: DataFrame) -> DataFrame:
-    """The lines of known payments that name an invoice, each once, with the payment's date.
-
-    Other transaction types reuse invoice numbers, so the type is checked first. Both inputs may be
-    streams.
-    """
-    lines = links.where((F.col("txn_type") == "Invoice") & F.col("txn_id").isNotNull()).select(
+def lines_naming_invoices(links: DataFrame) -> DataFrame:
+    """The payment lines that name an invoice. Other transaction types reuse its numbers, so the type is checked."""
+    return links.where((F.col("txn_type") == "Invoice") & F.col("txn_id").isNotNull()).select(
         "payment_id", "line_num", F.col("txn_id").alias("invoice_id"), F.col("amount").alias("applied_amount")
     )
-    return without_copies(lines, PAYMENT_LINKS.key).join(payments.select("payment_id", "payment_date"), "payment_id")
+
+
+def invoice_lines(links: DataFrame, payments: DataFrame) -> DataFrame:
+    """The lines of known payments that name an invoice, each once, with the payment's date."""
+    return lines_naming_invoices(links).distinct().join(payments.select("payment_id", "payment_date"), "payment_id")
 
 
 def days_to_pay(invoices: DataFrame, lines: DataFrame, by: Sequence[str] = ("customer_id",)) -> DataFrame:

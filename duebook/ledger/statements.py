@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import month_at, month_index
 from duebook.functions.money import or_zero, ratio, total, total_where
 from duebook.ledger.accounts import BALANCE_SHEET, PROFIT_AND_LOSS, accounts_of
+from duebook.operators.rows import union_all
 from duebook.operators.series import fill_gaps, running_total
 from duebook.schemas import TOTAL
 
 CURRENT_ASSETS, CURRENT_LIABILITIES = "Current Assets", "Current Liabilities"
+CASH_ACTIVITIES = ("Operating", "Investing", "Financing")
 
 
 def account_movements(postings: DataFrame) -> DataFrame:
@@ -78,6 +80,35 @@ def balance_sheet(movements: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def cash_flow_statement(movements: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Cash flow per month and line, with the year to date and the same month a year earlier.
+
+    A null line is its activity's subtotal, and a null activity the net flow. A growing asset takes cash.
+    """
+    line = ["cash_flow_category", "fs_line_item"]
+    moves_cash = F.col("cash_flow_category").isin(*CASH_ACTIVITIES) & ~F.col("is_non_cash")
+    is_asset = (F.col("statement") == BALANCE_SHEET) & F.col("section").endswith("Assets")
+    # The net row stands even in a chart without such accounts, so a blank account joins them.
+    blank = accounts.sparkSession.range(1).drop("id")
+    counted = union_all([accounts_of(accounts, PROFIT_AND_LOSS, BALANCE_SHEET).where(moves_cash), blank])
+    return (
+        _every_month(movements, counted)
+        .groupingSets([["month", *line[:depth]] for depth in range(len(line) + 1)], "month", *line)
+        .agg(
+            total(F.when(is_asset, -F.col("movement")).otherwise(F.col("movement"))).alias("cash_flow"),
+            (F.grouping("cash_flow_category") == 1).alias("is_net"),
+        )
+        .where(F.col("is_net") | F.col("cash_flow_category").isNotNull())
+        .select(
+            month_at("month").alias("month_start"),
+            *line,
+            "cash_flow",
+            running_total("cash_flow", [*line, F.floor(F.col("month") / 12)], "month").alias("ytd_cash_flow"),
+            _year_earlier("cash_flow", line).alias("prior_year_cash_flow"),
+        )
+    )
+
+
 def current_ratio(movements: DataFrame, accounts: DataFrame) -> DataFrame:
     """Liquidity at the end of every month: current assets over current liabilities, and working capital."""
     is_asset, is_liability = (F.col("section") == name for name in (CURRENT_ASSETS, CURRENT_LIABILITIES))

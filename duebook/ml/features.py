@@ -42,7 +42,6 @@ NEVER_PAID_DAYS = 999
 # An invoice older than this has had time to be paid, so its status is taken as its outcome.
 RESOLVED_AFTER_DAYS = 90
 RECENT_DAYS = 600
-LARGEST_BIGINT = 2**63 - 1
 
 
 class FeatureError(ValueError):
@@ -79,13 +78,18 @@ def customer_history(invoices: DataFrame, payments: DataFrame, as_of: date, over
         "customer_id",
         or_zero(ratio(days_over_pairs, invoice_count * payment_count)).alias("avg_days_to_pay"),
         ratio(F.col("overdue"), invoice_count).alias("overdue_rate"),
-        # Billions of invoices times billions of payments outgrow a bigint; such a count stays the largest.
-        F.least(invoice_count * multiplier, F.lit(LARGEST_BIGINT)).cast("bigint").alias("invoice_count"),
+        # Billions of invoices times billions of payments outgrow a bigint.
+        (invoice_count * multiplier).cast("decimal(38, 0)").alias("invoice_count"),
         (F.col("balance") * multiplier).cast("decimal(38, 2)").alias("current_balance"),
         F.coalesce(F.datediff(F.lit(as_of), "last_payment"), F.lit(NEVER_PAID_DAYS)).alias("days_since_last_payment"),
     )
 
 
+def with_bigint_count(rows: DataFrame, count: str) -> DataFrame:
+    """The exact count of pairs as a bigint, for readers. It is null where it does not fit, and never otherwise."""
+    return rows.withColumn(count, F.col(count).try_cast("bigint"))
+
+
 def with_history(invoices: DataFrame, history: DataFrame) -> DataFrame:
     """Each invoice, which may come from a stream, with its terms, season and :func:`customer_history`."""
     return salted_join(invoices, history, "customer_id", row_id="invoice_id", how="left").select(
@@ -112,8 +116,11 @@ def invoice_features(invoices: DataFrame, payments: DataFrame, macro: DataFrame,
 
     The overdue rate includes the invoice's own status, so it leaks the classifier's label.
     """
-    described = with_history(invoices, customer_history(invoices, payments, as_of))
-    placed = with_indicators(described, macro, month_start("invoice_date"))
+    return with_economy(with_history(invoices, customer_history(invoices, payments, as_of)), macro)
+
+
+def with_economy(invoices: DataFrame, macro: DataFrame) -> DataFrame:
+    placed = with_indicators(invoices, macro, month_start("invoice_date"))
     return placed.withColumns({name: or_zero(name).cast(macro.schema[name].dataType) for name in INDICATORS})
 
 
@@ -172,16 +179,23 @@ def feature_profile(features: DataFrame, names: Sequence[str] = RISK_FEATURES, *
 
 def require_complete(features: DataFrame, names: Sequence[str] = RISK_FEATURES) -> None:
     """Raise a :class:`FeatureError` that names each feature with nulls and their number."""
-    values = feature_values(features, names)
-    nulls = features.agg(*(F.count_if(value.isNull()).alias(name) for name, value in values.items()))
-    if incomplete := [f"{name} ({count})" for name, count in nulls.first().asDict().items() if count]:
-        raise FeatureError(f"null feature values: {', '.join(incomplete)}")
+    _refuse_nulls(features.agg(*_null_counts(features, names, F.lit(True))).first().asDict())
 
 
 def classifier_input(features: DataFrame, purpose: str) -> DataFrame:
     """The rows that the classifier can take. Invoices without terms are set aside; other gaps are errors."""
-    if set_aside := features.where(~has_terms()).count():
-        log.warning("set aside %d invoices without payment terms from %s", set_aside, purpose)
-    usable = features.where(has_terms())
-    require_complete(usable)
-    return usable
+    set_aside = F.count_if(~has_terms()).alias("set_aside")
+    counts = features.agg(set_aside, *_null_counts(features, RISK_FEATURES, has_terms())).first().asDict()
+    if without_terms := counts.pop("set_aside"):
+        log.warning("set aside %d invoices without payment terms from %s", without_terms, purpose)
+    _refuse_nulls(counts)
+    return features.where(has_terms())
+
+
+def _null_counts(features: DataFrame, names: Sequence[str], among: Column) -> list[Column]:
+    return [F.count_if(among & value.isNull()).alias(name) for name, value in feature_values(features, names).items()]
+
+
+def _refuse_nulls(counts: dict[str, int]) -> None:
+    if incomplete := [f"{name} ({count})" for name, count in counts.items() if count]:
+        raise FeatureError(f"null feature values: {', '.join(incomplete)}")

@@ -1,7 +1,8 @@
 """Features, trainings and predictions run on a folder of tables.
 
-A training query always fits its model. A query that only applies the classifier or the detector loads
-the one that this application has saved for the same tables, and trains it first if there is none.
+A training query always fits its model, and saves it in the folder ``models`` if one is given. A query that
+applies a model loads it from there, and fails if it is missing. Only without such a folder does it fall back on
+the model that this application has saved for the same files, training it first if there is none.
 """
 
 import logging
@@ -13,33 +14,42 @@ from pyspark.sql import functions as F
 from duebook.defaults import BACKTEST_CUTOFF, REPORTING_DAY
 from duebook.functions.invoices import is_unsettled
 from duebook.functions.risk import strongest_features
+from duebook.ledger.settlement import invoice_lines
 from duebook.ledger.views import of_known_customers, with_customer
-from duebook.ml import anomaly, classifier, economy, features, forecast, registry, risk, split
+from duebook.ml import anomaly, classifier, economy, features, forecast, hindsight, outputs, registry, risk, split
 from duebook.ml.names import CLASSIFIER, DETECTOR
-from duebook.ml.scratch import ScratchModels
+from duebook.ml.scratch import store_for, trained_store
 from duebook.ml.store import ModelStore
 from duebook.ml.training import anomaly_features_of, features_of, revenue_of
-from duebook.schemas import CUSTOMERS, INVOICES, MACRO, MODEL_RUNS, PAYMENTS
-from duebook.sources import Export, Warehouse, materialize, read_tables, scratch_path
+from duebook.operators.rows import union_all
+from duebook.schemas import CUSTOMERS, FORECAST, INVOICES, MACRO, MODEL_RUNS, PAYMENT_LINKS, PAYMENTS, PREDICTIONS
+from duebook.sources import Source, Warehouse, materialize, open_source, read_tables, scratch_path
 
 log = logging.getLogger(__name__)
 
 
 def customer_history(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Each customer's payment history, as the models use it."""
-    return features.customer_history(*read_tables(spark, folder, INVOICES, PAYMENTS), as_of)
+    history = features.customer_history(*read_tables(spark, folder, INVOICES, PAYMENTS), as_of)
+    return features.with_bigint_count(history, "invoice_count")
+
+
+def point_in_time_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each invoice's customer history as it stood before the day of issue, free of its outcome and the future."""
+    invoices, payments, links = read_tables(spark, folder, INVOICES, PAYMENTS, PAYMENT_LINKS)
+    return hindsight.point_in_time_history(invoices, payments, invoice_lines(links, payments))
 
 
 def invoice_features(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Each invoice with its terms, season, customer history and that month's economy."""
-    return features_of(Export(spark, folder), as_of)
+    return features.with_bigint_count(features_of(open_source(spark, folder), as_of), "customer_invoice_count")
 
 
 def feature_validation(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, strict: bool = False
 ) -> DataFrame:
     """Nulls and ranges of the risk features in the training and scoring sets. ``strict`` fails on nulls."""
-    rows = invoice_features(spark, folder, as_of)
+    rows = features_of(open_source(spark, folder), as_of)
     training, scoring = features.is_resolved(as_of), is_unsettled()
     if strict:
         features.require_complete(rows.where(training | scoring))
@@ -48,25 +58,27 @@ def feature_validation(
 
 def anomaly_feature_matrix(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """The five numeric inputs of the anomaly detector for every recent invoice."""
-    recent = anomaly_features_of(Export(spark, folder), as_of).where(features.is_recent(as_of))
+    recent = anomaly_features_of(open_source(spark, folder), as_of).where(features.is_recent(as_of))
     return recent.select("invoice_id", *features.anomaly_inputs(recent))
 
 
 def training_readiness(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Whether enough resolved invoices exist to retrain the classifier, and how the classes are balanced."""
-    return split.training_readiness(Export(spark, folder).read(INVOICES), as_of)
+    return split.training_readiness(open_source(spark, folder).read(INVOICES), as_of)
 
 
 def stratified_split(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """The resolved invoices, labelled and split 80/20 within each class, as the classifier sees them."""
-    resolved = Export(spark, folder).read(INVOICES).where(features.is_resolved(as_of) & features.has_terms())
+    resolved = open_source(spark, folder).read(INVOICES).where(features.is_resolved(as_of) & features.has_terms())
     return split.stratified_split(resolved.select("invoice_id", features.label()), "invoice_id")
 
 
-def train_overdue_classifier(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def train_overdue_classifier(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, models: str | None = None
+) -> DataFrame:
     """Learn which invoices stay overdue, and return the saved model's predictions for both splits."""
-    source = Export(spark, folder)
-    store = ScratchModels(source, as_of)
+    source = open_source(spark, folder)
+    store = store_for(source, as_of, models)
     examples = classifier.training_examples(materialize(features_of(source, as_of)), as_of)
     if classifier.train_classifier(examples, store).succeeded:
         predicted = classifier.OverdueClassifier.load(store).predict(examples)
@@ -75,23 +87,27 @@ def train_overdue_classifier(spark: SparkSession, folder: str, as_of: date = REP
     return predicted.select("invoice_id", "label", "split", "overdue_probability")
 
 
-def _explained(source: Export, as_of: date) -> DataFrame:
-    model = classifier.OverdueClassifier.load(ScratchModels(source, as_of).trained(CLASSIFIER))
+def _explained(source: Source, as_of: date, models: str | None) -> DataFrame:
+    model = classifier.OverdueClassifier.load(trained_store(source, as_of, models, CLASSIFIER))
     return risk.explain_unsettled(materialize(features_of(source, as_of).where(is_unsettled())), model)
 
 
-def score_open_invoices(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def score_open_invoices(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, models: str | None = None
+) -> DataFrame:
     """Every unsettled invoice's overdue probability, tier, expected delay, daily cost and main reason."""
-    source = Export(spark, folder)
-    scores = materialize(risk.risk_scores(_explained(source, as_of), source.read(MACRO)))
+    source = open_source(spark, folder)
+    scores = materialize(risk.risk_scores(_explained(source, as_of, models), source.read(MACRO)))
     log.info("risk tiers: %s", risk.risk_tier_mix(scores).first().asDict())
     return scores
 
 
-def risk_attributions(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def risk_attributions(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, models: str | None = None
+) -> DataFrame:
     """Every unsettled invoice's risk score, explained by the contribution of each feature."""
     strongest = strongest_features(F.col("attributions"), features.RISK_FEATURES, 3)
-    return _explained(Export(spark, folder), as_of).select(
+    return _explained(open_source(spark, folder), as_of, models).select(
         "invoice_id",
         "overdue_probability",
         "log_odds",
@@ -101,17 +117,22 @@ def risk_attributions(spark: SparkSession, folder: str, as_of: date = REPORTING_
     )
 
 
-def train_anomaly_detector(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def train_anomaly_detector(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, models: str | None = None
+) -> DataFrame:
     """Learn what usual invoices look like, and return every invoice's score against the 5% threshold."""
-    source = Export(spark, folder)
-    _, flags = anomaly.train_detector(materialize(anomaly_features_of(source, as_of)), ScratchModels(source, as_of))
+    source = open_source(spark, folder)
+    described = materialize(anomaly_features_of(source, as_of))
+    _, flags = anomaly.train_detector(described, store_for(source, as_of, models))
     return flags
 
 
-def flag_anomalies(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def flag_anomalies(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, models: str | None = None
+) -> DataFrame:
     """Recent invoices scored by the trained detector, with a reason for each anomaly."""
-    source = Export(spark, folder)
-    detector = anomaly.AnomalyDetector.load(ScratchModels(source, as_of).trained(DETECTOR))
+    source = open_source(spark, folder)
+    detector = anomaly.AnomalyDetector.load(trained_store(source, as_of, models, DETECTOR))
     return detector.flag(anomaly_features_of(source, as_of).where(features.is_recent(as_of))).select(
         "invoice_id",
         "amount",
@@ -125,7 +146,7 @@ def flag_anomalies(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY
 
 def revenue_series(spark: SparkSession, folder: str) -> DataFrame:
     """The forecaster's input: monthly revenue with that month's economic indicators."""
-    return revenue_of(Export(spark, folder))
+    return revenue_of(open_source(spark, folder))
 
 
 def macro_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +156,7 @@ def macro_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def macro_scenarios(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Base, Stress and Upside assumptions for the next twelve months, from the latest known indicators."""
-    return economy.macro_scenarios(Export(spark, folder).read(MACRO), as_of)
+    return economy.macro_scenarios(open_source(spark, folder).read(MACRO), as_of)
 
 
 def _saved(models: DataFrame) -> DataFrame:
@@ -167,8 +188,8 @@ def country_revenue_forecast(spark: SparkSession, folder: str, as_of: date = REP
     """The three-scenario forecast with a trend and a macro model of its own for each country."""
     invoices, customers, macro = read_tables(spark, folder, INVOICES, CUSTOMERS, MACRO)
     by = ["country"]
-    series = forecast.revenue_series(with_customer(invoices, customers), macro, by)
-    models = forecast.fit_forecasters(series, as_of, by)
+    monthly = forecast.with_empty_months(forecast.monthly_revenue(with_customer(invoices, customers), by), as_of, by)
+    models = forecast.fit_forecasters(economy.with_indicators(monthly, macro, F.col("month_start")), as_of, by)
     return forecast.scenario_forecast(models, economy.macro_scenarios(macro, as_of), by)
 
 
@@ -187,5 +208,21 @@ def forecast_backtest(spark: SparkSession, folder: str, cutoff: date = BACKTEST_
 
 def model_metadata_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the log of trainings into one current entry per model, and show whether its AUC fell."""
-    source = Export(spark, folder)
-    return registry.import_runs(Warehouse.scratch(source), source.read(MODEL_RUNS))
+    source = open_source(spark, folder)
+    stored = registry.import_runs(Warehouse.scratch(source), source.read(MODEL_RUNS))
+    return stored.withColumn("training_rows", F.col("training_rows").cast(MODEL_RUNS.field("training_rows").type))
+
+
+def model_output_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the stored predictions and forecast against their tables' rules, and load the rows that pass."""
+    source = open_source(spark, folder)
+    warehouse, controls = Warehouse.scratch(source), {PREDICTIONS: "overdue_probability", FORECAST: "forecast_revenue"}
+    return union_all(
+        outputs.load_output(warehouse, layout, source.read(outputs.STORED[layout]), control)
+        for layout, control in controls.items()
+    )
+
+
+def model_output_freshness(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Whether predictions and forecast are current and still match the loaded invoices."""
+    return outputs.output_freshness(open_source(spark, folder), as_of)

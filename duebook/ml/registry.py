@@ -71,8 +71,19 @@ def update_registry(warehouse: Warehouse, runs: DataFrame) -> None:
 
 
 def import_runs(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
-    """Bring metadata and registry up to date with a log of earlier runs, and return the :func:`latest_runs`."""
-    current = materialize(latest_runs(runs))
-    update_metadata(warehouse, current)
-    update_registry(warehouse, current)
-    return current
+    """Merge a log of runs into metadata and registry by time, and return what is then stored for each model.
+
+    A run that is older than a model's stored one changes nothing. The comparison with the previous AUC comes from
+    the log, so a model that the log did not update has none.
+    """
+    stored = warehouse.read(MODEL_METADATA).select("model_name", F.col("trained_at").alias("stored_at"))
+    is_news = F.coalesce(F.col("trained_at") >= F.col("stored_at"), F.lit(True))
+    news = materialize(latest_runs(runs).join(stored, "model_name", "left").where(is_news).drop("stored_at"))
+    update_metadata(warehouse, news)
+    update_registry(warehouse, news)
+    return (
+        warehouse.read(MODEL_METADATA)
+        .join(warehouse.read(MODEL_REGISTRY).drop("updated_at"), "model_name", "left")
+        .join(news.select("model_name", "previous_auc", "auc_dropped"), "model_name", "left")
+        .fillna(False, "auc_dropped")
+    )

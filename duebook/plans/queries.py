@@ -4,65 +4,130 @@ from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.defaults import INGEST_TIME, REPORTING_DAY, SCORING_TIME, TRAINING_TIME
+from duebook.ml.classifier import Boosting
 from duebook.ml.names import MODELS
+from duebook.ml.outputs import with_stored_outputs
 from duebook.ml.registry import import_runs
-from duebook.ml.scratch import ScratchModels
+from duebook.ml.scratch import store_for, trained_store
 from duebook.ml.store import ModelStore
+from duebook.operators.rows import union_all
 from duebook.plans.daily import run_daily
-from duebook.plans.ingest import CONTROL_COLUMNS, run_ingest
+from duebook.plans.ingest import CONTROL_COLUMNS, run_ingest, run_merge
+from duebook.plans.morning import page_cells, publish_pages, run_morning
 from duebook.plans.refresh import refresh_reports
 from duebook.plans.scoring import run_scoring
 from duebook.plans.training import run_training
 from duebook.plans.verification import run_verification
-from duebook.plans.warehouse import build_warehouse
-from duebook.schemas import MODEL_RUNS
-from duebook.sources import Export, Warehouse, scratch_path
+from duebook.plans.warehouse import build_warehouse, view_totals
+from duebook.schemas import INPUT_TABLES, MODEL_METADATA, MODEL_RUNS, OPTIONAL_TABLES, PAGES
+from duebook.sources import Overlay, Source, Warehouse, materialize, open_source, scratch_path
+
+
+def _new_namespace() -> str:
+    return f"duebook_{uuid4().hex[:12]}"
 
 
 def warehouse_build(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Set up nine typed tables and seven views in a new namespace, and count the rows of each by name."""
-    source = Export(spark, folder)
-    return build_warehouse(source, Warehouse.scratch(source), f"duebook_{uuid4().hex[:12]}", as_of)
+    source = open_source(spark, folder)
+    return build_warehouse(source, Warehouse.scratch(source), _new_namespace(), as_of)
+
+
+def views_after_load(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, run_at: datetime = INGEST_TIME
+) -> DataFrame:
+    """What SQL readers see in the seven views once built, after a merge of changes, and after a full refresh."""
+    source, namespace = open_source(spark, folder), _new_namespace()
+    warehouse = Warehouse.scratch(source)
+
+    def seen(phase: str) -> DataFrame:
+        return materialize(view_totals(spark, namespace).select(F.lit(phase).alias("phase"), "*"))
+
+    build_warehouse(source, warehouse, namespace, as_of)
+    built = seen("built")
+    run_merge(source.read(PAGES), warehouse, run_at)
+    merged = seen("merged")
+    run_ingest(source, warehouse, run_at)
+    return union_all([built, merged, seen("refreshed")])
 
 
 def daily_ingest(spark: SparkSession, folder: str, run_at: datetime = INGEST_TIME) -> DataFrame:
     """Load the landed pages and the current interest rate over copies of the staged tables."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     return run_ingest(source, Warehouse.scratch(source, *CONTROL_COLUMNS), run_at)
 
 
 def verification_report(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """The checks after a load: counts, nulls, date range, status mix, account coverage and oldest debts."""
-    return run_verification(Export(spark, folder), as_of)
+    return run_verification(open_source(spark, folder), as_of)
 
 
-def weekly_training(spark: SparkSession, folder: str, run_at: datetime = TRAINING_TIME) -> DataFrame:
+def weekly_training(
+    spark: SparkSession,
+    folder: str,
+    run_at: datetime = TRAINING_TIME,
+    models: str | None = None,
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
     """Fit, evaluate, save and record the three models, on top of the records of earlier trainings."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     warehouse = Warehouse.scratch(source)
-    import_runs(warehouse, source.read(MODEL_RUNS))
-    return run_training(source, warehouse, ScratchModels(source, run_at.date()), run_at)
+    if source.has(MODEL_RUNS):
+        import_runs(warehouse, source.read(MODEL_RUNS))
+    return run_training(source, warehouse, store_for(source, run_at.date(), models), run_at, boosting)
 
 
-def daily_scoring(spark: SparkSession, folder: str, run_at: datetime = SCORING_TIME) -> DataFrame:
-    """Write invoice risk, forecast and anomaly flags with the models saved for these tables.
+def daily_scoring(
+    spark: SparkSession, folder: str, run_at: datetime = SCORING_TIME, models: str | None = None
+) -> DataFrame:
+    """Write invoice risk, forecast and anomaly flags with the saved models.
 
-    Models that this application has not trained on them yet are trained first.
+    Without a folder of ``models``, those that this application has not trained on these tables yet are trained first.
     """
-    source = Export(spark, folder)
-    store = ScratchModels(source, run_at.date()).trained(*MODELS)
-    return run_scoring(source, Warehouse.scratch(source), store, run_at)
+    source = open_source(spark, folder)
+    return run_scoring(source, Warehouse.scratch(source), trained_store(source, run_at.date(), models, *MODELS), run_at)
 
 
-def daily_run_recovery(spark: SparkSession, folder: str, run_at: datetime = INGEST_TIME) -> DataFrame:
+def daily_run_recovery(
+    spark: SparkSession, folder: str, run_at: datetime = INGEST_TIME, boosting: Boosting = Boosting()
+) -> DataFrame:
     """The whole daily run starting without models: it has to retrain and rerun before its tables are fresh."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     no_models = ModelStore(spark, scratch_path(spark, "models"))
-    return run_daily(source, Warehouse.scratch(source, *CONTROL_COLUMNS), no_models, run_at)
+    return run_daily(source, Warehouse.scratch(source, *CONTROL_COLUMNS), no_models, run_at, boosting)
+
+
+def score_refresh_report(
+    spark: SparkSession,
+    folder: str,
+    run_at: datetime = SCORING_TIME,
+    models: str | None = None,
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
+    """The morning run from saved models to the report pages. Without a folder of ``models`` it trains them first."""
+    source = open_source(spark, folder)
+    warehouse = Warehouse.scratch(source, *INPUT_TABLES, *filter(source.has, [MODEL_METADATA]))
+    store = ModelStore(spark, models or scratch_path(spark, "models"))
+    if not models:
+        run_training(warehouse, warehouse, store, run_at, boosting)
+    return run_morning(warehouse, store, scratch_path(spark, "reports"), run_at)
+
+
+def _for_pages(source: Source) -> Source:
+    """No page shows anything from the optional tables, so they need no snapshot."""
+    return Overlay(source, dict.fromkeys(OPTIONAL_TABLES))
 
 
 def report_refresh(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Publish the reporting views and the calendar as one consistent set of snapshots."""
-    return refresh_reports(Export(spark, folder), scratch_path(spark, "reports"), as_of)
+    return refresh_reports(_for_pages(open_source(spark, folder)), scratch_path(spark, "reports"), as_of)
+
+
+def published_report(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Every chart, list and matrix of the report pages, from snapshots with the stored predictions and forecast."""
+    reports = scratch_path(spark, "reports")
+    refresh_reports(_for_pages(with_stored_outputs(open_source(spark, folder))), reports, as_of)
+    return page_cells(publish_pages(spark, reports, as_of))

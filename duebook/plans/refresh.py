@@ -7,28 +7,17 @@ from pyspark.sql import functions as F
 
 from duebook.defaults import CALENDAR_SPAN
 from duebook.functions.money import total
-from duebook.ledger import accounts, views
+from duebook.ledger.accounts import BALANCE_SHEET, PROFIT_AND_LOSS, bs_structure, pl_structure
 from duebook.ledger.quality import require_valid
 from duebook.operators.rows import union_all
 from duebook.parallel import map_together
 from duebook.reports.calendar import calendar
-from duebook.reports.model import ReportModel
-from duebook.schemas import (
-    ACCOUNTS,
-    CUSTOMERS,
-    DAY,
-    FORECAST,
-    INVOICES,
-    MODEL_METADATA,
-    PAYMENTS,
-    PREDICTIONS,
-    TOTAL,
-    Layout,
-)
-from duebook.sources import Export, Source, Versions
+from duebook.reports.model import MODEL_OUTPUTS, ReportModel
+from duebook.schemas import DAY, FORECAST, INVOICES, TOTAL, Layout
+from duebook.sources import Source, Versions, files
 from duebook.sources.tables import no_rows
 
-MODEL_OUTPUTS = (PREDICTIONS, FORECAST, MODEL_METADATA)
+STATEMENTS = {"pl_structure": PROFIT_AND_LOSS, "bs_structure": BALANCE_SHEET}
 
 # For each snapshot, the amount that is summed and the date whose range is shown as a check on the refresh.
 CONTROLS = {
@@ -45,16 +34,11 @@ def refresh_reports(source: Source, folder: str, as_of: date, span: tuple[date,
     """Publish the views, the calendar and any model outputs in ``folder``; one summary row per snapshot.
 
     The set becomes visible only once all of it is written and checked, so readers never see a mix of
-    two days, and a failed refresh leaves the last set in place.
+    two days, and a failed refresh leaves the last set in place. Payment lines and liquidity are
+    published too if the source has payment links and postings.
     """
-    spark, snapshots = source.spark, _snapshots(source, as_of, span)
-    with Versions(spark, folder).next() as draft:
-
-        def write(name: str) -> DataFrame:
-            snapshots[name].write.parquet(f"{draft}/{name}.parquet")
-            return spark.read.schema(snapshots[name].schema).parquet(f"{draft}/{name}.parquet")
-
-        written = dict(zip(snapshots, map_together(spark, write, snapshots)))
+    with Versions(source.spark, folder).next() as draft:
+        written = write_together(_snapshots(source, as_of, span), draft)
         # Reports relate these two and the predictions one to one.
         keyed = {name: written[name] for name in ("invoice_detail", "ar_aging")}
         require_valid({Layout.of(name, INVOICES.key, rows.schema): rows for name, rows in keyed.items()})
@@ -66,24 +50,47 @@ def published_model(spark: SparkSession, folder: str, as_of: date) -> ReportMode
     published = Versions(spark, folder).current()
     if published is None:
         raise FileNotFoundError(f"no report snapshots were published in {folder}")
-    snapshots = Export(spark, published)
-    names = ("invoice_detail", "sales_summary", "cash_received")
-    outputs = (snapshots.read(layout) if snapshots.has(layout) else no_rows(spark, layout) for layout in MODEL_OUTPUTS)
-    return ReportModel(as_of, *(spark.read.parquet(f"{published}/{name}.parquet") for name in names), *outputs)
+    held = files.list_names(spark, published)
+
+    def read(name: str, otherwise: DataFrame | None = None) -> DataFrame | None:
+        return spark.read.parquet(f"{published}/{name}.parquet") if f"{name}.parquet" in held else otherwise
+
+    return ReportModel(
+        as_of,
+        *map(read, ("invoice_detail", "sales_summary", "cash_received")),
+        *(read(layout.name, no_rows(spark, layout)) for layout in MODEL_OUTPUTS),
+        accounts=union_all(read(name).withColumn("statement", F.lit(own)) for name, own in STATEMENTS.items()),
+        lines=read("invoice_lines"),
+        liquidity=read("liquidity"),
+    )
+
+
+def write_together(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each table to ``<folder>/<name>.parquet``, side by side, and return them as written."""
+    spark = next(iter(tables.values())).sparkSession
+
+    def write(name: str) -> DataFrame:
+        tables[name].write.parquet(f"{folder}/{name}.parquet")
+        return spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}.parquet")
+
+    return dict(zip(tables, map_together(spark, write, tables)))
 
 
 def _snapshots(source: Source, as_of: date, span: tuple[date, date]) -> dict[str, DataFrame]:
-    invoices, customers, chart = source.read(INVOICES), source.read(CUSTOMERS), source.read(ACCOUNTS)
-    return {
-        "invoice_detail": views.invoice_detail(invoices, customers, as_of),
-        "ar_aging": views.ar_aging(invoices, customers, as_of),
-        "sales_summary": views.sales_summary(invoices, customers),
-        "cash_received": views.cash_received(source.read(PAYMENTS)),
-        "pl_structure": accounts.pl_structure(chart),
-        "bs_structure": accounts.bs_structure(chart),
+    model = ReportModel.of(source, as_of)
+    snapshots = {
+        "invoice_detail": model.detail,
+        "ar_aging": model.aging,
+        "sales_summary": model.sales,
+        "cash_received": model.cash,
+        "pl_structure": pl_structure(model.accounts),
+        "bs_structure": bs_structure(model.accounts),
         "calendar": calendar(source.spark, *span, as_of),
+        "invoice_lines": model.lines,
+        "liquidity": model.liquidity,
         **{layout.name: source.read(layout) for layout in MODEL_OUTPUTS if source.has(layout)},
     }
+    return {name: rows for name, rows in snapshots.items() if rows is not None}
 
 
 def _summary(name: str, rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from duebook.ml.economy import macro_scenarios
 from duebook.ml.features import is_recent
 from duebook.ml.forecast import load_forecaster, scenario_forecast
 from duebook.ml.names import DETECTOR, FORECASTER
+from duebook.ml.outputs import publish_output
 from duebook.ml.store import ModelStore
 from duebook.ml.training import features_of
 from duebook.operators.rows import union_all
@@ -30,7 +31,7 @@ def run_scoring(source: Source, warehouse: Warehouse, store: ModelStore, run_at:
 
     Models are loaded, never refitted. A missing classifier fails the job before anything is written. A
     step without its model or without input rows is skipped and leaves its table; an error stops the
-    steps after it.
+    steps after it. Rows that break a table's rules are quarantined instead of published.
     """
     as_of, macro = run_at.date(), source.read(MACRO)
     classifier = OverdueClassifier.load(store)
@@ -38,7 +39,7 @@ def run_scoring(source: Source, warehouse: Warehouse, store: ModelStore, run_at:
     written = dict.fromkeys((PREDICTIONS, FORECAST, ANOMALY_FLAGS), 0)
 
     def write(layout: Layout, rows: DataFrame) -> None:
-        written[layout] = warehouse.table(layout).replace(rows.withColumn(layout.stamp, stamp(run_at)))
+        written[layout] = publish_output(warehouse, layout, rows.withColumn(layout.stamp, stamp(run_at)))
         log.info("wrote %d rows to %s", written[layout], layout.name)
 
     write(PREDICTIONS, risk.risk_scores(risk.explain_unsettled(features, classifier), macro))

@@ -4,11 +4,12 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duebook.ledger import quality, views
-from duebook.ml.training import features_of
+from duebook.ml.features import customer_history, with_economy, with_history
 from duebook.parallel import map_together
-from duebook.schemas import CUSTOMERS, INVOICES
+from duebook.schemas import CUSTOMERS, INVOICES, MACRO, PAYMENTS
 from duebook.sources import Source
 
 log = logging.getLogger(__name__)
@@ -17,10 +18,15 @@ log = logging.getLogger(__name__)
 def view_previews(source: Source, as_of: date, count: int = 5) -> dict[str, DataFrame]:
     """A few rows of the main views to look at: the earliest sales, and any details and features."""
     invoices, customers = source.read(INVOICES), source.read(CUSTOMERS)
+    # History is computed only for the customers of the invoices shown.
+    shown = invoices.limit(count).toArrow()
+    is_theirs = F.col("customer_id").isin(shown["customer_id"].to_pylist())
+    history = customer_history(invoices.where(is_theirs), source.read(PAYMENTS).where(is_theirs), as_of)
+    described = with_history(source.spark.createDataFrame(shown, invoices.schema), history)
     previews = {
         "sales_summary": views.sales_summary(invoices, customers).orderBy("revenue_month", "customer_id"),
         "invoice_detail": views.invoice_detail(invoices, customers, as_of),
-        "invoice_features": features_of(source, as_of),
+        "invoice_features": with_economy(described, source.read(MACRO)),
     }
     return {name: rows.limit(count) for name, rows in previews.items()}
 
@@ -31,3 +37,13 @@ def run_verification(source: Source, as_of: date) -> DataFrame:
     for name, rows in zip(previews, map_together(source.spark, lambda rows: rows.collect(), previews.values())):
         log.info("preview of %s:\n%s", name, "\n".join(map(str, rows)))
     return quality.verification_report(source, as_of)
+
+
+def freshness_checks(source: Source, today: date) -> DataFrame:
+    """In the form of the other checks: each daily table as ``fresh`` or ``stale``, its rows and its last day."""
+    return quality.freshness(source, today).select(
+        F.when(F.col("is_fresh"), "fresh").otherwise("stale").alias("check_group"),
+        F.col("table_name").alias("check_name"),
+        F.col("row_count").alias("count_value"),
+        F.col("last_loaded").cast("date").alias("date_value"),
+    )

@@ -23,7 +23,7 @@ SELECT
     coalesce(double(payment_days * invoices - invoice_days * payments) / (invoices * payments), 0)
         AS customer_avg_days_to_pay,
     overdue_rate AS customer_historical_overdue_rate,
-    bigint(least(invoices * coalesce(payments, 1), 9223372036854775807)) AS customer_invoice_count,
+    try_cast(invoices * coalesce(payments, 1) AS BIGINT) AS customer_invoice_count,
     CAST(owed * coalesce(payments, 1) AS DECIMAL(38, 2)) AS customer_current_balance,
     coalesce(datediff(DATE '{as_of}', latest), 999) AS days_since_last_payment,
     CAST(coalesce(bank_rate, 0) AS DECIMAL(5, 4)) AS bank_rate,

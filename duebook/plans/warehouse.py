@@ -1,85 +1,98 @@
 """Set up a company's warehouse and make it readable by name, from SQL and reporting tools."""
 
 import re
+from collections.abc import Sequence
 from datetime import date
 from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.invoices import AGING_BUCKETS, AGING_LIMITS
 from duebook.ledger.quality import require_valid
 from duebook.operators.rows import union_all
 from duebook.parallel import map_together
-from duebook.schemas import INPUT_TABLES, MODEL_TABLES, Layout
+from duebook.schemas import INPUT_TABLES, INVOICES, MODEL_TABLES, Layout
 from duebook.sources import Source, Warehouse, files
 
 TABLES = (*INPUT_TABLES, *MODEL_TABLES)
 
 # A catalog stores views as SQL text. Each is in ``views/`` and returns what the DataFrame function of the
-# same name does. They are listed in the order in which they depend on each other.
-VIEWS = (
-    "vw_invoice_detail",
-    "vw_ar_aging",
-    "vw_sales_summary",
-    "vw_cash_received",
-    "vw_pl_structure",
-    "vw_bs_structure",
-    "vw_ml_invoice_features",
-)
-
-
-def build_warehouse(source: Source, warehouse: Warehouse, namespace: str, as_of: date) -> DataFrame:
+# same name does. They are listed in the order in which they depend on each other, with the amount and the
+# count of days whose sums show whether a view is current.
+VIEWS = {
+    "vw_invoice_detail": ("amount", "days_past_due"),
+    "vw_ar_aging": ("balance", "days_past_due"),
+    "vw_sales_summary": ("total_revenue", None),
+    "vw_cash_received": ("total_received", None),
+    "vw_pl_structure": ("display_order", None),
+    "vw_bs_structure": ("display_order", None),
+    "vw_ml_invoice_features": ("bank_rate", "days_since_last_payment"),
+}
+
+
+def build_warehouse(
+    source: Source, warehouse: Warehouse, namespace: str, as_of: date, optional: Sequence[Layout] = ()
+) -> DataFrame:
     """Load the five input tables, empty the four model tables, and publish them with the seven views.
 
-    The inputs are checked before anything is replaced.
+    The inputs are checked before anything is replaced. The ``optional`` tables are copied if the source has them.
     """
     _require_plain_name(namespace)
     require_valid({layout: source.read(layout) for layout in INPUT_TABLES})
-    warehouse.load(source, INPUT_TABLES)
+    warehouse.load(source, [*INPUT_TABLES, *filter(source.has, optional)])
     map_together(warehouse.spark, lambda layout: warehouse.table(layout).clear(), MODEL_TABLES)
     return publish_namespace(warehouse, namespace, as_of)
 
 
 def publish_namespace(warehouse: Warehouse, namespace: str, as_of: date) -> DataFrame:
-    """Point the namespace's tables at the warehouse's current content, and date its views ``as_of``.
+    """Make the warehouse readable in the namespace, with views dated ``as_of``; return each object's row count.
 
-    SQL readers keep seeing what was published last, so this is called again after each daily run.
-    Returns each object's row count, read by name.
+    From then on the named tables follow every write, and each load moves the views to its own day.
     """
     _require_plain_name(namespace)
-    spark = warehouse.spark
-    # A catalog would resolve a relative path against its own folder.
-    warehouse = Warehouse(spark, files.absolute(spark, warehouse.root))
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :root", {"root": f"{warehouse.root}/_namespace"})
-    for layout in TABLES:
-        _register(warehouse, namespace, layout)
-
-    cases = " ".join(f"WHEN days_past_due <= {limit} THEN '{name}'" for name, limit in AGING_LIMITS.items())
-    values = {"namespace": namespace, "as_of": as_of.isoformat(), "aging_cases": f"{cases} ELSE '{AGING_BUCKETS[-1]}'"}
-    for view in VIEWS:
-        definition = (resources.files(__package__) / "views" / f"{view}.sql").read_text(encoding="utf-8")
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS\n{definition.format(**values)}")
-
+    _define(warehouse, namespace, as_of)
     kinds = {layout.name: "table" for layout in TABLES} | dict.fromkeys(VIEWS, "view")
     return union_all(
-        spark.table(f"{namespace}.{name}").select(
+        warehouse.spark.table(f"{namespace}.{name}").select(
             F.lit(name).alias("object_name"), F.lit(kind).alias("object_kind"), F.count("*").alias("row_count")
         )
         for name, kind in kinds.items()
     )
 
 
-def _register(warehouse: Warehouse, namespace: str, layout: Layout) -> None:
-    """Recreate an external table, whose files a drop never touches."""
-    spark, name, table = warehouse.spark, f"{namespace}.{layout.name}", warehouse.table(layout)
-    if not warehouse.has(layout):
-        table.clear()
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, so dropping it would delete its data")
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, table.versions.current(), "parquet", layout.schema)
+def date_views(warehouse: Warehouse, as_of: date) -> None:
+    """Let the views count days up to ``as_of`` in every namespace that still shows this warehouse."""
+    invoices = warehouse.table(INVOICES)
+    for name in invoices.versions.pins():
+        if not invoices.is_taken(name):
+            _define(warehouse, name.partition(".")[0], as_of)
+
+
+def view_totals(spark: SparkSession, namespace: str) -> DataFrame:
+    """Each view's row count and control sums, read by name."""
+    return union_all(
+        spark.table(f"{namespace}.{view}").select(
+            F.lit(view).alias("view_name"),
+            F.count("*").alias("row_count"),
+            F.sum(amount).cast("decimal(38, 4)").alias("control_total"),
+            F.sum(days or F.lit(None)).cast("bigint").alias("days_total"),
+        )
+        for view, (amount, days) in VIEWS.items()
+    )
+
+
+def _define(warehouse: Warehouse, namespace: str, as_of: date) -> None:
+    spark = warehouse.spark
+    location = files.absolute(spark, f"{warehouse.root}/_namespace")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :location", {"location": location})
+    map_together(spark, lambda layout: warehouse.table(layout).expose(f"{namespace}.{layout.name}"), TABLES)
+
+    cases = " ".join(f"WHEN days_past_due <= {limit} THEN '{name}'" for name, limit in AGING_LIMITS.items())
+    values = {"namespace": namespace, "as_of": as_of.isoformat(), "aging_cases": f"{cases} ELSE '{AGING_BUCKETS[-1]}'"}
+    for view in VIEWS:
+        definition = (resources.files(__package__) / "views" / f"{view}.sql").read_text(encoding="utf-8")
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS\n{definition.format(**values)}")
 
 
 def _require_plain_name(namespace: str) -> None:

@@ -8,8 +8,6 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import last_month_end
-
 
 @dataclass(frozen=True)
 class ReportFilter:
@@ -34,10 +32,6 @@ class ReportFilter:
     def at_any_date(self) -> Self:
         return replace(self, dates=None)
 
-    @property
-    def cuts_a_month(self) -> bool:
-        return self.dates is not None and (self.dates[0].day > 1 or self.dates[1] != last_month_end(self.dates[1]))
-
     def keeps_date(self, column: str) -> Column:
         return F.lit(True) if self.dates is None else F.col(column).between(*self.dates)
 

@@ -28,6 +28,11 @@ def scenario_matrix(forecast: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return forecast.groupBy(*by, "forecast_month").agg(*_scenario_columns())
 
 
+def scenario_lines(forecast: DataFrame) -> DataFrame:
+    """Forecast revenue per month under each scenario that the table has, whatever its name."""
+    return forecast.groupBy("forecast_month", "scenario").agg(total("forecast_revenue").alias("forecast_revenue"))
+
+
 def forecast_band(forecast: DataFrame, scenario: str = BASE, by: Sequence[str] = ()) -> DataFrame:
     """One scenario's monthly forecast with its lower and upper bound."""
     months = forecast.where(F.col("scenario") == scenario).groupBy(*by, "forecast_month")

@@ -1,23 +1,24 @@
 """Any of the sixty report measures, for any grouping, time grain and filter."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.defaults import CALENDAR_SPAN
 from duebook.functions.invoices import is_owed
+from duebook.functions.money import total
 from duebook.ledger.aging import ar_concentration
 from duebook.ledger.settlement import days_to_pay
-from duebook.operators.rows import join_groups
+from duebook.operators.rows import join_groups, union_all
 from duebook.reports import insights, kpis, periods
 from duebook.reports.calendar import calendar
 from duebook.reports.filters import EVERYTHING, ReportFilter
 from duebook.reports.forecasts import forecast_outlook
 from duebook.reports.model import ReportModel
-from duebook.reports.periods import Timeline, period_start
+from duebook.reports.periods import period_start
+from duebook.reports.time_measures import look_back, time_measures
 from duebook.sources import materialize
 
 INVOICE_MEASURES = (
@@ -81,21 +82,37 @@ TIME_MEASURES = (
 FORECAST_MEASURES = ("next_month_forecast", "forecast_insight", "scenario_spread_insight")
 MODEL_MEASURES = ("model_auc", "model_auc_insight")
 
+# What the measures read of an invoice and its prediction.
+_MEASURED = (
+    "invoice_id",
+    "customer_id",
+    "customer_name",
+    "invoice_date",
+    "due_date",
+    "amount",
+    "balance",
+    "status",
+    "risk_tier",
+    "scored_customer_id",
+    "implicit_cost_at_current_rate",
+)
+
 
 @dataclass(frozen=True, eq=False)
 class _Request:
-    """What was asked for. ``invoices`` has the predictions beside it if anything asked for needs them."""
+    """What was asked for. ``invoices`` has the predictions beside it only if they select or group invoices."""
 
     model: ReportModel
     invoices: DataFrame
+    predicted: DataFrame
     by: list[str]
     grain: str
     filters: ReportFilter
     span: tuple[date, date]
 
-    @property
-    def keys(self) -> list[str]:
-        return [*self.by, "period_start"]
+    def keys(self, but: str | None = None) -> list[str]:
+        """The grouping of invoices, less a column on which a measure has its own condition."""
+        return [name for name in (*self.by, "period_start") if name not in ("scenario", but)]
 
     def in_periods(self, rows: DataFrame, day: str) -> DataFrame:
         """The rows within the selected dates, each with the start of its period."""
@@ -106,49 +123,63 @@ class _Request:
         return dated.where(self.filters.keeps_invoice() & F.col("invoice_date").isNotNull())
 
 
-def _invoice_inputs(request: _Request) -> DataFrame:
-    aggregate = kpis.risk_kpis if "risk_tier" in request.invoices.columns else kpis.invoice_kpis
-    return aggregate(request.in_periods(request.invoices, "invoice_date"), request.keys, request.filters)
+def _invoice_inputs(request: _Request) -> Iterator[DataFrame]:
+    invoices, totals = request.in_periods(request.invoices, "invoice_date"), kpis.invoice_totals(request.filters)
+    if "status" in request.by:
+        own_status = {name: totals.pop(name) for name in kpis.STATUS_TOTALS}
+        yield kpis.totals_by(invoices, request.keys(but="status"), own_status)
+    yield kpis.totals_by(invoices, request.keys(), totals)
+
 
+def _risk_inputs(request: _Request) -> Iterator[DataFrame]:
+    predicted = request.in_periods(request.predicted, "invoice_date")
+    yield kpis.totals_by(predicted, request.keys(but="risk_tier"), kpis.risk_totals(request.filters))
 
-def _time_inputs(request: _Request) -> DataFrame:
-    unit = "day" if request.grain == "day" or request.filters.cuts_a_month else "month"
+
+def _time_inputs(request: _Request) -> Iterator[DataFrame]:
     invoices = request.invoices.where(request.filters.at_any_date().keeps_invoice())
-    timeline = Timeline.of(invoices, request.by, unit, request.span)
-    measured = timeline.with_to_date().with_prior("month").with_prior("quarter").with_prior_year().with_trailing()
-    selected = measured.periods(request.grain, dates=request.filters.dates)
-    return selected.withColumn("ar_turnover", periods.ar_turnover()).drop("grain", "outstanding_ar")
+    measured = time_measures(invoices, request.keys(but="period_start"), request.grain, request.span)
+    yield measured.withColumn("ar_turnover", periods.ar_turnover()).drop("outstanding_ar")
 
 
-def _concentration_inputs(request: _Request) -> DataFrame:
-    return ar_concentration(request.selected_invoices().where(is_owed()), request.model.aging, request.keys)
+def _concentration_inputs(request: _Request) -> Iterator[DataFrame]:
+    yield ar_concentration(request.selected_invoices().where(is_owed()), request.model.aging, request.keys())
 
 
-def _forecast_inputs(request: _Request) -> DataFrame:
+def _forecast_inputs(request: _Request) -> Iterator[DataFrame]:
     forecast = request.in_periods(request.model.forecast, "forecast_month")
-    return forecast_outlook(forecast, request.model.as_of, [key for key in request.keys if key in forecast.columns])
+    yield forecast_outlook(forecast, request.model.as_of, [key for key in request.keys() if key in forecast.columns])
+
 
+def _scenario_inputs(request: _Request) -> Iterator[DataFrame]:
+    forecast = request.in_periods(request.model.forecast.where(request.filters.keeps_forecast()), "forecast_month")
+    keys = [key for key in (*request.by, "period_start") if key in forecast.columns]
+    yield forecast.groupBy(*keys).agg(total("forecast_revenue").alias("forecast_revenue"))
 
-def _model_inputs(request: _Request) -> DataFrame:
-    return kpis.model_auc(request.model.metadata)
 
+def _model_inputs(request: _Request) -> Iterator[DataFrame]:
+    yield kpis.model_auc(request.model.metadata)
 
-def _settlement_inputs(request: _Request) -> DataFrame:
+
+def _settlement_inputs(request: _Request) -> Iterator[DataFrame]:
     if request.model.lines is None:
-        return request.invoices.sparkSession.range(1).select(F.lit(0.0).alias("avg_days_to_pay"))
-    paid = days_to_pay(request.selected_invoices(), request.model.lines, request.keys)
-    return paid.select(*request.keys, "avg_days_to_pay")
+        yield request.invoices.sparkSession.range(1).select(F.lit(0.0).alias("avg_days_to_pay"))
+    else:
+        paid = days_to_pay(request.selected_invoices(), request.model.lines, request.keys())
+        yield paid.select(*request.keys(), "avg_days_to_pay")
 
 
-def _liquidity_inputs(request: _Request) -> DataFrame:
+def _liquidity_inputs(request: _Request) -> Iterator[DataFrame]:
     if request.model.liquidity is None:
-        return request.invoices.sparkSession.range(1).select(F.lit(None).cast("double").alias("current_ratio"))
-    months = request.in_periods(request.model.liquidity, "month_start")
-    return months.groupBy("period_start").agg(F.max_by("current_ratio", "month_start").alias("current_ratio"))
+        yield request.invoices.sparkSession.range(1).select(F.lit(None).cast("double").alias("current_ratio"))
+    else:
+        months = request.in_periods(request.model.liquidity, "month_start")
+        yield months.groupBy("period_start").agg(F.max_by("current_ratio", "month_start").alias("current_ratio"))
 
 
-_INPUTS: dict[tuple[str, ...], Callable[[_Request], DataFrame]] = {
+_INPUTS: dict[tuple[str, ...], Callable[[_Request], Iterator[DataFrame]]] = {
     INVOICE_MEASURES + RISK_MEASURES: _invoice_inputs,
+    RISK_MEASURES: _risk_inputs,
     TIME_MEASURES: _time_inputs,
     ("concentration_insight",): _concentration_inputs,
     FORECAST_MEASURES: _forecast_inputs,
@@ -156,7 +187,9 @@ _INPUTS: dict[tuple[str, ...], Callable[[_Request], DataFrame]] = {
     ("avg_days_to_pay",): _settlement_inputs,
     ("current_ratio",): _liquidity_inputs,
 }
-MEASURES = tuple(name for family in _INPUTS for name in family)
+MEASURES = tuple(dict.fromkeys(name for family in _INPUTS for name in family))
+# Not among the sixty, but the one figure that differs from scenario to scenario.
+_INPUTS[("forecast_revenue",)] = _scenario_inputs
 
 # Measures that are expressions over other columns of the result. They are applied after the joins, so
 # that a period without invoices still gets its verdicts.
@@ -191,41 +224,56 @@ def evaluate_measures(
     by: Sequence[str] = (),
     grain: str = "all",
     filters: ReportFilter = EVERYTHING,
-    span: tuple[date, date] = CALENDAR_SPAN,
 ) -> DataFrame:
-    """One row per ``by`` group and ``period_start`` of the calendar ``span``, with a column per measure.
-
-    ``by`` names columns of the invoice detail or the predictions, and ``grain`` is one of
-    ``periods.GRAINS``. Each family of measures is one aggregate over its own table, and only the
-    families asked for are computed. A table that lacks a grouping column, as the forecast lacks
-    customers, gives every group the same value. Forecast measures name their own scenarios, so the
-    selected one does not change them. Without the model's optional tables, ``avg_days_to_pay`` is 0
-    and ``current_ratio`` is null.
+    """One row per ``by`` group and ``period_start``, with a column per measure or for ``forecast_revenue``.
+
+    The periods cover the selected dates, or else every year that any of the tables reaches. ``by`` names columns
+    of the invoice detail or the predictions, or ``scenario``, and ``grain`` is one of ``periods.GRAINS``. A group
+    appears if it has an invoice that a measure of those periods could count.
+
+    A measure's own status, tier or scenario replaces that of the filter and of the group alike. A table that
+    lacks a grouping column, as the forecast lacks customers, gives every group the same value. Without the
+    model's optional tables, ``avg_days_to_pay`` is 0 and ``current_ratio`` is null. Each family of measures is
+    one aggregate over its own table, and only the families asked for are computed.
     """
-    if unknown := sorted(set(measures) - set(MEASURES)):
+    if unknown := sorted(set(measures).difference(*_INPUTS)):
         raise ValueError(f"unknown measures: {', '.join(unknown)}")
 
-    invoices = model.detail
-    if filters.tiers is not None or set(measures) & set(RISK_MEASURES) or set(by) - set(invoices.columns):
-        # Several families read this join, so it is done once.
-        invoices = materialize(model.scored)
-    request = _Request(model, invoices, list(by), grain, filters, span)
+    span = filters.dates or _years_covered(model)
+    in_reach = F.col("invoice_date").between(*look_back(span)) if filters.dates else F.lit(True)
+    invoices, scored = model.detail.where(in_reach), model.scored.where(in_reach)
+    if filters.tiers is not None or set(by) - {*invoices.columns, "scenario"}:
+        # Every family then reads this join, so it is done once.
+        invoices = scored = materialize(scored.select([name for name in scored.columns if name in (*_MEASURED, *by)]))
+    request = _Request(model, invoices, scored.where(F.isnotnull("risk_tier")), list(by), grain, filters, span)
 
-    result = _grid(request)
+    result = _grid(request, with_predictions=bool(set(measures) & set(RISK_MEASURES)))
     for family, inputs in _INPUTS.items():
-        if set(family) & set(measures):
-            part = inputs(request)
-            result = join_groups(result, part, [key for key in request.keys if key in part.columns])
+        for part in inputs(request) if set(family) & set(measures) else ():
+            result = join_groups(result, part, [key for key in (*by, "period_start") if key in part.columns])
+    ratios = (ratio for ratio in (*kpis.INVOICE_RATIOS, kpis.value_at_risk_share) if ratio.__name__ in measures)
     columns = [_EXPRESSIONS[name]().alias(name) if name in _EXPRESSIONS else name for name in measures]
-    return result.select(*request.keys, *columns)
+    return kpis.with_ratios(result, *ratios).select(*by, "period_start", *columns)
+
+
+def _years_covered(model: ReportModel) -> tuple[date, date]:
+    dated = {"invoice_date": model.detail, "forecast_month": model.forecast, "month_start": model.liquidity}
+    years = union_all(rows.select(F.year(day).alias("year")) for day, rows in dated.items() if rows is not None)
+    first, last = years.agg(F.min("year"), F.max("year")).first()
+    return date(first or model.as_of.year, 1, 1), date(last or model.as_of.year, 12, 31)
 
 
-def _grid(request: _Request) -> DataFrame:
-    """Every group with every selected period, so that measures also show where nothing was invoiced."""
+def _grid(request: _Request, with_predictions: bool) -> DataFrame:
+    """Each group with each selected period and scenario, so that measures also show where nothing was invoiced."""
     days = calendar(request.invoices.sparkSession, *request.span, request.model.as_of)
-    starts = request.in_periods(days, "calendar_date").select("period_start").distinct()
-    if not request.by:
-        return starts
-    listed = starts.agg(F.collect_list(F.struct("period_start"))).scalar()
-    groups = request.invoices.select(*request.by).distinct()
-    return groups.withColumn("periods", listed).select(*request.by, F.inline("periods"))
+    axes = [request.in_periods(days, "calendar_date").select("period_start").distinct()]
+    if "scenario" in request.by:
+        axes.append(request.model.forecast.where(request.filters.keeps_forecast()).select("scenario").distinct())
+    if groups := request.keys(but="period_start"):
+        tables = [request.invoices, request.predicted] if with_predictions else [request.invoices]
+        axes.append(union_all(rows.select(*groups) for rows in tables).distinct())
+    grid = axes.pop()
+    for axis in axes:
+        listed = axis.agg(F.collect_list(F.struct(*axis.columns))).scalar()
+        grid = grid.withColumn("axis", listed).select(*grid.columns, F.inline("axis"))
+    return grid

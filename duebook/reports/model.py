@@ -5,19 +5,34 @@ from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from duebook.functions.invoices import is_owed
-from duebook.ledger import views
+from duebook.functions.invoices import can_be_at_risk, is_owed
+from duebook.ledger import statements, views
+from duebook.ledger.settlement import invoice_lines
 from duebook.reports.filters import ReportFilter
-from duebook.schemas import CUSTOMERS, FORECAST, INVOICES, MODEL_METADATA, PAYMENTS, PREDICTIONS
+from duebook.schemas import (
+    ACCOUNTS,
+    CUSTOMERS,
+    FORECAST,
+    INVOICES,
+    MODEL_METADATA,
+    PAYMENT_LINKS,
+    PAYMENTS,
+    POSTINGS,
+    PREDICTIONS,
+)
 from duebook.sources import Source
+from duebook.sources.tables import no_rows
+
+MODEL_OUTPUTS = (PREDICTIONS, FORECAST, MODEL_METADATA)
 
 
 @dataclass(frozen=True, eq=False)
 class ReportModel:
-    """Invoice detail, monthly sales and cash, and the three model outputs.
+    """Invoice detail, monthly sales and cash, the three model outputs and the accounts of the statements.
 
-    Two measures need more than the warehouse holds: days to pay needs ``lines`` (see
+    Two measures need tables that a company may lack: days to pay needs ``lines`` (see
     ``ledger.settlement.invoice_lines``) and the current ratio needs ``liquidity`` (see
     ``ledger.statements.current_ratio``).
     """
@@ -29,23 +44,28 @@ class ReportModel:
     predictions: DataFrame
     forecast: DataFrame
     metadata: DataFrame
+    accounts: DataFrame
     lines: DataFrame | None = None
     liquidity: DataFrame | None = None
 
     @classmethod
-    def of(cls, source: Source, as_of: date, **optional: DataFrame) -> Self:
-        """The model over a warehouse's tables as they are now."""
-        invoices, customers = source.read(INVOICES), source.read(CUSTOMERS)
-        return cls(
+    def of(cls, source: Source, as_of: date) -> Self:
+        """The model over a source's tables as they are now. Model outputs that it lacks read as empty."""
+        invoices, customers, payments, accounts = map(source.read, (INVOICES, CUSTOMERS, PAYMENTS, ACCOUNTS))
+        model = cls(
             as_of,
-            detail=views.invoice_detail(invoices, customers, as_of),
-            sales=views.sales_summary(invoices, customers),
-            cash=views.cash_received(source.read(PAYMENTS)),
-            predictions=source.read(PREDICTIONS),
-            forecast=source.read(FORECAST),
-            metadata=source.read(MODEL_METADATA),
-            **optional,
+            views.invoice_detail(invoices, customers, as_of),
+            views.sales_summary(invoices, customers),
+            views.cash_received(payments),
+            *(source.read(layout) if source.has(layout) else no_rows(source.spark, layout) for layout in MODEL_OUTPUTS),
+            accounts,
         )
+        if source.has(PAYMENT_LINKS):
+            model = replace(model, lines=invoice_lines(source.read(PAYMENT_LINKS), payments))
+        if source.has(POSTINGS):
+            movements = statements.account_movements(source.read(POSTINGS))
+            model = replace(model, liquidity=statements.current_ratio(movements, accounts))
+        return model
 
     @property
     def aging(self) -> DataFrame:
@@ -53,8 +73,21 @@ class ReportModel:
 
     @property
     def scored(self) -> DataFrame:
-        """Invoices beside their predictions. A prediction for an unknown customer keeps a row of its own."""
-        return self.detail.join(self.predictions, ["invoice_id", "customer_id"], "full")
+        """All invoices and all predictions, paired by invoice id. The unpaired of both keep a row of their own."""
+        return self.detail.join(with_scored_customer(self.predictions), "invoice_id", "full")
+
+    @property
+    def predicted(self) -> DataFrame:
+        """The predictions beside their invoices, for the report pages.
+
+        Settled invoices stay out of the join, so a prediction left over for one stands alone, like one for an
+        unknown customer.
+        """
+        return with_scored_customer(self.predictions).join(self.detail.where(can_be_at_risk()), "invoice_id", "left")
+
+    def invoices_for(self, filters: ReportFilter) -> DataFrame:
+        """The invoices that a filter can be applied to: all of them, or those with a tier if it selects tiers."""
+        return self.detail if filters.tiers is None else self.predicted.where(F.isnotnull("invoice_date"))
 
     def forecast_within(self, filters: ReportFilter) -> DataFrame:
         """The forecast for the selected dates in all scenarios, for visuals that name their own."""
@@ -66,14 +99,18 @@ class ReportModel:
         Invoices and predictions filter each other. The monthly tables know neither status nor tier,
         and match the dates by the first day of their month.
         """
-        tiered = self.detail.join(self.predictions.select("invoice_id", "risk_tier"), "invoice_id")
-        detail = (self.detail if filters.tiers is None else tiered).where(filters.keeps_invoice())
-        dated = self.predictions.join(self.detail.select("invoice_id", "invoice_date", "status"), "invoice_id", "left")
         return replace(
             self,
-            detail=detail.select(self.detail.columns),
-            predictions=dated.where(filters.keeps_invoice()).select(self.predictions.columns),
+            detail=self.invoices_for(filters).where(filters.keeps_invoice()).select(self.detail.columns),
+            predictions=self.predicted.where(filters.keeps_invoice())
+            .select(with_scored_customer(self.predictions).columns)
+            .toDF(*self.predictions.columns),
             sales=self.sales.where(filters.keeps_date("revenue_month")),
             cash=self.cash.where(filters.keeps_date("payment_month")),
             forecast=self.forecast.where(filters.keeps_forecast()),
         )
+
+
+def with_scored_customer(predictions: DataFrame) -> DataFrame:
+    """A stored prediction may name another customer than its invoice does, so the two are kept apart."""
+    return predictions.withColumnRenamed("customer_id", "scored_customer_id")

@@ -1,26 +1,30 @@
 """The cards and tables of the report pages."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_start
-from duebook.functions.invoices import OPEN, is_owed
+from duebook.functions.invoices import OPEN, can_be_at_risk, is_owed
 from duebook.functions.money import money_text, or_zero, total, total_where
 from duebook.functions.risk import HIGH
 from duebook.ledger.views import of_known_customers, with_customer
+from duebook.ml.names import BASE
 from duebook.operators.rows import join_groups, union_all
 from duebook.operators.running import running_in_slices
 from duebook.reports import insights, kpis
 from duebook.reports.filters import EVERYTHING, ReportFilter
 from duebook.reports.forecasts import forecast_outlook
-from duebook.reports.model import ReportModel
+from duebook.reports.model import ReportModel, with_scored_customer
 
 
 def financial_overview(model: ReportModel, filters: ReportFilter = EVERYTHING) -> DataFrame:
     """One row with the headline cards: revenue, receivables, risk, next month's forecast, model quality."""
-    cards = kpis.risk_kpis(model.scored, filters=filters).select(
+    invoiced = kpis.invoice_kpis(model.invoices_for(filters), filters=filters)
+    cards = kpis.with_risk(invoiced, model.predicted, filters=filters).select(
         "total_revenue",
         "outstanding_ar",
         "collection_rate",
@@ -107,11 +111,13 @@ def risk_exposure(invoices: DataFrame, customers: DataFrame, predictions: DataFr
     Invoices of unknown customers are scored too and count under the null country. They are not among
     the reported receivables, so their balances stay out of the value at risk.
     """
-    located = with_customer(invoices, customers, "left").withColumn(
+    debts = invoices.groupBy("customer_id").agg(total_where(is_owed(), "balance").alias("debt"))
+    owed = with_customer(debts, customers, "left").groupBy("country").agg(total("debt").alias("outstanding_ar"))
+    predicted = predictions.join(invoices.where(can_be_at_risk()).select("invoice_id", "balance"), "invoice_id", "left")
+    located = with_customer(predicted, customers, "left").withColumn(
         "balance", F.when(F.col("customer_name").isNotNull(), F.col("balance"))
     )
-    scored = located.join(predictions.drop("customer_id"), "invoice_id", "left")
-    return kpis.risk_kpis(scored, ["country"]).select(
+    return kpis.with_risk(owed, with_scored_customer(located), ["country"]).select(
         "country",
         *(or_zero(name).alias(name) for name in ("high_invoices", "medium_invoices", "low_invoices")),
         "high_risk_customers",
@@ -123,8 +129,12 @@ def risk_exposure(invoices: DataFrame, customers: DataFrame, predictions: DataFr
 
 def risk_insights(model: ReportModel, filters: ReportFilter = EVERYTHING) -> DataFrame:
     """Each invoice month's high-risk count and value at risk, as a severity and a caption."""
-    month = month_start("invoice_date").alias("month_start")
-    return kpis.risk_kpis(_dated_invoices(model, filters), [month], filters).select(
+    selected, predicted = (
+        rows.withColumn("month_start", month_start("invoice_date")).where(filters.keeps_date("invoice_date"))
+        for rows in map(model.invoices_for, (filters, filters.with_tier(HIGH)))
+    )
+    by = ["month_start"]
+    return kpis.with_risk(kpis.invoice_kpis(selected, by, filters), predicted, by, filters).select(
         "month_start",
         "high_invoices",
         "value_at_risk",
@@ -134,6 +144,60 @@ def risk_insights(model: ReportModel, filters: ReportFilter = EVERYTHING) -> Dat
     )
 
 
+def collections_cards(model: ReportModel, filters: ReportFilter = EVERYTHING) -> DataFrame:
+    """One row with the cards above the call list: what is at high risk, and what waiting for it costs a day."""
+    invoiced = kpis.invoice_kpis(model.invoices_for(filters), filters=filters)
+    return kpis.with_risk(invoiced, model.predicted, filters=filters).select(
+        "high_invoices",
+        "high_risk_customers",
+        "value_at_risk",
+        "value_at_risk_share",
+        "daily_financing_cost",
+        insights.collections_caption().alias("caption"),
+    )
+
+
+def measure_breakdown(model: ReportModel) -> DataFrame:
+    """The main measures by status, by risk tier, by both, and by scenario.
+
+    A measure that names its own status, tier or scenario takes its value from the row of that one. All groups
+    come from a single aggregate, and the overriding happens among its few rows.
+    """
+    of_invoices, of_risk = kpis.invoice_totals(), kpis.risk_totals()
+    level = F.when(F.grouping("status") == 1, "tier").when(F.grouping("risk_tier") == 1, "status")
+    totals = {"grouping_level": level.otherwise("status_tier")} | of_invoices | of_risk
+    grouped = model.scored.groupingSets([["status"], ["risk_tier"], ["status", "risk_tier"]], "status", "risk_tier")
+
+    any_status, any_tier = (Window.partitionBy("grouping_level", kept) for kept in ("risk_tier", "status"))
+    overridden = grouped.agg(*(total.alias(name) for name, total in totals.items())).withColumns(
+        {name: F.max(name).over(any_status) for name in kpis.STATUS_TOTALS}
+        | {name: F.max(name).over(any_tier) for name in of_risk}
+    )
+    base_total = model.forecast.agg(total_where(F.col("scenario") == BASE, "forecast_revenue")).scalar()
+    scenarios = (
+        model.forecast.groupBy("scenario")
+        .agg(total("forecast_revenue").alias("forecast_revenue"))
+        .withColumns({"grouping_level": F.lit("scenario"), "base_total": base_total})
+    )
+    return union_all([kpis.with_ratios(overridden, kpis.overdue_rate), scenarios]).select(
+        "grouping_level",
+        "status",
+        "risk_tier",
+        "scenario",
+        "total_revenue",
+        "paid_invoices",
+        "open_invoices",
+        "overdue_invoices",
+        "overdue_rate",
+        "high_invoices",
+        "high_risk_customers",
+        "daily_financing_cost",
+        "value_at_risk",
+        "forecast_revenue",
+        "base_total",
+    )
+
+
 def collections_priority(aging: DataFrame, predictions: DataFrame) -> DataFrame:
     """The whole call list: every unpaid invoice, numbered from the riskiest down, unscored ones last."""
     listed = ["customer_name", "balance", "overdue_probability", "risk_tier", "top_risk_factor"]
@@ -145,26 +209,21 @@ def collections_priority(aging: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def sliced_totals(model: ReportModel, filters: ReportFilter) -> DataFrame:
     """Row count and total of each related table under a filter, and of two measures that override it."""
-    selected = filters.keeps_invoice()
+    selected, high = filters.keeps_invoice(), filters.with_tier(HIGH)
     invoice_items = {
         "invoice_detail": (selected, "amount"),
         "ar_aging": (selected & is_owed(), "balance"),
-        "high_risk": (filters.with_tier(HIGH).keeps_invoice(), "balance"),
         "open_invoices": (filters.with_status(OPEN).keeps_invoice(), "balance"),
     }
+    risk_items = {"high_risk": (high.keeps_invoice(), "balance")}
+    if filters.tiers is None:
+        totals = [_item_totals(model.detail, invoice_items), _item_totals(model.invoices_for(high), risk_items)]
+    else:
+        totals = [_item_totals(model.invoices_for(filters), invoice_items | risk_items)]
     sliced = model.sliced(filters)
-    return union_all(
-        [
-            _item_totals(_dated_invoices(model, filters), invoice_items),
-            _item_totals(sliced.sales, {"sales_summary": (F.lit(True), "total_revenue")}),
-            _item_totals(sliced.cash, {"cash_received": (F.lit(True), "total_received")}),
-        ]
-    )
-
-
-def _dated_invoices(model: ReportModel, filters: ReportFilter) -> DataFrame:
-    """The invoices of the selected dates beside their predictions, without predictions that stand alone."""
-    return model.scored.where(F.col("invoice_date").isNotNull() & filters.keeps_date("invoice_date"))
+    totals.append(_item_totals(sliced.sales, {"sales_summary": (F.lit(True), "total_revenue")}))
+    totals.append(_item_totals(sliced.cash, {"cash_received": (F.lit(True), "total_received")}))
+    return union_all(totals)
 
 
 def _item_totals(rows: DataFrame, items: dict[str, tuple[Column, str]]) -> DataFrame:
@@ -172,4 +231,5 @@ def _item_totals(rows: DataFrame, items: dict[str, tuple[Column, str]]) -> DataF
         F.struct(F.count_if(counts).alias("row_count"), total_where(counts, amount).alias("total")).alias(name)
         for name, (counts, amount) in items.items()
     ]
-    return rows.agg(*totals).unpivot([], None, "item_name", "item").select("item_name", "item.*")
+    counted = rows.where(reduce(operator.or_, (counts for counts, _ in items.values())))
+    return counted.agg(*totals).unpivot([], None, "item_name", "item").select("item_name", "item.*")

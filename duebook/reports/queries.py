@@ -1,5 +1,6 @@
 """Report pages and time comparisons run on a folder of tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,16 @@ from pyspark.sql import functions as F
 from duebook.defaults import CALENDAR_SPAN, REPORTING_DAY
 from duebook.ledger.queries import ar_aging, invoice_detail
 from duebook.ledger.views import of_known_customers
+from duebook.ml.outputs import with_stored_outputs
 from duebook.ml.queries import score_open_invoices
 from duebook.reports import insights, pages, periods
 from duebook.reports.calendar import calendar, with_daily_revenue
+from duebook.reports.filters import EVERYTHING, ReportFilter
+from duebook.reports.measures import MEASURES, evaluate_measures
+from duebook.reports.model import ReportModel
 from duebook.reports.periods import Timeline
-from duebook.schemas import CUSTOMERS, INVOICES
-from duebook.sources import read_tables
+from duebook.schemas import CUSTOMERS, INVOICES, PREDICTIONS
+from duebook.sources import open_source, read_tables
 
 
 def report_calendar(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
@@ -37,9 +42,39 @@ def financial_statements_page(spark: SparkSession, folder: str) -> DataFrame:
     return pages.statement_ratios(detail, ["country", "invoice_year"])
 
 
-def collections_priority(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
-    """The call list: unpaid invoices ranked by their predicted risk, each with its main reason."""
-    return pages.collections_priority(ar_aging(spark, folder, as_of), score_open_invoices(spark, folder, as_of))
+def collections_priority(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, models: str | None = None
+) -> DataFrame:
+    """The call list: unpaid invoices ranked by their predicted risk, each with its main reason.
+
+    A warehouse's own predictions are used unless a model folder is given to score with.
+    """
+    source = open_source(spark, folder)
+    is_scored = source.has(PREDICTIONS) and not models
+    predictions = source.read(PREDICTIONS) if is_scored else score_open_invoices(spark, folder, as_of, models)
+    return pages.collections_priority(ar_aging(spark, folder, as_of), predictions)
+
+
+def _report_model(spark: SparkSession, folder: str, as_of: date) -> ReportModel:
+    return ReportModel.of(with_stored_outputs(open_source(spark, folder)), as_of)
+
+
+def measures_under_any_filter(
+    spark: SparkSession,
+    folder: str,
+    measures: Sequence[str] = MEASURES,
+    by: Sequence[str] = ("country",),
+    grain: str = "quarter",
+    filters: ReportFilter = EVERYTHING,
+    as_of: date = REPORTING_DAY,
+) -> DataFrame:
+    """Any report measures for any grouping, grain and filter; by default all sixty per country and quarter."""
+    return evaluate_measures(_report_model(spark, folder, as_of), measures, by, grain, filters)
+
+
+def measures_by_status_tier_scenario(spark: SparkSession, folder: str) -> DataFrame:
+    """The main measures by status, risk tier and scenario, where a measure's own condition overrides the row's."""
+    return pages.measure_breakdown(_report_model(spark, folder, REPORTING_DAY))
 
 
 def _country_timeline(spark: SparkSession, folder: str, unit: str) -> Timeline:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from duebook.ledger.accounts import BALANCE_SHEET, PROFIT_AND_LOSS, account_rollup
 from duebook.ledger.aging import ar_concentration, top_debtors
 from duebook.ledger.quality import status_mix
 from duebook.ml.names import BASE
@@ -36,10 +37,14 @@ VISUALS: dict[str, Callable[[ReportModel, ReportFilter], DataFrame]] = {
     "top_debtors": lambda model, filters: top_debtors(model.sliced(filters).aging),
     "concentration": lambda model, filters: ar_concentration(model.sliced(filters).aging, model.aging),
     "call_list": _call_list,
+    "collections_cards": pages.collections_cards,
     "risk_tiers": lambda model, filters: risk_tier_mix(model.sliced(filters).predictions),
     "risk_by_month": pages.risk_insights,
-    "statement_ratios": lambda model, filters: pages.statement_ratios(model.scored, filters=filters),
+    "statement_ratios": lambda model, filters: pages.statement_ratios(model.invoices_for(filters), filters=filters),
+    "pl_matrix": lambda model, _: account_rollup(model.accounts, (PROFIT_AND_LOSS,)).drop("statement"),
+    "bs_matrix": lambda model, _: account_rollup(model.accounts, (BALANCE_SHEET,)).drop("statement"),
     "scenarios": _scenarios,
+    "scenario_lines": lambda model, filters: forecasts.scenario_lines(model.forecast_within(filters)),
     "forecast_band": _forecast_band,
     "outlook": lambda model, filters: forecasts.forecast_outlook(model.forecast_within(filters), model.as_of),
     "totals": pages.sliced_totals,

@@ -1,6 +1,6 @@
 """Declared layouts of every table that the library reads or writes. No schema is ever inferred."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BooleanType,
@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 MONEY = DecimalType(18, 2)
 TOTAL = DecimalType(28, 2)
 FRACTION = DecimalType(5, 4)
+DAILY_COST = DecimalType(10, 2)
 TEXT, DAY, STAMP = StringType(), DateType(), TimestampNTZType()
 INT, BIGINT, DOUBLE, FLAG = IntegerType(), LongType(), DoubleType(), BooleanType()
 
@@ -154,7 +155,7 @@ PREDICTIONS = Layout(
         Field("risk_tier", TEXT, 10, required=True),
         Field("top_risk_factor", TEXT, 200),
         Field("estimated_delay_days", INT),
-        Field("implicit_cost_at_current_rate", MONEY),
+        Field("implicit_cost_at_current_rate", DAILY_COST),
         Field("scored_at", STAMP, required=True),
     ),
     stamp="scored_at",
@@ -319,5 +320,17 @@ MODEL_RUNS = Layout(
     ),
 )
 
+# Model outputs that another system wrote without any check.
+STORED_PREDICTIONS = replace(
+    PREDICTIONS,
+    name="stored_predictions",
+    fields=tuple(Field(field.name, MONEY if field.type == DAILY_COST else field.type) for field in PREDICTIONS.fields),
+)
+STORED_FORECAST = replace(
+    FORECAST, name="stored_forecast", fields=tuple(Field(field.name, field.type) for field in FORECAST.fields)
+)
+
 INPUT_TABLES = (CUSTOMERS, INVOICES, PAYMENTS, ACCOUNTS, MACRO)
+# A warehouse works without these, but settlement, statements and customer families need them.
+OPTIONAL_TABLES = (PAYMENT_LINKS, POSTINGS, CUSTOMER_PARENTS)
 MODEL_TABLES = (PREDICTIONS, FORECAST, ANOMALY_FLAGS, MODEL_METADATA)

@@ -1,7 +1,18 @@
 """Where tables are read from and written to."""
 
 from duebook.sources.scratch import materialize, scratch_path
-from duebook.sources.tables import Export, Source, Table, Warehouse, read_tables
+from duebook.sources.tables import Export, Overlay, Source, Table, Warehouse, open_source, read_tables
 from duebook.sources.versions import Versions
 
-__all__ = ["Export", "Source", "Table", "Versions", "Warehouse", "materialize", "read_tables", "scratch_path"]
+__all__ = [
+    "Export",
+    "Overlay",
+    "Source",
+    "Table",
+    "Versions",
+    "Warehouse",
+    "materialize",
+    "open_source",
+    "read_tables",
+    "scratch_path",
+]

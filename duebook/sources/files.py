@@ -1,5 +1,9 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system holds the path."""
 
+import hashlib
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +25,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def listing_digest(spark: SparkSession, uris: Iterable[str]) -> str:
+    """A digest of the files' names, sizes and modification times."""
+    digest = hashlib.sha256()
+    for uri in sorted(uris):
+        system, location = _resolve(spark, unquote(uri))
+        status = system.getFileStatus(location)
+        digest.update(f"{uri} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:32]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there is one already."""
     system, location = _resolve(spark, path)

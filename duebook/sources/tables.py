@@ -1,6 +1,6 @@
 """Parquet tables: read-only exports, and the warehouse that jobs write to."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
 
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.parallel import map_together
-from duebook.schemas import INVOICES, Field, Layout
+from duebook.schemas import INPUT_TABLES, INVOICES, MODEL_TABLES, Field, Layout
 from duebook.sources import files
 from duebook.sources.scratch import scratch_path
-from duebook.sources.versions import Versions
+from duebook.sources.versions import Versions, version_name
 
 
 class Source(Protocol):
@@ -38,9 +38,36 @@ class Export:
         return self.spark.read.schema(layout.schema).parquet(f"{self.folder}/{layout.name}.parquet")
 
 
+@dataclass(frozen=True, eq=False)
+class Overlay:
+    """A source in which some tables are given other rows, or with None are left out."""
+
+    source: Source
+    tables: Mapping[Layout, DataFrame | None]
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.source.spark
+
+    def has(self, layout: Layout) -> bool:
+        return self.tables[layout] is not None if layout in self.tables else self.source.has(layout)
+
+    def read(self, layout: Layout) -> DataFrame:
+        if layout not in self.tables:
+            return self.source.read(layout)
+        return self.tables[layout] if self.has(layout) else no_rows(self.spark, layout)
+
+
+def open_source(spark: SparkSession, folder: str) -> Source:
+    """The tables in a folder, whether it is a :class:`Warehouse` or an :class:`Export`."""
+    warehouse = _QueriedWarehouse(spark, folder)
+    return warehouse if warehouse.has(INVOICES) else Export(spark, folder)
+
+
 def read_tables(spark: SparkSession, folder: str, *layouts: Layout) -> list[DataFrame]:
-    """Several tables of an :class:`Export`, in the order asked for."""
-    return [Export(spark, folder).read(layout) for layout in layouts]
+    """Several tables of a folder, in the order asked for."""
+    source = open_source(spark, folder)
+    return [source.read(layout) for layout in layouts]
 
 
 def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -48,7 +75,7 @@ def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 class Table:
-    """A stored table that a failed refresh cannot damage. Until first written it reads as empty."""
+    """A stored table that a failed write cannot damage. Until first written it reads as empty."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
@@ -57,8 +84,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. The DataFrame stays valid when the table is replaced later."""
-        folder = self.versions.current()
-        return self._read(folder) if folder else no_rows(self.spark, self.layout)
+        folders = self.versions.content()
+        return self._read(*folders) if folders else no_rows(self.spark, self.layout)
 
     def with_fields(self, *fields: Field) -> "Table":
         """The same table with further columns, which readers of the plain layout never see."""
@@ -73,35 +100,68 @@ class Table:
         self._write(rows, draft)
         written = self._read(draft).count()
         if written or not keep_if_empty:
-            self.versions.publish(draft)
+            self._publish(draft)
         return written
 
     def clear(self) -> None:
         self.replace(no_rows(self.spark, self.layout), keep_if_empty=False)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting the stored ones.
-
-        A crash while Spark commits the files can leave some of them, so callers make appends repeatable.
-        """
-        if folder := self.versions.current():
-            self._write(rows, folder)
-        else:
-            self.replace(rows)
+        """Add all of the rows or none, without rewriting the stored ones."""
+        draft = self.versions.draft(adding=True)
+        self._write(rows, draft)
+        self._publish(draft)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows whose key occurs in ``rows``, insert the new keys, keep the rest."""
         kept = self.read().join(rows, list(self.layout.key), "left_anti")
         self.replace(kept.unionByName(self._conform(rows)))
 
+    def expose(self, name: str) -> None:
+        """Make the table readable under a catalog name, which from now on follows every change to it."""
+        if self.versions.current() is None:
+            self.clear()
+        catalog = self.spark.catalog
+        if self.is_taken(name):
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not an external table, so dropping it would delete its data")
+            self.spark.sql(f"DROP TABLE {name}")
+        if not catalog.tableExists(name):
+            catalog.createTable(name, self._location(), "parquet", self.layout.schema, description=self._home())
+        self._point(name)
+
+    def is_taken(self, name: str) -> bool:
+        """Whether the catalog name stands for some other table."""
+        catalog = self.spark.catalog
+        return catalog.tableExists(name) and catalog.getTable(name).description != self._home()
+
+    def _publish(self, draft: str) -> None:
+        self.versions.publish(draft)
+        for name in self.versions.pins():
+            if self.spark.catalog.tableExists(name) and not self.is_taken(name):
+                self._point(name)
+
+    def _point(self, name: str) -> None:
+        """The pin moves last, so that whatever the catalog reads is protected at every moment."""
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": self._location()})
+        self.versions.pin(name, self.versions.current())
+
+    def _home(self) -> str:
+        # A catalog would resolve a relative path against its own folder.
+        return files.absolute(self.spark, self.versions.path)
+
+    def _location(self) -> str:
+        names = [version_name(folder) for folder in self.versions.content()]
+        return f"{self._home()}/{names[0]}" if len(names) == 1 else f"{self._home()}/{{{','.join(names)}}}"
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.type) for field in self.layout.fields))
 
-    def _read(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.layout.schema).parquet(folder)
+    def _read(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.layout.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        self._conform(rows).write.mode("append").parquet(folder)
+        self._conform(rows).write.parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -142,3 +202,12 @@ class Warehouse:
             return self.table(layout).replace(source.read(layout), keep_if_empty=False)
 
         map_together(self.spark, copy, layouts)
+
+
+class _QueriedWarehouse(Warehouse):
+    """Refuses a table that was never loaded, which would otherwise make a query return nothing without a word."""
+
+    def read(self, layout: Layout) -> DataFrame:
+        if layout not in (*INPUT_TABLES, *MODEL_TABLES) and not self.has(layout):
+            raise FileNotFoundError(f"the warehouse {self.root} has no table {layout.name}")
+        return super().read(layout)

@@ -1,4 +1,4 @@
-"""All-or-nothing replacement of a folder's content."""
+"""All-or-nothing changes to a folder's content."""
 
 import re
 from collections.abc import Iterator
@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 from duebook.sources import files
 
-_NAME = re.compile(r"\d{8}-[0-9a-f]{8}")
+_NAME = re.compile(r"\d{8}-[0-9a-f]{8}(-added)?")
+_ADDED = "-added"
 
 
 @dataclass(frozen=True)
 class Versions:
-    """A folder of numbered versions, of which readers see the newest published one.
+    """A folder of numbered versions, each of which replaces those before it or adds to them.
 
     ``mode("overwrite")`` deletes before it writes, so a failure leaves nothing. Here a writer fills a
     new subfolder and then creates one empty marker file, which is atomic on object stores as well.
@@ -27,18 +28,24 @@ class Versions:
     path: str
 
     def current(self) -> str | None:
-        """The folder that readers should use; None if nothing was published yet."""
+        """The folder that was published last; None if there is none yet."""
         published = self._published()
         return f"{self.path}/{published[-1]}" if published else None
 
-    def draft(self) -> str:
+    def content(self, through: str | None = None) -> list[str]:
+        """The last replacement and the additions since, as they are now or were at the version named."""
+        names = [name for name in self._published() if through is None or name <= through]
+        start = max((place for place, name in enumerate(names) if not name.endswith(_ADDED)), default=0)
+        return [f"{self.path}/{name}" for name in names[start:]]
+
+    def draft(self, adding: bool = False) -> str:
         """An unused folder for the next version, invisible until it is published."""
         current = self.current()
         number = _number(current) + 1 if current else 1
-        return f"{self.path}/{number:08d}-{uuid4().hex[:8]}"
+        return f"{self.path}/{number:08d}-{uuid4().hex[:8]}{_ADDED if adding else ''}"
 
     def publish(self, draft: str) -> None:
-        files.touch(self.spark, f"{self.path}/_published/{draft.rpartition('/')[2]}")
+        files.touch(self.spark, f"{self.path}/_published/{version_name(draft)}")
 
     @contextmanager
     def next(self) -> Iterator[str]:
@@ -47,18 +54,32 @@ class Versions:
         yield draft
         self.publish(draft)
 
+    def pin(self, reader: str, folder: str) -> None:
+        """Record that a lasting reader, such as a catalog table, has moved on to this version."""
+        if self.pins().get(reader) != version_name(folder):
+            files.touch(self.spark, f"{self.path}/_pinned/{reader}@{version_name(folder)}")
+
+    def pins(self) -> dict[str, str]:
+        """The version that each lasting reader was last pointed at."""
+        return dict(name.split("@") for name in files.list_names(self.spark, f"{self.path}/_pinned"))
+
     def superseded(self) -> list[str]:
-        """The versions and abandoned drafts from before the current one, which no new reader will open."""
+        """The earlier versions and abandoned drafts that no new reader will open and no lasting one is pinned to."""
         current = self.current()
+        needed = {folder for through in (None, *self.pins().values()) for folder in self.content(through)}
         folders = [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if _NAME.fullmatch(name)]
-        return [folder for folder in folders if current and folder != current and _number(folder) <= _number(current)]
+        return [old for old in folders if current and old not in needed and _number(old) <= _number(current)]
 
     def _published(self) -> list[str]:
         return files.list_names(self.spark, f"{self.path}/_published")
 
 
+def version_name(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
 def _number(folder: str) -> int:
-    return int(folder.rpartition("/")[2].partition("-")[0])
+    return int(version_name(folder).partition("-")[0])
 
 
 def superseded_under(spark: SparkSession, root: str) -> list[str]:

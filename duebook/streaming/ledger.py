@@ -1,4 +1,4 @@
-"""Live totals, matches and alerts. Their final content does not depend on arrival order or batching."""
+"""Live totals and alerts. Their final content does not depend on arrival order or batching."""
 
 from datetime import date
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import month_start
 from duebook.functions.invoices import is_overdue, is_owed
 from duebook.functions.money import or_zero, ratio, total, total_where
-from duebook.ledger.settlement import invoice_lines
 from duebook.ledger.views import with_customer
 from duebook.ml.anomaly import AnomalyDetector
 from duebook.ml.features import NEVER_PAID_DAYS, with_history
@@ -76,20 +75,6 @@ def exposure_on(exposure: DataFrame, as_of: date) -> DataFrame:
     return exposure.withColumn("days_since_last_payment", days).drop("last_payment")
 
 
-def live_matches(payments: DataFrame, links: DataFrame, invoices: DataFrame, folder: str) -> LiveRows:
-    """Each payment line with its payment and invoice, written as soon as both streams have delivered it."""
-    matches = invoice_lines(links, payments).join(invoices, "invoice_id").select(
-        "payment_id",
-        "line_num",
-        "invoice_id",
-        "customer_id",
-        "payment_date",
-        "applied_amount",
-        F.datediff("payment_date", "due_date").alias("days_late"),
-    )
-    return LiveRows(matches, folder)
-
-
 def live_account_activity(postings: DataFrame, accounts: DataFrame, folder: str) -> LiveTotals:
     """Movements per account and month from a feed that repeats rows, and what was booked after month-end."""
     key = ("gl_account", "month_start")

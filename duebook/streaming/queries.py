@@ -8,34 +8,35 @@ from duebook.defaults import INGEST_DAY, REPORTING_DAY
 from duebook.ml.anomaly import AnomalyDetector
 from duebook.ml.features import customer_history
 from duebook.ml.names import DETECTOR
-from duebook.ml.scratch import ScratchModels
+from duebook.ml.scratch import trained_store
 from duebook.parallel import map_together
 from duebook.schemas import ACCOUNTS, CUSTOMERS, INVOICES, PAGES, PAYMENT_LINKS, PAYMENTS, POSTINGS, Layout
-from duebook.sources import Export, materialize, scratch_path
+from duebook.sources import Source, materialize, open_source, scratch_path
 from duebook.streaming import ledger
 from duebook.streaming.feeds import Replay, backfill
 from duebook.streaming.ingest import LiveStaging
+from duebook.streaming.matching import LiveMatches
 
 
-def _replays(source: Export, *layouts: Layout) -> list[Replay]:
+def _replays(source: Source, *layouts: Layout) -> list[Replay]:
     return map_together(source.spark, lambda layout: Replay(source, layout), layouts)
 
 
 def stream_invoice_ingest(spark: SparkSession, folder: str, as_of: date = INGEST_DAY) -> DataFrame:
     """An invoice table kept current as pages land, whatever their order."""
-    pages = Replay(Export(spark, folder), PAGES)
+    pages = Replay(open_source(spark, folder), PAGES)
     return backfill(LiveStaging(pages.stream, "Invoice", as_of, scratch_path(spark, "invoices")), [pages])
 
 
 def stream_cash_received(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cash totals per payment method, kept current as payments arrive."""
-    payments = Replay(Export(spark, folder), PAYMENTS)
+    payments = Replay(open_source(spark, folder), PAYMENTS)
     return backfill(ledger.live_cash(payments.stream, scratch_path(spark, "cash")), [payments])
 
 
 def stream_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue and receivables per country, kept current as invoices arrive."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     invoices = Replay(source, INVOICES)
     sales = ledger.live_sales(invoices.stream, source.read(CUSTOMERS), scratch_path(spark, "sales"))
     return backfill(sales, [invoices])
@@ -43,31 +44,33 @@ def stream_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_customer_exposure(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Each customer's net exposure and history features, from the invoice and payment streams together."""
-    invoices, payments = _replays(Export(spark, folder), INVOICES, PAYMENTS)
+    invoices, payments = _replays(open_source(spark, folder), INVOICES, PAYMENTS)
     exposure = ledger.live_exposure(invoices.stream, payments.stream, scratch_path(spark, "exposure"))
     return ledger.exposure_on(backfill(exposure, [invoices, payments]), as_of)
 
 
 def stream_payment_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Payments matched with their separately arriving lines, and how late each invoice was paid."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     payments, links = _replays(source, PAYMENTS, PAYMENT_LINKS)
-    matches = ledger.live_matches(payments.stream, links.stream, source.read(INVOICES), scratch_path(spark, "matches"))
+    matches = LiveMatches(payments.stream, links.stream, source.read(INVOICES), scratch_path(spark, "matches"))
     return backfill(matches, [payments, links])
 
 
 def stream_account_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly account movements from a posting feed that repeats rows, and what was booked late."""
-    source = Export(spark, folder)
+    source = open_source(spark, folder)
     postings = Replay(source, POSTINGS)
     activity = ledger.live_account_activity(postings.stream, source.read(ACCOUNTS), scratch_path(spark, "activity"))
     return backfill(activity, [postings])
 
 
-def stream_anomaly_alerts(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
-    """An alert for each odd invoice as it arrives, from the detector saved for these tables."""
-    source = Export(spark, folder)
-    detector = AnomalyDetector.load(ScratchModels(source, as_of).trained(DETECTOR))
+def stream_anomaly_alerts(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, models: str | None = None
+) -> DataFrame:
+    """An alert for each odd invoice as it arrives, from the saved detector."""
+    source = open_source(spark, folder)
+    detector = AnomalyDetector.load(trained_store(source, as_of, models, DETECTOR))
     history = materialize(customer_history(source.read(INVOICES), source.read(PAYMENTS), as_of))
     invoices = Replay(source, INVOICES)
     return backfill(ledger.live_alerts(invoices.stream, history, detector, scratch_path(spark, "alerts")), [invoices])
