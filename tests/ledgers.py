@@ -25,6 +25,8 @@ from duebook.schemas import (
     PAYMENTS,
     POSTINGS,
     RATE_RESPONSES,
+    STORED_FORECAST,
+    STORED_PREDICTIONS,
     Layout,
 )
 
@@ -37,6 +39,8 @@ SOURCE_TABLES = (
     MACRO_UPDATES,
     RATE_RESPONSES,
     MODEL_RUNS,
+    STORED_PREDICTIONS,
+    STORED_FORECAST,
 )
 LOADED = datetime(2026, 6, 30, 5, 10)
 FETCHED = datetime(2026, 7, 1)
@@ -114,6 +118,15 @@ def posting(posting_id, gl_account, dated, amount, recorded_at=LOADED) -> dict:
     return dict(zip(POSTINGS.columns, (posting_id, gl_account, day(dated), money(amount), recorded_at)))
 
 
+def prediction(invoice_id, customer_id="1", probability="0.7", tier="High", cost=1, factor=None, at=LOADED) -> dict:
+    values = (invoice_id, customer_id, money(probability), tier, factor, 0, money(cost), at)
+    return dict(zip(STORED_PREDICTIONS.columns, values))
+
+
+def forecast(month, scenario="Base", revenue=100, lower=90, upper=110, at=LOADED) -> dict:
+    return dict(zip(STORED_FORECAST.columns, (day(month), *map(money, (revenue, lower, upper)), scenario, at)))
+
+
 def page(page_id, entity, content, extract_id=1, start=1, size=1000, minute=0) -> dict:
     """A page holding a list of records, or with ``content`` itself as its body."""
     body = json.dumps({"QueryResponse": {entity: content}}) if isinstance(content, list) else content
@@ -138,6 +151,8 @@ def awkward() -> dict[Layout, list[dict]]:
         RATE_RESPONSES: _awkward_responses(),
         MODEL_RUNS: _awkward_runs(),
         PAGES: _awkward_pages(),
+        STORED_PREDICTIONS: _awkward_predictions(draw, invoices),
+        STORED_FORECAST: _awkward_forecast(),
     }
 
 
@@ -204,7 +219,7 @@ def _awkward_parents() -> list[dict]:
 
 
 def _awkward_accounts() -> list[dict]:
-    return [
+    chart = [
         account("10", "P&L", "Income", "Sales"),
         account("9", "P&L", "Income", "Sales", "Negative", ""),
         account("11", "P&L", "Costs", "Rent", "Negative", "Fixed"),
@@ -215,6 +230,39 @@ def _awkward_accounts() -> list[dict]:
         account("22", "Balance Sheet", "Current Liabilities", "Payables", working=True),
         account("23", "Balance Sheet", "Equity", "Never used"),
     ]
+    activities = ["Operating", "Operating", "operating", "Investing", "Operating"] + ["Financing"] * 4
+    return [
+        row | {"cash_flow_category": activity, "is_non_cash": row["gl_account"] == "22"}
+        for row, activity in zip(chart, activities)
+    ]
+
+
+def _awkward_predictions(draw: random.Random, invoices: list[dict]) -> list[dict]:
+    rows = [
+        prediction(
+            row["invoice_id"],
+            draw.choice([row["customer_id"]] * 8 + [None, "other", "c" * 51]),
+            draw.choice([None, "0.1", "0.45", "0.7", "0.7", "1"]),
+            draw.choice(["High"] * 3 + ["Medium", "Low", "high", "", None, "Extremely high"]),
+            draw.choice([None, -2, "0.03", "0.03", "99999999.99", 10**8]),
+            draw.choice([None, "", "Time of year", "\U0001f600" * 200, "y" * 201]),
+            draw.choice([LOADED, LOADED, datetime(2026, 6, 29, 23, 59)]),
+        )
+        for row in [*invoices[::2], invoice("no such invoice")]
+    ]
+    return rows + rows[::3] + rows[::9]
+
+
+def _awkward_forecast() -> list[dict]:
+    rows = [
+        forecast("2026-06-01", at=datetime(2026, 5, 31)),
+        forecast("2026-07-01", revenue=150, lower=None),
+        forecast("2026-07-01", "Stress", None),
+        forecast("2026-07-15", "Upside", 170),
+        forecast("2027-06-01", "base", 5),
+        forecast("2027-06-01", "A scenario with a long name", 6),
+    ]
+    return rows + rows[:2]
 
 
 def _awkward_postings(draw: random.Random) -> list[dict]:
@@ -306,6 +354,7 @@ def _awkward_pages() -> list[dict]:
         {"Id": "5", "MetaData": {"CreateTime": "yesterday"}},
     ]
     lines = [{"Amount": 4.5, "LinkedTxn": [{"TxnId": 7, "TxnType": "Invoice"}]}, {"Amount": "?", "LinkedTxn": []}, {}]
+    lines.insert(1, {"Amount": 9, "LinkedTxn": [{"TxnId": "8", "TxnType": "Invoice"}, {"TxnId": "9"}]})
     payments = [
         {**good, "Id": "0", "Line": lines * 2},
         {**good, "Id": "0", "PaymentMethodRef": {"value": "2"}, "Line": lines},

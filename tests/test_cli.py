@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from duebook.cli import main
-from duebook.ledger.queries import top_debtors
+from duebook.ledger.queries import days_to_pay, top_debtors
 from duebook.schemas import CUSTOMERS, INVOICES
 from duebook.sources import Export, Warehouse
 from tests.helpers import assert_same_table, run_sql, tuples
@@ -35,6 +35,24 @@ def test_from_a_new_warehouse_to_a_report(spark, awkward, tmp_path, capsys):
     assert str(paid[0][0]) in capsys.readouterr().out
 
 
+def test_a_built_warehouse_can_be_merged_into_queried_and_checked(spark, awkward, tmp_path):
+    warehouse = f"--warehouse {tmp_path}/warehouse"
+    assert run(f"build --source {awkward} {warehouse} --namespace merged_into --as-of 2026-06-30") == 0
+    assert run(f"query days_to_pay --source {tmp_path}/warehouse --output {tmp_path}/days") == 0
+    assert_same_table(spark.read.parquet(f"{tmp_path}/days"), days_to_pay(spark, awkward))
+
+    assert run(f"merge --source {awkward} {warehouse} --run-at 2026-07-15T05:00") == 0
+    assert run(f"verify {warehouse} --as-of 2026-07-15 --output {tmp_path}/checks") == 0
+    checks = spark.read.parquet(f"{tmp_path}/checks").where("check_group IN ('fresh', 'stale')")
+    assert tuples(checks, "check_group", "check_name") == [
+        ("fresh", "stg_invoices"),
+        ("stale", "ml_invoice_predictions"),
+        ("stale", "ml_revenue_forecast"),
+    ]
+    assert run(f"freshness {warehouse} --as-of 2026-07-15 --output {tmp_path}/fresh") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/fresh"))[1] == ("ml_revenue_forecast", 0, None, False, 0, 36, 0)
+
+
 def test_ingest_from_json_files(spark, awkward, tmp_path):
     (tmp_path / "pages" / "Customer").mkdir(parents=True)
     (tmp_path / "pages" / "Customer" / "1.json").write_text(json.dumps({"QueryResponse": {"Customer": [{"Id": 5}]}}))

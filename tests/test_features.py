@@ -1,4 +1,5 @@
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -18,6 +19,13 @@ def test_history_counts_every_pair_unless_told_not_to(spark):
     assert tuples(plain) == [("1", 10, 0, 2, 100, 155)]
 
 
+def test_a_pair_count_beyond_a_bigint_is_null_for_readers_and_exact_for_models(spark):
+    history = features.customer_history(frame(spark, INVOICES, []), frame(spark, PAYMENTS, []), REPORTING_DAY)
+    counts = spark.createDataFrame([(Decimal(2**63 - 1),), (Decimal(10**20),)], history.select("invoice_count").schema)
+    assert tuples(features.with_bigint_count(counts, "invoice_count")) == [(None,), (2**63 - 1,)]
+    assert tuples(counts.withColumns(features.feature_values(counts, counts.columns)))[-1] == (1e20,)
+
+
 def test_features_without_payments_or_indicators(spark):
     tables = frame(spark, INVOICES, [invoice("a")]), frame(spark, PAYMENTS, []), frame(spark, MACRO, [])
     found = tuples(features.invoice_features(*tables, REPORTING_DAY), *features.RISK_FEATURES)

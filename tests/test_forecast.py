@@ -9,9 +9,10 @@ from duebook.defaults import BACKTEST_CUTOFF, REPORTING_DAY
 from duebook.ml import economy, forecast, queries
 from duebook.ml.names import FORECASTER
 from duebook.ml.store import ModelStore
-from duebook.schemas import MACRO
+from duebook.schemas import CUSTOMERS, INVOICES, MACRO
+from tests import ledgers
 from tests.helpers import assert_same_table, frame, run_sql, tuples
-from tests.ledgers import indicators
+from tests.ledgers import customer, indicators, invoice
 
 SEASON = np.array([0.8, 0.85, 1.0, 1.05, 1.1, 1.1, 0.9, 0.8, 1.05, 1.15, 1.25, 0.95])
 SERIES_SCHEMA = """
@@ -141,6 +142,20 @@ def test_the_scenario_forecast_adds_up_and_continues_the_history(spark, medium):
     assert 0.9 < countries.forecast_revenue.sum() / base < 1.1
 
 
+def test_a_sparse_country_is_not_forecast_as_if_it_billed_every_month(spark, tmp_path):
+    invoices = [invoice(str(number), dated=month(number), amount=1000) for number in range(0, 54, 5)]
+    folder = ledgers.write(tmp_path, {CUSTOMERS: [customer("1", country="Ruria")], INVOICES: invoices})
+    base = queries.country_revenue_forecast(spark, folder).where("scenario = 'Base'").toPandas()
+    assert float(base.forecast_revenue.sum()) == pytest.approx(1000 * 12 / 5, rel=0.4)
+
+
+def test_a_series_that_has_jumped_gets_a_wider_band(spark):
+    steady = 1000 + np.random.default_rng(3).normal(0, 20, 54)
+    both = series(spark, steady=steady, jumped=steady + 300 * (np.arange(54) >= 46))
+    widths = dict(tuples(forecast.fit_trends(both, REPORTING_DAY, ["name"]), "name", "trend_model.jump_width"))
+    assert widths["jumped"] > 50 > widths["steady"]
+
+
 def test_every_regular_customer_gets_twelve_months(spark, on_every_ledger):
     regulars = """
         SELECT

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,16 +14,21 @@ from duebook.ledger.quality import ConstraintError
 from duebook.ml import queries as ml
 from duebook.ml.classifier import Boosting
 from duebook.ml.names import CLASSIFIER, DETECTOR, FORECASTER
+from duebook.ml.outputs import publish_output, refusals
 from duebook.ml.registry import import_runs
 from duebook.ml.store import MissingModelError, ModelStore
 from duebook.plans import ingest, scoring
+from duebook.plans import queries as jobs
 from duebook.plans.daily import run_daily
 from duebook.plans.ingest import CONTROL_COLUMNS, run_ingest
+from duebook.plans.morning import run_morning
 from duebook.plans.refresh import published_model, refresh_reports
 from duebook.plans.scoring import run_scoring
 from duebook.plans.training import run_training
 from duebook.plans.verification import view_previews
 from duebook.plans.warehouse import build_warehouse, publish_namespace
+from duebook.reports.queries import collections_priority
+from duebook.reports.visuals import VISUALS
 from duebook.schemas import (
     ACCOUNTS,
     ANOMALY_FLAGS,
@@ -38,10 +44,11 @@ from duebook.schemas import (
     PAYMENTS,
     PREDICTIONS,
 )
-from duebook.sources import Export, Warehouse
+from duebook.sources import Export, Versions, Warehouse
+from duebook.sources.versions import superseded_under
 from tests import ledgers
 from tests.helpers import assert_same_table, by_key, frame, run_sql, tuples
-from tests.ledgers import customer, invoice, page
+from tests.ledgers import customer, forecast, invoice, page, payment
 
 FEW_TREES = Boosting(trees=3)
 
@@ -179,6 +186,86 @@ def test_the_daily_run_recovers_from_a_missing_classifier(spark, tmp_path):
         (INVOICES.name, 80, INGEST_TIME, True),
     ]
     assert warehouse.read(MODEL_METADATA).count() == 3
+    assert_same_table(jobs.daily_run_recovery(spark, landing.folder, boosting=FEW_TREES), fresh)
+
+
+def test_the_named_jobs_share_a_model_folder(spark, awkward, trained, tmp_path):
+    models = str(tmp_path)
+    with pytest.raises(MissingModelError):
+        jobs.daily_scoring(spark, awkward, models=models)
+    assert by_key(jobs.weekly_training(spark, awkward, models=models, boosting=FEW_TREES), "model_name") == trained[2]
+    assert tuples(jobs.daily_scoring(spark, awkward, models=models), "outcome") == [("WRITTEN",)] * 3
+
+
+def test_an_older_log_does_not_overwrite_newer_records(source, trained):
+    warehouse, _, summary = trained
+    stored = by_key(import_runs(warehouse, source.read(MODEL_RUNS)), "model_name")
+    assert (stored[CLASSIFIER].trained_at, stored[CLASSIFIER].auc_roc) == (TRAINING_TIME, summary[CLASSIFIER].auc_roc)
+    assert "features" in stored[CLASSIFIER].details
+
+
+def test_the_morning_run_reports_what_the_models_wrote(spark, awkward, warehouse, trained, tmp_path):
+    recorded, store, training = trained
+    warehouse.load(recorded, [MODEL_METADATA])
+    summary = run_morning(warehouse, store, str(tmp_path), SCORING_TIME)
+    tiers = by_key(summary, "risk_tier")
+
+    owed = run_sql(awkward, "SELECT count(*), sum(balance) FROM {{ledger/ar_aging}}").to_pylist()[0]
+    (july,) = ml.revenue_forecast(spark, awkward).where("scenario = 'Base' AND forecast_month = '2026-07-01'").collect()
+    predictions, *listed = tuples(summary.groupBy().sum("predictions", "listed_invoices", "listed_balance"))[0]
+    assert tiers.keys() == {"High", "Medium", "Low", "Unscored"} and tiers["Unscored"].predictions == 0
+    assert predictions == count(awkward, "status IN ('Open', 'Overdue') AND due_date NOT NULL")
+    assert listed == list(owed.values())
+    assert set(tuples(summary, "outstanding_ar", "high_risk_invoices", "next_month_forecast", "model_auc")) == {
+        (listed[1], tiers["High"].predictions or None, july.forecast_revenue, training[CLASSIFIER].auc_roc)
+    }
+
+    pages = Path(Versions(spark, f"{tmp_path}/pages").current())
+    assert {visual.stem for visual in pages.iterdir()} == VISUALS.keys()
+    assert_same_table(spark.read.parquet(f"{pages}/call_list.parquet"), collections_priority(spark, warehouse.root))
+    rollup = ledger.statement_account_rollup(spark, awkward).where("statement = 'P&L'").drop("statement")
+    assert_same_table(spark.read.parquet(f"{pages}/pl_matrix.parquet"), rollup)
+    assert_same_table(jobs.score_refresh_report(spark, awkward, boosting=FEW_TREES), summary)
+
+
+def test_an_output_without_a_passing_row_leaves_the_old_table(spark, warehouse):
+    good, bad = (frame(spark, FORECAST, [forecast("2026-07-01", lower=lower)]) for lower in (90, None))
+    assert [publish_output(warehouse, FORECAST, rows) for rows in (good, bad)] == [1, 0]
+    assert_same_table(warehouse.read(FORECAST), good)
+    assert tuples(refusals(warehouse, FORECAST, bad).read(), "lower_bound", "rule_name") == [(None, "missing")]
+
+
+def test_named_views_follow_a_merge_and_a_full_refresh(spark, tmp_path):
+    landed = {"Id": "b", "CustomerRef": {"value": "1"}, "TxnDate": "2026-07-01", "DueDate": "2026-07-10", "TotalAmt": 7}
+    tables = {
+        CUSTOMERS: [customer("1")],
+        INVOICES: [invoice("a", due="2026-06-20", amount=100)],
+        PAYMENTS: [payment("a", dated="2026-06-29", amount=30)],
+        PAGES: [page(1, "Invoice", [landed]), page(2, "Payment", [landed])],
+    }
+    seen = {row[:2]: row[2:] for row in tuples(jobs.views_after_load(spark, ledgers.write(tmp_path, tables)))}
+
+    def phases(view: str) -> list[tuple]:
+        return [seen[phase, view] for phase in ("built", "merged", "refreshed")]
+
+    assert len(seen) == 21
+    assert phases("vw_invoice_detail") == [(1, 100, 10), (2, 107, 25 + 5), (1, 7, 5)]
+    assert phases("vw_cash_received") == [(1, 30, None), (2, 37, None), (1, 7, None)]
+    assert phases("vw_ml_invoice_features") == [(1, 0, 1), (2, 0, 14 + 14), (1, 0, 14)]
+    assert phases("vw_ar_aging") == [(0, None, None)] * 3
+
+
+def test_no_folder_that_a_named_table_reads_is_offered_for_removal(spark, source):
+    warehouse, successor = Warehouse.scratch(source), Warehouse.scratch(source, INVOICES)
+    build_warehouse(source, warehouse, "followed", REPORTING_DAY)
+    publish_namespace(warehouse, "handed_over", REPORTING_DAY)
+    publish_namespace(successor, "handed_over", REPORTING_DAY)
+    run_ingest(source, warehouse, INGEST_TIME)
+
+    named, removable = spark.table("followed.stg_invoices"), superseded_under(spark, warehouse.root)
+    assert_same_table(named, warehouse.read(INVOICES))
+    assert not any(old in path for old in removable for path in named.inputFiles())
+    assert_same_table(spark.table("handed_over.stg_invoices"), source.read(INVOICES))
 
 
 def test_the_daily_run_fails_if_there_is_too_little_to_train_on(spark, source, warehouse, tmp_path):

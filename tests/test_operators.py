@@ -15,6 +15,7 @@ from duebook.operators.hierarchy import roll_up
 from duebook.operators.quantiles import exact_quantile
 from duebook.operators.rows import join_groups, latest_per_key, top_with_ties
 from duebook.operators.running import along_each_key, running_in_slices
+from duebook.operators.sampling import bounded_sample
 from duebook.operators.series import fill_gaps, span_total
 from duebook.operators.skew import salted_join
 from tests.helpers import assert_same_table, largest_partition_share, tuples
@@ -152,3 +153,12 @@ def test_a_span_is_null_without_values_and_zero_when_they_cancel(spark):
     filled = fill_gaps(series, ["k"], "step", F.lit(1), F.lit(5))
     spans = filled.select("step", span_total("v", ["k"], "step", -1, 0))
     assert tuples(spans) == [(1, None), (2, 5), (3, 0), (4, -5), (5, None)]
+
+
+def test_a_bounded_sample_fills_but_never_exceeds_its_bound_in_any_layout(spark):
+    kind = F.when(F.col("id") < 40, "rare").when(F.col("id") % 2 == 0, "common")
+    rows = spark.range(20_000).withColumn("kind", kind)
+    sample = bounded_sample(rows, "id", 500, per_class="kind")
+    sizes = dict(tuples(sample.groupBy("kind").count()))
+    assert sizes["rare"] == 40 and all(480 <= sizes[name] <= 500 for name in ("common", None))
+    assert tuples(bounded_sample(rows.repartition(3), "id", 500, per_class="kind")) == tuples(sample)

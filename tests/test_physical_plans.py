@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,13 @@ from duebook.ingest.records import check_records
 from duebook.ledger import queries as ledger
 from duebook.ledger import views
 from duebook.ml import queries as ml
+from duebook.ml.outputs import with_stored_outputs
+from duebook.plans.verification import run_verification, view_previews
 from duebook.plans.warehouse import publish_namespace
+from duebook.reports import pages
 from duebook.reports import queries as reports
+from duebook.reports.filters import ReportFilter
+from duebook.reports.model import ReportModel
 from duebook.schemas import CUSTOMERS, INVOICES, MACRO, PAGES, PAYMENTS
 from duebook.sources import Export, Warehouse
 
@@ -20,6 +26,7 @@ RELATIONAL_QUERIES = [
     ledger.aging_summary,
     ledger.ar_concentration,
     ledger.balance_sheet,
+    ledger.cash_flow_statement,
     ledger.days_to_pay,
     ledger.invoice_reconciliation,
     ledger.sales_summary,
@@ -60,13 +67,42 @@ def test_only_each_partitions_leaders_reach_the_ranking(spark, plan_of, small):
 
 def test_pages_are_parsed_once_and_never_shuffled(spark, plan_of, small):
     plan = plan_of(check_records(Export(spark, small).read(PAGES)))
-    assert plan.count("parseJson") == 1 and "Exchange" not in plan
+    assert plan.count("regexp_replace(body") == 1 and "Exchange" not in plan
 
 
 def test_time_measures_read_the_invoices_once(spark, plan_of, small):
     assert plan_of(reports.revenue_year_over_year(spark, small)).count("FileScan") == 2
 
 
+def test_a_selection_that_cuts_a_month_needs_no_row_per_day(spark, plan_of, small):
+    cut = ReportFilter(dates=(date(2026, 6, 1), date(2026, 6, 29)))
+    plan = plan_of(reports.measures_under_any_filter(spark, small, ["revenue_ytd"], ["customer_id"], "month", cut))
+    assert "sequence(" not in plan and "Window" not in plan
+
+
+def test_risk_pages_join_only_unsettled_invoices_to_predictions(spark, like_a_cluster, plan_of, small):
+    source = Export(spark, small)
+    model = ReportModel.of(with_stored_outputs(source), REPORTING_DAY)
+    for page in (
+        pages.financial_overview(model),
+        pages.risk_insights(model),
+        pages.risk_exposure(source.read(INVOICES), source.read(CUSTOMERS), model.predictions),
+        pages.sliced_totals(model, ReportFilter(tiers=["Medium"])),
+    ):
+        scans = re.findall(r"stg_invoices.parquet\]\n(PushedFilters: .*\n)?ReadSchema: (.*)", plan_of(page, "formatted"))
+        joined = [filters for filters, columns in scans if "invoice_id" in columns]
+        assert len(scans) == 2 and len(joined) == 1 and "In(status, [Open,Overdue])" in joined[0]
+
+
+def test_verification_reads_little_of_the_ledger(spark, plan_of, small):
+    source = Export(spark, small)
+    # The other of the two scans has already been tallied into a stored table.
+    assert plan_of(run_verification(source, REPORTING_DAY), "formatted").count("stg_invoices.parquet") == 1
+    preview = plan_of(view_previews(source, REPORTING_DAY)["invoice_features"], "formatted")
+    scans = re.findall(r"stg_\w+.parquet\]\n(.*)", preview)
+    assert len(scans) == 2 and all(re.search(r"(In|EqualTo)\(customer_id", filters) for filters in scans)
+
+
 def test_a_model_is_fitted_once_however_many_columns_read_it(spark, plan_of, small):
     assert plan_of(ml.customer_revenue_forecast(spark, small)).count("trend_models(") == 1
 

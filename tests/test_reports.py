@@ -15,10 +15,21 @@ from duebook.reports.filters import ReportFilter
 from duebook.reports.measures import MEASURES, evaluate_measures
 from duebook.reports.model import ReportModel
 from duebook.reports.periods import Timeline
+from duebook.reports.queries import measures_under_any_filter
+from duebook.reports.time_measures import look_back, time_measures
 from duebook.reports.visuals import VISUALS
-from duebook.schemas import CUSTOMERS, FORECAST, INVOICES, MODEL_METADATA, PAYMENT_LINKS, PAYMENTS, PREDICTIONS
-from tests.helpers import assert_same_table, frame, tuples
-from tests.ledgers import customer, invoice, link, payment
+from duebook.schemas import (
+    ACCOUNTS,
+    CUSTOMERS,
+    FORECAST,
+    INVOICES,
+    MODEL_METADATA,
+    PAYMENT_LINKS,
+    PAYMENTS,
+    PREDICTIONS,
+)
+from tests.helpers import assert_same_table, frame, run_sql, tuples
+from tests.ledgers import account, customer, invoice, link, payment
 
 AS_OF = date(2026, 3, 31)
 JANUARY, FEBRUARY, MARCH, APRIL, MAY = (date(2026, month, 1) for month in range(1, 6))
@@ -67,6 +78,7 @@ def model(spark, invoices, customers):
         frame(spark, PREDICTIONS, predictions),
         frame(spark, FORECAST, forecast),
         frame(spark, MODEL_METADATA, [{"model_name": "overdue_classifier", "auc_roc": Decimal("0.7")}]),
+        frame(spark, ACCOUNTS, [account("1", "P&L", "Income", "Sales", subsection="Goods")]),
         lines=invoice_lines(links, payments),
         liquidity=spark.createDataFrame([(FEBRUARY, 1.5), (MARCH, 2.0)], "month_start date, current_ratio double"),
     )
@@ -145,6 +157,90 @@ def test_a_measures_own_condition_replaces_the_filter_on_that_column(model):
     assert measured(tiers=["Medium"]) == (100, None, None, 2, 1)
 
 
+def test_a_measures_own_condition_replaces_the_group_too(model):
+    def measured(by, *names):
+        return tuples(evaluate_measures(model, names, by), *by, *names)
+
+    assert measured(["status"], "total_revenue", "paid_invoices", "overdue_rate") == [
+        ("Open", 300, 1, 0.5),
+        ("Overdue", 300, 1, 1),
+        ("Paid", 600, 1, 1),
+    ]
+    assert measured(["risk_tier"], "total_revenue", "high_invoices") == [
+        (None, 800, 2),
+        ("High", 300, 2),
+        ("Medium", 100, 2),
+    ]
+    assert measured(["scenario", "country"], "total_revenue", "forecast_revenue", "next_month_forecast") == [
+        (scenario, country, revenue, expected, 200)
+        for scenario, expected in {"Base": 600, "Stress": 540, "Upside": 630}.items()
+        for country, revenue in {None: 300, "Ruria": 900}.items()
+    ]
+
+
+def test_measures_cover_every_year_of_the_ledger(spark, awkward):
+    def revenue(**request):
+        return dict(tuples(measures_under_any_filter(spark, awkward, ["total_revenue"], by=[], **request)))
+
+    years = revenue(grain="year")
+    assert [day.year for day in years] == list(range(2021, 2029))
+    assert revenue(grain="all") == {None: sum(years.values())}
+    assert revenue(grain="all", filters=ReportFilter(dates=(date(2021, 1, 1), date(2021, 12, 31)))) == {None: 70}
+
+
+def test_measures_per_country_and_quarter_equal_direct_sums(spark, on_every_ledger):
+    direct = """
+        WITH detail AS {{ledger/invoice_detail}}, days (day) AS (
+            SELECT invoice_date FROM detail
+            UNION SELECT forecast_month FROM stored_forecast
+            UNION SELECT posting_date FROM gl_postings
+        ), quarters AS (
+            SELECT CAST(unnest(generate_series(
+                make_date(year(min(day)), 1, 1), make_date(year(max(day)), 10, 1), INTERVAL 3 MONTH
+            )) AS DATE) AS period_start
+            FROM days
+        ), pairs AS (
+            SELECT *, status IN ('Open', 'Overdue') AS is_selected,
+                date_diff('quarter', invoice_date, period_start) AS ago
+            FROM detail, quarters WHERE country NOT NULL
+        )
+        SELECT
+            country, period_start,
+            CAST(sum(amount) FILTER (is_selected AND ago = 0) AS DECIMAL(28, 2)) AS total_revenue,
+            nullif(count(*) FILTER (status = 'Paid' AND ago = 0), 0) AS paid_invoices,
+            nullif(count(DISTINCT customer_id) FILTER (is_selected AND ago = 0), 0) AS active_customers,
+            CAST(sum(amount) FILTER (is_selected AND ago = 4) AS DECIMAL(28, 2)) AS prior_year_revenue,
+            CAST(sum(amount) FILTER (is_selected AND ago BETWEEN 0 AND 3) AS DECIMAL(28, 2)) AS rolling_12m
+        FROM pairs
+        GROUP BY ALL
+    """
+
+    def check(folder):
+        found = measures_under_any_filter(spark, folder, filters=ReportFilter(statuses=["Open", "Overdue"]))
+        expected = run_sql(folder, direct)
+        assert found.columns == ["country", "period_start", *MEASURES]
+        assert_same_table(found.dropna(subset="country").select(expected.column_names), expected)
+
+    on_every_ledger(check)
+
+
+@pytest.mark.parametrize(
+    ("grain", "first", "last"),
+    [
+        ("month", "2024-02-29", "2025-05-30"),
+        ("quarter", "2025-02-10", "2025-02-28"),
+        ("year", "2023-03-01", "2024-02-28"),
+        ("all", "2024-01-15", "2026-06-29"),
+    ],
+)
+def test_cut_periods_agree_with_a_daily_timeline(spark, awkward, grain, first, last):
+    detail, dates = invoice_detail(spark, awkward), (date.fromisoformat(first), date.fromisoformat(last))
+    daily = Timeline.of(detail, ["country"], "day", look_back(dates))
+    daily = daily.with_to_date().with_prior("month").with_prior("quarter").with_prior_year().with_trailing()
+    expected = daily.periods(grain, dates=dates).drop("grain")
+    assert_same_table(time_measures(detail, ["country"], grain, dates).select(expected.columns), expected)
+
+
 def test_time_measures_look_beyond_the_selected_dates(model):
     names = ["total_revenue", "revenue_ytd", "prior_month_revenue", "next_month_forecast"]
     selected = ReportFilter(dates=(date(2026, 1, 15), date(2026, 4, 2)))
@@ -214,6 +310,7 @@ EXPECTED_VISUALS = {
         ("medium", 2, "Bolt", 100, Decimal("0.4"), "Medium", "Time of year"),
         ("unscored", 3, "Bolt", 50, None, None, None),
     ],
+    "collections_cards": [(2, 2, 200, 200 / 350, Decimal("0.17"), "Call about the first 2 to recover $200.")],
     "risk_tiers": [(2, 1, 0)],
     "risk_by_month": [
         (JANUARY, 1, 200, "bad", "$200", "High-risk invoices: 1, worth $200."),
@@ -221,6 +318,18 @@ EXPECTED_VISUALS = {
     ],
     "statement_ratios": [(350 * 365 / 1200, 1000 / 1200, 0.25, "bad", "good", "bad")],
     "scenarios": [(MARCH, 100, 80, 110, 75, 85), (APRIL, 200, 180, 210, 175, 185), (MAY, 300, 280, 310, 275, 285)],
+    "scenario_lines": [
+        (month, name, base + shift)
+        for month, base in {MARCH: 100, APRIL: 200, MAY: 300}.items()
+        for name, shift in {"Base": 0, "Stress": -20, "Upside": 10}.items()
+    ],
+    "pl_matrix": [
+        (0, None, None, None, 1),
+        (1, "Income", None, None, 1),
+        (2, "Income", "Goods", None, 1),
+        (3, "Income", "Goods", "Sales", 1),
+    ],
+    "bs_matrix": [],
     "forecast_band": [(MARCH, 80, 75, 85), (APRIL, 180, 175, 185), (MAY, 280, 275, 285)],
     "outlook": [(200, 600, 90, "$600", "$90")],
     "totals": [

@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from duebook.schemas import PAGES, PAYMENTS, RATE_RESPONSES
-from duebook.sources import Versions, Warehouse, materialize
+from duebook.schemas import INVOICES, PAGES, PAYMENTS, RATE_RESPONSES
+from duebook.sources import Versions, Warehouse, materialize, open_source
 from duebook.sources.pages import read_page_files, record_headers
 from duebook.sources.rates import rate_observations
 from duebook.sources.scratch import scratch_root
@@ -58,6 +58,36 @@ def test_append_and_upsert(spark, table):
     assert found == [("a", 100, None), ("b", 100, None), ("c", 1, None), ("d", 2, None)]
 
 
+def test_an_append_that_is_cut_short_adds_nothing(spark, table, monkeypatch):
+    def crash(*_):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Versions, "publish", crash)
+        table.append(frame(spark, PAYMENTS, [payment("c")]))
+    assert ids(table.read()) == ["a", "b"]
+    table.append(frame(spark, PAYMENTS, [payment("c")]))
+    assert ids(table.read()) == ["a", "b", "c"]
+    assert not any(old in path for old in table.versions.superseded() for path in table.read().inputFiles())
+
+
+def test_a_version_stays_while_some_catalog_reads_it(spark, table):
+    first = table.versions.current()
+    table.versions.pin("elsewhere.payments", first)
+    table.replace(frame(spark, PAYMENTS, [payment("c")]))
+    assert table.versions.superseded() == []
+    table.versions.pin("elsewhere.payments", table.versions.current())
+    assert table.versions.superseded() == [first]
+
+
+def test_queries_can_read_a_warehouse_but_no_table_that_it_lacks(spark, table, tmp_path):
+    Warehouse(spark, str(tmp_path)).table(INVOICES).clear()
+    source = open_source(spark, str(tmp_path))
+    assert ids(source.read(PAYMENTS)) == ["a", "b"]
+    with pytest.raises(FileNotFoundError, match=PAGES.name):
+        source.read(PAGES)
+
+
 def test_the_newest_published_version_is_current(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     assert versions.current() is None
@@ -119,6 +149,27 @@ def test_a_field_sent_twice_keeps_its_last_value(spark):
     assert tuples(record_headers(pages), "record_id") == [("2",)]
 
 
+def test_a_body_must_be_exactly_one_well_formed_value(spark):
+    # Made up for the test: bodies that are nearly right.
+    good = '{"QueryResponse": {"Payment": [{"Id": 1}]}, "observations": [{"OVERNIGHT": {"v": "3.26"}}]}'
+    tails = [',"x":1', "}]junk", "]junk", ',"x"]', ",1", " {}", ',"']
+    edits = [('"Id"', "'Id'"), (": 1", ": 01"), (": 1", ": NaN"), (": 1", ": 1."), ('"Id"', "7"), ("3.26", "3\n")]
+    bodies = [f" {good}\n", *(good + tail for tail in tails), *(good.replace(*edit) for edit in edits)]
+    pages = frame(spark, PAGES, [page(number, "Payment", body) for number, body in enumerate(bodies)])
+    assert tuples(record_headers(pages).where("is_readable"), "page_id", "record_id") == [(0, "1")]
+
+    responses = pages.select(F.col("page_id").alias("response_id"), "fetched_at", F.lit(200).alias("http_status"), "body")
+    assert tuples(rate_observations(responses).dropna(), "response_id", "bank_rate") == [(0, Decimal("0.0326"))]
+
+
+def test_numbers_keep_their_digits_and_a_wrong_shape_spoils_only_itself(spark):
+    digits, memo = "1234567890" * 4, json.dumps('1, 2] "3", \\' * 20_000)
+    records = f'{{"Memo": {memo}, "Memo": 2, "Id": {digits}}}, [1], {{"CustomerRef": [{{"value": 1}}], "Id": -0.10}}'
+    pages = frame(spark, PAGES, [page(1, "Payment", f'{{"QueryResponse": {{"Invoice": 5, "Payment": [{records}]}}}}')])
+    found = tuples(record_headers(pages), "record_pos", "record_id", "customer_ref")
+    assert found == [(1, digits, None), (2, None, None), (3, "-0.10", None)]
+
+
 def test_the_rate_series_is_a_parameter(spark):
     body = json.dumps({"observations": [{"OVERNIGHT": {"v": "3.26"}, "PRIME.CA": {"v": "5.455"}}]})
     response = {"response_id": 1, "fetched_at": datetime(2026, 7, 31, 23), "http_status": 200, "body": body}

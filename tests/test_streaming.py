@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook.defaults import INGEST_DAY
+from duebook.operators import skew
 from duebook.schemas import ACCOUNTS, CUSTOMERS, INVOICES, PAGES, PAYMENT_LINKS, PAYMENTS, POSTINGS
-from duebook.sources import Table, Warehouse
-from duebook.streaming import ledger
+from duebook.sources import Table, Warehouse, materialize
+from duebook.streaming import ledger, matching
 from duebook.streaming.feeds import read_feed
 from duebook.streaming.ingest import LiveStaging
+from duebook.streaming.matching import ARRIVED, MATCHES, WAITING, LiveMatches
 from duebook.streaming.sinks import Changelog
-from tests.helpers import frame, tuples
+from tests.helpers import frame, largest_partition_share, tuples
 from tests.ledgers import account, arrow_table, customer, invoice, link, page, payment, posting
 
 
@@ -39,12 +41,13 @@ def feed(spark, tmp_path):
 def crash_after(monkeypatch):
     """Run a stream that dies once a table method has written, before Spark can record the batch as done."""
 
-    def run(method: str, table) -> None:
+    def run(method: str, table, only=None) -> None:
         write = getattr(Table, method)
 
-        def write_and_crash(*arguments):
-            write(*arguments)
-            raise RuntimeError("power cut")
+        def write_and_crash(written, *arguments, **options):
+            write(written, *arguments, **options)
+            if only in (None, written.layout):
+                raise RuntimeError("power cut")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
             patch.setattr(Table, method, write_and_crash)
@@ -94,7 +97,7 @@ def test_a_late_old_page_never_overwrites_and_a_broken_one_is_quarantined(feed,
 def test_a_line_matches_once_whether_it_comes_before_or_after_its_payment(spark, feed, tmp_path):
     (payments, pay), (links, add_lines) = feed(PAYMENTS), feed(PAYMENT_LINKS)
     invoices = frame(spark, INVOICES, [invoice("i", due="2026-01-29")])
-    matches = ledger.live_matches(payments, links, invoices, str(tmp_path / "matches"))
+    matches = LiveMatches(payments, links, invoices, str(tmp_path / "matches"))
 
     pay(payment("early"))
     add_lines(link("late", 1, "i", 5))
@@ -107,6 +110,41 @@ def test_a_line_matches_once_whether_it_comes_before_or_after_its_payment(spark,
     assert tuples(matches.read(), "payment_id", "applied_amount", "days_late") == [("early", None, 3), ("late", 5, 3)]
 
 
+def test_each_match_is_written_once_wherever_a_batch_crashes(spark, feed, crash_after, tmp_path):
+    (payments, pay), (links, add_lines) = feed(PAYMENTS), feed(PAYMENT_LINKS)
+    matches = LiveMatches(payments, links, frame(spark, INVOICES, [invoice("i")]), str(tmp_path / "matches"))
+    pay(payment("first"))
+    add_lines(link("first", 1, "i", 1), link("second", 1, "i", 2))
+    for method, layout in (("append", ARRIVED), ("append", MATCHES), ("replace", WAITING)):
+        crash_after(method, matches, only=layout)
+    pay(payment("second"))
+    matches.catch_up()
+    assert tuples(matches.read(), "payment_id", "applied_amount") == [("first", 1), ("second", 2)]
+
+
+@pytest.mark.parametrize("fits_broadcast", [True, False])
+def test_matching_spreads_a_hot_key_and_spares_the_invoices_a_shuffle(
+    spark, feed, like_a_cluster, tmp_path, monkeypatch, capsys, fits_broadcast
+):
+    (payments, pay), (links, add_lines), stored = feed(PAYMENTS), feed(PAYMENT_LINKS), []
+    monkeypatch.setattr(matching, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    if not fits_broadcast:
+        monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", 0)
+    keys = [str(number if number % 2 else 0) for number in range(6000)]
+    invoices = materialize(frame(spark, INVOICES, [invoice(key) for key in set(keys)]))
+    pay(*map(payment, set(keys)))
+    add_lines(*(link(key, number, key, 1) for number, key in enumerate(keys)))
+
+    matches = LiveMatches(payments, links, invoices, str(tmp_path / "matches"))
+    matches.catch_up()
+
+    *_, wanted_invoices, lines = stored
+    assert matches.read().count() == len(keys)
+    assert largest_partition_share(lines) < 0.3
+    wanted_invoices.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == fits_broadcast
+
+
 def test_a_posting_repeated_after_a_restart_counts_once(spark, feed, tmp_path):
     postings, deliver = feed(POSTINGS)
     chart = frame(spark, ACCOUNTS, [account("10", "P&L", "Income", "Sales")])
