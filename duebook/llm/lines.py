@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.arrays import bind
 from duebook.llm.tables import identified
-from duebook.llm.text import WHITE_SPACE, bind
+from duebook.llm.text import WHITE_SPACE
 from duebook.operators.skew import broadcast_if_small, lookup_join
 from duebook.sources import materialize
 

@@ -12,8 +12,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.arrays import bind
 from duebook.llm.tables import texts_of
-from duebook.llm.text import WORD, array_sum, bind, shingles, words
+from duebook.llm.text import WORD, array_sum, shingles, words
 
 REPEAT_WINDOW = 8
 

@@ -16,8 +16,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.arrays import bind
 from duebook.llm.tables import texts_of
-from duebook.llm.text import array_sum, bind, running_sums
+from duebook.llm.text import array_sum, running_sums
 from duebook.operators.sampling import bounded_sample
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
