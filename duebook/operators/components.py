@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = materialize(edges), []
     while True:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize(_contract(edges, merges[-1]), replacing=edges)
         if edges.isEmpty():
             break
 

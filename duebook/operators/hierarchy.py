@@ -31,7 +31,7 @@ def roll_up(nodes: DataFrame) -> DataFrame:
     )
     reached_before = 0
     while True:
-        state = materialize(_double_reach(state))
+        state = materialize(_double_reach(state), replacing=state)
         reached, relabelled = state.where("is_reached").agg(F.count("*"), F.count_if("is_relabelled")).first()
         # Ever fewer nodes have a descendant that far below them, until only the loops remain.
         if reached in (0, reached_before) and not relabelled:

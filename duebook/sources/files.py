@@ -48,3 +48,8 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
     system.mkdirs(target.getParent())
     if system.exists(target) or not system.rename(source, target):
         raise OSError(f"cannot move {path} to {destination}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)

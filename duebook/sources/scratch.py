@@ -5,10 +5,15 @@ import shutil
 import tempfile
 import threading
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.sources import files
+
 _root_lock = threading.Lock()
+# The folders that this process wrote. Nothing else is ever removed.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -38,13 +43,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute the rows once and read them back from the scratch folder.
 
     This cuts lineage like ``checkpoint()``, but as Parquet: later steps read only the columns they
     need, and the planner sees the true size when it chooses a join.
+
+    A loop names its previous result as ``replacing``. If this function made it, its files are then removed,
+    so that the loop's disk use does not grow with its passes.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if replacing is not None and replacing in _written:
+        files.remove(spark, _written.pop(replacing))
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _written[stored] = path
+    return stored

@@ -57,7 +57,12 @@ def folder(tmp_path_factory):
             invoice("d", "1", "2026-04-01", "2026-05-01", 80, -5, "Open"),
         ],
         PAYMENTS: [payment("p", "1", "2026-02-01", 60), payment("q", "1", "2026-02-15", 70), payment("r", "3")],
-        PAYMENT_LINKS: [*[link("p", 1, "a", 60)] * 2, link("q", 1, "a", 40), link("q", 2, "b", 25), link("q", 3, "z", 5)],
+        PAYMENT_LINKS: [
+            *[link("p", 1, "a", 60)] * 2,
+            link("q", 1, "a", 40),
+            link("q", 2, "b", 25),
+            link("q", 3, "z", 5),
+        ],
         ACCOUNTS: [
             account("1", "P&L", "Income", "Sales") | operating,
             account("2", "P&L", "Income", "Sales", "Negative", "Returns") | operating | {"display_order": 0},
@@ -132,7 +137,8 @@ def test_cash_flow_statement(spark, folder):
 
 
 def test_current_ratio(spark, folder):
-    assert tuples(ledger.current_ratio(spark, folder))[-2:] == [(JANUARY, 120, 0, None, 120), (FEBRUARY, 120, 40, 3, 120)]
+    months = tuples(ledger.current_ratio(spark, folder))
+    assert months[-2:] == [(JANUARY, 120, 0, None, 120), (FEBRUARY, 120, 40, 3, 120)]
 
 
 def test_unmapped_postings(spark, folder):
@@ -143,8 +149,8 @@ def test_unmapped_postings(spark, folder):
 
 
 def test_statement_structure(spark, folder):
-    found = tuples(ledger.statement_structure(spark, folder), "statement", "line_no", "gl_account", "is_working_capital")
-    assert found == [
+    found = ledger.statement_structure(spark, folder)
+    assert tuples(found, "statement", "line_no", "gl_account", "is_working_capital") == [
         ("Balance Sheet", 1, "3", True),
         ("Balance Sheet", 2, "4", False),
         ("P&L", 1, "2", None),
@@ -228,7 +234,8 @@ def test_report_calendar(spark, folder):
 
 
 def test_macro_upsert(spark, folder):
-    assert tuples(ingest.macro_upsert(spark, folder), "indicator_date", "bank_rate", "cpi", "sector_index", "loaded_at") == [
+    found = ingest.macro_upsert(spark, folder)
+    assert tuples(found, "indicator_date", "bank_rate", "cpi", "sector_index", "loaded_at") == [
         (JANUARY, Decimal("0.04"), 153, 99, REVISED),
         (FEBRUARY, None, 151, None, LOADED),
         (MARCH, None, None, None, REVISED),

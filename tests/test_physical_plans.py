@@ -89,7 +89,8 @@ def test_risk_pages_join_only_unsettled_invoices_to_predictions(spark, like_a_cl
         pages.risk_exposure(source.read(INVOICES), source.read(CUSTOMERS), model.predictions),
         pages.sliced_totals(model, ReportFilter(tiers=["Medium"])),
     ):
-        scans = re.findall(r"stg_invoices.parquet\]\n(PushedFilters: .*\n)?ReadSchema: (.*)", plan_of(page, "formatted"))
+        plan = plan_of(page, "formatted")
+        scans = re.findall(r"stg_invoices.parquet\]\n(PushedFilters: .*\n)?ReadSchema: (.*)", plan)
         joined = [filters for filters, columns in scans if "invoice_id" in columns]
         assert len(scans) == 2 and len(joined) == 1 and "In(status, [Open,Overdue])" in joined[0]
 

@@ -114,6 +114,14 @@ def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_loop_frees_its_own_earlier_results_and_nothing_else(table):
+    given = table.read()
+    first = materialize(given, replacing=given)
+    second = materialize(first, replacing=first)
+    assert ids(second) == ids(given) == ["a", "b"]
+    assert not any(Path(name.removeprefix("file://")).exists() for name in first.inputFiles())
+
+
 def unconfigured_session(master: str):
     chosen = []
     context = SimpleNamespace(
@@ -158,7 +166,7 @@ def test_a_body_must_be_exactly_one_well_formed_value(spark):
     pages = frame(spark, PAGES, [page(number, "Payment", body) for number, body in enumerate(bodies)])
     assert tuples(record_headers(pages).where("is_readable"), "page_id", "record_id") == [(0, "1")]
 
-    responses = pages.select(F.col("page_id").alias("response_id"), "fetched_at", F.lit(200).alias("http_status"), "body")
+    responses = pages.withColumns({"response_id": F.col("page_id"), "http_status": F.lit(200)})
     assert tuples(rate_observations(responses).dropna(), "response_id", "bank_rate") == [(0, Decimal("0.0326"))]
 
 
