@@ -55,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mix made from the folder's ``documents``. Each stage's result is stored as Parquet for the next."""
     docs = Export(spark, sf_dir).read(DOCUMENTS)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, docs, sf_dir), replacing=docs)
     return docs
