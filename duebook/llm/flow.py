@@ -19,7 +19,8 @@ def capped_targets(
 ) -> dict[Source, float]:
     """Share the budget by weight. No source gets over ``max_epochs`` times its size; the others share the excess."""
     targets = dict.fromkeys(sizes, 0.0)
-    weighted = sorted((name for name in sizes if weights.get(name, 0) > 0), key=lambda name: sizes[name] / weights[name])
+    weighted = [name for name in sizes if weights.get(name, 0) > 0]
+    weighted.sort(key=lambda name: sizes[name] / weights[name])
     open_weight = sum(weights[name] for name in weighted)
     for place, name in enumerate(weighted):
         if budget * weights[name] <= max_epochs * sizes[name] * open_weight:

@@ -17,7 +17,8 @@ def test_query_agrees_with_plain_sql(spark, small, tmp_path, like_a_cluster, mon
 
 def test_a_common_line_stays_only_in_its_last_document(spark):
     twice, short = "only two documents have this line", "nineteen characters"
-    texts = [f"{twice}\n{FOOTER}\n\n{short}", f" {FOOTER.lower()}", f"{FOOTER}\n{short}\n{twice}\n{FOOTER}", short, None]
+    texts = [f"{twice}\n{FOOTER}\n\n{short}", f" {FOOTER.lower()}", f"{FOOTER}\n{short}\n{twice}\n{FOOTER}"]
+    texts += [short, None]
     first = (0, f"{twice}\n\n{short}", 4, 1)
     assert tuples(dedup_lines(documents(spark, with_odd_rows(rows_of(texts))))) == [
         first,
