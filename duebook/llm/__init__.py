@@ -4,6 +4,7 @@ Operators take documents with the columns ``doc_id`` and ``text``. Unless one sa
 
 - a null text is an empty text, and texts of any length are read whole;
 - a row without ``doc_id`` is no document and appears in no result;
+- a table without rows gives a result without rows, with the usual columns;
 - a repeated row gets the same answer each time it occurs;
 - further columns are ignored whatever their names, and functions that return documents pass them through.
 """
