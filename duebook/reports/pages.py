@@ -111,12 +111,12 @@ def risk_exposure(invoices: DataFrame, customers: DataFrame, predictions: DataFr
     Invoices of unknown customers are scored too and count under the null country. They are not among
     the reported receivables, so their balances stay out of the value at risk.
     """
+    is_known = F.col("customer_name").isNotNull()
     debts = invoices.groupBy("customer_id").agg(total_where(is_owed(), "balance").alias("debt"))
-    owed = with_customer(debts, customers, "left").groupBy("country").agg(total("debt").alias("outstanding_ar"))
+    countries = with_customer(debts, customers, "left").groupBy("country")
+    owed = countries.agg(total_where(is_known, "debt").alias("outstanding_ar"))
     predicted = predictions.join(invoices.where(can_be_at_risk()).select("invoice_id", "balance"), "invoice_id", "left")
-    located = with_customer(predicted, customers, "left").withColumn(
-        "balance", F.when(F.col("customer_name").isNotNull(), F.col("balance"))
-    )
+    located = with_customer(predicted, customers, "left").withColumn("balance", F.when(is_known, F.col("balance")))
     return kpis.with_risk(owed, with_scored_customer(located), ["country"]).select(
         "country",
         *(or_zero(name).alias(name) for name in ("high_invoices", "medium_invoices", "low_invoices")),

@@ -355,6 +355,11 @@ def test_unknown_customers_count_in_the_tiers_but_not_in_the_value_at_risk(invoi
     ]
 
 
+def test_debts_of_unknown_customers_do_not_dilute_the_share_at_risk(invoices, customers, model):
+    exposure = pages.risk_exposure(invoices, customers, model.predictions.replace("Medium", "High"))
+    assert tuples(exposure, "country", "value_at_risk_share") == [(None, 100 / 150), ("Ruria", 1)]
+
+
 def test_finer_forecasts_are_summed_before_the_next_month_is_picked(model):
     doubled = model.forecast.union(model.forecast)
     assert forecasts.forecast_outlook(doubled, AS_OF).first().next_month_forecast == 400
