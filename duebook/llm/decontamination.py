@@ -22,6 +22,8 @@ from duebook.sources import materialize
 # Items of similar length share a window size. Odd sizes leave no tied vote.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63, 95, 127)
 LONGEST_STRIDE = 4
+# An item's two halves are indexed as well if windows of at least this size fit into them.
+SMALLEST_HALF = 11
 # An excerpt reaches this share of the item's length beyond both its ends, to allow for inserted words.
 MARGIN = 0.1
 # Weights are whole numbers of this fraction, so that their sums do not depend on the order of rows.
@@ -46,15 +48,16 @@ class LeakSearch:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """``(doc_id, item_id, first_word, similarity)`` for the best place of each item in each document that has it.
 
-    An item copied word for word is always found, as is every edited one with a window within the radius.
-    Items that are null or shorter than one shingle match nothing. Items with the same words are one item, under
-    their smallest id. A repeated document is listed once, and of equally good places the first.
+    A place is always examined if it has the item word for word, either half of an item of 30 words or more, or any
+    window within the radius. Items that are null, a single word or shorter than a shingle match nothing. Items with
+    the same words are one item, under their smallest id. A repeated document is listed once, and of equally good
+    places the first.
     """
     items = materialize(
         benchmark.groupBy(terms("text").alias("words"))
         .agg(F.min("item_id").alias("item_id"))
         .withColumns({"item": F.xxhash64("words"), "length": F.size("words")})
-        .where(F.col("length") >= search.shingle_words)
+        .where(F.col("length") >= max(search.shingle_words, 2))
     )
     excerpts = _nominated_excerpts(texts_of(documents).select("doc_id", terms("text").alias("words")), items, search)
     weights = broadcast_if_small(materialize(_shingle_weights(items, search)), F.octet_length("shingle"))
@@ -103,17 +106,10 @@ def _nominated_excerpts(documents: DataFrame, items: DataFrame, search: LeakSear
     """
     shortest = items.agg(F.min("length")).first()[0] or 1
     stride = min(max(shortest // 3, 1), LONGEST_STRIDE)
-    items = items.withColumn("own_size", _window_size(F.col("length") - stride + 1))
-    windows_by_size = dict(items.groupBy("own_size").agg(F.sum(F.col("length") - F.col("own_size") + 1)).collect())
-    sizes = sorted(windows_by_size) or WINDOW_SIZES[:1]
-    index_rows = sum(windows_by_size.values()) * BLOCKS * len(block_errors(search.radius))
+    sizes, item_windows = _item_windows(items, stride)
+    index_rows = item_windows.count() * BLOCKS * len(block_errors(search.radius))
     passes = max(math.ceil(index_rows / search.index_rows), 1)
 
-    item_windows = materialize(
-        fingerprint_windows(items, sizes, stride=1)
-        .where(F.col("size") == F.col("own_size"))
-        .select("item", "length", F.col("start").alias("offset"), "size", "fingerprint")
-    )
     probes = with_blocks(fingerprint_windows(documents, sizes, stride))
     first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
     margin = F.ceil(F.col("length") * MARGIN).cast("int")
@@ -133,6 +129,24 @@ def _nominated_excerpts(documents: DataFrame, items: DataFrame, search: LeakSear
     return places.agg(F.min("distance").alias("distance"), F.max("excerpt").alias("excerpt"))
 
 
+def _item_windows(items: DataFrame, stride: int) -> tuple[list[int], DataFrame]:
+    """The window sizes in use, and each item's windows of its own size and at the outer ends of its halves.
+
+    None holds an item's last word, whose hash may depend on what follows it in a document.
+    """
+    length, start, size = F.col("length"), F.col("start"), F.col("size")
+    half = _window_size(F.floor(length / 2) - stride)
+    sized = items.withColumns({"whole": _window_size(length - stride), "half": F.when(half >= SMALLEST_HALF, half)})
+    in_use = sized.select("whole", "half").distinct().collect()
+    sizes = sorted({own for pair in in_use for own in pair if own}) or [WINDOW_SIZES[0]]
+    spare = length - 1 - start - size
+    return sizes, materialize(
+        fingerprint_windows(sized, sizes, stride=1)
+        .where((spare >= 0) & ((size == F.col("whole")) | (size == F.col("half")) & (F.least(start, spare) < stride)))
+        .select("item", "length", start.alias("offset"), "size", "fingerprint")
+    )
+
+
 def _window_size(room: Column) -> Column:
     return F.coalesce(*(F.when(room >= size, size) for size in reversed(WINDOW_SIZES)))
 

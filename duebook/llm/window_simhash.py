@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 BLOCKS = 4
 BLOCK_BITS = 16
+# Words this short are so common that they would make unrelated windows alike, so they are hashed with the next word.
+SHORT_WORD_BYTES = 4
 # The JVM does not compile a generated method of over 8,000 bytes, and interpreting it is fifty times slower.
 WORDS_PER_METHOD = 16
 
@@ -22,9 +24,13 @@ def fingerprint_windows(rows: DataFrame, sizes: Sequence[int], stride: int) -> D
     fingerprint is set if it is set in the hashes of most of the window's words. The sizes share their counters:
     a larger window carries on where the smaller one stopped.
     """
+
+    def word_hash(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= SHORT_WORD_BYTES, F.get("words", place + 1)))
+
     last_start = F.greatest(F.size("hashes") - sizes[0], F.lit(0))
     counted = (
-        rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        rows.withColumn("hashes", F.transform("words", word_hash))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
     )
     for size in range(1, sizes[-1] + 1, 2):

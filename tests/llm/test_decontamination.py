@@ -19,8 +19,15 @@ def signed(bits: int) -> int:
     return int.from_bytes(bits.to_bytes(8), signed=True)
 
 
-def voted(words: list[str]) -> int:
+def word_hashes(words: list[str]) -> list[int]:
     hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
+    for place, following in enumerate(words[1:]):
+        if len(words[place]) <= 4:
+            hashes[place] = xxhash.xxh64_intdigest(following.encode(), hashes[place])
+    return hashes
+
+
+def voted(hashes: list[int]) -> int:
     return signed(sum(1 << bit for bit in range(64) if 2 * sum(own >> bit & 1 for own in hashes) > len(hashes)))
 
 
@@ -28,7 +35,7 @@ def test_window_fingerprints_equal_a_vote_bit_by_bit(spark):
     texts, sizes = [prose(1, 70).split(), ["same"] * 20, prose(2, 4).split(), []], [1, 3, 7, 17, 35]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, words array<string>")
     assert tuples(fingerprint_windows(rows, sizes, stride=3), "id", "start", "size", "fingerprint") == [
-        (number, start, size, voted(words[start : start + size]))
+        (number, start, size, voted(word_hashes(words)[start : start + size]))
         for number, words in enumerate(texts)
         for start in range(0, len(words), 3)
         for size in sizes
@@ -69,7 +76,7 @@ def test_items_are_found_at_every_offset_and_only_where_they_are(spark):
     benchmark = spark.createDataFrame([*items.items(), (30, items[2].upper()), (2, items[2])], BENCHMARK.schema)
     corpus = documents(spark, with_odd_rows(rows_of(copies | others | dict(enumerate(ODD_TEXTS)))))
 
-    found = tuples(find_leaks(corpus, benchmark, LeakSearch(index_rows=4000)))
+    found = tuples(find_leaks(corpus, benchmark, LeakSearch(index_rows=8000)))
 
     assert found == [
         *((number, number // 100, number % 100, 1.0) for number in copies),
@@ -79,6 +86,19 @@ def test_items_are_found_at_every_offset_and_only_where_they_are(spark):
     ]
 
 
+def test_no_single_edit_hides_a_long_item(spark):
+    items = {length: prose(length, length).split() for length in (30, 37, 52)}
+    edited = [
+        (length, " ".join([*prose(place, place % 5).split(), *words[:place], *change, *words[place + 1 :], "end"]))
+        for length, words in items.items()
+        for place in range(length)
+        for change in ([], ["changed"], ["added", words[place]])
+    ]
+    benchmark = spark.createDataFrame([(length, " ".join(words)) for length, words in items.items()], BENCHMARK.schema)
+    found = find_leaks(documents(spark, rows_of([text for _, text in edited])), benchmark)
+    assert tuples(found, "doc_id", "item_id") == [(number, length) for number, (length, _) in enumerate(edited)]
+
+
 def test_an_item_without_an_id_still_contaminates(spark):
     corpus = documents(spark, with_odd_rows(rows_of([prose(1, 5), None])))
     marked = mark_contaminated(corpus, spark.createDataFrame([(None, prose(1, 5))], BENCHMARK.schema))
