@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.arrays import bind
-from duebook.llm.tables import identified
+from duebook.llm.tables import identified, texts_of
 from duebook.llm.text import WHITE_SPACE
 from duebook.operators.skew import broadcast_if_small, lookup_join
 from duebook.sources import materialize
@@ -33,7 +33,8 @@ def dedup_lines(documents: DataFrame, common: CommonLines = CommonLines()) -> Da
     A common line stays only in the document with the largest id that has it, there as often as it occurs.
     A null or empty text is one empty line. Repeated rows count as one document.
     """
-    return _reassembled(documents, common).select("doc_id", F.col("kept").alias("text"), "n_lines", "n_dropped")
+    reassembled = _reassembled(texts_of(documents), common)
+    return reassembled.select("doc_id", F.col("kept").alias("text"), "n_lines", "n_dropped")
 
 
 def drop_common_lines(documents: DataFrame, common: CommonLines = CommonLines()) -> DataFrame:
@@ -51,19 +52,18 @@ def drop_common_lines(documents: DataFrame, common: CommonLines = CommonLines())
 
 
 def _reassembled(documents: DataFrame, common: CommonLines) -> DataFrame:
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce("document.text", F.lit(""))
     # Positions belong to one text, even if two texts should share an id.
-    rows = identified(documents).select(
-        F.struct("*").alias("document"), "doc_id", text.alias("text"), F.hash(text).alias("revision")
-    )
-    drops = broadcast_if_small(materialize(_positions_to_drop(rows, common)), 16 + 4 * F.size("dropped"))
+    rows = identified(documents).select(F.struct("*").alias("document"), "doc_id", F.hash("text").alias("revision"))
+    drops = materialize(_positions_to_drop(rows.withColumn("text", text), common))
+    joined = rows.join(broadcast_if_small(drops, 16 + 4 * F.size("dropped")), ["doc_id", "revision"], "left")
 
     def remaining(lines: Column) -> Column:
         positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
         return F.concat_ws("\n", F.transform(positions, lambda position: lines[position]))
 
     kept = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), remaining))
-    return rows.join(drops, ["doc_id", "revision"], "left").select(
+    return joined.withColumn("text", text).select(
         "document",
         "doc_id",
         kept.alias("kept"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from duebook.functions.draws import SEED
 from duebook.llm.batches import in_chunks, occurrences
 from duebook.llm.factorization import FactorizationMachine, Sparse, fit_machine
-from duebook.llm.tables import texts_of, without
+from duebook.llm.tables import identified, texts_of
 from duebook.operators.sampling import bounded_sample
 from duebook.sources import materialize
 
@@ -113,19 +113,24 @@ def train_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(doc_id, score)``: the probability that the text is toxic. A text without known terms gets the base rate."""
+    """``(doc_id, score)``: the probability that the text is toxic.
 
+    A null or empty text, like any without known terms, gets the base rate. Repeated rows get the same score.
+    """
+    return texts_of(documents).select("doc_id", _score(model).alias("score"))
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below the threshold, with all their columns. One that ties with it goes."""
+    return identified(documents).where(_score(model) < threshold)
+
+
+def _score(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([model.scores(chunk) for chunk in in_chunks(texts)]))
 
-    return texts_of(documents).select("doc_id", score("text").alias("score"))
-
-
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold."""
-    scores = materialize(score_toxicity(documents, model))
-    return without(documents, scores.where(F.col("score") >= threshold))
+    return score(F.coalesce("text", F.lit("")))
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
