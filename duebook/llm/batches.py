@@ -7,8 +7,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Occurrences(NamedTuple):
@@ -19,6 +21,18 @@ class Occurrences(NamedTuple):
     word: np.ndarray
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, in a session whose Arrow batches are one chunk long unless it has chosen a size itself.
+
+    Spark's default suits narrow rows. With texts it holds tens of megabytes outside the heap in every task, and
+    as much again in its Python worker.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+    return texts
+
+
 def in_chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of whole texts of a few megabytes, which bounds the memory that their words take."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES

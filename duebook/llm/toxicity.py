@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.draws import SEED
-from duebook.llm.batches import in_chunks, occurrences
+from duebook.llm.batches import in_chunks, in_small_batches, occurrences
 from duebook.llm.factorization import FactorizationMachine, Sparse, fit_machine
 from duebook.llm.tables import identified, texts_of
 from duebook.operators.sampling import bounded_sample
@@ -85,7 +85,7 @@ def train_toxicity(
     """
     marks = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("boolean").cast("int")).alias("toxic")).dropna()
     entries = materialize(
-        texts_of(documents)
+        in_small_batches(texts_of(documents))
         .join(F.broadcast(bounded_sample(marks, "doc_id", training.max_labelled)), "doc_id")
         .groupBy("text")
         .agg(F.avg("toxic").alias("toxic"))
@@ -117,12 +117,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text, like any without known terms, gets the base rate. Repeated rows get the same score.
     """
-    return texts_of(documents).select("doc_id", _score(model).alias("score"))
+    return in_small_batches(texts_of(documents)).select("doc_id", _score(model).alias("score"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below the threshold, with all their columns. One that ties with it goes."""
-    return identified(documents).where(_score(model) < threshold)
+    return in_small_batches(identified(documents)).where(_score(model) < threshold)
 
 
 def _score(model: ToxicityModel) -> Column:
