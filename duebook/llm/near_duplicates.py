@@ -28,10 +28,12 @@ BITS = 64
 HASH_SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-CELL_SIZE = 512
+CELL_SIZE = 1 << 15
 # So many fingerprints per cell are counted to find crowded signatures. That steers the layout, never the result.
 PROBES_PER_CELL = 16
 COMPARISONS_AT_ONCE = 1 << 20
+# Two lists with more pairs than this are worth sorting before they are compared.
+MOST_DIRECT_COMPARISONS = 1 << 16
 SHINGLES_AT_ONCE = (1 << 16) - 1
 
 
@@ -162,18 +164,38 @@ def _verified_forests(max_distance: int, batches: Iterator[pa.RecordBatch]) -> I
 
 
 def _close_pairs(left: pa.ListArray, right: pa.ListArray, max_distance: int) -> Iterator[np.ndarray]:
-    """Compare the two lists of each row, many rows of the same shape at a time."""
-    offsets = np.stack([left.offsets, right.offsets], axis=1)
-    values = [side.values.to_numpy().view(np.uint64) for side in (left, right)]
-    shapes, shape_of = np.unique(np.diff(offsets, axis=0), axis=0, return_inverse=True)
-    for number, shape in enumerate(shapes):
-        starts = offsets[:-1][shape_of == number]
-        step = max(COMPARISONS_AT_ONCE // int(shape.prod()), 1)
-        for part in np.split(starts, range(step, len(starts), step)):
-            ones, others = (values[side][part[:, side, None] + np.arange(shape[side])] for side in (0, 1))
-            distances = np.bitwise_count(ones[:, :, None] ^ others[:, None, :])
-            row, one, other = np.nonzero((distances > 0) & (distances <= max_distance))
-            yield np.stack([ones[row, one], others[row, other]]).view(np.int64)
+    """The pairs within the distance between the two lists of each row."""
+    ones, others = (side.flatten().to_numpy().view(np.uint64) for side in (left, right))
+    left_sizes, right_sizes = (side.value_lengths().to_numpy().astype(np.int64) for side in (left, right))
+    is_long = left_sizes * right_sizes > MOST_DIRECT_COMPARISONS
+    runs = np.cumsum(right_sizes) - right_sizes, np.where(is_long, 0, right_sizes)
+    yield from _compared(ones, others, *(np.repeat(part, left_sizes) for part in runs), max_distance)
+    for row in np.flatnonzero(is_long):
+        yield from _by_stripes(*(side[row].values.to_numpy().view(np.uint64) for side in (left, right)), max_distance)
+
+
+def _by_stripes(ones: np.ndarray, others: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Among billions of documents, most that share a signature do so by chance, and need not all be compared.
+
+    With the bits dealt into one more stripe than may differ, two close fingerprints agree on a whole stripe.
+    """
+    for stripe in range(max_distance + 1):
+        mask = np.uint64(sum(1 << bit for bit in range(stripe, BITS, max_distance + 1)))
+        ordered = others[np.argsort(others & mask)]
+        starts, ends = (np.searchsorted(ordered & mask, ones & mask, side) for side in ("left", "right"))
+        yield from _compared(ones, ordered, starts, ends - starts, max_distance)
+
+
+def _compared(
+    ones: np.ndarray, others: np.ndarray, starts: np.ndarray, lengths: np.ndarray, max_distance: int
+) -> Iterator[np.ndarray]:
+    """Check each of ``ones`` against its own run of ``others``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // COMPARISONS_AT_ONCE)) + 1
+    for some, start, length in zip(*(np.split(part, cuts) for part in (ones, starts, lengths))):
+        places = np.arange(length.sum()) + np.repeat(start + length - np.cumsum(length), length)
+        one, other = np.repeat(some, length), others[places]
+        close = np.flatnonzero((np.bitwise_count(one ^ other) <= max_distance) & (one != other))
+        yield np.stack([one[close], other[close]]).view(np.int64)
 
 
 def _forest(links: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from duebook.llm import queries
+from duebook.llm import near_duplicates, queries
 from duebook.llm.near_duplicates import drop_near_duplicates, simhash, spanning_links
 from duebook.operators import skew
 from tests.helpers import tuples
@@ -37,8 +37,11 @@ def test_fingerprint_equals_a_vote_bit_by_bit(text):
     assert simhash(text.encode()) & ALL_BITS == plain_simhash(text)
 
 
-@pytest.mark.parametrize(("distance", "cell_size"), [(1, 512), (4, 512), (4, 6), (7, 32)])
-def test_links_connect_what_all_pairs_would(spark, distance, cell_size):
+@pytest.mark.parametrize(
+    ("distance", "cell_size", "direct"), [(1, 512, 10**6), (4, 512, 10**6), (4, 512, 0), (4, 6, 10**6), (7, 32, 100)]
+)
+def test_links_connect_what_all_pairs_would(spark, monkeypatch, distance, cell_size, direct):
+    monkeypatch.setattr(near_duplicates, "MOST_DIRECT_COMPARISONS", direct)
     draw, values = random.Random(distance), {0, ALL_BITS}
     for _ in range(120):
         value = draw.getrandbits(64)
