@@ -61,8 +61,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     )
     excerpts = _nominated_excerpts(texts_of(documents).select("doc_id", terms("text").alias("words")), items, search)
     weights = broadcast_if_small(materialize(_shingle_weights(items, search)), F.octet_length("shingle"))
-    place = ["doc_id", "item", "first_word", "distance"]
-    best = F.min(F.struct(-F.col("similarity"), "distance", "first_word"))
+    place = ["doc_id", "item", "first_word", "exact", "distance"]
+    # Neighbouring places can hold the whole item within their margins. The true one has the most equal windows.
+    best = F.min(F.struct(-F.col("similarity"), -F.col("exact"), "distance", "first_word"))
     return (
         excerpts.select(*place, _each_shingle("excerpt", search))
         .join(weights, ["item", "shingle"])
@@ -99,7 +100,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _nominated_excerpts(documents: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """``(doc_id, item, first_word, distance, excerpt)`` wherever a window is within the radius of an item's.
+    """The ``excerpt`` at each place with a window near an item's, its least ``distance`` and its ``exact`` matches.
 
     Documents are read at every few words and items at every word, so some window of a copy lines up with one
     of the item's wherever the copy starts.
@@ -126,7 +127,8 @@ def _nominated_excerpts(documents: DataFrame, items: DataFrame, search: LeakSear
         )
 
     places = union_all(map(nominated, range(passes))).groupBy("doc_id", "item", "first_word")
-    return places.agg(F.min("distance").alias("distance"), F.max("excerpt").alias("excerpt"))
+    exact = F.count_if(F.col("distance") == 0).alias("exact")
+    return places.agg(exact, F.min("distance").alias("distance"), F.max("excerpt").alias("excerpt"))
 
 
 def _item_windows(items: DataFrame, stride: int) -> tuple[list[int], DataFrame]:

@@ -99,6 +99,12 @@ def test_no_single_edit_hides_a_long_item(spark):
     assert tuples(found, "doc_id", "item_id") == [(number, length) for number, (length, _) in enumerate(edited)]
 
 
+def test_an_item_longer_than_any_window_is_found_whole(spark):
+    item = prose(1, 400)
+    corpus = documents(spark, rows_of([f"{prose(2, 9)} {item}", item[: len(item) // 2]]))
+    assert tuples(find_leaks(corpus, spark.createDataFrame([(1, item)], BENCHMARK.schema))) == [(0, 1, 9, 1.0)]
+
+
 def test_an_item_without_an_id_still_contaminates(spark):
     corpus = documents(spark, with_odd_rows(rows_of([prose(1, 5), None])))
     marked = mark_contaminated(corpus, spark.createDataFrame([(None, prose(1, 5))], BENCHMARK.schema))
