@@ -33,9 +33,9 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     return texts
 
 
-def in_chunks(texts: pa.Array) -> Iterator[pa.Array]:
+def in_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts of a few megabytes, which bounds the memory that their words take."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES
+    filled = np.cumsum(pc.binary_length(texts).to_numpy()) // chunk_bytes
     cuts = [0, *np.flatnonzero(np.diff(filled)) + 1, len(texts)]
     return (texts[start:end] for start, end in pairwise(cuts))
 

@@ -45,10 +45,19 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    features: Sparse, labels: np.ndarray, rank: int, weight_penalty: float, factor_penalty: float, seed: int
+    features: Sparse,
+    labels: np.ndarray,
+    trust: np.ndarray,
+    rank: int,
+    weight_penalty: float,
+    factor_penalty: float,
+    seed: int,
 ) -> FactorizationMachine:
     """Minimise the summed log loss, with an L1 penalty on the weights and an L2 penalty on the factors.
 
+    Each weight is fitted in units of its feature's ``trust``, so a rare but telling feature is penalised less than
+    a vague one. Factors are not: features that say nothing alone may still say much as a pair.
+
     The steps are those of Adam on all rows at once, each followed by soft thresholding of the weights.
     """
     _, width, row, column, value = features
@@ -59,7 +68,7 @@ def fit_machine(
 
     def unpacked() -> FactorizationMachine:
         bias, weights, flat = np.split(parameters, [1, 1 + width])
-        return FactorizationMachine(float(bias[0]), weights, flat.reshape(rank, width))
+        return FactorizationMachine(float(bias[0]), trust * weights, flat.reshape(rank, width))
 
     def gradient(machine: FactorizationMachine) -> np.ndarray:
         probabilities, sums = machine.forward(features)
@@ -70,7 +79,7 @@ def fit_machine(
             np.bincount(column, pull * along[row], width) + damping * factor
             for along, factor in zip(sums, machine.factors)
         ]
-        return np.concatenate([[errors.sum()], np.bincount(column, pull, width), *on_factors])
+        return np.concatenate([[errors.sum()], trust * np.bincount(column, pull, width), *on_factors])
 
     direction, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):

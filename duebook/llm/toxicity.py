@@ -6,6 +6,7 @@ a group that are each harmless alone. Scoring is a single pass without a shuffle
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -24,10 +25,12 @@ from duebook.operators.sampling import bounded_sample
 from duebook.sources import materialize
 
 BUCKETS = 1 << 24
-STEM_LETTERS = 5
+STEM_LENGTHS = range(3, 8)
 # Counts in a longer text are scaled to this many words, so that a stray term in a book weighs little.
 PASSAGE_WORDS = 200
 THRESHOLD = 0.5
+# Training counts every stem of every word, which takes several times the memory of scoring.
+TRAINING_CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -47,29 +50,37 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine and the hashed term that each of its features stands for."""
+    """A machine and, in ascending order, the hashed term that each of its features stands for."""
 
     terms: np.ndarray
     machine: FactorizationMachine
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        height, _, row, term, value = hashed_terms(texts)
-        column = pd.Index(self.terms).get_indexer(term)
-        known = column >= 0
-        return self.machine.probabilities(Sparse(height, len(self.terms), row[known], column[known], value[known]))
+        height, _, row, term, value = hashed_terms(texts, among=self.terms)
+        column = np.searchsorted(self.terms, term)
+        return self.machine.probabilities(Sparse(height, len(self.terms), row, column, value))
 
 
-def hashed_terms(texts: pa.Array) -> Sparse:
-    """Log-scaled counts of each text's words and of their first letters, which inflected forms share."""
-    found = occurrences(texts, r"\pL\pM\pN")
-
-    def entries(terms: pa.Array, seed: int) -> np.ndarray:
-        hashes = map(xxhash.xxh32_intdigest, terms.cast(pa.binary()).to_numpy(zero_copy_only=False), repeat(seed))
-        return found.text * BUCKETS + (np.fromiter(hashes, np.int64) % BUCKETS)[found.word]
+def hashed_terms(texts: pa.Array, among: np.ndarray | None = None) -> Sparse:
+    """Log-scaled counts of each text's words and of their first letters, which inflected forms share.
 
-    has_stem = pc.utf8_length(found.distinct).to_numpy() >= STEM_LETTERS
-    stems = entries(pc.utf8_slice_codeunits(found.distinct, 0, STEM_LETTERS), seed=1)[has_stem[found.word]]
-    cells, counts = np.unique(np.concatenate([entries(found.distinct, seed=0), stems]), return_counts=True)
+    Given ``among``, only those hashed terms are counted.
+    """
+    found = occurrences(texts, r"\pL\pM\pN")
+    letters = pc.utf8_length(found.distinct).to_numpy()
+
+    def entries(terms: pa.Array, stem_length: int) -> np.ndarray:
+        numbered = pc.dictionary_encode(terms.cast(pa.binary()))
+        hashes = map(xxhash.xxh32_intdigest, numbered.dictionary.to_numpy(zero_copy_only=False), repeat(stem_length))
+        buckets = (np.fromiter(hashes, np.int64) % BUCKETS)[numbered.indices.to_numpy()]
+        wanted = letters >= stem_length
+        if among is not None:
+            wanted &= pd.Index(buckets).isin(among)
+        counted = wanted[found.word]
+        return found.text[counted] * BUCKETS + buckets[found.word[counted]]
+
+    stems = (entries(pc.utf8_slice_codeunits(found.distinct, 0, length), length) for length in STEM_LENGTHS)
+    cells, counts = np.unique(np.concatenate([entries(found.distinct, 0), *stems]), return_counts=True)
     row, term = np.divmod(cells, BUCKETS)
     passages = np.maximum(np.bincount(found.text, minlength=len(texts)) / PASSAGE_WORDS, 1)
     return Sparse(len(texts), BUCKETS, row, term, np.log1p(counts / passages[row]))
@@ -84,32 +95,25 @@ def train_toxicity(
     toxic example, no text scores as high as ``THRESHOLD``.
     """
     marks = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("boolean").cast("int")).alias("toxic")).dropna()
-    entries = materialize(
+    examples = materialize(
         in_small_batches(texts_of(documents))
         .join(F.broadcast(bounded_sample(marks, "doc_id", training.max_labelled)), "doc_id")
         .groupBy("text")
         .agg(F.avg("toxic").alias("toxic"))
         .withColumn("example", F.xxhash64("text"))
-        .mapInArrow(_entries, "example long, toxic double, term long, value float")
     )
-    examples = entries.where(F.col("term").isNull()).toArrow().sort_by("example")
-    toxic = examples["toxic"].to_numpy()
-    chosen = (
-        entries.dropna()
-        .groupBy("term")
-        .agg(F.count("*").alias("holders"), F.sum("toxic").alias("toxic"))
-        .where(F.col("holders") > 1)
-        .orderBy(_remaining_entropy(len(toxic), float(toxic.sum())), "term")
-        .limit(training.max_terms)
-    )
-    used = entries.join(F.broadcast(chosen), "term", "left_semi").drop("toxic").toArrow()
-    used = used.sort_by([("example", "ascending"), ("term", "ascending")])
+    marked = examples.select("example", "toxic").toArrow().sort_by("example")
+    toxic = marked["toxic"].to_numpy()
+    terms, holders, toxic_holders = _telling_terms(examples, toxic, training.max_terms)
 
-    terms, column = np.unique(used["term"].to_numpy(), return_inverse=True)
-    row = np.searchsorted(examples["example"].to_numpy(), used["example"].to_numpy())
-    features = Sparse(len(toxic), len(terms), row, column, used["value"].to_numpy().astype(float))
-    machine = fit_machine(features, toxic, training.rank, training.weight_penalty, training.factor_penalty, SEED)
-    return ToxicityModel(terms, machine)
+    entries = examples.mapInArrow(partial(_entries, terms), "example long, column int, value float").toArrow()
+    entries = entries.sort_by([("example", "ascending"), ("column", "ascending")])
+    example, column, value = (part.to_numpy() for part in entries.columns)
+    row = np.searchsorted(marked["example"].to_numpy(), example)
+    features = Sparse(len(toxic), len(terms), row, column.astype(int), value.astype(float))
+    trust = _log_count_ratios(holders, toxic_holders, toxic)
+    penalties = training.weight_penalty, training.factor_penalty
+    return ToxicityModel(terms, fit_machine(features, toxic, trust, training.rank, *penalties, SEED))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -133,16 +137,46 @@ def _score(model: ToxicityModel) -> Column:
     return score(F.coalesce("text", F.lit("")))
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per example and term, and one without a term that stands for the example itself."""
+def _telling_terms(examples: DataFrame, toxic: np.ndarray, most: int) -> list[np.ndarray]:
+    """The terms that depend most on the label, ascending, with how many examples hold each and how many toxic ones."""
+    chosen = (
+        examples.mapInArrow(_holders, "term long, holders long, toxic double")
+        .groupBy("term")
+        .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
+        .where(F.col("holders") > 1)
+        .orderBy(_remaining_entropy(len(toxic), float(toxic.sum())), "term")
+        .limit(most)
+    )
+    return [part.to_numpy() for part in chosen.toArrow().sort_by("term").columns]
+
+
+def _with_terms(
+    batches: Iterator[pa.RecordBatch], among: np.ndarray | None = None
+) -> Iterator[tuple[pa.RecordBatch, Sparse]]:
     for batch in batches:
-        examples = batch.select(["example", "toxic"])
-        blank = pa.nulls(len(batch))
-        yield examples.append_column("term", blank.cast("int64")).append_column("value", blank.cast("float32"))
-        for chunk in in_chunks(batch["text"]):
-            _, _, row, term, value = hashed_terms(chunk)
-            yield examples.take(row).append_column("term", pa.array(term)).append_column("value", pa.array(value, "f4"))
-            examples = examples[len(chunk) :]
+        for chunk in in_chunks(batch["text"], TRAINING_CHUNK_BYTES):
+            yield batch[: len(chunk)], hashed_terms(chunk, among)
+            batch = batch[len(chunk) :]
+
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for examples, counted in _with_terms(batches):
+        terms, place, holders = np.unique(counted.column, return_inverse=True, return_counts=True)
+        toxic = np.bincount(place, examples["toxic"].to_numpy()[counted.row])
+        yield pa.record_batch([terms, holders, toxic.astype(float)], ["term", "holders", "toxic"])
+
+
+def _entries(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for examples, counted in _with_terms(batches, terms):
+        column, value = np.searchsorted(terms, counted.column).astype("i4"), counted.value.astype("f4")
+        yield pa.record_batch([examples["example"].take(counted.row), column, value], ["example", "column", "value"])
+
+
+def _log_count_ratios(holders: np.ndarray, toxic_holders: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How far each term on its own moves the log-odds (Wang and Manning, 2012), given one more average holder."""
+    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    odds = (toxic_holders + share) / (holders - toxic_holders + 1 - share)
+    return np.abs(np.log(odds * (1 - share) / share))
 
 
 def _remaining_entropy(examples: int, toxic: float) -> Column:

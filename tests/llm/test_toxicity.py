@@ -42,6 +42,18 @@ def test_factors_learn_a_pairing_that_weights_alone_cannot(spark):
     assert accuracy(rank=0) <= 0.8
 
 
+def test_a_stem_is_recognised_in_forms_that_no_label_has_shown(spark):
+    # "grub" stands for an insult, and every text inflects it in ways of its own.
+    def text(seed: int) -> str:
+        insults = [f"grub{ending}" for ending in prose(-seed - 1000, 3).split()]
+        return " ".join([prose(seed, 60), *insults * (seed % 4 == 0)])
+
+    labels = spark.createDataFrame([(seed, int(seed % 4 == 0)) for seed in range(120)], LABELS)
+    model = train_toxicity(documents(spark, rows_of([text(seed) for seed in range(120)])), labels)
+    unseen = [f"{prose(500, 60)} grubzy grubhood grubyx", prose(501, 60)]
+    assert (model.scores(pa.array(unseen)) >= 0.5).tolist() == [True, False]
+
+
 def test_odd_rows_are_scored_and_a_long_text_is_read_to_its_end(spark):
     # "grub" stands for an insult.
     lessons = [prose(seed, 40) + " grub" * 3 * (seed % 4 == 0) for seed in range(120)]
