@@ -3,6 +3,7 @@
 Words of equal length are handled together, so the loops run over positions and never over words.
 """
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,10 +11,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A longer word is taken in stretches of this many bytes, with a cut between them in every segmentation.
-STRETCH_BYTES = 64
-# Probabilities are carried times this per byte, which keeps those of a stretch within the range of a double.
-BYTE_SCALE = 1e4
+# The sums are rescaled after this many bytes, which keeps them within the range of a double in a word of any length.
+STRETCH_BYTES = 16
 CELLS_AT_ONCE = 1 << 19
 
 # Entry [k][start, word] is the piece of k + 1 bytes that the word has at that start, or -1.
@@ -34,45 +33,39 @@ class PieceVocabulary:
         self._edges = pd.Index(edges)
         self._piece_at = np.full(len(nodes), -1)
         self._piece_at[[nodes[piece] for piece in self.pieces]] = range(len(self.pieces))
-        self._scales = BYTE_SCALE ** np.array([min(len(piece), STRETCH_BYTES) for piece in self.pieces])
 
     def log_likelihoods(self, words: pa.Array, probabilities: np.ndarray) -> np.ndarray:
         """Per word and per column of piece probabilities: the log of the sum over all its segmentations."""
-        weights = self._weights(probabilities)
+        weights = _with_no_piece(probabilities)
         totals = np.zeros((len(words), weights.shape[1]))
         for owners, lattice in self._lattices(words, weights.shape[1]):
-            np.add.at(totals, owners, np.log(_forward(lattice, weights)[-1]) - len(lattice[0]) * np.log(BYTE_SCALE))
+            (last_stretch,) = deque(_forward(lattice, weights), maxlen=1)
+            totals[owners] = last_stretch[-1]
         return totals
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
         """How often each piece occurs in the counted words, with every segmentation weighed by its probability."""
-        weights = self._weights(probabilities[:, None])
-        expected = np.zeros(len(weights))
+        weights = _with_no_piece(probabilities[:, None])
+        expected = np.zeros(len(probabilities))
         for owners, lattice in self._lattices(words, 1):
-            before = _forward(lattice, weights)[:, :, 0]
-            after = _forward([pieces[::-1] for pieces in lattice], weights)[::-1, :, 0]
-            before *= counts[owners] / before[-1]
+            before = np.concatenate([*_forward(lattice, weights)])[:, :, 0]
+            after = np.concatenate([*_forward([pieces[::-1] for pieces in lattice], weights)])[::-1, :, 0]
             for length, pieces in enumerate(lattice, 1):
-                np.add.at(expected, pieces.ravel(), (before[:-length] * weights[pieces, 0] * after[length:]).ravel())
-        return expected[:-1]
-
-    def _weights(self, probabilities: np.ndarray) -> np.ndarray:
-        """Scaled probabilities, with a last row of zeros for the lattice's -1."""
-        return np.vstack([probabilities * self._scales[:, None], np.zeros(probabilities.shape[1])])
+                start, word = np.nonzero(pieces >= 0)
+                around = np.exp(before[start, word] + after[start + length, word] - before[-1, word])
+                np.add.at(expected, pieces[start, word], counts[owners[word]] * around)
+        return expected * probabilities
 
     def _lattices(self, words: pa.Array, columns: int) -> Iterator[tuple[np.ndarray, Lattice]]:
-        """Lattices of stretches of equal length, with the number of the word that each stretch is from."""
+        """Lattices of words of equal length, with the numbers of those words."""
         marked = pc.binary_join_element_wise(" ", words.cast(pa.string()), "")
         data = np.frombuffer(marked.buffers()[2], np.uint8)
-        sizes = pc.binary_length(marked).to_numpy()
-        owners = np.repeat(np.arange(len(words)), -(-sizes // STRETCH_BYTES))
-        skipped = (np.arange(len(owners)) - np.searchsorted(owners, owners)) * STRETCH_BYTES
-        starts = (np.cumsum(sizes) - sizes)[owners] + skipped
-        lengths = np.minimum(sizes[owners] - skipped, STRETCH_BYTES)
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for part in np.array_split(alike, -(-len(alike) * length * columns // CELLS_AT_ONCE)):
-                yield owners[part], self._lattice(data[starts[part] + np.arange(length)[:, None]])
+        lengths = pc.binary_length(marked).to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        for length in np.unique(lengths).tolist():
+            alike, at_once = np.flatnonzero(lengths == length), max(CELLS_AT_ONCE // (length * columns), 1)
+            for part in np.split(alike, range(at_once, len(alike), at_once)):
+                yield part, self._lattice(data[starts[part] + np.arange(length)[:, None]])
 
     def _lattice(self, letters: np.ndarray) -> Lattice:
         """Walk down the trie from every start in every column of bytes at once."""
@@ -85,18 +78,33 @@ class PieceVocabulary:
             walking, nodes = walking[nodes > 0], nodes[nodes > 0]
             if not len(walking):
                 break
-            pieces = np.full(room, -1)
+            pieces = np.full(room, -1, np.int32)
             pieces[walking] = self._piece_at[nodes]
             lattice.append(pieces.reshape(-1, words))
         return lattice
 
 
-def _forward(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
-    """Entry [end, word, column] is the summed weight of all ways to cut the word's first ``end`` bytes."""
+def _with_no_piece(probabilities: np.ndarray) -> np.ndarray:
+    """The probabilities with a last row of zeros for the lattice's -1."""
+    return np.vstack([probabilities, np.zeros(probabilities.shape[1])])
+
+
+def _forward(lattice: Lattice, weights: np.ndarray) -> Iterator[np.ndarray]:
+    """The stretches of a table whose entry [end, word, column] is the log of the sum over all cuts of ``end`` bytes.
+
+    Pieces that reach past a stretch leave their sums pending for the next, so no segmentation is lost between them.
+    """
     length, words = lattice[0].shape
-    sums = np.zeros((length + 1, words, weights.shape[1]))
-    sums[0] = 1
-    for start in range(length):
-        for size, pieces in enumerate(lattice[: length - start], 1):
-            sums[start + size] += sums[start] * weights.take(pieces[start], axis=0)
-    return sums
+    pending, level = np.ones((1, words, weights.shape[1])), 0.0
+    yield np.log(pending)
+    for first in range(0, length, STRETCH_BYTES):
+        rest = length - first
+        own = min(STRETCH_BYTES, rest)
+        sums = np.zeros((min(own + len(lattice), rest + 1), *pending.shape[1:]))
+        sums[: len(pending)] = pending
+        for start in range(own):
+            for size, pieces in enumerate(lattice[: rest - start], 1):
+                sums[start + size] += sums[start] * weights.take(pieces[first + start], axis=0)
+        yield np.log(sums[1 : own + 1]) + level
+        scale = sums[own:].max(axis=0)
+        pending, level = sums[own:] / scale, level + np.log(scale)

@@ -51,6 +51,21 @@ def test_a_very_long_word_is_scored_to_its_end(probabilities):
     assert found[0] == pytest.approx(logs[b" "] + 200_000 * logs[b"x"] + logs[b"y"], rel=1e-9)
 
 
+def test_pieces_count_wherever_they_lie_in_a_long_word(probabilities):
+    # No piece holds an "x" and another letter, so the word's parts are cut independently of each other.
+    part, repeats, own = "abbbbbaéx", 101, probabilities[:, 0]
+    word, cuts = pa.array(["x" + part * repeats]), list(segmentations(part.encode()))
+    (opening,) = segmentations(b" x")
+    of_part = sum(probabilities[cut].prod(axis=0) for cut in cuts)
+    whole = np.log(probabilities[opening]).sum(axis=0) + repeats * np.log(of_part)
+    assert VOCABULARY.log_likelihoods(word, probabilities)[0] == pytest.approx(whole, rel=1e-12)
+
+    expected = np.bincount(opening, minlength=len(own)).astype(float)
+    for cut in cuts:
+        np.add.at(expected, cut, repeats * own[cut].prod() / of_part[0])
+    assert VOCABULARY.expected_counts(word, np.ones(1), own) == pytest.approx(expected)
+
+
 def test_odd_rows_and_ties_have_a_defined_language(spark):
     greek = "κα λο μι νε".split()
     lessons = [("aa", prose(1, 50)), ("bb", prose(1, 50)), ("el", prose(2, 50, greek)), (None, "x"), ("zz", "123")]
