@@ -13,26 +13,32 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from duebook.functions.arrays import bind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Everything up to the next number outside a string, and that number if it stands as a value.
-_NEXT_NUMBER = (
-    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])'
-)
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_UNCHANGED = rf'(?:[^":0-9-]++|:\s*+(?:{_STRING})?+|{_STRING}(?=\s*+:))*+'
+# Everything up to the next number that stands as a value, or string that stands in an array, and that token.
+_NEXT_TOKEN = rf"\G({_UNCHANGED})(?:({_NUMBER})|{_VALID_STRING})(?=\s*+[,\]}}])"
 
 
 def read_member(text: Column, member: str, schema: str) -> Column:
     """A member of a JSON object; null unless the whole text is one well-formed value.
 
-    The schema is made of structs, arrays and strings, and numbers are read as they are written. A value of the
-    wrong shape is null on its own, and a field that is sent twice has its last value.
+    The schema is made of structs, arrays of structs and strings, and numbers are read as they are written. A value
+    of the wrong shape is null on its own, also a string that spells an object. A field that is sent twice has its
+    last value.
     """
-    document = _only_value(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
-    return _read(document, StructType([StructField(member, DataType.fromDDL(schema))]))[member]
+    return _read(_only_value(text), StructType([StructField(member, DataType.fromDDL(schema))]))[member]
 
 
 def _only_value(text: Column) -> Column:
-    """The text is parsed in an array, ahead of a seal that it cannot know. Only one whole value leaves that second."""
-    seal = uuid4().hex
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{seal}"]')), "array<string>", _STRICT)
+    """The text is parsed in an array, ahead of a seal that it cannot know. Only one whole value leaves that second.
+
+    Numbers are quoted first. Strings in arrays are emptied, since elements are read as text and then parsed again.
+    """
+    seal = str(uuid4().int)
+    sealed = F.regexp_replace(F.concat(F.lit("["), text, F.lit(f",{seal}]")), _NEXT_TOKEN, '$1"$2"')
+    values = F.from_json(sealed, "array<string>", _STRICT)
     return bind(values, lambda parsed: F.when(F.get(parsed, 1) == seal, parsed[0]))
 
 

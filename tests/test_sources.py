@@ -178,6 +178,16 @@ def test_numbers_keep_their_digits_and_a_wrong_shape_spoils_only_itself(spark):
     assert found == [(1, digits, None), (2, None, None), (3, "-0.10", None)]
 
 
+def test_a_string_that_spells_an_object_is_no_object(spark):
+    record = json.dumps({"Id": "inner"})
+    body = json.dumps({"QueryResponse": {"Payment": [record, f" {record}", {"Id": record}, {"Id": 0.5}]}}, indent=1)
+    # Made up for the test: a body that was encoded twice, and one with a bad escape in an array.
+    bodies = [body, json.dumps(body), r'{"QueryResponse": {"Payment": ["\x", {"Id": 1}]}}']
+    pages = frame(spark, PAGES, [page(number, "Payment", text) for number, text in enumerate(bodies)])
+    found = tuples(record_headers(pages).where("is_readable"), "page_id", "record_pos", "record_id")
+    assert found == [(0, 1, None), (0, 2, None), (0, 3, record), (0, 4, "0.5")]
+
+
 def test_the_rate_series_is_a_parameter(spark):
     body = json.dumps({"observations": [{"OVERNIGHT": {"v": "3.26"}, "PRIME.CA": {"v": "5.455"}}]})
     response = {"response_id": 1, "fetched_at": datetime(2026, 7, 31, 23), "http_status": 200, "body": body}
