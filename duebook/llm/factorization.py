@@ -4,18 +4,20 @@ Spark ML has one, but without an L1 penalty. With far more terms than labels it
 """
 
 from dataclasses import dataclass
+from itertools import cycle, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 STEPS = 200
+ROWS_PER_STEP = 2000
 STEP_SIZE = 0.15
 MOMENTUM = 0.9
 FIRST_FACTOR_SIZE = 0.05
 
 
 class Sparse(NamedTuple):
-    """The entries of a matrix with ``height`` rows and ``width`` columns."""
+    """The entries of a matrix with ``height`` rows and ``width`` columns, ordered by row."""
 
     height: int
     width: int
@@ -23,6 +25,11 @@ class Sparse(NamedTuple):
     column: np.ndarray
     value: np.ndarray
 
+    def rows(self, first: int, end: int) -> "Sparse":
+        own = slice(*np.searchsorted(self.row, [first, end]))
+        row, column = self.row[own].astype(np.intp) - first, self.column[own].astype(np.intp)
+        return Sparse(end - first, self.width, row, column, self.value[own].astype(float))
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -58,9 +65,12 @@ def fit_machine(
     Each weight is fitted in units of its feature's ``trust``, so a rare but telling feature is penalised less than
     a vague one. Factors are not: features that say nothing alone may still say much as a pair.
 
-    The steps are those of Adam on all rows at once, each followed by soft thresholding of the weights.
+    The steps are those of Adam, each followed by soft thresholding of the weights. They take consecutive batches of
+    rows in turn, so the rows should be in random order, and shrink in the second half to let that noise die down.
     """
-    _, width, row, column, value = features
+    height, width = features.height, features.width
+    batches = height // ROWS_PER_STEP + 1
+    bounds = cycle(pairwise(height * batch // batches for batch in range(batches + 1)))
     factors = np.random.default_rng(seed).normal(0, FIRST_FACTOR_SIZE, rank * width)
     prior_log_odds = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
     parameters = np.concatenate([[prior_log_odds], np.zeros(width), factors])
@@ -70,9 +80,10 @@ def fit_machine(
         bias, weights, flat = np.split(parameters, [1, 1 + width])
         return FactorizationMachine(float(bias[0]), trust * weights, flat.reshape(rank, width))
 
-    def gradient(machine: FactorizationMachine) -> np.ndarray:
-        probabilities, sums = machine.forward(features)
-        errors = probabilities - labels
+    def gradient(machine: FactorizationMachine, first: int, end: int) -> np.ndarray:
+        _, _, row, column, value = batch = features.rows(first, end)
+        probabilities, sums = machine.forward(batch)
+        errors = batches * (probabilities - labels[first:end])
         pull = errors[row] * value
         damping = factor_penalty - np.bincount(column, pull * value, width)
         on_factors = [
@@ -83,10 +94,10 @@ def fit_machine(
 
     direction, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
-        slope = gradient(unpacked())
+        slope = gradient(unpacked(), *next(bounds))
         direction += (1 - MOMENTUM) * (slope - direction)
         energy += (slope**2 - energy) / step
-        pace = STEP_SIZE / (np.sqrt(energy) + 1e-8)
+        pace = STEP_SIZE * min(2 - 2 * step / STEPS, 1) / (np.sqrt(energy) + 1e-8)
         moved = parameters - pace * direction
         parameters = np.sign(moved) * np.maximum(np.abs(moved) - pace * thresholds, 0)
     return unpacked()

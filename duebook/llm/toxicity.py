@@ -102,18 +102,11 @@ def train_toxicity(
         .agg(F.avg("toxic").alias("toxic"))
         .withColumn("example", F.xxhash64("text"))
     )
-    marked = examples.select("example", "toxic").toArrow().sort_by("example")
-    toxic = marked["toxic"].to_numpy()
-    terms, holders, toxic_holders = _telling_terms(examples, toxic, training.max_terms)
-
-    entries = examples.mapInArrow(partial(_entries, terms), "example long, column int, value float").toArrow()
-    entries = entries.sort_by([("example", "ascending"), ("column", "ascending")])
-    example, column, value = (part.to_numpy() for part in entries.columns)
-    row = np.searchsorted(marked["example"].to_numpy(), example)
-    features = Sparse(len(toxic), len(terms), row, column.astype(int), value.astype(float))
-    trust = _log_count_ratios(holders, toxic_holders, toxic)
+    total, marked = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first()
+    terms, holders, toxic_holders = _telling_terms(examples, total, marked, training.max_terms)
+    trust = _log_count_ratios(holders, toxic_holders, share=(marked + 0.5) / (total + 1))
     penalties = training.weight_penalty, training.factor_penalty
-    return ToxicityModel(terms, fit_machine(features, toxic, trust, training.rank, *penalties, SEED))
+    return ToxicityModel(terms, fit_machine(*_features(examples, terms), trust, training.rank, *penalties, SEED))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -137,19 +130,28 @@ def _score(model: ToxicityModel) -> Column:
     return score(F.coalesce("text", F.lit("")))
 
 
-def _telling_terms(examples: DataFrame, toxic: np.ndarray, most: int) -> list[np.ndarray]:
+def _telling_terms(examples: DataFrame, total: int, marked: float, most: int) -> list[np.ndarray]:
     """The terms that depend most on the label, ascending, with how many examples hold each and how many toxic ones."""
     chosen = (
         examples.mapInArrow(_holders, "term long, holders long, toxic double")
         .groupBy("term")
         .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
         .where(F.col("holders") > 1)
-        .orderBy(_remaining_entropy(len(toxic), float(toxic.sum())), "term")
+        .orderBy(_remaining_entropy(total, marked), "term")
         .limit(most)
     )
     return [part.to_numpy() for part in chosen.toArrow().sort_by("term").columns]
 
 
+def _features(examples: DataFrame, terms: np.ndarray) -> tuple[Sparse, np.ndarray]:
+    """The examples' counts of the terms, and their labels. The rows are shuffled by a hash of their texts."""
+    schema = "example long, toxic double, columns array<int>, values array<float>"
+    rows = examples.mapInArrow(partial(_feature_rows, terms), schema).toArrow().sort_by("example")
+    column, value = (pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "values"))
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), pc.list_value_length(rows["columns"]).to_numpy())
+    return Sparse(len(rows), len(terms), row, column, value), rows["toxic"].to_numpy()
+
+
 def _with_terms(
     batches: Iterator[pa.RecordBatch], among: np.ndarray | None = None
 ) -> Iterator[tuple[pa.RecordBatch, Sparse]]:
@@ -166,15 +168,16 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([terms, holders, toxic.astype(float)], ["term", "holders", "toxic"])
 
 
-def _entries(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _feature_rows(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples, counted in _with_terms(batches, terms):
-        column, value = np.searchsorted(terms, counted.column).astype("i4"), counted.value.astype("f4")
-        yield pa.record_batch([examples["example"].take(counted.row), column, value], ["example", "column", "value"])
+        offsets = np.searchsorted(counted.row, np.arange(len(examples) + 1))
+        columns = pa.ListArray.from_arrays(offsets, np.searchsorted(terms, counted.column).astype(np.int32))
+        values = pa.ListArray.from_arrays(offsets, counted.value.astype(np.float32))
+        yield examples.select(["example", "toxic"]).append_column("columns", columns).append_column("values", values)
 
 
-def _log_count_ratios(holders: np.ndarray, toxic_holders: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """How far each term on its own moves the log-odds (Wang and Manning, 2012), given one more average holder."""
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+def _log_count_ratios(holders: np.ndarray, toxic_holders: np.ndarray, share: float) -> np.ndarray:
+    """How far each term on its own moves the log-odds from the toxic ``share`` (Wang and Manning, 2012)."""
     odds = (toxic_holders + share) / (holders - toxic_holders + 1 - share)
     return np.abs(np.log(odds * (1 - share) / share))
 
