@@ -1,9 +1,10 @@
 """Finding benchmark items inside training documents, with DataFrame functions only.
 
 Documents are read through windows about as long as the items. A window whose SimHash is within a few bits of
-one of an item's windows nominates that place, and the item's weighted shingles decide. Case, punctuation and
-spacing do not count. The corpus is scanned against a broadcast index and never shuffled; only nominated
-excerpts are.
+one of an item's windows nominates that place, and the item's weighted shingles decide. An edit can move a SimHash
+by any number of bits, so every place around an item's anchors is examined too: shingles of which any passage that is
+similar enough must hold one. Case, punctuation and spacing do not count. The corpus is scanned against broadcast
+indexes and never shuffled; only nominated excerpts are.
 """
 
 import math
@@ -48,8 +49,8 @@ class LeakSearch:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """``(doc_id, item_id, first_word, similarity)`` for the best place of each item in each document that has it.
 
-    A place is always examined if it has the item word for word, either half of an item of 30 words or more, or any
-    window within the radius. Items that are null, a single word or shorter than a shingle match nothing. Items with
+    Every passage that reaches ``min_similarity`` within the item's length and margins is found, wherever it starts
+    and however it was edited. Items that are null, a single word or shorter than a shingle match nothing. Items with
     the same words are one item, under their smallest id. A repeated document is listed once, and of equally good
     places the first.
     """
@@ -59,16 +60,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
         .withColumns({"item": F.xxhash64("words"), "length": F.size("words")})
         .where(F.col("length") >= max(search.shingle_words, 2))
     )
-    excerpts = _nominated_excerpts(texts_of(documents).select("doc_id", terms("text").alias("words")), items, search)
-    weights = broadcast_if_small(materialize(_shingle_weights(items, search)), F.octet_length("shingle"))
+    texts = texts_of(documents).select("doc_id", terms("text").alias("words"))
+    item_shingles = materialize(_shingle_weights(items, search))
+    weights = broadcast_if_small(item_shingles, F.octet_length("shingle"))
     place = ["doc_id", "item", "first_word", "exact", "distance"]
     # Neighbouring places can hold the whole item within their margins. The true one has the most equal windows.
     best = F.min(F.struct(-F.col("similarity"), -F.col("exact"), "distance", "first_word"))
-    return (
-        excerpts.select(*place, _each_shingle("excerpt", search))
+    fingerprinted = (
+        _nominated_excerpts(texts, items, search)
+        .select(*place, _each_shingle("excerpt", search))
         .join(weights, ["item", "shingle"])
         .groupBy(*place, "item_id")
         .agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))
+    )
+    anchored = _sliding_similarities(_anchored_excerpts(texts, item_shingles, search), weights, search)
+    return (
+        fingerprinted.unionByName(anchored.withColumns({"exact": F.lit(0), "distance": F.lit(search.radius + 1)}))
         .where(F.col("similarity") >= search.min_similarity)
         .groupBy("doc_id", "item_id")
         .agg(best["first_word"].alias("first_word"), F.max("similarity").alias("similarity"))
@@ -113,8 +120,7 @@ def _nominated_excerpts(documents: DataFrame, items: DataFrame, search: LeakSear
 
     probes = with_blocks(fingerprint_windows(documents, sizes, stride))
     first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-    margin = F.ceil(F.col("length") * MARGIN).cast("int")
-    excerpt = F.slice("words", F.greatest(first_word - margin, F.lit(0)) + 1, F.col("length") + 2 * margin)
+    excerpt = F.slice("words", F.greatest(first_word - _margin(), F.lit(0)) + 1, _passage_words())
 
     def nominated(number: int) -> DataFrame:
         share = item_windows.where(F.pmod(F.xxhash64("item", "offset"), F.lit(passes)) == number)
@@ -153,13 +159,84 @@ def _window_size(room: Column) -> Column:
     return F.coalesce(*(F.when(room >= size, size) for size in reversed(WINDOW_SIZES)))
 
 
+def _anchored_excerpts(documents: DataFrame, item_shingles: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each ``excerpt``, from the word ``origin`` on, that is needed to cover all passages with an item's anchor.
+
+    The anchors are an item's rarest shingles, so many that all the others together fall short of the least
+    similarity (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Documents are read at every word.
+    """
+    rarest_first = Window.partitionBy("item").orderBy(F.desc("weight"), F.octet_length("shingle").desc(), "shingle")
+    before = F.sum("weight").over(rarest_first) - F.col("weight")
+    anchors = materialize(
+        item_shingles.withColumn("remaining", (F.col("item_weight") - before) / F.col("item_weight"))
+        .where(F.col("remaining") >= search.min_similarity)
+        .select("item", "length", F.xxhash64(F.split("shingle", " ")).alias("anchor"))
+    )
+    passes = max(math.ceil(anchors.count() / search.index_rows), 1)
+
+    start, reach = F.col("start"), _passage_words()
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - search.shingle_words, F.lit(0)))
+    anchor = F.xxhash64(*(F.get("words", start + skip) for skip in range(search.shingle_words)))
+    probes = documents.withColumn("start", F.explode(starts)).withColumn("anchor", anchor)
+    # Anchors in one passage-sized stretch share an excerpt, which also takes in the stretch on either side.
+    origin = F.greatest(start - start % reach - reach, F.lit(0))
+
+    def nominated(number: int) -> DataFrame:
+        share = anchors.where(F.pmod(F.xxhash64("item", "anchor"), F.lit(passes)) == number)
+        return probes.join(F.broadcast(share), "anchor").select(
+            "doc_id", "item", origin.alias("origin"), F.slice("words", origin + 1, 3 * reach).alias("excerpt")
+        )
+
+    return union_all(map(nominated, range(passes))).distinct()
+
+
+def _sliding_similarities(excerpts: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
+    """The ``similarity`` of each passage that starts with a shingle of the item. No other passage holds more.
+
+    The passage slides backwards over the excerpt. It gains a shingle's weight on reaching it, and loses that weight
+    when the shingle drops off its far end or is met once more.
+    """
+    excerpt, start, weight = ["doc_id", "item", "item_id", "origin", "wording"], F.col("start"), F.col("weight")
+    earlier = F.lag("start").over(Window.partitionBy(*excerpt, "offset").orderBy("start"))
+    each_shingle = F.posexplode(shingles(F.col("excerpt"), search.shingle_words)).alias("start", "shingle")
+    held = (
+        excerpts.select("doc_id", "item", "origin", F.xxhash64("excerpt").alias("wording"), "excerpt")
+        .select("doc_id", "item", "origin", "wording", each_shingle)
+        .join(weights, ["item", "shingle"])
+        .repartition(*excerpt)
+        .withColumn("lost_at", F.greatest(start + search.shingle_words - 1 - _passage_words(), earlier))
+        .withColumn("first_word", F.greatest(F.col("origin") + start - F.col("offset"), F.lit(0)))
+    )
+    changes = F.stack(F.lit(2), start, weight, F.col("lost_at"), -weight).alias("at", "change")
+    so_far = F.sum("change").over(Window.partitionBy(*excerpt).orderBy(F.desc("at")))
+    return (
+        held.select(*excerpt, "first_word", "item_weight", changes)
+        .withColumn("similarity", so_far / F.col("item_weight"))
+        .where(F.col("change") > 0)
+        .select("doc_id", "item", "item_id", "first_word", "similarity")
+    )
+
+
+def _margin() -> Column:
+    return F.ceil(F.col("length") * MARGIN).cast("int")
+
+
+def _passage_words() -> Column:
+    return F.col("length") + 2 * _margin()
+
+
 def _each_shingle(words: str, search: LeakSearch) -> Column:
     return F.explode(F.array_distinct(shingles(F.col(words), search.shingle_words))).alias("shingle")
 
 
 def _shingle_weights(items: DataFrame, search: LeakSearch) -> DataFrame:
     """Inverse item frequencies, so that the wording of a prompt that many items share proves little."""
-    own = items.select("item", "item_id", _each_shingle("words", search))
+    each_shingle = F.posexplode(shingles(F.col("words"), search.shingle_words)).alias("offset", "shingle")
+    own = (
+        items.select("item", "item_id", "length", each_shingle)
+        .groupBy("item", "item_id", "length", "shingle")
+        .agg(F.min("offset").alias("offset"))
+    )
     rarity = F.log1p(items.count() / F.count("*"))
     weights = own.groupBy("shingle").agg(F.ceil(rarity / WEIGHT_UNIT).alias("weight"))
     return own.join(weights, "shingle").withColumn("item_weight", F.sum("weight").over(Window.partitionBy("item")))

@@ -1,5 +1,6 @@
 import math
 import random
+from itertools import product
 
 import pytest
 import regex
@@ -7,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from duebook.llm import queries
-from duebook.llm.decontamination import LeakSearch, find_leaks, mark_contaminated
+from duebook.llm.decontamination import MARGIN, LeakSearch, find_leaks, mark_contaminated
 from duebook.llm.tables import BENCHMARK
 from duebook.llm.text import TERM
 from duebook.llm.window_simhash import fingerprint_windows, with_blocks, with_nearby_blocks
@@ -99,6 +100,40 @@ def test_no_single_edit_hides_a_long_item(spark):
     assert tuples(found, "doc_id", "item_id") == [(number, length) for number, (length, _) in enumerate(edited)]
 
 
+def best_share(words: list[str], item: list[str]) -> float:
+    wanted, runs = set(zip(*(item[skip:] for skip in range(5)))), list(zip(*(words[skip:] for skip in range(5))))
+    reach = len(item) + 2 * math.ceil(len(item) * MARGIN) - 4
+    return max(len(wanted.intersection(runs[start : start + reach])) for start in range(len(runs))) / len(wanted)
+
+
+def test_edited_items_are_found_exactly_where_a_search_of_every_place_finds_them(spark):
+    # The items and their corrupted copies are made up for the test.
+    items = {length: prose(length, length).split() for length in (*range(15, 30), 60, 150)}
+    edited = [
+        (length, [*prose(500, offset).split(), *items[length][:place], *change, *items[length][place + 1 :], "end"])
+        for length in range(15, 30)
+        for place in range(length)
+        for change in ([], ["changed"], ["added", items[length][place]])
+        for offset in range(4)
+    ]
+    for length, gap in product((29, 60, 150), range(0, 80, 3)):
+        words, filler, half = items[length], prose(600, gap).split(), length // 2
+        edited += [
+            (length, [*filler, *words[:half], *filler, *words[half:]]),
+            (length, [*filler, *words[half:], *words[:half]]),
+            (length, [*filler, *words[:half] * 3]),
+            (length, [*filler, *("changed" if place % 30 == gap % 30 else word for place, word in enumerate(words))]),
+        ]
+    shares = [(number, length, best_share(words, items[length])) for number, (length, words) in enumerate(edited)]
+    expected = {(number, length): share for number, length, share in shares if share >= 0.8}
+
+    benchmark = spark.createDataFrame([(length, " ".join(words)) for length, words in items.items()], BENCHMARK.schema)
+    leaks = find_leaks(documents(spark, rows_of([" ".join(words) for _, words in edited])), benchmark)
+    found = {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks.collect()}
+    assert len(found) == len(expected)
+    assert found == pytest.approx(expected)
+
+
 def test_an_item_longer_than_any_window_is_found_whole(spark):
     item = prose(1, 400)
     corpus = documents(spark, rows_of([f"{prose(2, 9)} {item}", item[: len(item) // 2]]))
