@@ -26,7 +26,7 @@ class Sparse(NamedTuple):
     value: np.ndarray
 
     def rows(self, first: int, end: int) -> "Sparse":
-        own = slice(*np.searchsorted(self.row, [first, end]))
+        own = slice(*np.searchsorted(self.row, np.array([first, end], self.row.dtype)))
         row, column = self.row[own].astype(np.intp) - first, self.column[own].astype(np.intp)
         return Sparse(end - first, self.width, row, column, self.value[own].astype(float))
 
@@ -57,7 +57,7 @@ def fit_machine(
     trust: np.ndarray,
     rank: int,
     weight_penalty: float,
-    factor_penalty: float,
+    factor_penalty: float | np.ndarray,
     seed: int,
 ) -> FactorizationMachine:
     """Minimise the summed log loss, with an L1 penalty on the weights and an L2 penalty on the factors.
@@ -67,14 +67,17 @@ def fit_machine(
 
     The steps are those of Adam, each followed by soft thresholding of the weights. They take consecutive batches of
     rows in turn, so the rows should be in random order, and shrink in the second half to let that noise die down.
+    Factors start and move in units of one over a typical row's length, or the many pairs of long rows would diverge.
     """
     height, width = features.height, features.width
     batches = height // ROWS_PER_STEP + 1
     bounds = cycle(pairwise(height * batch // batches for batch in range(batches + 1)))
-    factors = np.random.default_rng(seed).normal(0, FIRST_FACTOR_SIZE, rank * width)
+    unit = max(float(features.value @ features.value) / max(height, 1), 1) ** -0.5
+    factors = np.random.default_rng(seed).normal(0, FIRST_FACTOR_SIZE * unit, rank * width)
     prior_log_odds = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
     parameters = np.concatenate([[prior_log_odds], np.zeros(width), factors])
     thresholds = np.concatenate([[0], np.full(width, weight_penalty), np.zeros_like(factors)])
+    step_sizes = STEP_SIZE * np.concatenate([np.ones(1 + width), np.full_like(factors, unit)])
 
     def unpacked() -> FactorizationMachine:
         bias, weights, flat = np.split(parameters, [1, 1 + width])
@@ -97,7 +100,7 @@ def fit_machine(
         slope = gradient(unpacked(), *next(bounds))
         direction += (1 - MOMENTUM) * (slope - direction)
         energy += (slope**2 - energy) / step
-        pace = STEP_SIZE * min(2 - 2 * step / STEPS, 1) / (np.sqrt(energy) + 1e-8)
+        pace = step_sizes * min(2 - 2 * step / STEPS, 1) / (np.sqrt(energy) + 1e-8)
         moved = parameters - pace * direction
         parameters = np.sign(moved) * np.maximum(np.abs(moved) - pace * thresholds, 0)
     return unpacked()

@@ -7,7 +7,7 @@ a group that are each harmless alone. Scoring is a single pass without a shuffle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -25,20 +25,24 @@ from duebook.operators.sampling import bounded_sample
 from duebook.sources import materialize
 
 BUCKETS = 1 << 24
+# Terms without a feature of their own are hashed into this many, so the model's size is bounded but no term is lost.
+SHARED_FEATURES = 1 << 16
 STEM_LENGTHS = range(3, 8)
 # Counts in a longer text are scaled to this many words, so that a stray term in a book weighs little.
 PASSAGE_WORDS = 200
 THRESHOLD = 0.5
-# Training counts every stem of every word, which takes several times the memory of scoring.
+# Training also holds the counts that it passes on, so it takes smaller chunks than scoring.
 TRAINING_CHUNK_BYTES = 1 << 20
+# A collected result is copied several times on its way, so features are fetched about this many entries at a time.
+ENTRIES_PER_FETCH = 2_000_000
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """The model is fitted on at most ``max_labelled`` documents, drawn by a hash of their ids.
 
-    It uses the ``max_terms`` hashed terms that depend most on the label there. Both bounds together limit what is
-    collected for the fit.
+    Every term has a weight and factors, since one that says nothing alone may matter in a pair. The ``max_terms``
+    that depend most on the label have a feature each, and all others are hashed into ``SHARED_FEATURES`` more.
     """
 
     max_labelled: int = 20_000
@@ -50,21 +54,19 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine and, in ascending order, the hashed term that each of its features stands for."""
+    """A machine and, in ascending order, the hashed terms of its first features. The shared features follow."""
 
     terms: np.ndarray
     machine: FactorizationMachine
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        height, _, row, term, value = hashed_terms(texts, among=self.terms)
-        column = np.searchsorted(self.terms, term)
-        return self.machine.probabilities(Sparse(height, len(self.terms), row, column, value))
+        return self.machine.probabilities(hashed_terms(texts, apart=self.terms))
 
 
-def hashed_terms(texts: pa.Array, among: np.ndarray | None = None) -> Sparse:
+def hashed_terms(texts: pa.Array, apart: np.ndarray | None = None) -> Sparse:
     """Log-scaled counts of each text's words and of their first letters, which inflected forms share.
 
-    Given ``among``, only those hashed terms are counted.
+    Given ``apart``, the columns are a model's features: one for each of those hashed terms, then the shared ones.
     """
     found = occurrences(texts, r"\pL\pM\pN")
     letters = pc.utf8_length(found.distinct).to_numpy()
@@ -73,17 +75,18 @@ def hashed_terms(texts: pa.Array, among: np.ndarray | None = None) -> Sparse:
         numbered = pc.dictionary_encode(terms.cast(pa.binary()))
         hashes = map(xxhash.xxh32_intdigest, numbered.dictionary.to_numpy(zero_copy_only=False), repeat(stem_length))
         buckets = (np.fromiter(hashes, np.int64) % BUCKETS)[numbered.indices.to_numpy()]
-        wanted = letters >= stem_length
-        if among is not None:
-            wanted &= pd.Index(buckets).isin(among)
-        counted = wanted[found.word]
+        if apart is not None:
+            own = pd.Index(apart).get_indexer(buckets)
+            buckets = np.where(own >= 0, own, len(apart) + buckets % SHARED_FEATURES)
+        counted = (letters >= stem_length)[found.word]
         return found.text[counted] * BUCKETS + buckets[found.word[counted]]
 
     stems = (entries(pc.utf8_slice_codeunits(found.distinct, 0, length), length) for length in STEM_LENGTHS)
     cells, counts = np.unique(np.concatenate([entries(found.distinct, 0), *stems]), return_counts=True)
     row, term = np.divmod(cells, BUCKETS)
     passages = np.maximum(np.bincount(found.text, minlength=len(texts)) / PASSAGE_WORDS, 1)
-    return Sparse(len(texts), BUCKETS, row, term, np.log1p(counts / passages[row]))
+    width = BUCKETS if apart is None else len(apart) + SHARED_FEATURES
+    return Sparse(len(texts), width, row, term, np.log1p(counts / passages[row]))
 
 
 def train_toxicity(
@@ -103,10 +106,13 @@ def train_toxicity(
         .withColumn("example", F.xxhash64("text"))
     )
     total, marked = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first()
-    terms, holders, toxic_holders = _telling_terms(examples, total, marked, training.max_terms)
-    trust = _log_count_ratios(holders, toxic_holders, share=(marked + 0.5) / (total + 1))
-    penalties = training.weight_penalty, training.factor_penalty
-    return ToxicityModel(terms, fit_machine(*_features(examples, terms), trust, training.rank, *penalties, SEED))
+    terms = _telling_terms(examples, total, marked, training.max_terms)
+    features, toxic = _features(examples, terms)
+    holders, toxic_holders = _feature_holders(features, toxic)
+    # A single example is no evidence: a weight for it could only memorise that text.
+    trust = _log_count_ratios(holders, toxic_holders, share=(marked + 0.5) / (total + 1)) * (holders > 1)
+    penalties = training.weight_penalty, training.factor_penalty * _crowding(holders, len(terms), total)
+    return ToxicityModel(terms, fit_machine(features, toxic, trust, training.rank, *penalties, SEED))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -130,8 +136,8 @@ def _score(model: ToxicityModel) -> Column:
     return score(F.coalesce("text", F.lit("")))
 
 
-def _telling_terms(examples: DataFrame, total: int, marked: float, most: int) -> list[np.ndarray]:
-    """The terms that depend most on the label, ascending, with how many examples hold each and how many toxic ones."""
+def _telling_terms(examples: DataFrame, total: int, marked: float, most: int) -> np.ndarray:
+    """The terms that depend most on the label, ascending."""
     chosen = (
         examples.mapInArrow(_holders, "term long, holders long, toxic double")
         .groupBy("term")
@@ -140,24 +146,34 @@ def _telling_terms(examples: DataFrame, total: int, marked: float, most: int) ->
         .orderBy(_remaining_entropy(total, marked), "term")
         .limit(most)
     )
-    return [part.to_numpy() for part in chosen.toArrow().sort_by("term").columns]
+    return np.sort(chosen.toArrow()["term"].to_numpy())
 
 
 def _features(examples: DataFrame, terms: np.ndarray) -> tuple[Sparse, np.ndarray]:
     """The examples' counts of the terms, and their labels. The rows are shuffled by a hash of their texts."""
     schema = "example long, toxic double, columns array<int>, values array<float>"
-    rows = examples.mapInArrow(partial(_feature_rows, terms), schema).toArrow().sort_by("example")
-    column, value = (pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "values"))
-    row = np.repeat(np.arange(len(rows), dtype=np.int32), pc.list_value_length(rows["columns"]).to_numpy())
-    return Sparse(len(rows), len(terms), row, column, value), rows["toxic"].to_numpy()
+    stored = materialize(examples.mapInArrow(partial(_feature_rows, terms), schema))
+    entries = stored.agg(F.sum(F.size("columns"))).first()[0] or 0
+    fetches = entries // ENTRIES_PER_FETCH + 1
+    column, value = np.empty(entries, np.int32), np.empty(entries, np.float32)
+    sizes, toxic = [], []
+    for low, high in pairwise((fetch << 64) // fetches - (1 << 63) for fetch in range(fetches + 1)):
+        rows = stored.where(F.col("example").between(low, high - 1)).toArrow().sort_by("example")
+        filled = sum(sizes)
+        sizes += pc.list_value_length(rows["columns"]).to_pylist()
+        toxic += rows["toxic"].to_pylist()
+        for whole, name in ((column, "columns"), (value, "values")):
+            whole[filled : sum(sizes)] = pc.list_flatten(rows[name]).to_numpy()
+    row = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
+    return Sparse(len(sizes), len(terms) + SHARED_FEATURES, row, column, value), np.array(toxic)
 
 
 def _with_terms(
-    batches: Iterator[pa.RecordBatch], among: np.ndarray | None = None
+    batches: Iterator[pa.RecordBatch], apart: np.ndarray | None = None
 ) -> Iterator[tuple[pa.RecordBatch, Sparse]]:
     for batch in batches:
         for chunk in in_chunks(batch["text"], TRAINING_CHUNK_BYTES):
-            yield batch[: len(chunk)], hashed_terms(chunk, among)
+            yield batch[: len(chunk)], hashed_terms(chunk, apart)
             batch = batch[len(chunk) :]
 
 
@@ -171,11 +187,27 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _feature_rows(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples, counted in _with_terms(batches, terms):
         offsets = np.searchsorted(counted.row, np.arange(len(examples) + 1))
-        columns = pa.ListArray.from_arrays(offsets, np.searchsorted(terms, counted.column).astype(np.int32))
+        columns = pa.ListArray.from_arrays(offsets, counted.column.astype(np.int32))
         values = pa.ListArray.from_arrays(offsets, counted.value.astype(np.float32))
         yield examples.select(["example", "toxic"]).append_column("columns", columns).append_column("values", values)
 
 
+def _feature_holders(features: Sparse, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many examples hold each feature, and how many toxic ones."""
+    holders, toxic_holders = np.zeros((2, features.width))
+    by_example = np.split(features.column, np.flatnonzero(np.diff(features.row)) + 1)
+    for columns, example in zip(by_example, pd.unique(features.row)):
+        holders[columns] += 1
+        toxic_holders[columns] += toxic[example]
+    return holders, toxic_holders
+
+
+def _crowding(holders: np.ndarray, own: int, examples: int) -> np.ndarray:
+    """1 for a term's own feature. For the shared ones, how far they outnumber the examples that they could memorise."""
+    ratio = np.count_nonzero(holders[own:]) / max(examples, 1)
+    return np.where(np.arange(len(holders)) < own, 1, max(ratio, 1))
+
+
 def _log_count_ratios(holders: np.ndarray, toxic_holders: np.ndarray, share: float) -> np.ndarray:
     """How far each term on its own moves the log-odds from the toxic ``share`` (Wang and Manning, 2012)."""
     odds = (toxic_holders + share) / (holders - toxic_holders + 1 - share)

@@ -8,7 +8,7 @@ import pytest
 
 from duebook.llm import queries
 from duebook.llm.factorization import FactorizationMachine, Sparse
-from duebook.llm.toxicity import ToxicityTraining, drop_toxic, score_toxicity, train_toxicity
+from duebook.llm.toxicity import ToxicityTraining, drop_toxic, hashed_terms, score_toxicity, train_toxicity
 from tests.helpers import by_key, tuples
 from tests.llm.corpora import ODD_TEXTS, documents, prose, read, rows_of, with_odd_rows, write
 
@@ -42,6 +42,21 @@ def test_factors_learn_a_pairing_that_weights_alone_cannot(spark):
     assert accuracy(rank=0) <= 0.8
 
 
+def test_a_pairing_is_learnt_among_more_terms_than_get_a_feature_of_their_own(spark):
+    # The same made-up language, with each remark and each group in exactly as many toxic texts as harmless ones.
+    draw, filler = random.Random(2), prose(2, 6000).split()
+    pairs = [("grub", "elf"), ("grub", "imp"), ("muck", "imp"), ("muck", "elf")] * 600
+    texts = [" ".join([*pair, *draw.sample(filler, 10)]) for pair in pairs]
+    toxic = np.arange(len(pairs)) % 2 == 0
+    _, holders = np.unique(hashed_terms(pa.array(texts[:2000])).column, return_counts=True)
+    assert (holders > 1).sum() > ToxicityTraining().max_terms
+
+    labels = spark.createDataFrame(list(enumerate(map(int, toxic[:2000]))), LABELS)
+    model = train_toxicity(documents(spark, rows_of(texts)), labels)
+    accuracy = ((model.scores(pa.array(texts[2000:])) >= 0.5) == toxic[2000:]).mean()
+    assert accuracy >= 0.98
+
+
 def test_a_stem_is_recognised_in_forms_that_no_label_has_shown(spark):
     # "grub" stands for an insult, and every text inflects it in ways of its own.
     def text(seed: int) -> str:
