@@ -1,6 +1,6 @@
 """Finding credentials in text, with DataFrame functions only.
 
-Patterns catch the well-known shapes. Any other long token is scored by two Markov chains over its characters, one
+Patterns catch the well-known shapes. Any other token is scored by two Markov chains over its characters, one
 of random strings and one of ordinary identifiers, and is reported if the first explains it far better. Scanning
 is a single pass without a shuffle.
 """
@@ -25,7 +25,9 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 SHORTEST_ASSIGNED = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_DIGEST = r"[0-9a-f]{24,}"
-LONG_TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+TOKEN_CHARACTER = r"[A-Za-z0-9+/_-]"
+# A few odd steps can lift the average of a short word, so a shorter token needs the total evidence of one this long.
+EVIDENCE_CHARACTERS = 20
 PATTERN_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "random"
 
@@ -109,24 +111,29 @@ def corpus_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS)
     return phrases.select(labelled.alias("token", "is_random"))
 
 
-def find_secrets(documents: DataFrame, model: RandomnessModel, nats_per_character: float = 0.75) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, model: RandomnessModel, nats_per_character: float = 0.75, shortest_token: int = 12
+) -> DataFrame:
     """Per document: its ``spans``, and its ``text`` with each stretch of them replaced by ``<SECRET>``.
 
     Matches of one kind never overlap; those of different kinds may, and come in the order of ``PATTERN_KINDS``
-    when they start together. A long token with a letter is of the kind ``random`` if its log-likelihood ratio
-    reaches ``nats_per_character``. A null or empty text has no spans.
+    when they start together. Every token with a letter and at least ``shortest_token`` characters is scored. It is
+    of the kind ``random`` if its log-likelihood ratio reaches ``nats_per_character`` times its length, or times
+    ``EVIDENCE_CHARACTERS`` if that is more. A null or empty text has no spans.
     """
 
     def long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= SHORTEST_ASSIGNED
 
     def looks_random(token: Column) -> Column:
-        return token.rlike("[A-Za-z]") & (model.log_likelihood_ratio(token) >= nats_per_character * F.length(token))
+        needed = nats_per_character * F.greatest(F.length(token), F.lit(EVIDENCE_CHARACTERS))
+        return token.rlike("[A-Za-z]") & (model.log_likelihood_ratio(token) >= needed)
 
     def always(_: Column) -> Column:
         return F.lit(True)
 
-    searches = [(ASSIGNMENT, long_enough), (ACCESS_KEY, always), (HEX_DIGEST, always), (LONG_TOKEN, looks_random)]
+    any_token = f"{TOKEN_CHARACTER}{{{shortest_token},}}"
+    searches = [(ASSIGNMENT, long_enough), (ACCESS_KEY, always), (HEX_DIGEST, always), (any_token, looks_random)]
     found = F.sort_array(F.concat(*(_located(rank, *search) for rank, search in enumerate(searches))))
     kinds = F.lit([*PATTERN_KINDS, MODEL_KIND])
 

@@ -72,6 +72,22 @@ def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):
     assert sum(number >= 200 for number in flagged) <= 2
 
 
+def test_short_keys_are_told_from_short_identifiers(spark, model):
+    draw, lengths = random.Random(3), [*range(12, 20)] * 25
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=length)) for length in lengths]
+    phrases = [(prose(seed, 6), length) for seed, length in enumerate(lengths, start=2000)]
+    names = [name[:size] for own, size in phrases for name in (own.replace(" ", "_"), own.title().replace(" ", ""))]
+    corpus = documents(spark, rows_of([f"see {token}." for token in keys + names]))
+
+    def flagged(**options) -> set[int]:
+        return {row.doc_id for row in find_secrets(corpus, model, **options).collect() if row.text == "see <SECRET>."}
+
+    found = flagged()
+    assert sum(number < 200 for number in found) >= 190
+    assert sum(number >= 200 for number in found) <= 2
+    assert flagged(shortest_token=16) == {number for number in found if len((keys + names)[number]) >= 16}
+
+
 def test_overlapping_findings_are_masked_once(spark, model):
     text = f"\U0001f600 token = '{'3fa9' * 8}'\ufeff and AKIA{'Q7' * 8}\ufeff!"
     found = find_secrets(documents(spark, with_odd_rows(rows_of([text, "1c" * 12, None, "plain"]))), model)
