@@ -1,74 +1,119 @@
 """Customer history without hindsight: what was known about the customer before each invoice was issued."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero, ratio, total
 from duebook.ml.features import NEVER_PAID_DAYS
 from duebook.operators.rows import union_all
-from duebook.operators.skew import salted_join
+from duebook.operators.skew import heavy_keys, salted_join
 from duebook.schemas import TOTAL
+from duebook.session import partitions_for
+from duebook.sources import materialize
 
 _CHANGES = ("issued", "owed", "overdue", "lines", "days")
+# An invoice is issued, falls due and is paid. This sizes the tasks and has no bearing on the result.
+_USUAL_CHANGES = 3
 
 
 def point_in_time_history(invoices: DataFrame, payments: DataFrame, lines: DataFrame) -> DataFrame:
     """For each invoice, its customer's earlier invoices and the payment ``lines`` on them, up to the day before.
 
     Stored balance and status are not read, since they show how things ended. Invoices are never paired with
-    earlier ones either: each leaves a few dated changes, which are summed per customer and day and then
-    accumulated. The calendar bounds every window, however many invoices a customer has.
+    earlier ones either: each leaves a few dated changes, which are accumulated per customer in a single shuffle.
+    Those of the busiest customers are summed per day first, so that the calendar bounds their windows.
     """
-    paid_days = payments.select("customer_id", F.col("payment_date").alias("day"), "payment_date")
-    before = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    issued, owed, overdue, counted, days = (F.sum(name).over(before) for name in _CHANGES)
-    since_payment = F.datediff("day", F.max("payment_date").over(before))
-    history = (
-        union_all([_changes(invoices, lines), paid_days])
-        .groupBy("customer_id", "day")
-        .agg(*(F.sum(name).alias(name) for name in _CHANGES), F.max("payment_date").alias("payment_date"))
-        .select(
-            F.struct("customer_id", F.col("day").alias("invoice_date")).alias("issue"),
-            "issued",
-            or_zero(issued).alias("prior_invoices"),
-            or_zero(owed).cast(TOTAL).alias("prior_balance"),
-            or_zero(ratio(overdue, issued)).alias("prior_overdue_rate"),
-            or_zero(ratio(days, counted)).alias("prior_avg_days_to_pay"),
-            F.coalesce(since_payment, F.lit(NEVER_PAID_DAYS)).alias("days_since_last_payment"),
-        )
+    documents = invoices.select("customer_id", "invoice_id").union(payments.select("customer_id", "payment_id"))
+    busiest = F.broadcast(materialize(heavy_keys(documents, "customer_id", "invoice_id").where(F.col("_slices") > 1)))
+    tasks = partitions_for(invoices.sparkSession, _USUAL_CHANGES * invoices.count() + payments.count())
+    receipts = (
+        lines.groupBy("invoice_id", "payment_date")
+        .agg(F.count("*").alias("lines"), total("applied_amount").alias("applied"))
+        .repartition(tasks, "invoice_id")
+        .groupBy("invoice_id")
+        .agg(F.collect_list(F.struct("payment_date", "lines", "applied")).alias("receipts"))
+    )
+
+    def changes(how: str) -> DataFrame:
+        billed, paid = (rows.join(busiest, "customer_id", how) for rows in (invoices, payments))
+        paid_days = paid.select("customer_id", F.col("payment_date").alias("day"), F.lit(True).alias("paid"))
+        return union_all([_changes(billed.repartition(tasks, "invoice_id"), receipts), paid_days])
+
+    ordinary = _change_by_change(changes("left_anti"), tasks)
+    return ordinary.unionByName(_day_by_day(changes("left_semi"), invoices.join(busiest, "customer_id", "left_semi")))
+
+
+def _change_by_change(changes: DataFrame, tasks: int) -> DataFrame:
+    """Each invoice travels with the change that issues it, so the history needs no joining back."""
+    before = Window.partitionBy("customer_id").orderBy("day_no").rangeBetween(Window.unboundedPreceding, -1)
+    history, is_issue = _history(before), F.col("issued") > 0
+    copies = F.explode(F.array_repeat("invoice_id", F.col("issued").cast("int")))
+    return (
+        changes.withColumn("invoice_id", F.when(is_issue, F.col("invoice_id")))
+        .repartition(tasks, "customer_id")
+        .withColumn("day_no", F.unix_date("day"))
+        .withColumns(history)
+        .where(is_issue)
+        .select(copies.alias("invoice_id"), "customer_id", F.col("day").alias("invoice_date"), *history)
+    )
+
+
+def _day_by_day(changes: DataFrame, invoices: DataFrame) -> DataFrame:
+    history = _history(Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    days = (
+        changes.groupBy("customer_id", "day")
+        .agg(*(F.sum(name).alias(name) for name in _CHANGES), F.max("paid").alias("paid"))
+        .withColumns(history)
         .where(F.col("issued") > 0)
-        .drop("issued")
+        .select(F.struct("customer_id", F.col("day").alias("invoice_date")).alias("issue"), *history)
     )
     issue = ["customer_id", "invoice_date"]
     keyed = invoices.select("invoice_id", *issue, F.struct(*issue).alias("issue"))
-    return salted_join(keyed, history, "issue", row_id="invoice_id").drop("issue")
+    return salted_join(keyed, days, "issue", row_id="invoice_id").drop("issue")
 
 
-def _changes(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """What each invoice adds to its customer's history on the days when it is issued, falls due or is paid."""
-    receipts = lines.groupBy("invoice_id", "payment_date").agg(
-        F.count("*").alias("lines"), total("applied_amount").alias("applied")
-    )
-    paid = receipts.join(invoices, "invoice_id").withColumns(
-        {
-            "day": F.greatest("invoice_date", "payment_date"),
-            "owed": -F.col("applied"),
-            "days": F.col("lines") * F.datediff("payment_date", "invoice_date"),
-        }
-    )
-    own_days = F.array_distinct(F.array("invoice_date", F.greatest("invoice_date", "due_date")))
-    is_issue = F.col("day") == F.col("invoice_date")
-    billed = invoices.withColumn("day", F.explode(own_days)).withColumns(
-        {"issued": is_issue.cast("int"), "owed": F.when(is_issue, F.col("amount"))}
-    )
+def _history(before: WindowSpec) -> dict[str, Column]:
+    issued, owed, overdue, counted, days = (F.sum(name).over(before) for name in _CHANGES)
+    since_payment = F.datediff("day", F.max(F.when(F.col("paid"), F.col("day"))).over(before))
+    return {
+        "prior_invoices": or_zero(issued),
+        "prior_balance": or_zero(owed).cast(TOTAL),
+        "prior_overdue_rate": or_zero(ratio(overdue, issued)),
+        "prior_avg_days_to_pay": or_zero(ratio(days, counted)),
+        "days_since_last_payment": F.coalesce(since_payment, F.lit(NEVER_PAID_DAYS)),
+    }
+
+
+def _changes(invoices: DataFrame, receipts: DataFrame) -> DataFrame:
+    """What each invoice adds to its customer's history on the days when it is issued, falls due or is paid.
 
+    They all unfold from the invoice's own row, so they stay in the partition where it met its receipts.
+    """
+
+    def change(day: Column, **values: Column) -> Column:
+        names = (name for name in _CHANGES if name != "overdue")
+        return F.struct(day.alias("day"), *(values.get(name, F.lit(None)).alias(name) for name in names))
+
+    def paid(receipt: Column) -> Column:
+        day, lines = receipt["payment_date"], receipt["lines"]
+        days = lines * F.datediff(day, "invoice_date")
+        return change(F.greatest("invoice_date", day), owed=-receipt["applied"], lines=lines, days=days)
+
+    billed = F.array(
+        change(F.col("invoice_date"), issued=F.when(F.isnotnull("invoice_date"), 1), owed=F.col("amount")),
+        change(F.greatest("invoice_date", "due_date")),
+    )
+    every_change = F.coalesce(F.concat(billed, F.transform("receipts", paid)), billed)
     in_order = Window.partitionBy("invoice_id").orderBy("day")
     is_overdue = (F.col("due_date") <= F.col("day")) & (F.sum("owed").over(in_order) != 0)
     return (
-        union_all([billed, paid])
+        invoices.join(receipts, "invoice_id", "left")
+        .select("invoice_id", "customer_id", "due_date", F.inline(every_change))
         .groupBy("invoice_id", "customer_id", "due_date", "day")
         .agg(*(F.sum(name).alias(name) for name in _CHANGES if name != "overdue"))
         .withColumn("is_overdue", or_zero(is_overdue.cast("int")))
         .withColumn("overdue", F.col("is_overdue") - F.lag("is_overdue", default=0).over(in_order))
-        .select("customer_id", "day", *_CHANGES)
+        # The due date of an invoice that is settled by then changes nothing.
+        .where(F.isnotnull("issued") | F.isnotnull("owed") | F.isnotnull("lines") | (F.col("overdue") != 0))
+        .select("invoice_id", "customer_id", "day", *_CHANGES)
     )
