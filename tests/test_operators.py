@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from duebook import session
 from duebook.operators.components import connected_components
 from duebook.operators.hierarchy import roll_up
 from duebook.operators.quantiles import exact_quantile
@@ -162,3 +163,16 @@ def test_a_bounded_sample_fills_but_never_exceeds_its_bound_in_any_layout(spark)
     sizes = dict(tuples(sample.groupBy("kind").count()))
     assert sizes["rare"] == 40 and all(480 <= sizes[name] <= 500 for name in ("common", None))
     assert tuples(bounded_sample(rows.repartition(3), "id", 500, per_class="kind")) == tuples(sample)
+
+
+def test_running_sums_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500, raising=False)
+    number = F.col("id")
+    rows = spark.range(30_000).withColumn("key", F.when(number < 15_000, -1).otherwise(number % 5000))
+
+    def numbered(part, running):
+        return running(part, by=["key"], order=["id"], sums={"place": F.lit(1)})
+
+    found = along_each_key(rows, "key", "id", numbered)
+    assert largest_partition_share(found) * 30_000 < 1000
+    assert found.agg(F.sum("place")).first()[0] == sum(range(15_001)) + 5000 * (1 + 2 + 3)
