@@ -1,13 +1,14 @@
 """Payment lines matched with their payments and invoices, whichever of the first two arrives first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.ledger.settlement import lines_naming_invoices
 from duebook.operators.rows import union_all
-from duebook.operators.skew import broadcast_if_small, lookup_join
+from duebook.operators.skew import broadcast_if_small, fits_broadcast, heavy_keys, lookup_join, per_salt, with_salt
 from duebook.schemas import DAY, INT, MONEY, PAYMENT_LINKS, TEXT, Field, Layout
+from duebook.session import partitions_for
 from duebook.sources import Warehouse, materialize
 from duebook.streaming.sinks import COMPACT_EVERY, LiveTable
 
@@ -47,11 +48,10 @@ class LiveMatches(LiveTable):
         is_line, is_paid = F.col("invoice_id").isNotNull(), F.col("payment_date").isNotNull()
         arrived.append(batch.where(~is_line))
 
-        offered = materialize(waiting.read().union(batch.where(is_line).select(WAITING.columns)).distinct())
-        payment_ids, invoice_ids = (_keys(offered, key) for key in ("payment_id", "invoice_id"))
-        written = matches.read().join(payment_ids, "payment_id", "left_semi")
-        dated = _looked_up(offered.join(written, list(MATCHES.key), "left_anti"), arrived.read(), payment_ids, "left")
-        lines = materialize(_looked_up(dated, self._invoices, invoice_ids, "inner"))
+        offered = waiting.read().union(batch.where(is_line).select(WAITING.columns))
+        is_small = fits_broadcast(offered.select("payment_id"), F.octet_length("payment_id"))
+        completed = _few_lines if is_small else _many_lines
+        lines = materialize(completed(offered, matches.read(), arrived.read(), self._invoices))
 
         matches.append(lines.where(is_paid).withColumn("days_late", F.datediff("payment_date", "due_date")))
         waiting.replace(lines.where(~is_paid), keep_if_empty=False)
@@ -60,6 +60,46 @@ class LiveMatches(LiveTable):
                 table.replace(table.read())
 
 
+def _few_lines(offered: DataFrame, matches: DataFrame, payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each unmatched line of a known invoice once, with that invoice and, if it has arrived, its payment."""
+    offered = materialize(offered.distinct())
+    payment_ids, invoice_ids = (_keys(offered, key) for key in ("payment_id", "invoice_id"))
+    written = matches.join(payment_ids, "payment_id", "left_semi")
+    dated = _looked_up(offered.join(written, list(MATCHES.key), "left_anti"), payments, payment_ids, "left")
+    return _looked_up(dated, invoices, invoice_ids, "inner")
+
+
+def _many_lines(offered: DataFrame, matches: DataFrame, payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """:func:`_few_lines` for more keys than can be broadcast, where narrowing a table costs as much as joining it.
+
+    Each table is shuffled once and the lines twice. The shuffle by payment also drops copies and earlier matches.
+    """
+    tasks = partitions_for(offered.sparkSession, sum(rows.count() for rows in (offered, matches, payments, invoices)))
+    # Numbered by position, so that a line which is repeated very often makes its payment heavy.
+    numbered = offered.withColumn("line", F.monotonically_increasing_id())
+    heavy = {key: F.broadcast(materialize(heavy_keys(numbered, key, "line"))) for key in ("payment_id", "invoice_id")}
+
+    def spread(lines: DataFrame, key: str) -> DataFrame:
+        salted = with_salt(lines.withColumn("line", F.xxhash64(*MATCHES.key)), heavy[key], key, "line")
+        return salted.drop("line").repartition(tasks, key, "_salt")
+
+    def joined(lines: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+        repeated = per_salt(table, heavy[key], key).repartition(tasks, key, "_salt").distinct()
+        return lines.join(repeated, [key, "_salt"], how).drop("_salt")
+
+    usual, crowded = (offered.join(heavy["payment_id"], "payment_id", how) for how in ("left_anti", "left_semi"))
+    written = matches.select(*MATCHES.key, F.lit(True).alias("written")).dropna()
+    unmatched = (
+        spread(union_all([usual, crowded.distinct(), written]), "payment_id")
+        .distinct()
+        .withColumn("written", F.max("written").over(Window.partitionBy("payment_id", "_salt", "line_num")))
+        .where(F.isnull("written"))
+        .drop("written")
+    )
+    dated = joined(unmatched, payments, "payment_id", "left")
+    return joined(spread(dated, "invoice_id"), invoices, "invoice_id", "inner")
+
+
 def _keys(lines: DataFrame, key: str) -> DataFrame:
     return broadcast_if_small(lines.select(key), F.octet_length(key))
 

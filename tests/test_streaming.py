@@ -145,6 +145,26 @@ def test_matching_spreads_a_hot_key_and_spares_the_invoices_a_shuffle(
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == fits_broadcast
 
 
+def test_a_batch_too_large_to_broadcast_stores_its_lines_once(spark, feed, tmp_path, monkeypatch):
+    (payments, pay), (links, add_lines), stored = feed(PAYMENTS), feed(PAYMENT_LINKS), []
+    monkeypatch.setattr(matching, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", 0)
+    keys = [str(number) for number in range(500)]
+    lines = [link(key, 1, key, 1) for key in keys]
+    invoices = frame(spark, INVOICES, [invoice(key) for key in keys * 2])
+    matches = LiveMatches(payments, links, invoices, str(tmp_path / "matches"))
+
+    pay(*map(payment, keys[:300]))
+    add_lines(*lines, *lines[:1] * 400, link("0", 2, "unknown", 1))
+    matches.catch_up()
+    assert sum(rows.count() for rows in stored) < 1.2 * len(keys)
+
+    pay(*map(payment, keys[200:] * 2))
+    add_lines(*lines[:400])
+    matches.catch_up()
+    assert tuples(matches.read(), "payment_id", "invoice_id") == sorted(zip(keys, keys))
+
+
 def test_a_posting_repeated_after_a_restart_counts_once(spark, feed, tmp_path):
     postings, deliver = feed(POSTINGS)
     chart = frame(spark, ACCOUNTS, [account("10", "P&L", "Income", "Sales")])
