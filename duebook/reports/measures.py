@@ -1,7 +1,7 @@
 """Any of the sixty report measures, for any grouping, time grain and filter."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -82,20 +82,9 @@ TIME_MEASURES = (
 FORECAST_MEASURES = ("next_month_forecast", "forecast_insight", "scenario_spread_insight")
 MODEL_MEASURES = ("model_auc", "model_auc_insight")
 
-# What the measures read of an invoice and its prediction.
-_MEASURED = (
-    "invoice_id",
-    "customer_id",
-    "customer_name",
-    "invoice_date",
-    "due_date",
-    "amount",
-    "balance",
-    "status",
-    "risk_tier",
-    "scored_customer_id",
-    "implicit_cost_at_current_rate",
-)
+# What the risk measures read of an invoice and its prediction, and what all measures do.
+_AT_RISK = ("invoice_date", "balance", "status", "risk_tier", "scored_customer_id", "implicit_cost_at_current_rate")
+_MEASURED = ("invoice_id", "customer_id", "customer_name", "due_date", "amount", *_AT_RISK)
 
 
 @dataclass(frozen=True, eq=False)
@@ -190,6 +179,8 @@ _INPUTS: dict[tuple[str, ...], Callable[[_Request], Iterator[DataFrame]]] = {
 MEASURES = tuple(dict.fromkeys(name for family in _INPUTS for name in family))
 # Not among the sixty, but the one figure that differs from scenario to scenario.
 _INPUTS[("forecast_revenue",)] = _scenario_inputs
+# Each of these would join all invoices to their customers anew, so several of them share a stored join.
+_READ_ALL_INVOICES = {_invoice_inputs, _risk_inputs, _time_inputs, _settlement_inputs}
 
 # Measures that are expressions over other columns of the result. They are applied after the joins, so
 # that a period without invoices still gets its verdicts.
@@ -239,17 +230,29 @@ def evaluate_measures(
     if unknown := sorted(set(measures).difference(*_INPUTS)):
         raise ValueError(f"unknown measures: {', '.join(unknown)}")
 
-    span = filters.dates or _years_covered(model)
-    in_reach = F.col("invoice_date").between(*look_back(span)) if filters.dates else F.lit(True)
-    invoices, scored = model.detail.where(in_reach), model.scored.where(in_reach)
+    def stored(rows: DataFrame, columns: Sequence[str] = _MEASURED) -> DataFrame:
+        return materialize(rows.select([name for name in rows.columns if name in (*columns, *by)]))
+
+    asked = [inputs for family, inputs in _INPUTS.items() if set(family) & set(measures)]
+    in_reach = F.col("invoice_date").between(*look_back(filters.dates)) if filters.dates else F.lit(True)
+    invoices, dated = model.detail.where(in_reach), model
     if filters.tiers is not None or set(by) - {*invoices.columns, "scenario"}:
         # Every family then reads this join, so it is done once.
-        invoices = scored = materialize(scored.select([name for name in scored.columns if name in (*_MEASURED, *by)]))
-    request = _Request(model, invoices, scored.where(F.isnotnull("risk_tier")), list(by), grain, filters, span)
-
-    result = _grid(request, with_predictions=bool(set(measures) & set(RISK_MEASURES)))
-    for family, inputs in _INPUTS.items():
-        for part in inputs(request) if set(family) & set(measures) else ():
+        invoices = stored(model.scored.where(in_reach))
+        predicted = invoices.where(F.isnotnull("risk_tier"))
+    else:
+        if len(_READ_ALL_INVOICES.intersection(asked)) > 1:
+            invoices = stored(invoices)
+            dated = replace(model, detail=invoices)
+        predicted = dated.scored.where(in_reach & F.isnotnull("risk_tier"))
+        if by and _risk_inputs in asked:
+            # Both the groups and the risk measures read them.
+            predicted = stored(predicted, _AT_RISK)
+    request = _Request(model, invoices, predicted, list(by), grain, filters, filters.dates or _years_covered(dated))
+
+    result = _grid(request, with_predictions=_risk_inputs in asked)
+    for inputs in asked:
+        for part in inputs(request):
             result = join_groups(result, part, [key for key in (*by, "period_start") if key in part.columns])
     ratios = (ratio for ratio in (*kpis.INVOICE_RATIOS, kpis.value_at_risk_share) if ratio.__name__ in measures)
     columns = [_EXPRESSIONS[name]().alias(name) if name in _EXPRESSIONS else name for name in measures]

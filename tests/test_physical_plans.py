@@ -126,3 +126,10 @@ def test_joins_on_a_customer_with_most_invoices_are_split(spark, configure, plan
     for rows in (detail, spark.table("skewed.vw_ml_invoice_features")):
         rows.toArrow()
         assert "SortMergeJoin(skew=true) [customer_id" in plan_of(rows)
+
+
+def test_all_measures_together_share_one_join_of_invoices_and_customers(spark, like_a_cluster, plan_of, small):
+    plan = plan_of(reports.measures_under_any_filter(spark, small), "formatted")
+    # What is left is the total of all receivables, which no filter narrows.
+    (scan,) = re.findall(r"stg_invoices.parquet\]\n(.*)", plan)
+    assert "GreaterThan(balance,0.00)" in scan
