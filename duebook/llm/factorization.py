@@ -3,9 +3,11 @@
 Spark ML has one, but without an L1 penalty. With far more terms than labels it memorises the training texts.
 """
 
+import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import cycle, pairwise
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
@@ -14,6 +16,8 @@ ROWS_PER_STEP = 2000
 STEP_SIZE = 0.15
 MOMENTUM = 0.9
 FIRST_FACTOR_SIZE = 0.05
+ENTRIES_PER_BLOCK = 1 << 17
+_ENTRY = np.dtype([("column", np.int32), ("value", np.float32)])
 
 
 class Sparse(NamedTuple):
@@ -25,10 +29,38 @@ class Sparse(NamedTuple):
     column: np.ndarray
     value: np.ndarray
 
-    def rows(self, first: int, end: int) -> "Sparse":
-        own = slice(*np.searchsorted(self.row, np.array([first, end], self.row.dtype)))
-        row, column = self.row[own].astype(np.intp) - first, self.column[own].astype(np.intp)
-        return Sparse(end - first, self.width, row, column, self.value[own].astype(float))
+
+class SpooledRows:
+    """A sparse matrix kept in an empty binary file, so that only one block of its rows is in memory at a time."""
+
+    def __init__(self, spool: BinaryIO, width: int):
+        self.width = width
+        self.sum_of_squares = 0.0
+        self._spool = spool
+        self._starts = np.zeros(1, np.int64)
+
+    @property
+    def height(self) -> int:
+        return len(self._starts) - 1
+
+    def append(self, sizes: np.ndarray, column: np.ndarray, value: np.ndarray) -> None:
+        """Add rows that hold ``sizes`` of the entries each."""
+        entries = np.empty(len(column), _ENTRY)
+        entries["column"], entries["value"] = column, value
+        self._spool.seek(0, os.SEEK_END)
+        self._spool.write(entries.view(np.uint8))
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
+        self.sum_of_squares += float(value @ value)
+
+    def blocks(self, first: int, end: int) -> Iterator[tuple[slice, Sparse]]:
+        """The rows from ``first`` up to ``end`` in runs of about ``ENTRIES_PER_BLOCK`` entries, with their places."""
+        cuts = first + 1 + np.flatnonzero(np.diff(self._starts[first:end] // ENTRIES_PER_BLOCK))
+        for low, high in pairwise([first, *cuts, end]):
+            row = np.repeat(np.arange(high - low), np.diff(self._starts[low : high + 1]))
+            self._spool.seek(self._starts[low] * _ENTRY.itemsize)
+            entries = np.frombuffer(self._spool.read(len(row) * _ENTRY.itemsize), _ENTRY)
+            column, value = entries["column"].astype(np.intp), entries["value"].astype(float)
+            yield slice(low, high), Sparse(high - low, self.width, row, column, value)
 
 
 @dataclass(frozen=True)
@@ -52,7 +84,7 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    features: Sparse,
+    features: SpooledRows,
     labels: np.ndarray,
     trust: np.ndarray,
     rank: int,
@@ -72,7 +104,7 @@ def fit_machine(
     height, width = features.height, features.width
     batches = height // ROWS_PER_STEP + 1
     bounds = cycle(pairwise(height * batch // batches for batch in range(batches + 1)))
-    unit = max(float(features.value @ features.value) / max(height, 1), 1) ** -0.5
+    unit = max(features.sum_of_squares / max(height, 1), 1) ** -0.5
     factors = np.random.default_rng(seed).normal(0, FIRST_FACTOR_SIZE * unit, rank * width)
     prior_log_odds = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
     parameters = np.concatenate([[prior_log_odds], np.zeros(width), factors])
@@ -84,16 +116,19 @@ def fit_machine(
         return FactorizationMachine(float(bias[0]), trust * weights, flat.reshape(rank, width))
 
     def gradient(machine: FactorizationMachine, first: int, end: int) -> np.ndarray:
-        _, _, row, column, value = batch = features.rows(first, end)
-        probabilities, sums = machine.forward(batch)
-        errors = batches * (probabilities - labels[first:end])
-        pull = errors[row] * value
-        damping = factor_penalty - np.bincount(column, pull * value, width)
-        on_factors = [
-            np.bincount(column, pull * along[row], width) + damping * factor
-            for along, factor in zip(sums, machine.factors)
-        ]
-        return np.concatenate([[errors.sum()], trust * np.bincount(column, pull, width), *on_factors])
+        errors, on_factors = np.zeros(height), np.zeros((rank, width))
+        on_weights, on_squares = np.zeros((2, width))
+        for places, block in features.blocks(first, end):
+            _, _, row, column, value = block
+            probabilities, sums = machine.forward(block)
+            errors[places] = batches * (probabilities - labels[places])
+            pull = errors[places][row] * value
+            np.add.at(on_weights, column, pull)
+            np.add.at(on_squares, column, pull * value)
+            for on_factor, along in zip(on_factors, sums):
+                np.add.at(on_factor, column, pull * along[row])
+        on_factors += (factor_penalty - on_squares) * machine.factors
+        return np.concatenate([[errors[first:end].sum()], trust * on_weights, on_factors.ravel()])
 
     direction, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):

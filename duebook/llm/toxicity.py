@@ -8,6 +8,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise, repeat
+from tempfile import TemporaryFile
+from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.draws import SEED
 from duebook.llm.batches import in_chunks, in_small_batches, occurrences
-from duebook.llm.factorization import FactorizationMachine, Sparse, fit_machine
+from duebook.llm.factorization import FactorizationMachine, Sparse, SpooledRows, fit_machine
 from duebook.llm.tables import identified, texts_of
 from duebook.operators.sampling import bounded_sample
 from duebook.sources import materialize
@@ -31,8 +33,8 @@ STEM_LENGTHS = range(3, 8)
 # Counts in a longer text are scaled to this many words, so that a stray term in a book weighs little.
 PASSAGE_WORDS = 200
 THRESHOLD = 0.5
-# Training also holds the counts that it passes on, so it takes smaller chunks than scoring.
-TRAINING_CHUNK_BYTES = 1 << 20
+# Every word makes up to six terms, so texts are taken in smaller chunks than elsewhere.
+TERM_CHUNK_BYTES = 1 << 20
 # A collected result is copied several times on its way, so features are fetched about this many entries at a time.
 ENTRIES_PER_FETCH = 2_000_000
 
@@ -107,12 +109,13 @@ def train_toxicity(
     )
     total, marked = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first()
     terms = _telling_terms(examples, total, marked, training.max_terms)
-    features, toxic = _features(examples, terms)
-    holders, toxic_holders = _feature_holders(features, toxic)
-    # A single example is no evidence: a weight for it could only memorise that text.
-    trust = _log_count_ratios(holders, toxic_holders, share=(marked + 0.5) / (total + 1)) * (holders > 1)
-    penalties = training.weight_penalty, training.factor_penalty * _crowding(holders, len(terms), total)
-    return ToxicityModel(terms, fit_machine(features, toxic, trust, training.rank, *penalties, SEED))
+    with TemporaryFile() as spool:
+        features, toxic = _features(examples, terms, spool)
+        holders, toxic_holders = _feature_holders(features, toxic)
+        # A single example is no evidence: a weight for it could only memorise that text.
+        trust = _log_count_ratios(holders, toxic_holders, share=(marked + 0.5) / (total + 1)) * (holders > 1)
+        penalties = training.weight_penalty, training.factor_penalty * _crowding(holders, len(terms), total)
+        return ToxicityModel(terms, fit_machine(features, toxic, trust, training.rank, *penalties, SEED))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -131,7 +134,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 def _score(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([model.scores(chunk) for chunk in in_chunks(texts)]))
+        return pa.array(np.concatenate([model.scores(chunk) for chunk in in_chunks(texts, TERM_CHUNK_BYTES)]))
 
     return score(F.coalesce("text", F.lit("")))
 
@@ -149,30 +152,28 @@ def _telling_terms(examples: DataFrame, total: int, marked: float, most: int) ->
     return np.sort(chosen.toArrow()["term"].to_numpy())
 
 
-def _features(examples: DataFrame, terms: np.ndarray) -> tuple[Sparse, np.ndarray]:
+def _features(examples: DataFrame, terms: np.ndarray, spool: BinaryIO) -> tuple[SpooledRows, np.ndarray]:
     """The examples' counts of the terms, and their labels. The rows are shuffled by a hash of their texts."""
     schema = "example long, toxic double, columns array<int>, values array<float>"
     stored = materialize(examples.mapInArrow(partial(_feature_rows, terms), schema))
     entries = stored.agg(F.sum(F.size("columns"))).first()[0] or 0
     fetches = entries // ENTRIES_PER_FETCH + 1
-    column, value = np.empty(entries, np.int32), np.empty(entries, np.float32)
-    sizes, toxic = [], []
+    features, toxic = SpooledRows(spool, len(terms) + SHARED_FEATURES), []
     for low, high in pairwise((fetch << 64) // fetches - (1 << 63) for fetch in range(fetches + 1)):
         rows = stored.where(F.col("example").between(low, high - 1)).toArrow().sort_by("example")
-        filled = sum(sizes)
-        sizes += pc.list_value_length(rows["columns"]).to_pylist()
         toxic += rows["toxic"].to_pylist()
-        for whole, name in ((column, "columns"), (value, "values")):
-            whole[filled : sum(sizes)] = pc.list_flatten(rows[name]).to_numpy()
-    row = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
-    return Sparse(len(sizes), len(terms) + SHARED_FEATURES, row, column, value), np.array(toxic)
+        sizes = pc.list_value_length(rows["columns"]).to_numpy()
+        features.append(sizes, *(pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "values")))
+        del rows
+        pa.default_memory_pool().release_unused()
+    return features, np.array(toxic)
 
 
 def _with_terms(
     batches: Iterator[pa.RecordBatch], apart: np.ndarray | None = None
 ) -> Iterator[tuple[pa.RecordBatch, Sparse]]:
     for batch in batches:
-        for chunk in in_chunks(batch["text"], TRAINING_CHUNK_BYTES):
+        for chunk in in_chunks(batch["text"], TERM_CHUNK_BYTES):
             yield batch[: len(chunk)], hashed_terms(chunk, apart)
             batch = batch[len(chunk) :]
 
@@ -192,13 +193,12 @@ def _feature_rows(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Itera
         yield examples.select(["example", "toxic"]).append_column("columns", columns).append_column("values", values)
 
 
-def _feature_holders(features: Sparse, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _feature_holders(features: SpooledRows, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many examples hold each feature, and how many toxic ones."""
     holders, toxic_holders = np.zeros((2, features.width))
-    by_example = np.split(features.column, np.flatnonzero(np.diff(features.row)) + 1)
-    for columns, example in zip(by_example, pd.unique(features.row)):
-        holders[columns] += 1
-        toxic_holders[columns] += toxic[example]
+    for places, block in features.blocks(0, features.height):
+        np.add.at(holders, block.column, 1.0)
+        np.add.at(toxic_holders, block.column, toxic[places][block.row])
     return holders, toxic_holders
 
 

@@ -1,12 +1,13 @@
 import math
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from duebook.llm import queries
+from duebook.llm import factorization, queries, toxicity
 from duebook.llm.factorization import FactorizationMachine, Sparse
 from duebook.llm.toxicity import ToxicityTraining, drop_toxic, hashed_terms, score_toxicity, train_toxicity
 from tests.helpers import by_key, tuples
@@ -57,6 +58,26 @@ def test_a_pairing_is_learnt_among_more_terms_than_get_a_feature_of_their_own(sp
     assert accuracy >= 0.98
 
 
+def test_training_never_holds_all_features_in_memory(spark, monkeypatch):
+    # Made-up texts, labelled in turn.
+    texts = [prose(seed, 400) for seed in range(1000)]
+    corpus = documents(spark, rows_of(texts))
+    labels = spark.createDataFrame([(seed, seed % 2) for seed in range(len(texts))], LABELS)
+    feature_bytes = 8 * len(hashed_terms(pa.array(texts)).column)
+    monkeypatch.setattr(factorization, "STEPS", 2)
+    monkeypatch.setattr(factorization, "ENTRIES_PER_BLOCK", 10_000, raising=False)
+    monkeypatch.setattr(toxicity, "SHARED_FEATURES", 1024)
+    monkeypatch.setattr(toxicity, "ENTRIES_PER_FETCH", 200_000)
+
+    tracemalloc.start()
+    try:
+        train_toxicity(corpus, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < feature_bytes
+
+
 def test_a_stem_is_recognised_in_forms_that_no_label_has_shown(spark):
     # "grub" stands for an insult, and every text inflects it in ways of its own.
     def text(seed: int) -> str:
